@@ -14,7 +14,7 @@ REPEAT_CHUNK = 10_000
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few constant rows with the given DDL columns. Unlike ``createDataFrame``, it starts no Python workers."""
-    entries = F.array([F.struct([F.lit(value) for value in row]).cast(f"struct<{columns}>") for row in rows])
+    entries = F.array([F.struct([F.lit(value) for value in row]) for row in rows]).cast(f"array<struct<{columns}>>")
     return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
