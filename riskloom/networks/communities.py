@@ -1,12 +1,12 @@
 """Tight groups in the network of flagged payments, found without knowing which merchants are shells.
 
 Connected components would not do: a few chain merchants tie nearly everyone together. Here each member joins the
-community that it pays, or is paid by, most beyond what that community's size explains. The two sides take turns,
-so no turn lowers the network's bipartite modularity (Barber and Clark, "Detecting network communities by
-propagating labels under constraints", Physical Review E 80, 2009).
+community that it pays, or is paid by, most beyond what that community's size explains (Barber and Clark, Physical
+Review E 80, 2009). Between sweeps, two communities merge if each is the other's best partner (Liu and Murata,
+Physica A 389, 2010). Customers and merchants move in turns, so no step lowers the network's bipartite modularity.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.exact import figure, or_zero, percent
@@ -18,22 +18,53 @@ from riskloom.operators.rows import stacked
 from riskloom.sources.storage import Workspace, materialize
 from riskloom.sources.warehouse import Source, Warehouse
 
-# Sweeps stop once one of them adds less modularity than this.
-MIN_GAIN = 0.002
+
+def _best(choice: str, surplus: Column) -> list[Column]:
+    """Aggregates: the ``choice`` with the largest surplus, the smallest on a tie, and that ``surplus``."""
+    best = F.min(F.struct((-surplus).alias("shortfall"), choice))
+    return [best[choice].alias(choice), (-best["shortfall"]).alias("surplus")]
 
 
 def _choose_communities(links: Adjacency, others: DataFrame, key: str, all_payments: int) -> DataFrame:
-    """Give every member of one side its best ``community`` among those of ``others``, with its ``surplus`` there."""
-    sizes = others.groupBy("community").agg(F.sum("strength").alias("community_strength"))
+    """Give every member of one side its best ``community`` among those of the ``others`` that it is linked to."""
+    sizes = others.groupBy("community").agg((F.sum("strength") / all_payments).alias("community_share"))
     offers = look_up(others.drop("strength", "surplus"), community=sizes)
-    ties = (
+    return (
         links.send(offers)
-        .groupBy(key, F.col(f"{key}_strength").alias("strength"), "community", "community_strength")
+        .groupBy(key, F.col(f"{key}_strength").alias("strength"), "community", "community_share")
         .agg(F.sum("payments").alias("payments"))
+        .groupBy(key, "strength")
+        .agg(*_best("community", F.expr("payments - strength * community_share")))
+    )
+
+
+def _between_communities(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The links with the communities of their ``payer`` and ``payee``."""
+    return look_up(
+        links,
+        customer_key=customers.selectExpr("customer_key", "community AS payer"),
+        merchant_key=merchants.selectExpr("merchant_key", "community AS payee"),
     )
-    surplus = F.col("payments") - F.col("strength") * (F.col("community_strength") / all_payments)
-    best = F.min(F.struct((-surplus).alias("shortfall"), "community"))
-    return ties.groupBy(key, "strength").agg(best["community"].alias("community"), (-best["shortfall"]).alias("surplus"))
+
+
+def _mergers(flows: DataFrame, all_payments: int) -> DataFrame:
+    """``community, merged_into`` for the pairs of communities that gain more from each other than from any other."""
+    both_ways = stacked(
+        [
+            flows.selectExpr("payer AS community", "payee AS partner", "payments AS paid", "0 AS received"),
+            flows.selectExpr("payee AS community", "payer AS partner", "0 AS paid", "payments AS received"),
+        ]
+    )
+    sizes = both_ways.groupBy("community").agg(*[F.sum(name).cast("double").alias(name) for name in ("paid", "received")])
+    pairs = look_up(
+        both_ways.where("community != partner").groupBy("community", "partner").agg(F.expr("sum(paid + received) AS ties")),
+        community=sizes,
+        partner=sizes.toDF("partner", "partner_paid", "partner_received"),
+    )
+    surplus = F.col("ties") - F.expr("paid * partner_received + partner_paid * received") / all_payments
+    proposals = pairs.groupBy("community").agg(*_best("partner", surplus)).where("surplus > 0")
+    couples = proposals.selectExpr("greatest(community, partner) AS community", "least(community, partner) AS merged_into")
+    return couples.groupBy("community", "merged_into").count().where("count = 2").drop("count")
 
 
 def _describe(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -41,14 +72,10 @@ def _describe(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> D
         rows.select(*member(side), F.col("community").alias("community_id"), "strength")
         for side, rows in {"customer": customers, "merchant": merchants}.items()
     )
-    inner_links = look_up(
-        links.select("customer_key", "merchant_key", "payments", "volume"),
-        customer_key=customers.selectExpr("customer_key", "community AS community_id"),
-        merchant_key=merchants.select("merchant_key", "community"),
-    ).where("community = community_id")
+    inner_links = _between_communities(links, customers, merchants).where("payer = payee")
     inner_payments = or_zero(F.sum("payments"))
     totals = (
-        stacked([members, inner_links.select("community_id", "payments", "volume")])
+        stacked([members, inner_links.selectExpr("payer AS community_id", "payments", "volume")])
         .groupBy("community_id")
         .agg(
             F.expr("count_if(member_type = 'customer') AS community_customers"),
@@ -62,14 +89,13 @@ def _describe(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> D
     return described.select("member_type", "member_key", F.col("strength").alias("flagged_payments"), *totals.columns)
 
 
-def fraud_communities(spark: SparkSession, source: Source, *, max_sweeps: int = 10) -> DataFrame:
+def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float = 0.02) -> DataFrame:
     """Split the network of flagged payments into tight groups of customers and merchants that suggest joint attacks.
 
-    There is one row per member. ``community_payments`` and ``community_volume`` cover the flagged payments inside
-    its community, and ``cohesion_pct`` is their share of all flagged payments that touch the community.
+    Sweeps go on while they add more than ``min_gain`` to the modularity, which is at most 1. There is one row per
+    member. ``community_payments`` and ``community_volume`` cover the flagged payments inside its community, and
+    ``cohesion_pct`` is their share of all flagged payments that touch the community.
     """
-    if max_sweeps < 1:
-        raise ValueError("max_sweeps must be at least 1")
     flagged = Warehouse(spark, source).transactions.where(is_flagged())
     with Workspace(spark) as workspace:
         links = workspace.keep(payment_links(flagged, volume().alias("volume")))
@@ -79,14 +105,22 @@ def fraud_communities(spark: SparkSession, source: Source, *, max_sweeps: int =
             for key in ("customer_key", "merchant_key")
         }
         weighted = workspace.keep(look_up(links.drop("volume"), **strengths))
-        merchants = strengths["merchant_key"].toDF("merchant_key", "strength").selectExpr("*", "merchant_key AS community")
-
-        modularity = float("-inf")
+        merchants = strengths["merchant_key"].selectExpr(
+            "merchant_key", "merchant_key_strength AS strength", "merchant_key AS community"
+        )
+        modularity = 0.0
         with Adjacency(weighted, "merchant_key") as to_customers, Adjacency(weighted, "customer_key") as to_merchants:
-            for _ in range(max_sweeps):
+            while True:
                 customers = workspace.keep(_choose_communities(to_customers, merchants, "customer_key", all_payments))
                 merchants = workspace.keep(_choose_communities(to_merchants, customers, "merchant_key", all_payments))
                 earlier, modularity = modularity, (merchants.agg(F.sum("surplus")).first()[0] or 0) / all_payments
-                if modularity - earlier < MIN_GAIN:
-                    break
-        return materialize(_describe(links, customers, merchants))
+                if modularity - earlier <= min_gain:
+                    return materialize(_describe(links, customers, merchants))
+
+                flows = _between_communities(links.drop("volume"), customers, merchants).groupBy("payer", "payee")
+                mergers = _mergers(workspace.keep(flows.agg(F.sum("payments").alias("payments"))), all_payments)
+                merchants = workspace.keep(
+                    look_up(merchants, community=workspace.keep(mergers)).selectExpr(
+                        "merchant_key", "strength", "coalesce(merged_into, community) AS community"
+                    )
+                )
