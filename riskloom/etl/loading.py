@@ -27,28 +27,29 @@ def lines_for(lines: DataFrame, table: str) -> DataFrame:
     return lines.where(F.col("target_table") == table)
 
 
-def file_outcomes(lines: DataFrame, table: str) -> DataFrame:
-    """Validate a table's export files: one row per file, which is either ``loaded`` or ``rejected``."""
+def _staged(lines: DataFrame, table: str, workspace: Workspace) -> DataFrame:
+    """A table's lines parsed once, so that the verdict on a file and its loaded rows come from the same reading."""
+    return workspace.keep(parse_lines(lines_for(lines, table), table).drop("line_text"))
+
+
+def _file_outcomes(staged: DataFrame) -> DataFrame:
     is_bad = is_data_line() & present("reason")
-    files = (
-        parse_lines(lines_for(lines, table), table)
-        .groupBy("target_table", "file_name")
-        .agg(
-            F.count_if(is_data_line()).alias("data_lines"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
-        )
+    files = staged.groupBy("target_table", "file_name").agg(
+        F.count_if(is_data_line()).alias("data_lines"),
+        F.count_if(is_bad).alias("bad_lines"),
+        F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
     )
     return files.selectExpr(
         "*", "if(bad_lines = 0, 'loaded', 'rejected') AS outcome", "if(bad_lines = 0, data_lines, 0) AS rows_loaded"
     )
 
 
-def loadable_rows(lines: DataFrame, table: str, outcomes: DataFrame) -> DataFrame:
-    """The ``line_id`` and typed columns of every data line outside the files that ``outcomes`` rejects."""
-    data = lines_for(lines, table).where(is_data_line()).select("line_id", "file_name", "line_text")
-    accepted = look_up(data, how="left_anti", file_name=outcomes.where("bad_lines > 0").select("file_name"))
-    return parse_lines(accepted, table).selectExpr("line_id", *WAREHOUSE_TABLES[table])
+def _loadable_rows(staged: DataFrame, table: str) -> DataFrame:
+    """The ``line_id`` and typed columns of every data line of the files without a bad one."""
+    data = staged.where(is_data_line())
+    rejected_files = data.where(present("reason")).select("file_name").distinct()
+    rows = data.selectExpr("file_name", "line_id", *WAREHOUSE_TABLES[table])
+    return look_up(rows, how="left_anti", file_name=rejected_files).drop("file_name")
 
 
 def warehouse_reload(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -62,11 +63,12 @@ def warehouse_reload(spark: SparkSession, source: Source, output: Location | Non
     with Workspace(spark) as workspace:
 
         def reload(table: str) -> DataFrame:
-            outcomes = workspace.keep(file_outcomes(lines, table))
-            replace_table(loadable_rows(lines, table, outcomes).drop("line_id"), folder, table)
-            return outcomes
+            staged = _staged(lines, table, workspace)
+            replace_table(_loadable_rows(staged, table).drop("line_id"), folder, table)
+            return staged.select("target_table", "file_name", "line_no", "reason")
 
-        return replace_table(stacked(run_concurrently(spark, reload, WAREHOUSE_TABLES)), folder, "load_report")
+        verdicts = stacked(run_concurrently(spark, reload, WAREHOUSE_TABLES))
+        return replace_table(_file_outcomes(verdicts), folder, "load_report")
 
 
 def load_rejects(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -82,7 +84,7 @@ def load_table(spark: SparkSession, source: Source, table: str, output: Location
     exports = Warehouse(spark, source)
     folder, lines = exports.output_folder(output), exports.table("csv_lines")
     with Workspace(spark) as workspace:
-        return replace_table(loadable_rows(lines, table, workspace.keep(file_outcomes(lines, table))), folder, table)
+        return replace_table(_loadable_rows(_staged(lines, table, workspace), table), folder, table)
 
 
 def load_transactions(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

@@ -41,16 +41,17 @@ def _raw_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
-def _text_sql(field: str) -> str:
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {unquoted} WHEN {field} != '' THEN {field} END"""
+def _value_sql(field: str, kind: DataType) -> str:
+    """The typed value of a raw field; null if the field is empty or, for any type but text, not valid."""
+    if isinstance(kind, VarcharType):
+        unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+        return f"""if(startswith({field}, '"'), {unquoted}, nullif({field}, ''))"""
+    well_spelt = rf"""{field} RLIKE r'\A"?{_SPELLINGS[type(kind)]}"?\z'"""
+    return f"""if({well_spelt}, try_cast(replace({field}, '"') AS {kind.simpleString()}), NULL)"""
 
 
-def _value_sql(text: str, kind: DataType) -> str:
-    """The typed value of a text, or null if the text is not valid for the type."""
-    if isinstance(kind, VarcharType):
-        return f"if(length({text}) <= {kind.length}, {text}, NULL)"
-    return rf"if({text} RLIKE r'\A{_SPELLINGS[type(kind)]}\z', try_cast({text} AS {kind.simpleString()}), NULL)"
+def _invalid_sql(field: str, value: str, kind: DataType) -> str:
+    return f"length({value}) > {kind.length}" if isinstance(kind, VarcharType) else f"{value} IS NULL AND {field} != ''"
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -60,17 +61,17 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     is named, as ``too_long`` for text and ``bad_value`` for any other type.
     """
     declared = WAREHOUSE_TABLES[table]
-    texts = {name: f"{name}_text" for name in declared}
+    fields = {name: f"raw_{name}" for name in declared}
     typed = (
         lines.withColumn("fields", _raw_fields(F.col("line_text")))
         .selectExpr(
             *lines.columns,
-            f"coalesce(array_size(fields), 0) = {len(declared)} AS well_formed",
-            *[f"{_text_sql(f'get(fields, {place})')} AS {text}" for place, text in enumerate(texts.values())],
+            f"array_size(fields) <=> {len(declared)} AS well_formed",
+            *[f"get(fields, {place}) AS {field}" for place, field in enumerate(fields.values())],
         )
-        .selectExpr("*", *[f"{_value_sql(texts[name], kind)} AS {name}" for name, kind in declared.items()])
+        .selectExpr("*", *[f"{_value_sql(fields[name], kind)} AS {name}" for name, kind in declared.items()])
     )
-    invalid = " ".join(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN '{name}'" for name, text in texts.items())
+    invalid = " ".join(f"WHEN {_invalid_sql(fields[name], name, kind)} THEN '{name}'" for name, kind in declared.items())
     blamed = typed.withColumn("first_invalid", F.expr(f"CASE WHEN NOT well_formed THEN NULL {invalid} END"))
 
     first_invalid = F.col("first_invalid")
