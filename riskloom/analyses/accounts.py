@@ -7,6 +7,7 @@ from riskloom import policy
 from riskloom.functions.exact import figure, percent
 from riskloom.functions.measures import flagged_volume, flagged_volume_over_all_rows, row_count
 from riskloom.functions.ordering import ascending, descending
+from riskloom.operators.joins import fan_out
 from riskloom.sources.warehouse import Source, Warehouse
 
 EXPOSURE_COLUMNS = (
@@ -54,32 +55,30 @@ def accounts_to_freeze(transactions: DataFrame) -> DataFrame:
     return accounts.where(F.col("mostly_flagged") & (F.col("flagged_amount") >= policy.FREEZE_AMOUNT))
 
 
+def _described(exposure: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Add a dimension's columns. Equal dimension rows give one row, in which the transactions count again."""
+    joined = fan_out(exposure, dimension, key)
+    return joined.groupBy([name for name in joined.columns if name not in EXPOSURE_COLUMNS]).agg(
+        F.sum("total_transactions").alias("total_transactions"),
+        F.sum("flagged_transactions").alias("flagged_transactions"),
+        figure(F.sum("flagged_amount")).alias("flagged_amount"),
+        F.max("last_transaction_date").alias("last_transaction_date"),
+    )
+
+
 def account_actions(spark: SparkSession, source: Source, *, min_flagged: int = policy.ACTION_MIN_FLAGGED) -> DataFrame:
     """Recommend freezing, escalating, monitoring or reviewing each account with much flagged activity.
 
-    Only totals meet the dimensions. They are summed once more afterwards, since a repeated dimension row counts
-    its transactions again and can lift an account over the minimum.
+    Only totals meet the dimensions. The minimum is applied afterwards, since a repeated dimension row counts its
+    transactions again and can lift an account over it.
     """
     warehouse = Warehouse(spark, source)
-    holders = warehouse.customers.select("customer_key", "full_name", "country", "kyc_status")
-    details = ["account_type", "account_status", "current_balance"]
-    accounts = warehouse.accounts.select("account_key", "account_id", *details)
-    shown = ["account_id", *holders.columns[1:], *details]
-    exposed = (
-        exposure_by_account(warehouse.transactions)
-        .where(F.col("flagged_transactions") >= min(min_flagged, 1))
-        .join(holders, "customer_key", "left")
-        .join(accounts, "account_key", "left")
-        .groupBy("customer_key", "account_key", *shown)
-        .agg(
-            F.sum("total_transactions").alias("total_transactions"),
-            F.sum("flagged_transactions").alias("flagged_transactions"),
-            figure(F.sum("flagged_amount")).alias("flagged_amount"),
-            F.max("last_transaction_date").alias("last_transaction_date"),
-        )
-        .where(F.col("flagged_transactions") >= min_flagged)
-    )
-    actions = with_recommended_action(_with_flagged_rate(exposed).selectExpr(*shown, *EXPOSURE_COLUMNS))
+    holder, details = ["full_name", "country", "kyc_status"], ["account_type", "account_status", "current_balance"]
+    exposed = exposure_by_account(warehouse.transactions).where(F.col("flagged_transactions") >= min(min_flagged, 1))
+    exposed = _described(exposed, warehouse.customers.select("customer_key", *holder), "customer_key")
+    exposed = _described(exposed, warehouse.accounts.select("account_key", "account_id", *details), "account_key")
+    listed = _with_flagged_rate(exposed.where(F.col("flagged_transactions") >= min_flagged))
+    actions = with_recommended_action(listed.selectExpr("account_id", *holder, *details, *EXPOSURE_COLUMNS))
     return actions.orderBy(descending("flagged_amount"), *ascending("account_id"))
 
 

@@ -6,42 +6,43 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.clock import to_micros
-from riskloom.functions.exact import (
-    CENT,
-    HALF_CENT,
-    Value,
-    column,
-    deviation,
-    figure,
-    lowest_outlier,
-    mean,
-    ratio,
-    sample_deviation,
+from riskloom.analyses.velocity import customer_events
+from riskloom.functions.clock import from_micros
+from riskloom.functions.exact import CENT, HALF_CENT, average, cents, deviation, figure, lowest_outlier, ratio, squared
+from riskloom.functions.measures import (
+    amount_deviation,
+    at_night,
+    customer_count,
+    holds,
+    in_business_hours,
+    mean_amount,
+    present,
+    row_count,
+    total_cents,
+    volume,
 )
-from riskloom.functions.measures import at_night, customer_count, holds, in_business_hours, present, row_count, volume
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
-from riskloom.operators.rows import computed_once, restore_copies, side_by_side, top_rows
+from riskloom.operators.rows import computed_once, side_by_side, top_rows
 from riskloom.operators.series import share_of_total, with_spike_flag, with_trailing_volume
-from riskloom.operators.timeline import with_earlier_totals
+from riskloom.operators.timeline import Timeline
 from riskloom.sources.warehouse import Source, Warehouse
 
 
-def z_score(average: Value, spread: Value) -> Column:
-    """How many standard deviations a transaction's amount lies above the average."""
-    return ratio(F.col("amount_usd") - column(average), spread)
+def _z_score() -> Column:
+    """How many standard deviations a transaction's amount lies above the average, from their rounded values."""
+    return ratio(F.expr("amount_usd - avg_amount"), "std_dev_amount")
 
 
 def amount_baseline(transactions: DataFrame, z_limit: int | Decimal = policy.OUTLIER_Z) -> DataFrame:
     """One row: the ``average`` and ``spread`` of all amounts, and the ``lowest_outlier`` amount that they imply."""
-    moments = transactions.agg(mean("amount_usd").alias("average"), sample_deviation("amount_usd").alias("spread"))
+    moments = transactions.agg(mean_amount().alias("average"), amount_deviation().alias("spread"))
     return moments.withColumn("lowest_outlier", lowest_outlier("average", "spread", z_limit))
 
 
 def _with_z_score(transactions: DataFrame, baseline: Row) -> DataFrame:
     moments = {"avg_amount": figure(F.lit(baseline.average)), "std_dev_amount": figure(F.lit(baseline.spread))}
-    return transactions.withColumns(moments).withColumn("z_score", z_score("avg_amount", "std_dev_amount"))
+    return transactions.withColumns(moments).withColumn("z_score", _z_score())
 
 
 def time_window_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +59,7 @@ def time_window_activity(spark: SparkSession, source: Source) -> DataFrame:
             row_count().alias("total_transactions"),
             customer_count().alias("distinct_customers"),
             volume().alias("total_volume"),
-            mean("amount_usd").alias("avg_volume"),
+            mean_amount().alias("avg_volume"),
         )
     )
     return windows.withColumn("transactions_pct", share_of_total("total_transactions"))
@@ -143,27 +144,27 @@ def outlier_profile(spark: SparkSession, source: Source, *, z_limit: int | Decim
 def customer_amount_outliers(
     spark: SparkSession, source: Source, *, z_limit: int | Decimal = policy.OUTLIER_Z, min_history: int = 10
 ) -> DataFrame:
-    """Transactions far above the same customer's own earlier spending."""
-    own_columns = ["transaction_key", "transaction_id", "customer_key", "transaction_datetime", "amount_usd"]
-    events = (
-        Warehouse(spark, source)
-        .transactions.where(present("customer_key", "transaction_datetime", "amount_usd"))
-        .select(*own_columns, to_micros("transaction_datetime").alias("micros"))
-    )
-    amount = F.col("amount_usd")
-    moments = {"history_transactions": F.lit(1), "total": amount, "squares": amount * amount}
-    above_average = with_earlier_totals(events, "customer_key", moments).where(
-        (F.col("history_transactions") >= min_history) & F.expr("amount_usd * history_transactions > total")
-    )
-    compared = above_average.select(
-        *own_columns,
+    """Transactions far above the same customer's own earlier spending.
+
+    An amount that is ordinary for the portfolio can still be out of character for its customer. Only strictly
+    earlier transactions count as history, so later ones never change a finding.
+    """
+    priced = Warehouse(spark, source).transactions.where(present("amount_usd"))
+    events = customer_events(priced, "transaction_key", "transaction_id", "amount_usd")
+    moments = {"history_transactions": F.lit(1), "total": cents(), "squares": squared(cents())}
+    histories = Timeline(events, "customer_key").with_earlier_totals(events, moments)
+    above_average = cents() > F.try_divide("total", "history_transactions")
+    compared = histories.where((F.col("history_transactions") >= min_history) & above_average).select(
+        "transaction_key",
+        "transaction_id",
+        "customer_key",
+        from_micros("micros").alias("transaction_datetime"),
+        "amount_usd",
         "history_transactions",
-        ratio("total", "history_transactions").alias("avg_amount"),
-        deviation("history_transactions", figure("total"), "squares").alias("std_dev_amount"),
-        "copies",
+        average("total", "history_transactions").alias("avg_amount"),
+        deviation("history_transactions", "total", "squares").alias("std_dev_amount"),
     )
-    scored = computed_once(compared, z_score=z_score("avg_amount", "std_dev_amount"))
-    return restore_copies(scored.where(F.col("z_score") > z_limit))
+    return computed_once(compared, z_score=_z_score()).where(F.col("z_score") > z_limit)
 
 
 def daily_spikes(
@@ -180,7 +181,7 @@ def daily_spikes(
         warehouse.transactions.select("date_key", "transaction_date", "amount_usd"),
         date_key=warehouse.dates.select("date_key", "day_of_week", "is_weekend"),
     )
-    days = dated.groupBy(*day).agg(row_count().alias("total_transactions"), volume().alias("daily_volume"))
+    days = dated.groupBy(*day).agg(row_count().alias("total_transactions"), total_cents().alias("daily_cents"))
     trailing = with_trailing_volume(days, Window.orderBy(ascending(*day)), window_days)
     return with_spike_flag(trailing, flags).orderBy(descending("spike_ratio"), *ascending(*day))
 
@@ -196,9 +197,9 @@ def merchant_daily_spikes(
         Warehouse(spark, source)
         .transactions.where(present("merchant_key", "transaction_date", "amount_usd"))
         .groupBy("merchant_key", "transaction_date")
-        .agg(row_count().alias("total_transactions"), volume().alias("daily_volume"))
+        .agg(row_count().alias("total_transactions"), total_cents().alias("daily_cents"))
     )
     trailing = with_trailing_volume(days, Window.partitionBy("merchant_key").orderBy("transaction_date"), window_days)
-    least_elevated = F.col("trailing_volume") * (policy.ELEVATED_RATIO - HALF_CENT)
-    elevated = trailing.where("trailing_volume > 0").where(F.expr("daily_volume * trailing_days") >= least_elevated)
+    least_elevated = F.col("trailing_cents") * (policy.ELEVATED_RATIO - HALF_CENT)
+    elevated = trailing.where("trailing_cents > 0").where(F.expr("daily_cents * trailing_days") >= least_elevated)
     return with_spike_flag(elevated)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.exact import figure, mean, ratio, sample_deviation
-from riskloom.functions.measures import customer_count, row_count, volume
+from riskloom.functions.exact import average, dollars
+from riskloom.functions.measures import amount_deviation, customer_count, mean_amount, row_count, total_cents, volume
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import side_by_side
@@ -32,10 +32,10 @@ def portfolio_stats(spark: SparkSession, source: Source) -> DataFrame:
         ),
         transactions.agg(
             volume().alias("total_amount"),
-            mean("amount_usd").alias("avg_transaction_amount"),
+            mean_amount().alias("avg_transaction_amount"),
             F.min("amount_usd").alias("min_transaction_amount"),
             F.max("amount_usd").alias("max_transaction_amount"),
-            sample_deviation("amount_usd").alias("stv_dev_amount"),
+            amount_deviation().alias("stv_dev_amount"),
         ),
     )
 
@@ -49,7 +49,7 @@ def channel_share(spark: SparkSession, source: Source) -> DataFrame:
             row_count().alias("total_transactions"),
             customer_count().alias("distinct_customers"),
             volume().alias("total_volume"),
-            mean("amount_usd").alias("avg_transaction_amount"),
+            mean_amount().alias("avg_transaction_amount"),
         )
     )
     shares = {"transaction_pct": share_of_total("total_transactions"), "volume_pct": share_of_total("total_volume")}
@@ -64,7 +64,7 @@ def kyc_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse(spark, source)
     activity = warehouse.transactions.groupBy("customer_key").agg(
-        row_count().alias("transactions"), F.count("amount_usd").alias("amounts"), volume().alias("volume")
+        row_count().alias("transactions"), F.count("amount_usd").alias("amounts"), total_cents().alias("cents")
     )
     customers = warehouse.customers.groupBy("customer_key", "kyc_status").agg(row_count().alias("copies"))
     statuses = (
@@ -72,8 +72,8 @@ def kyc_distribution(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("kyc_status")
         .agg(
             F.expr("sum(coalesce(transactions, 1) * copies)").alias("total_transactions"),
-            figure(F.expr("sum(volume * copies)")).alias("total_volume"),
-            F.expr("sum(amounts * copies)").alias("amounts"),
+            dollars(F.expr("sum(cents * copies)")).alias("total_volume"),
+            average(F.expr("sum(cents * copies)"), F.expr("sum(amounts * copies)")).alias("avg_transaction_amount"),
             F.count("customer_key").alias("customers"),
         )
     )
@@ -81,7 +81,7 @@ def kyc_distribution(spark: SparkSession, source: Source) -> DataFrame:
         "kyc_status",
         "total_transactions",
         "total_volume",
-        ratio("total_volume", "amounts").alias("avg_transaction_amount"),
+        "avg_transaction_amount",
         share_of_total("total_transactions").alias("transaction_pct"),
         share_of_total("total_volume").alias("volume_pct"),
         share_of_total("customers").alias("customer_pct"),
@@ -99,7 +99,7 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
         row_count().alias("total_transactions"),
         customer_count().alias("distinct_customers"),
         volume().alias("total_volume"),
-        mean("amount_usd").alias("avg_transaction_amount"),
+        mean_amount().alias("avg_transaction_amount"),
     )
     by_month = ascending(*CALENDAR_MONTH)
     changes = ("prevs_month_volume", "mom_volume_change", "mom_change_pct")
@@ -115,7 +115,7 @@ def country_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
         location_key=warehouse.locations.select("location_key", "country"),
     )
     months = placed.groupBy("country", "month_number", "month_name").agg(
-        row_count().alias("total_transactions"), mean("amount_usd").alias("avg_volume"), volume().alias("total_volume")
+        row_count().alias("total_transactions"), mean_amount().alias("avg_volume"), volume().alias("total_volume")
     )
     by_month = Window.partitionBy("country").orderBy(ascending("month_number", "month_name"))
     changes = ("prevs_month_volume", "mom_volume_change", "mom_volume_pt_change")

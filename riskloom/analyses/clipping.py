@@ -1,105 +1,106 @@
 """A baseline of normal amounts that fraud does not inflate, found by clipping high outliers again and again.
 
-Clipping only ever removes the top of the distribution, so what is kept is fixed by the largest amount kept. Running
-totals give, for every distinct amount, the statistics of all amounts up to it and the outlier limit they imply.
-A round of clipping is then a step from one amount down to the largest one below its limit. All the steps inside a
-band of amounts are taken in one pass, so the number of Spark jobs follows the bands visited and not the rounds.
+Clipping only ever removes the top of the distribution, so what is kept is everything under a ceiling. One pass sums
+up all amounts under the ceiling, and then walks down the distinct amounts in a band just below it, taking away each
+outlier and lowering the ceiling. The number of Spark jobs thus follows the bands visited, not the clippings made.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.exact import AMOUNT, deviation, figure, lowest_outlier, ratio
+from riskloom.functions.exact import AMOUNT, average, cents, deviation, dollars, lowest_outlier, squared
 from riskloom.functions.measures import present
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import collapse_copies, stacked
 from riskloom.sources.storage import Workspace, materialize
 from riskloom.sources.warehouse import Source, Warehouse
 
-# Dollars below the ceiling that one pass walks through. It bounds a channel's walk to 500,000 distinct amounts.
-BAND_WIDTH = 5_000
+# Cents below the ceiling that one pass walks through, and so the most distinct amounts in a channel's walk.
+BAND_WIDTH = 1_000_000
 
-ABOVE_ALL_AMOUNTS = 10**11
+ABOVE_ALL_CENTS = 10**13
 
 
-def _steps(amounts: DataFrame, z_limit: int | Decimal) -> DataFrame:
-    """A step for each amount in the band under the ceiling, and one for all lower amounts together."""
-    walk = ["series", "ceiling", "rounds"]
-    in_band = F.when(F.col("amount_usd") >= F.col("ceiling") - BAND_WIDTH, F.col("amount_usd"))
-    steps = (
-        amounts.where("amount_usd < ceiling")
-        .groupBy(*walk, in_band)
-        .agg(
-            F.max("amount_usd").alias("amount"),
-            F.sum("copies").alias("kept"),
-            F.expr("sum(amount_usd * copies) AS total"),
-            F.expr("sum(amount_usd * amount_usd * copies) AS squares"),
-        )
-    )
-    up_to_here = Window.partitionBy("series").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
-    running = steps.withColumns({name: F.sum(name).over(up_to_here) for name in ("kept", "total", "squares")})
-    described = running.select(
-        *walk,
-        "amount",
-        "kept",
-        ratio("total", "kept").alias("average"),
-        deviation("kept", figure("total"), "squares").alias("spread"),
-    )
-    return described.withColumn("outlier_limit", lowest_outlier("average", "spread", z_limit))
+def _take_step(walk: Column, step: Column, z_limit: int | Decimal) -> Column:
+    """The next lower amount is being removed already, or starts another clipping, or is the ``top`` that stays."""
 
+    def removed(ceiling: Column, rounds: Column) -> Column:
+        return F.struct(
+            ceiling.alias("ceiling"),
+            rounds.alias("rounds"),
+            (walk.kept - step.copies).alias("kept"),
+            (walk.total - step.cents * step.copies).alias("total"),
+            (walk.squares - squared(step.cents) * step.copies).alias("squares"),
+            walk.top.alias("top"),
+        )
 
-def _take_step(walk: Column, step: Column) -> Column:
-    """The largest amount under the ceiling is either an outlier, which starts a round, or the ``top`` that stays."""
-    next_round = F.struct(step.outlier_limit.alias("ceiling"), (walk.rounds + 1).alias("rounds"), walk.top.alias("top"))
+    spread = deviation(walk.kept, walk.total, walk.squares)
+    limit = (lowest_outlier(average(walk.total, walk.kept), spread, z_limit) * 100).cast("long")
     return (
-        F.when(walk.top.isNotNull() | (step.amount >= walk.ceiling), walk)
-        .when(step.amount >= step.outlier_limit, next_round)
-        .otherwise(walk.withField("top", step.amount))
+        F.when(walk.top.isNotNull(), walk)
+        .when(step.cents >= walk.ceiling, removed(walk.ceiling, walk.rounds))
+        .when(step.cents >= limit, removed(limit, walk.rounds + 1))
+        .otherwise(walk.withField("top", step.cents))
     )
 
 
 def _walk_band(amounts: DataFrame, z_limit: int | Decimal) -> DataFrame:
-    """Per series, the lowered ``ceiling``, the ``rounds`` so far, and the ``final`` step if clipping has ended."""
-    step = F.struct("amount", "outlier_limit", "kept", "average", "spread")
-    bands = _steps(amounts, z_limit).groupBy("series", "ceiling", "rounds")
-    start = F.struct("ceiling", "rounds", F.lit(None).cast(AMOUNT).alias("top"))
-    walked = bands.agg(F.sort_array(F.collect_list(step), asc=False).alias("steps")).select(
-        "series", "steps", F.aggregate("steps", start, _take_step).alias("walk")
+    """Per series, the state of its walk at the end of the band. ``top`` is null unless clipping has ended."""
+    in_band = F.col("cents") >= F.col("ceiling") - BAND_WIDTH
+    # The largest amount below the band decides whether clipping goes on, but is removed only by the next pass.
+    last_step = F.struct(F.max(F.when(~in_band, F.col("cents"))).alias("cents"), F.expr("0L AS copies"))
+    steps = F.sort_array(F.collect_list(F.when(in_band, F.struct("cents", "copies"))), asc=False)
+    bands = (
+        amounts.where("cents < ceiling")
+        .groupBy("series", "ceiling", "rounds")
+        .agg(
+            F.coalesce(F.max("size"), F.sum("copies")).alias("size"),
+            F.sum("copies").alias("kept"),
+            F.expr("sum(cents * copies) AS total"),
+            F.sum(squared("cents") * F.col("copies")).alias("squares"),
+            F.array_append(steps, last_step).alias("steps"),
+        )
     )
-    final = "get(filter(steps, step -> step.amount = walk.top), 0) AS final"
-    return walked.selectExpr("series", "walk.ceiling", "walk.rounds", final)
+    start = F.struct("ceiling", "rounds", "kept", "total", "squares", F.expr("bigint(NULL) AS top"))
+    walk = F.aggregate("steps", start, lambda so_far, step: _take_step(so_far, step, z_limit))
+    return bands.select("series", "size", F.inline(F.array(walk)))
 
 
 def clipped_amount_baseline(
     spark: SparkSession, source: Source, *, z_limit: int | Decimal = policy.OUTLIER_Z
 ) -> DataFrame:
-    """Each channel's normal amount, after removing high outliers until none are left."""
+    """Each channel's normal amount, after removing high outliers until none are left.
+
+    ``rounds`` counts the clippings that removed something. The mean, deviation and maximum are those of the
+    amounts that stay; low amounts always do.
+    """
     priced = Warehouse(spark, source).transactions.where(present("amount_usd"))
+    # Inside a struct, the null channel joins like any other.
+    priced = priced.select(F.struct("channel").alias("series"), cents().alias("cents"))
     with Workspace(spark) as workspace:
-        # Inside a struct, the null channel joins like any other.
-        amounts = workspace.keep(collapse_copies(priced.select(F.struct("channel").alias("series"), "amount_usd")))
-        remaining = amounts.withColumns({"ceiling": figure(F.lit(ABOVE_ALL_AMOUNTS)), "rounds": F.lit(0)})
+        amounts = workspace.keep(collapse_copies(priced))
+        remaining = amounts.selectExpr("*", "bigint(NULL) AS size", f"{ABOVE_ALL_CENTS} AS ceiling", "0 AS rounds")
         passes = []
         while True:
             passes.append(workspace.keep(_walk_band(remaining, z_limit)))
-            unfinished = passes[-1].where("final IS NULL").drop("final")
+            unfinished = passes[-1].where("top IS NULL").select("series", "size", "ceiling", "rounds")
             if unfinished.isEmpty():
                 break
             remaining = look_up(amounts, how="inner", series=unfinished)
 
-        sizes = amounts.groupBy("series").agg(F.sum("copies").alias("amounts"))
-        finished = stacked(passes).where(present("final")).join(sizes, "series")
         return materialize(
-            finished.selectExpr(
+            stacked(passes)
+            .where(present("top"))
+            .select(
                 "series.channel",
                 "rounds",
-                "final.kept AS kept_transactions",
-                "amounts - final.kept AS removed_transactions",
-                "final.average AS avg_amount",
-                "final.spread AS std_dev_amount",
-                "final.amount AS max_kept_amount",
+                F.col("kept").alias("kept_transactions"),
+                F.expr("size - kept AS removed_transactions"),
+                average("total", "kept").alias("avg_amount"),
+                deviation("kept", "total", "squares").alias("std_dev_amount"),
+                dollars("top").cast(AMOUNT).alias("max_kept_amount"),
             )
         )

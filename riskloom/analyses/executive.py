@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.analyses.accounts import accounts_to_freeze
 from riskloom.analyses.segments import fully_flagged_countries
-from riskloom.functions.exact import mean, percent
-from riskloom.functions.measures import all_flagged, flagged_volume, is_flagged, row_count, volume
+from riskloom.functions.exact import average, percent
+from riskloom.functions.measures import all_flagged, flagged_cents, flagged_volume, is_flagged, row_count, volume
 from riskloom.operators.rows import side_by_side, stacked, top_rows
 from riskloom.sources.storage import Location, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
@@ -22,7 +22,7 @@ def summarize_fraud(transactions: DataFrame) -> DataFrame:
         volume().alias("total_volume"),
         flagged_volume().alias("flagged_volume"),
         percent(flagged_volume(), volume()).alias("flagged_volume_pct"),
-        mean(F.when(is_flagged(), F.col("amount_usd"))).alias("flagged_amount_avg"),
+        average(F.sum(flagged_cents()), F.count(flagged_cents())).alias("flagged_amount_avg"),
     )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from riskloom.analyses.baseline import CALENDAR_MONTH
 from riskloom.functions.clock import month_label
-from riskloom.functions.exact import figure, mean, or_zero, percent, whole_part
-from riskloom.functions.measures import customer_count, is_flagged, row_count, volume
+from riskloom.functions.exact import AMOUNT, cents, dollars, or_zero, percent, whole_part
+from riskloom.functions.measures import customer_count, is_flagged, mean_amount, row_count, total_cents, volume
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
 from riskloom.operators.series import share_of_total, with_change
@@ -14,8 +14,8 @@ from riskloom.sources.warehouse import Source, Warehouse
 
 TOP_PERCENTAGES = (1, 5, 10, 20, 50, 100)
 
-# Dollars per band of amounts: there are at most a million bands, of at most a million different amounts each.
-BAND_WIDTH = 10_000
+# Cents per band of amounts: there are at most a million bands, of at most a million different amounts each.
+BAND_WIDTH = 1_000_000
 
 
 def fraud_type_impact(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +28,7 @@ def fraud_type_impact(spark: SparkSession, source: Source) -> DataFrame:
             row_count().alias("flagged_transactions"),
             customer_count().alias("customers_affected"),
             volume().alias("total_volume_flagged"),
-            mean("amount_usd").alias("avg_volume_flagged"),
+            mean_amount().alias("avg_volume_flagged"),
         )
     )
     shared = fraud_types.withColumn("pct_of_volume_flagged", share_of_total("total_volume_flagged"))
@@ -54,15 +54,15 @@ def monthly_fraud_exposure(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _reaching_the_cut(groups: DataFrame, largest_first: WindowSpec) -> DataFrame:
-    """Walk down the groups, adding to ``taken`` and ``taken_volume``, and keep the one that the cut falls in."""
+    """Walk down the groups, adding to ``taken`` and ``taken_cents``, and keep the one that the cut falls in."""
     larger = largest_first.rowsBetween(Window.unboundedPreceding, -1)
     walked = groups.withColumns(
         {
             "taken": F.col("taken") + or_zero(F.sum("transactions").over(larger)),
-            "taken_volume": figure(F.col("taken_volume") + or_zero(F.sum("volume").over(larger))),
+            "taken_cents": F.col("taken_cents") + or_zero(F.sum("total").over(larger)),
         }
     )
-    return walked.where("top_transactions BETWEEN taken + 1 AND taken + transactions").drop("transactions", "volume")
+    return walked.where("top_transactions BETWEEN taken + 1 AND taken + transactions").drop("transactions", "total")
 
 
 def exposure_concentration(
@@ -76,27 +76,27 @@ def exposure_concentration(
     amounts = (
         Warehouse(spark, source)
         .transactions.where(is_flagged() & (F.col("amount_usd") > 0))
-        .select("amount_usd", whole_part(F.col("amount_usd").cast("long"), BAND_WIDTH).alias("band"))
+        .select(cents().alias("cents"), whole_part(cents(), BAND_WIDTH).alias("band"))
     )
-    totals = [row_count().alias("transactions"), volume().alias("volume")]
+    totals = [row_count().alias("transactions"), F.sum("cents").alias("total")]
     bands = (
         amounts.groupBy("band")
         .agg(*totals)
-        .selectExpr("*", "sum(transactions) OVER () AS all_transactions", "sum(volume) OVER () AS all_volume")
+        .selectExpr("*", "sum(transactions) OVER () AS all_transactions", "sum(total) OVER () AS all_cents")
         .withColumn("top_pct", F.explode(F.lit(list(top_percentages))))
         .selectExpr("*", "(all_transactions * top_pct + 99) div 100 AS top_transactions")
-        .withColumns({"taken": F.lit(0), "taken_volume": F.lit(0)})
+        .withColumns({"taken": F.lit(0), "taken_cents": F.lit(0)})
     )
     per_cut = Window.partitionBy("top_pct")
     one_band_per_cut = _reaching_the_cut(bands, per_cut.orderBy(F.desc("band")))
-    inside = amounts.groupBy("band", "amount_usd").agg(*totals).join(F.broadcast(one_band_per_cut), "band")
-    top_volume = figure(F.expr("taken_volume + (top_transactions - taken) * amount_usd"))
-    return _reaching_the_cut(inside, per_cut.orderBy(F.desc("amount_usd"))).select(
+    inside = amounts.groupBy("band", "cents").agg(*totals).join(F.broadcast(one_band_per_cut), "band")
+    top_volume = dollars(F.expr("taken_cents + (top_transactions - taken) * cents"))
+    return _reaching_the_cut(inside, per_cut.orderBy(F.desc("cents"))).select(
         "top_pct",
         "top_transactions",
         top_volume.alias("top_volume"),
-        F.col("amount_usd").alias("smallest_amount"),
-        percent(top_volume, "all_volume").alias("exposure_pct"),
+        dollars("cents").cast(AMOUNT).alias("smallest_amount"),
+        percent(top_volume, dollars("all_cents")).alias("exposure_pct"),
     )
 
 
@@ -119,13 +119,13 @@ def fraud_exposure_cube(spark: SparkSession, source: Source) -> DataFrame:
     finest = (
         look_up(flagged, location_key=warehouse.location_countries)
         .groupBy(*drill_downs, "customer_key")
-        .agg(row_count().alias("transactions"), volume().alias("volume"))
+        .agg(row_count().alias("transactions"), total_cents().alias("cents"))
     )
     cube = finest.cube(*drill_downs).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("transactions").alias("flagged_transactions"),
         customer_count().alias("customers_affected"),
-        figure(F.sum("volume")).alias("exposure"),
+        dollars(F.sum("cents")).alias("exposure"),
     )
     return cube.select(
         "rolled_up",

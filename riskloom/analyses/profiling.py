@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.exact import deviation, figure, percent, ratio
-from riskloom.functions.measures import at_night, in_business_hours, present, row_count, volume
+from riskloom.functions.exact import average, cents, deviation, dollars, figure, percent, ratio, squared, wide
+from riskloom.functions.measures import at_night, in_business_hours, present, row_count, total_cents
 from riskloom.functions.ordering import ascending, descending
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import top_rows
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -28,21 +28,21 @@ def _period_activity(warehouse: Warehouse, cutoff: date) -> DataFrame:
         F.count_if(at_night()).alias("at_night"),
         F.count_if(in_business_hours()).alias("in_business_hours"),
         F.count("amount_usd").alias("amounts"),
-        volume().alias("volume"),
-        F.expr("sum(amount_usd * amount_usd)").alias("squares"),
+        total_cents().alias("cents"),
+        F.sum(squared(cents())).alias("squares"),
     )
 
 
 def customer_period_profiles(spark: SparkSession, source: Source, *, cutoff: date = policy.CUTOFF) -> DataFrame:
     """Every customer's spending, hours and geographic spread before and after the cutoff."""
-    transactions, amounts, spend = F.sum("transactions"), F.sum("amounts"), figure(F.sum("volume"))
+    transactions, amounts, spend = F.sum("transactions"), F.sum("amounts"), F.sum("cents")
     other_hours = F.expr("sum(transactions - at_night - in_business_hours)")
     return (
         _period_activity(Warehouse(spark, source), cutoff)
         .groupBy("customer_key", "period")
         .agg(
             transactions.alias("total_txn"),
-            ratio(spend, amounts).alias("avg_spend"),
+            average(spend, amounts).alias("avg_spend"),
             deviation(amounts, spend, F.sum("squares")).alias("stddev_spend"),
             percent(F.sum("at_night"), transactions).alias("off_hours_pct"),
             percent(F.sum("in_business_hours"), transactions).alias("business_hours_pct"),
@@ -59,7 +59,7 @@ def _period_figures(period: str) -> list[Column]:
     transactions = F.sum(within("transactions"))
     return [
         transactions.alias(f"{period}_total_txn"),
-        ratio(F.sum(within("volume")), F.sum(within("amounts"))).alias(f"{period}_avg_spend"),
+        average(F.sum(within("cents")), F.sum(within("amounts"))).alias(f"{period}_avg_spend"),
         percent(F.sum(within("at_night")), transactions).alias(f"{period}_off_hours_pct"),
         F.count(within("country")).alias(f"{period}_country"),
     ]
@@ -95,14 +95,11 @@ def behaviour_shift(
             }
         )
     )
-    named = top_rows(compared, "spend_multiplier", limit).join(warehouse.customers, "customer_key", "left")
-    listed = named.select(
-        "customer_key",
-        "full_name",
-        F.col("country").alias("home_country"),
-        "kyc_status",
-        "customer_segment",
-        "preferred_channel",
+    names = warehouse.customers.selectExpr(
+        "customer_key", "full_name", "country AS home_country", "kyc_status", "customer_segment", "preferred_channel"
+    )
+    listed = fan_out(top_rows(compared, "spend_multiplier", limit), names, "customer_key").select(
+        *names.columns,
         "early_avg_spend",
         "late_avg_spend",
         "spend_multiplier",
@@ -119,49 +116,53 @@ def behaviour_shift(
     return top_rows(listed, "spend_multiplier", limit)
 
 
-def takeover_onset(
-    spark: SparkSession, source: Source, *, min_transactions: int = 3, min_multiplier: int = 3
-) -> DataFrame:
-    """The day on which each customer's spending jumped, in place of one cutoff for all.
-
-    The onset is the split of the customer's history that explains most of the variance in its amounts.
-    """
+def _history_splits(transactions: DataFrame) -> DataFrame:
+    """For each day on which a customer transacts, its counts and cents before that day and from it on."""
     days = (
-        Warehouse(spark, source)
-        .transactions.where(present("customer_key", "transaction_date", "amount_usd"))
+        transactions.where(present("customer_key", "transaction_date", "amount_usd"))
         .groupBy("customer_key", F.col("transaction_date").alias("onset_date"))
-        .agg(row_count().alias("transactions"), volume().alias("volume"))
+        .agg(row_count().alias("transactions"), total_cents().alias("cents"))
     )
     by_day = Window.partitionBy("customer_key").orderBy("onset_date")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     ever = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = days.select(
+    return days.select(
         "customer_key",
         "onset_date",
         F.sum("transactions").over(before).alias("early_txn"),
-        F.sum("volume").over(before).alias("early_volume"),
+        F.sum("cents").over(before).alias("early_cents"),
         F.sum("transactions").over(ever).alias("all_txn"),
-        F.sum("volume").over(ever).alias("all_volume"),
-    ).selectExpr("*", "all_txn - early_txn AS late_txn", "all_volume - early_volume AS late_volume")
+        F.sum("cents").over(ever).alias("all_cents"),
+    ).selectExpr("*", "all_txn - early_txn AS late_txn", "all_cents - early_cents AS late_cents")
 
-    # The difference of the means times both counts, in whole cents, so that equally good splits tie exactly.
-    rise = F.expr("(late_volume * early_txn - early_volume * late_txn) * 100").cast("double")
-    explained = F.pow(rise, 2) / (F.col("early_txn").cast("double") * F.col("late_txn"))
-    best_first = Window.partitionBy("customer_key").orderBy(F.desc("explained"), "onset_date")
+
+def takeover_onset(
+    spark: SparkSession, source: Source, *, min_transactions: int = 3, min_multiplier: int = 3
+) -> DataFrame:
+    """The day on which each customer's spending jumped, in place of one cutoff for all.
+
+    The onset is the rise that explains most of the variance in the customer's amounts, the earliest on a tie. A
+    customer is listed if its mean amount grew there by ``min_multiplier`` or more.
+    """
+    # The difference of the means times both counts is a whole number, so that equally good splits tie exactly.
+    rise = F.expr("double(late_cents) * early_txn - double(early_cents) * late_txn")
+    explained = rise * rise / F.expr("double(early_txn) * late_txn")
+    best_first = F.struct(-explained, "onset_date", "early_txn", "late_txn", "early_cents", "late_cents")
     onsets = (
-        splits.where((F.col("early_txn") >= min_transactions) & (F.col("late_txn") >= min_transactions) & (rise > 0))
-        .withColumn("explained", explained)
-        .withColumn("place", F.row_number().over(best_first))
-        .where("place = 1")
+        _history_splits(Warehouse(spark, source).transactions)
+        .where((F.least("early_txn", "late_txn") >= min_transactions) & (rise > 0))
+        .groupBy("customer_key")
+        .agg(F.min(best_first).alias("onset"))
+        .select("customer_key", "onset.*")
     )
-    jumped = F.expr("late_volume * early_txn") >= F.expr("early_volume * late_txn") * min_multiplier
-    return onsets.where((F.col("early_volume") > 0) & jumped).select(
+    jumped = wide("late_cents") * F.col("early_txn") >= wide("early_cents") * F.col("late_txn") * min_multiplier
+    return onsets.where((F.col("early_cents") > 0) & jumped).select(
         "customer_key",
         "onset_date",
         "early_txn",
         "late_txn",
-        ratio("early_volume", "early_txn").alias("early_avg_spend"),
-        ratio("late_volume", "late_txn").alias("late_avg_spend"),
+        average("early_cents", "early_txn").alias("early_avg_spend"),
+        average("late_cents", "late_txn").alias("late_avg_spend"),
     )
 
 
@@ -179,20 +180,20 @@ def _foreign_activity(warehouse: Warehouse, min_transactions: int) -> DataFrame:
             row_count().alias("transactions"),
             F.count_if(at_night()).alias("at_night"),
             F.count("amount_usd").alias("amounts"),
-            volume().alias("volume"),
+            total_cents().alias("cents"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
     )
     homes = warehouse.customers.selectExpr("customer_key", "full_name", "country AS registered_country")
     return (
-        visits.join(homes, "customer_key")
+        fan_out(visits, homes, "customer_key")
         .where("transaction_country != registered_country")
         .groupBy("customer_key", "full_name", "registered_country", "transaction_country", "is_high_risk_country")
         .agg(
             F.sum("transactions").alias("foreign_transaction_count"),
-            figure(F.sum("volume")).alias("foreign_volume_usd"),
-            ratio(F.sum("volume"), F.sum("amounts")).alias("avg_foreign_txn_value"),
+            dollars(F.sum("cents")).alias("foreign_volume_usd"),
+            average(F.sum("cents"), F.sum("amounts")).alias("avg_foreign_txn_value"),
             F.sum("at_night").alias("off_hours_txn_count"),
             percent(F.sum("at_night"), F.sum("transactions")).alias("off_hours_pct"),
             F.min("first_date").alias("first_foreign_txn"),

@@ -8,13 +8,28 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.analyses.anomalies import amount_baseline
 from riskloom.functions.clock import MINUTE, to_micros
-from riskloom.functions.exact import figure, or_zero, percent
-from riskloom.functions.measures import at_night, flagged_volume, holds, is_flagged, present, row_count
+from riskloom.functions.exact import dollars, or_zero, percent
+from riskloom.functions.measures import at_night, flagged_cents, holds, is_flagged, one_if, present
 from riskloom.operators.joins import look_up
-from riskloom.operators.timeline import in_time_slices, slice_window
+from riskloom.operators.timeline import Timeline
 from riskloom.sources.warehouse import Source, Warehouse
 
 
+def _events(transactions: DataFrame, least_outlier: Decimal | None) -> DataFrame:
+    """A transaction without a time cannot be rapid. It loses its customer, and a hash spreads it over the clock."""
+    any_time = F.shiftrightunsigned(F.xxhash64("customer_key", "amount_usd"), 8)
+    return transactions.select(
+        F.when(present("transaction_datetime"), F.col("customer_key")).alias("customer_key"),
+        F.coalesce(to_micros("transaction_datetime"), any_time).alias("micros"),
+        "merchant_key",
+        "location_key",
+        at_night().alias("is_night"),
+        (F.col("amount_usd") >= least_outlier).alias("is_outlier"),
+        one_if(is_flagged()).alias("flagged"),
+        flagged_cents().alias("flagged_cents"),
+    )
+
+
 def rule_overlap(
     spark: SparkSession,
     source: Source,
@@ -22,47 +37,28 @@ def rule_overlap(
     z_limit: int | Decimal = policy.OUTLIER_Z,
     max_gap_minutes: int = policy.RAPID_GAP_MINUTES,
 ) -> DataFrame:
-    """Which of five transaction checks fire together, and how much flagged activity each combination catches."""
-    warehouse = Warehouse(spark, source)
-    max_gap = max_gap_minutes * MINUTE
-    baseline = amount_baseline(warehouse.transactions, z_limit).first()
+    """Which of five transaction checks fire together, and how much flagged activity each combination catches.
 
-    # A transaction that lacks its customer or its time cannot be rapid. Blanking both merges them all.
-    timed = present("customer_key", "transaction_datetime")
-    events = warehouse.transactions.select(
-        F.when(timed, F.col("customer_key")).alias("customer_key"),
-        F.when(timed, to_micros("transaction_datetime")).otherwise(0).alias("micros"),
-        "merchant_key",
-        "location_key",
-        "transaction_hour",
-        "amount_usd",
-        "is_flagged",
-    )
-    checks = {
-        "is_night": at_night(),
-        "is_shell": F.col("is_shell"),
-        "is_high_risk": F.col("is_high_risk"),
-        "is_outlier": F.col("amount_usd") >= baseline.lowest_outlier,
-    }
-    instants = (
-        look_up(events, merchant_key=warehouse.shell_merchants, location_key=warehouse.high_risk_locations)
-        .groupBy("customer_key", "micros", *[holds(check).alias(name) for name, check in checks.items()])
-        .agg(row_count().alias("events"), F.count_if(is_flagged()).alias("flagged"), flagged_volume().alias("volume"))
-    )
+    The checks are night hours, shell merchant, high-risk location, outlying amount, and another transaction of the
+    same customer up to an hour earlier. The row in which all five are false is the fraud that every check misses.
+    """
+    warehouse = Warehouse(spark, source)
+    events = _events(warehouse.transactions, amount_baseline(warehouse.transactions, z_limit).first().lowest_outlier)
+    marked = look_up(events, merchant_key=warehouse.shell_merchants, location_key=warehouse.high_risk_locations)
 
-    order = slice_window("customer_key")
-    shares_instant = (F.col("events") > 1) | (F.lead("micros").over(order) == F.col("micros"))
-    follows_closely = F.col("micros") - F.lag("micros").over(order) <= max_gap
-    is_rapid = holds(present("customer_key") & (shares_instant | follows_closely))
+    timeline, max_gap = Timeline(events, "customer_key"), max_gap_minutes * MINUTE
+    shares_instant = (F.col("copies") > 1) | (F.lead("micros").over(timeline.window()) == F.col("micros"))
+    follows_closely = F.col("micros") - F.lag("micros").over(timeline.window()) <= max_gap
+    checks = ("is_night", "is_shell", "is_high_risk", "is_outlier", "is_rapid")
     return (
-        in_time_slices(instants, max_gap)
-        .withColumn("is_rapid", is_rapid)
+        timeline.in_slices(marked.drop("merchant_key", "location_key"), max_gap, ["flagged", "flagged_cents"])
+        .withColumn("is_rapid", present("customer_key") & (shares_instant | follows_closely))
         .where("at_home")
-        .groupBy(*checks, "is_rapid")
+        .groupBy([holds(check).alias(check) for check in checks])
         .agg(
-            F.sum("events").alias("total_transactions"),
+            F.sum("copies").alias("total_transactions"),
             F.sum("flagged").alias("flagged_transactions"),
-            percent(F.sum("flagged"), F.sum("events")).alias("flagged_pct"),
-            figure(or_zero(F.sum("volume"))).alias("flagged_volume"),
+            percent(F.sum("flagged"), F.sum("copies")).alias("flagged_pct"),
+            dollars(or_zero(F.sum("flagged_cents"))).alias("flagged_volume"),
         )
     )

@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.exact import figure, mean, percent, ratio, whole_part
+from riskloom.functions.exact import average, cents, dollars, figure, percent, whole_part
 from riskloom.functions.measures import (
     all_flagged,
     customer_count,
     flagged_volume_over_all_rows,
+    mean_amount,
     present,
     row_count,
+    total_cents,
     volume,
 )
 from riskloom.functions.ordering import ascending, descending
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import collapse_copies
 from riskloom.operators.series import share_of_total, standings
 from riskloom.sources.storage import materialize
@@ -40,18 +42,18 @@ def merchant_risk(spark: SparkSession, source: Source) -> DataFrame:
             customer_count().alias("unique_customer"),
             F.sum("is_flagged").alias("flagged"),
             F.sum("is_off_hours").alias("off_hours"),
-            volume().alias("volume"),
-            mean("amount_usd").alias("avg_volume"),
+            total_cents().alias("cents"),
+            mean_amount().alias("avg_volume"),
         )
     )
     copies = F.coalesce("copies", F.lit(1))
     merchants = materialize(
-        activity.join(collapse_copies(warehouse.merchants), "merchant_key", "left").withColumns(
+        fan_out(activity, collapse_copies(warehouse.merchants), "merchant_key").withColumns(
             {
                 "total_transactions": copies * F.col("transactions"),
                 "flagged_count": copies * F.col("flagged"),
                 "off_hour_count": copies * F.col("off_hours"),
-                "total_volume": figure(copies * F.col("volume")),
+                "total_volume": dollars(copies * F.col("cents")),
             }
         )
     )
@@ -89,12 +91,12 @@ def shell_merchant_flows(spark: SparkSession, source: Source) -> DataFrame:
         location_key=places,
     ).where(present("copies"))
     flow = [*shells.columns[1:], *places.columns[1:], "channel"]
-    total_volume = figure(F.expr("sum(amount_usd * copies)"))
+    paid = F.sum(cents() * F.col("copies"))
     flows = payments.groupBy(flow).agg(
         F.sum("copies").alias("total_transactions"),
         customer_count().alias("unique_customer"),
-        total_volume.alias("total_volume"),
-        ratio(total_volume, F.sum(F.when(present("amount_usd"), F.col("copies")))).alias("avg_volume"),
+        dollars(paid).alias("total_volume"),
+        average(paid, F.sum(F.when(present("amount_usd"), F.col("copies")))).alias("avg_volume"),
     )
     shown = flows.withColumn("is_high_risk_country", _yes_or_no("is_high_risk_country"))
     return shown.orderBy(descending("total_volume"), *ascending(*flow))
@@ -113,7 +115,7 @@ def channel_risk(spark: SparkSession, source: Source) -> DataFrame:
             volume().alias("total_volume"),
             flagged_volume_over_all_rows().alias("flagged_volume"),
             percent(flagged_volume_over_all_rows(), volume()).alias("flagged_volume_pct"),
-            mean("amount_usd").alias("avg_volume"),
+            mean_amount().alias("avg_volume"),
             F.sum("is_off_hours").alias("off_hour_count"),
         )
     )
@@ -144,14 +146,14 @@ def fully_flagged_countries(warehouse: Warehouse) -> DataFrame:
     """The countries whose high-risk locations have transactions, all of them flagged, with their totals."""
     risky_places = warehouse.locations.where("is_high_risk_country = 1 AND country IS NOT NULL")
     places = warehouse.transactions.groupBy("location_key").agg(
-        row_count().alias("transactions"), volume().alias("volume"), all_flagged().alias("all_flagged")
+        row_count().alias("transactions"), total_cents().alias("cents"), all_flagged().alias("all_flagged")
     )
     countries = (
         places.join(risky_places.select("location_key", "country").distinct(), "location_key")
         .groupBy("country")
         .agg(
             F.sum("transactions").alias("total_transactions"),
-            figure(F.sum("volume")).alias("total_volume"),
+            dollars(F.sum("cents")).alias("total_volume"),
             F.every("all_flagged").alias("all_flagged"),
         )
     )

@@ -5,20 +5,38 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.clock import MINUTE, centiminutes, from_micros, longest_rounding_to, to_micros
-from riskloom.functions.exact import CENT, figure, or_zero, ratio, whole_part
-from riskloom.functions.measures import is_flagged, present, row_count, volume
-from riskloom.operators.joins import look_up
+from riskloom.functions.exact import CENT, average, cents, dollars, figure, or_zero, ratio
+from riskloom.functions.measures import is_flagged, one_if, present, row_count, volume
+from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import top_rows
-from riskloom.operators.timeline import in_time_slices, slice_window, time_cells, with_previous, with_run_start
+from riskloom.operators.timeline import EARLIER_ROWS, Timeline
 from riskloom.sources.warehouse import Source, Warehouse
 
 
-def customer_events(transactions: DataFrame, *columns: str) -> DataFrame:
-    """The transactions that have a customer and a time, as ``customer_key``, ``micros`` and the named columns."""
+def customer_events(transactions: DataFrame, *columns: Column | str) -> DataFrame:
+    """The transactions that have a customer and a time, as ``customer_key``, ``micros`` and the given columns."""
     timed = transactions.where(present("customer_key", "transaction_datetime"))
     return timed.select("customer_key", to_micros("transaction_datetime").alias("micros"), *columns)
 
 
+def _pair_totals(paired: DataFrame) -> DataFrame:
+    """Sum up each customer's rapid pairs. Every further copy of a row pairs with the one before it, with no gap."""
+    with_pairs = paired.where("gap IS NOT NULL OR copies > 1").select(
+        "customer_key",
+        "cents",
+        centiminutes("gap").alias("gap"),
+        F.when(present("gap"), F.expr("cents + previous_cents")).alias("pair_cents"),
+        F.expr("copies - 1 AS copy_pairs"),
+    )
+    return with_pairs.groupBy("customer_key").agg(
+        F.expr("count(gap) + sum(copy_pairs) AS total_transactions"),
+        F.expr("min(if(copy_pairs > 0, 0, gap)) AS least_gap"),
+        F.expr("sum(coalesce(gap, 0)) AS all_gaps"),
+        F.expr("sum(coalesce(pair_cents, 0) + coalesce(copy_pairs * 2 * cents, 0)) AS pair_cents"),
+        F.expr("count(pair_cents) + sum(if(cents IS NULL, 0, copy_pairs)) AS priced_pairs"),
+    )
+
+
 def rapid_transactions(
     spark: SparkSession,
     source: Source,
@@ -30,39 +48,23 @@ def rapid_transactions(
     """The customers who most often transact again within an hour.
 
     It counts pairs of neighbouring transactions over the whole history, and ``avg_amount_usd`` is the mean of a
-    pair's two amounts added. Transactions without a customer count as one customer.
+    pair's two amounts added. Gaps are rounded to hundredths of a minute before they are tested. Transactions
+    without a customer count as one customer.
     """
     warehouse = Warehouse(spark, source)
     events = warehouse.transactions.where(present("transaction_datetime")).select(
-        "customer_key", to_micros("transaction_datetime").alias("micros"), "transaction_key", "amount_usd"
+        "customer_key", to_micros("transaction_datetime").alias("micros"), "transaction_key", cents().alias("cents")
     )
-    max_gap = longest_rounding_to(max_gap_minutes)
-    paired = with_previous(events, "customer_key", ["transaction_key", "amount_usd"], max_gap).select(
-        "customer_key",
-        "amount_usd",
-        centiminutes("gap").alias("gap"),
-        F.when(present("gap"), F.expr("amount_usd + previous_amount_usd")).alias("pair_amount"),
-        # Each further copy of a row pairs with the one before it, with no gap.
-        F.expr("nullif(copies - 1, 0)").alias("copy_pairs"),
-    )
-    customers = paired.groupBy("customer_key").agg(
-        (F.count("gap") + or_zero(F.sum("copy_pairs"))).alias("total_transactions"),
-        F.min(F.when(present("copy_pairs"), 0).otherwise(F.col("gap"))).alias("least_gap"),
-        or_zero(F.sum("gap")).alias("all_gaps"),
-        (or_zero(F.sum("pair_amount")) + or_zero(F.expr("sum(copy_pairs * 2 * amount_usd)"))).alias("pair_volume"),
-        (F.count("pair_amount") + or_zero(F.sum(F.when(present("amount_usd"), F.col("copy_pairs"))))).alias("priced"),
-    )
-    frequent = customers.where(F.col("total_transactions") >= min_pairs)
-    named = top_rows(frequent, "total_transactions", limit).join(warehouse.customers, "customer_key", "left")
-    listed = named.select(
-        "customer_key",
-        "full_name",
-        "country",
-        "kyc_status",
+    timeline = Timeline(events, "customer_key")
+    paired = timeline.with_previous(events, ["transaction_key", "cents"], longest_rounding_to(max_gap_minutes))
+    frequent = _pair_totals(paired).where(F.col("total_transactions") >= min_pairs)
+    names = warehouse.customers.select("customer_key", "full_name", "country", "kyc_status")
+    listed = fan_out(top_rows(frequent, "total_transactions", limit), names, "customer_key").select(
+        *names.columns,
         "total_transactions",
         figure(F.col("least_gap") * CENT).alias("min_transaction_gap"),
         ratio(F.col("all_gaps") * CENT, "total_transactions").alias("avg_transaction_gap"),
-        ratio("pair_volume", "priced").alias("avg_amount_usd"),
+        average("pair_cents", "priced_pairs").alias("avg_amount_usd"),
     )
     return top_rows(listed, "total_transactions", limit)
 
@@ -76,46 +78,36 @@ def velocity_windows(
 ) -> DataFrame:
     """Customers with five or more transactions inside a single hour, and their busiest such span.
 
+    Every transaction opens a span that includes both of its ends, and of equally busy spans the earliest is shown.
     A span's totals are the difference of two running totals. A sliding frame would add up every span afresh,
     which takes quadratic time for a busy customer.
     """
     span = span_minutes * MINUTE
-    events = customer_events(Warehouse(spark, source).transactions, "is_flagged", "amount_usd")
-    instants = events.groupBy("customer_key", "micros").agg(
-        row_count().alias("events"),
-        F.count_if(is_flagged()).alias("flagged"),
-        F.count("amount_usd").alias("amounts"),
-        volume().alias("volume"),
-    )
-    until_end = slice_window("customer_key").rangeBetween(Window.unboundedPreceding, span)
-    before_start = slice_window("customer_key").rowsBetween(Window.unboundedPreceding, -1)
+    summed = {"flagged": one_if(is_flagged()), "amounts": one_if(present("amount_usd")), "cents": cents()}
+    events = customer_events(Warehouse(spark, source).transactions, *[c.alias(name) for name, c in summed.items()])
+    timeline = Timeline(events, "customer_key")
+    until_end = timeline.window().rangeBetween(Window.unboundedPreceding, span)
+    before_start = timeline.window().rangeBetween(*EARLIER_ROWS)
 
     def in_span(name: str) -> Column:
         return F.sum(name).over(until_end) - or_zero(F.sum(name).over(before_start))
 
-    spans = in_time_slices(instants, -span).select(
-        "customer_key",
-        "micros",
-        "at_home",
-        F.max("micros").over(until_end).alias("last_micros"),
-        in_span("events").alias("transactions"),
-        in_span("flagged").alias("flagged_transactions"),
-        F.when(in_span("amounts") > 0, figure(in_span("volume"))).alias("total_volume"),
+    spans = timeline.in_slices(events, -span, list(summed)).withColumns(
+        {"last_micros": F.max("micros").over(until_end), **{name: in_span(name) for name in ("copies", *summed)}}
     )
-    fullest_then_earliest = F.struct(-F.col("transactions"), "micros")
-    details = F.struct("micros", "last_micros", "transactions", "flagged_transactions", "total_volume")
+    fullest_then_earliest = F.struct(-F.col("copies"), "micros", "last_micros", "copies", *summed)
     busiest = (
-        spans.where(F.col("at_home") & (F.col("transactions") >= min_transactions))
+        spans.where(F.col("at_home") & (F.col("copies") >= min_transactions))
         .groupBy("customer_key")
-        .agg(F.min_by(details, fullest_then_earliest).alias("span"))
+        .agg(F.min(fullest_then_earliest).alias("span"))
     )
     return busiest.select(
         "customer_key",
         from_micros("span.micros").alias("window_start"),
         from_micros("span.last_micros").alias("last_transaction_at"),
-        "span.transactions",
-        "span.flagged_transactions",
-        "span.total_volume",
+        F.col("span.copies").alias("transactions"),
+        F.col("span.flagged").alias("flagged_transactions"),
+        F.when(F.col("span.amounts") > 0, dollars("span.cents")).alias("total_volume"),
     )
 
 
@@ -128,36 +120,37 @@ def rapid_bursts(
 ) -> DataFrame:
     """Each customer's bursts of rapid transactions, as episodes for an investigator to review.
 
-    Bursts are found on hourly cells, and the transactions then meet their burst by cell. A burst that lasts for
-    months is thus still summed up by many tasks.
+    A burst goes on for as long as no gap exceeds the limit, also across days, and has one row.
     """
+    transactions = Warehouse(spark, source).transactions
+    events = customer_events(transactions, "merchant_key", "is_flagged", "amount_usd")
     max_gap = longest_rounding_to(max_gap_minutes)
-    events = customer_events(Warehouse(spark, source).transactions, "merchant_key", "is_flagged", "amount_usd")
-    cells = with_run_start(time_cells(events, "customer_key", max_gap), "customer_key", max_gap)
-    burst_cells = (
-        cells.withColumn("run_events", F.sum("events").over(Window.partitionBy("customer_key", "run_start")))
-        .where(F.col("run_events") >= min_transactions)
-        .select("customer_key", "cell", from_micros("run_start").alias("burst_start"))
-    )
-    in_bursts = events.withColumn("cell", whole_part("micros", max_gap)).join(burst_cells, ["customer_key", "cell"])
-    return in_bursts.groupBy("customer_key", "burst_start").agg(
-        from_micros(F.max("micros")).alias("burst_end"),
-        row_count().alias("transactions"),
-        F.count_if(is_flagged()).alias("flagged_transactions"),
-        F.count_distinct("merchant_key").alias("merchants"),
-        volume().alias("total_volume"),
+    bursts = (
+        Timeline(events, "customer_key")
+        .in_long_runs(events, max_gap, min_transactions)
+        .groupBy("customer_key", F.col("run_start").alias("burst_start"))
+        .agg(
+            from_micros(F.max("micros")).alias("burst_end"),
+            row_count().alias("transactions"),
+            F.count_if(is_flagged()).alias("flagged_transactions"),
+            F.count_distinct("merchant_key").alias("merchants"),
+            volume().alias("total_volume"),
+        )
     )
+    return bursts.withColumn("burst_start", from_micros("burst_start"))
 
 
 def country_hops(spark: SparkSession, source: Source, *, max_gap_minutes: int = policy.RAPID_GAP_MINUTES) -> DataFrame:
-    """Consecutive transactions of one customer in two different countries within an hour."""
+    """Consecutive transactions of one customer in two different countries within an hour.
+
+    Nobody travels that fast, so one of the two was probably made by someone else. Transactions whose country is
+    not known are skipped and do not separate their neighbours.
+    """
     warehouse = Warehouse(spark, source)
-    events = look_up(
-        customer_events(warehouse.transactions, "transaction_key", "location_key"),
-        how="inner",
-        location_key=warehouse.location_countries.where(present("country")),
-    ).drop("location_key")
-    paired = with_previous(events, "customer_key", ["transaction_key", "country"], longest_rounding_to(max_gap_minutes))
+    events = customer_events(warehouse.transactions, "transaction_key", "location_key")
+    placed = look_up(events, how="inner", location_key=warehouse.location_countries.where(present("country")))
+    timeline = Timeline(events, "customer_key")
+    paired = timeline.with_previous(placed, ["transaction_key", "country"], longest_rounding_to(max_gap_minutes))
     return paired.where("gap IS NOT NULL AND country != previous_country").select(
         "customer_key",
         F.col("previous_transaction_key").alias("from_transaction_key"),

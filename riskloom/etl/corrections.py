@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import month_label
-from riskloom.functions.exact import figure, or_zero
+from riskloom.functions.exact import cents, dollars, figure, or_zero
 from riskloom.functions.measures import is_flagged, present
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
@@ -86,7 +86,8 @@ def exposure_restatement(spark: SparkSession, source: Source) -> DataFrame:
         transaction_key=_corrected_keys(warehouse.updates).withColumn("corrected", F.lit(True)),
     ).selectExpr(*columns, "true AS before", "corrected IS NULL AS after")
     replacements = deciding_updates(warehouse.updates.select("update_id", "is_deleted", "is_flagged", *columns))
-    restated = replacements.where(NOT_DELETED).where(is_flagged()).selectExpr(*columns, "false AS before", "true AS after")
+    flagged_now = replacements.where(NOT_DELETED).where(is_flagged())
+    restated = flagged_now.selectExpr(*columns, "false AS before", "true AS after")
 
     sides = ("before", "after")
     months = (
@@ -94,7 +95,7 @@ def exposure_restatement(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(month_label("transaction_date").alias("transaction_month"))
         .agg(
             *[F.count_if(side).alias(f"flagged_{side}") for side in sides],
-            *[or_zero(F.sum(F.when(F.col(side), F.col("amount_usd")))).alias(f"exposure_{side}") for side in sides],
+            *[dollars(or_zero(F.sum(F.when(F.col(side), cents())))).alias(f"exposure_{side}") for side in sides],
         )
     )
     return months.withColumn("exposure_change", figure(F.expr("exposure_after - exposure_before")))

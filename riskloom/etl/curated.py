@@ -1,12 +1,14 @@
 """Cleaned and widened copies of the fact table, for analysts to query directly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import month_label
-from riskloom.functions.measures import present
+from riskloom.functions.measures import present, row_count
+from riskloom.functions.ordering import ascending
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import first_per_key
+from riskloom.operators.skew import HotKeys
 from riskloom.sources.schemas import TRANSACTION_COLUMNS
 from riskloom.sources.storage import Location, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
@@ -34,14 +36,32 @@ ENRICHMENTS = {
 }
 
 
+def _first_per_id(transactions: DataFrame) -> DataFrame:
+    """Like ``first_per_key``, with one sort instead of two. Rows without an id all stay, spread by a hash."""
+    anonymous = F.isnull("transaction_id")
+    spread = F.when(anonymous, F.xxhash64(F.spark_partition_id(), *TRANSACTION_COLUMNS))
+    others = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
+    same_id = Window.partitionBy("transaction_id", "spread").orderBy(ascending(*others))
+    copies = row_count().over(same_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        transactions.withColumn("spread", spread)
+        .withColumns({"place": F.row_number().over(same_id), "copies": F.when(anonymous, 1).otherwise(copies)})
+        .where(anonymous | (F.col("place") == 1))
+        .select(*TRANSACTION_COLUMNS, "copies")
+    )
+
+
 def deduplicate(transactions: DataFrame) -> DataFrame:
-    """The last loaded row of each transaction id, with its number of ``copies``. Rows without an id all stay."""
+    """The last loaded row of each transaction id, with its number of ``copies``. Rows without an id all stay.
+
+    Nearly every id comes once, so combining rows before the shuffle pays only for the ids that flood the table.
+    """
     # Flipping its bits turns the highest key into the first, and unlike negation cannot overflow.
     flipped_key = {"transaction_key": F.bitwise_not("transaction_key")}
-    identified = transactions.where(present("transaction_id")).withColumns(flipped_key)
-    last_loaded = first_per_key(identified, "transaction_id").withColumns(flipped_key)
-    anonymous = transactions.where("transaction_id IS NULL").selectExpr(*TRANSACTION_COLUMNS, "1L AS copies")
-    return anonymous.unionByName(last_loaded)
+    floods = HotKeys(transactions.where(present("transaction_id")), "transaction_id")
+    marked = floods.with_pieces(transactions.withColumns(flipped_key))
+    flooded = first_per_key(marked.where(present("pieces")).drop("pieces"), "transaction_id")
+    return _first_per_id(marked.where("pieces IS NULL")).unionByName(flooded).withColumns(flipped_key)
 
 
 def transactions_dedup(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading the warehouse from CSV exports. A file loads whole or, if any of its lines is bad, not at all.
 
 The jobs read exports as tables of lines; :func:`riskloom.sources.csv_files.csv_exports` makes those from files.
+A first pass finds the bad files and a second converts the others, so the lines of a file are never brought together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.measures import present
 from riskloom.operators.joins import look_up
-from riskloom.operators.rows import stacked
 from riskloom.session import run_concurrently
-from riskloom.sources.csv_format import is_data_line, parse_lines
+from riskloom.sources.csv_format import is_data_line, typed_rows, with_fault
 from riskloom.sources.schemas import WAREHOUSE_TABLES
 from riskloom.sources.storage import Location, Workspace, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
@@ -22,73 +22,73 @@ def _all_lines(exports: Warehouse) -> DataFrame:
     return exports.table("csv_lines").unionByName(exports.table("csv_lookup_lines"))
 
 
-def lines_for(lines: DataFrame, table: str) -> DataFrame:
-    """The export lines that are meant for one table, headers included."""
-    return lines.where(F.col("target_table") == table)
+def data_lines_for(lines: DataFrame, table: str) -> DataFrame:
+    """The export lines that are meant for one table, without the headers."""
+    return lines.where((F.col("target_table") == table) & is_data_line())
 
 
-def _staged(lines: DataFrame, table: str, workspace: Workspace) -> DataFrame:
-    """A table's lines parsed once, so that the verdict on a file and its loaded rows come from the same reading."""
-    return workspace.keep(parse_lines(lines_for(lines, table), table).drop("line_text"))
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The bad lines among those from :func:`riskloom.sources.csv_format.with_fault`, as a quarantine shows them."""
+    return judged.where(present("fault")).select("*", "fault.*").select(*REJECT_COLUMNS)
 
 
-def _file_outcomes(staged: DataFrame) -> DataFrame:
-    is_bad = is_data_line() & present("reason")
-    files = staged.groupBy("target_table", "file_name").agg(
-        F.count_if(is_data_line()).alias("data_lines"),
-        F.count_if(is_bad).alias("bad_lines"),
-        F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
+def _file_outcomes(lines: DataFrame) -> DataFrame:
+    files = (
+        with_fault(lines)
+        .groupBy("target_table", "file_name")
+        .agg(
+            F.count_if(is_data_line()).alias("data_lines"),
+            F.count("fault").alias("bad_lines"),
+            F.min(F.when(present("fault"), F.col("line_no"))).alias("first_bad_line"),
+        )
     )
     return files.selectExpr(
         "*", "if(bad_lines = 0, 'loaded', 'rejected') AS outcome", "if(bad_lines = 0, data_lines, 0) AS rows_loaded"
     )
 
 
-def _loadable_rows(staged: DataFrame, table: str) -> DataFrame:
-    """The ``line_id`` and typed columns of every data line of the files without a bad one."""
-    data = staged.where(is_data_line())
-    rejected_files = data.where(present("reason")).select("file_name").distinct()
-    rows = data.selectExpr("file_name", "line_id", *WAREHOUSE_TABLES[table])
-    return look_up(rows, how="left_anti", file_name=rejected_files).drop("file_name")
+def _loadable_rows(lines: DataFrame, table: str, outcomes: DataFrame, *kept: str) -> DataFrame:
+    rejected_files = outcomes.where(F.col("target_table") == table).where("bad_lines > 0").select("file_name")
+    data = data_lines_for(lines, table).select("file_name", "line_text", *kept)
+    return typed_rows(look_up(data, how="left_anti", file_name=rejected_files), table, *kept)
 
 
 def warehouse_reload(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Rebuild the six warehouse tables in ``output`` from their exports, and report each file's outcome.
 
-    Every table is replaced by one Spark write, whose rows appear when it commits. The report is stored last, as
-    ``load_report``. ``output`` can then serve as the source of any analysis.
+    All files are judged before any table is touched. Every table is then replaced by one Spark write, whose rows
+    appear when it commits. The report is stored last, as ``load_report``. ``output`` can then serve as the source
+    of any analysis.
     """
     exports = Warehouse(spark, source)
     folder, lines = exports.output_folder(output), _all_lines(exports)
     with Workspace(spark) as workspace:
+        outcomes = workspace.keep(_file_outcomes(lines))
 
-        def reload(table: str) -> DataFrame:
-            staged = _staged(lines, table, workspace)
-            replace_table(_loadable_rows(staged, table).drop("line_id"), folder, table)
-            return staged.select("target_table", "file_name", "line_no", "reason")
+        def reload(table: str) -> None:
+            replace_table(_loadable_rows(lines, table, outcomes), folder, table)
 
-        verdicts = stacked(run_concurrently(spark, reload, WAREHOUSE_TABLES))
-        return replace_table(_file_outcomes(verdicts), folder, "load_report")
+        run_concurrently(spark, reload, WAREHOUSE_TABLES)
+        return replace_table(outcomes, folder, "load_report")
 
 
 def load_rejects(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """List every export line that cannot be loaded, unchanged and with the reason, in the table ``quarantine``."""
     exports = Warehouse(spark, source)
-    data = _all_lines(exports).where(is_data_line())
-    judged = stacked(parse_lines(lines_for(data, table), table).select(*REJECT_COLUMNS) for table in WAREHOUSE_TABLES)
-    return replace_table(judged.where(present("reason")), exports.output_folder(output), "quarantine")
+    return replace_table(rejected_lines(with_fault(_all_lines(exports))), exports.output_folder(output), "quarantine")
 
 
 def load_table(spark: SparkSession, source: Source, table: str, output: Location | None = None) -> DataFrame:
     """Replace one table with the rows of its valid export files, each with the ``line_id`` it came from."""
     exports = Warehouse(spark, source)
-    folder, lines = exports.output_folder(output), exports.table("csv_lines")
+    folder, lines = exports.output_folder(output), data_lines_for(exports.table("csv_lines"), table)
     with Workspace(spark) as workspace:
-        return replace_table(_loadable_rows(_staged(lines, table, workspace), table), folder, table)
+        outcomes = workspace.keep(_file_outcomes(lines))
+        return replace_table(_loadable_rows(lines, table, outcomes, "line_id"), folder, table)
 
 
 def load_transactions(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
-    """Load the transaction exports into a typed fact table."""
+    """Load the transaction exports into a typed fact table. Nothing is repaired, and repeated rows stay."""
     return load_table(spark, source, "fact_transactions", output)
 
 
@@ -103,5 +103,5 @@ def load_accounts(spark: SparkSession, source: Source, output: Location | None =
 
 
 def load_merchants(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
-    """Load the merchant exports into a typed table."""
+    """Load the merchant exports into a typed table, with the shell marks that the risk score depends on."""
     return load_table(spark, source, "dim_merchant", output)

@@ -1,4 +1,8 @@
-"""Decimal arithmetic that rounds once, half away from zero, and does not depend on how rows are partitioned."""
+"""Money and percentages that round once, half away from zero, and do not depend on how rows are partitioned.
+
+Amounts are added up as whole cents, because Spark sums a ``bigint`` about twice as fast as a wide decimal and
+shuffles a quarter of the bytes for it. A total beyond 46 quadrillion dollars is an overflow error.
+"""
 
 from decimal import Decimal
 
@@ -23,6 +27,26 @@ def figure(value: Value) -> Column:
     return column(value).cast(FIGURE)
 
 
+def cents(amount: str = "amount_usd") -> Column:
+    """The named amount in whole cents."""
+    return F.expr(f"bigint({amount} * 100)")
+
+
+def dollars(whole_cents: Value) -> Column:
+    """Whole cents as a figure in dollars."""
+    return figure(column(whole_cents) * CENT)
+
+
+def wide(number: Value) -> Column:
+    """A whole number as a decimal, for products that do not fit a ``bigint``."""
+    return column(number).cast("decimal(19,0)")
+
+
+def squared(number: Value) -> Column:
+    """The exact square of a whole number."""
+    return wide(number) * column(number)
+
+
 def or_zero(value: Value) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
@@ -33,54 +57,39 @@ def whole_part(dividend: Value, divisor: Value | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor) if isinstance(divisor, int) else divisor)
 
 
-def ratio(dividend: Value, divisor: Value) -> Column:
-    """The quotient to two places; null for a zero divisor.
+def average(total_cents: Value, count: Value) -> Column:
+    """A total in cents over a count, in dollars to two places; null for a zero count.
 
-    Narrowing the dividend to 24 whole digits makes Spark divide to at least twelve places before the rounding.
+    Cutting the quotient down to whole half cents never carries it across a point where the rounding changes. The
+    result is thus exact for operands of any size, and whole numbers need no decimal division.
     """
-    return figure(F.try_divide(column(dividend).cast("decimal(26,2)"), divisor))
-
+    count = column(count)
+    return F.when(count != 0, figure(whole_part(column(total_cents) * 2, count) * HALF_CENT))
 
-def wide_ratio(dividend: Column, divisor: Column) -> Column:
-    """:func:`ratio` for products too large to narrow, at about four times the cost.
 
-    Spark divides these to only six places, and rounding that again can be a cent off. Taking away the remainder
-    first makes the quotient a whole number of thousandths, so the final rounding is the only one.
-    """
-    remainder = F.try_mod(dividend, divisor * Decimal("0.001"))
-    return figure(F.try_divide(dividend - remainder, divisor))
+def ratio(dividend: Value, divisor: Value) -> Column:
+    """The quotient of two whole numbers or decimals, to two places; null for a zero divisor."""
+    return average(column(dividend) * 100, divisor)
 
 
 def percent(part: Value, whole: Value) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null for a zero whole."""
-    return ratio(column(part) * 100, whole)
+    return average(column(part) * 10_000, whole)
 
 
-def mean(value: Value) -> Column:
-    """Aggregate: the mean of the non-null values, to two places."""
-    return ratio(F.sum(value), F.count(value))
+def deviation(count: Value, total_cents: Value, squared_cents: Value) -> Column:
+    """The sample standard deviation in dollars, from a count and two sums; null below two amounts.
 
-
-def deviation(count: Value, total: Value, squares: Value) -> Column:
-    """The sample standard deviation of amounts from their count, sum and sum of squares; null below two amounts.
-
-    The squares are centred on the rounded mean in decimals, so that nothing cancels once doubles take over.
+    The squares are first centred exactly on the mean's whole part, so that nothing cancels once doubles take over.
     """
-    count, total, squares = column(count), column(total), column(squares)
-    centre = F.try_divide(total, count).cast(AMOUNT)
-    drift = figure(total - centre * count)
-    centred_squares = ((squares - centre * figure(total + drift)) * 10_000).cast("double")
-    variance = F.try_divide(centred_squares - F.try_divide(F.pow(drift * 100, 2), count), count - 1)
-    return figure(F.floor(F.sqrt(variance) + 0.5) * CENT)
-
-
-def sample_deviation(amount: Value) -> Column:
-    """Aggregate: the sample standard deviation of the non-null amounts, to two places."""
-    amount = column(amount)
-    return deviation(F.count(amount), F.sum(amount), F.sum(amount * amount))
+    count, total = column(count), column(total_cents)
+    drift = total % count
+    centred = (column(squared_cents) - wide(whole_part(total, count)) * (total + drift)).cast("double")
+    variance = (centred - F.pow(drift, 2) / count) / (count - 1)
+    return F.when(count > 1, dollars(F.floor(F.sqrt(variance) + 0.5)))
 
 
-def lowest_outlier(average: Value, spread: Value, z_limit: int | Decimal) -> Column:
+def lowest_outlier(mean: Value, spread: Value, z_limit: int | Decimal) -> Column:
     """The smallest amount whose z-score, rounded to two places, exceeds ``z_limit``; null without a spread."""
     spread = column(spread)
-    return F.when(spread > 0, figure(F.ceil(column(average) + spread * (z_limit + HALF_CENT), 2)))
+    return F.when(spread > 0, figure(F.ceil(column(mean) + spread * (z_limit + HALF_CENT), 2)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.exact import figure
+from riskloom.functions.exact import average, cents, deviation, dollars, squared
 
 
 def present(*names: str) -> Column:
@@ -17,6 +17,11 @@ def holds(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def one_if(condition: Column) -> Column:
+    """1 where the condition holds, and otherwise 0."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def is_flagged() -> Column:
     """Whether the transaction is marked as suspect."""
     return F.expr("is_flagged = 1")
@@ -32,6 +37,11 @@ def in_business_hours() -> Column:
     return F.col("transaction_hour").between(*policy.BUSINESS_HOURS)
 
 
+def flagged_cents() -> Column:
+    """The amount of a flagged transaction in cents, and null for any other."""
+    return F.when(is_flagged(), cents())
+
+
 def row_count() -> Column:
     """Aggregate: all rows, repeated ones too."""
     return F.expr("count(*)")
@@ -47,16 +57,31 @@ def all_flagged() -> Column:
     return F.every(holds(is_flagged()))
 
 
+def total_cents() -> Column:
+    """Aggregate: the sum of the amounts in cents, for totals that are added up further; null without any."""
+    return F.sum(cents())
+
+
 def volume() -> Column:
     """Aggregate: the sum of the amounts; null without any."""
-    return F.sum("amount_usd")
+    return dollars(total_cents())
+
+
+def mean_amount() -> Column:
+    """Aggregate: the mean of the non-null amounts, to two places."""
+    return average(total_cents(), F.count("amount_usd"))
+
+
+def amount_deviation() -> Column:
+    """Aggregate: the sample standard deviation of the non-null amounts, to two places."""
+    return deviation(F.count("amount_usd"), total_cents(), F.sum(squared(cents())))
 
 
 def flagged_volume() -> Column:
     """Aggregate: the sum of the flagged amounts; null without any."""
-    return F.sum(F.when(is_flagged(), F.col("amount_usd")))
+    return dollars(F.sum(flagged_cents()))
 
 
 def flagged_volume_over_all_rows() -> Column:
     """Aggregate: flagged amounts with every unflagged row adding 0, so null only if all rows are flagged and blank."""
-    return figure(F.sum(F.when(is_flagged(), F.col("amount_usd")).otherwise(0)))
+    return dollars(F.sum(flagged_cents().otherwise(0)))

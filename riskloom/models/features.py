@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.exact import Value, column, or_zero
 from riskloom.functions.measures import at_night, holds, in_business_hours, present, row_count
 from riskloom.operators.joins import look_up
-from riskloom.scoring.signals import count_activity
+from riskloom.scoring.signals import FLAG_SUMS, count_activity
 from riskloom.sources.warehouse import Warehouse
 
 # A customer's usual pace is its mean daily count over this many preceding days.
@@ -26,6 +26,10 @@ def doubling_band(value: Value) -> Column:
     return (F.signum(number) * F.floor(F.log2(F.abs(number) + 1))).cast("int")
 
 
+def _customer_day() -> Column:
+    return F.struct("customer_key", "transaction_date").alias("customer_day")
+
+
 def daily_bursts(transactions: DataFrame) -> DataFrame:
     """Per customer and day, a ``burst_band`` for how many times its usual pace the customer transacted."""
     days = (
@@ -35,13 +39,14 @@ def daily_bursts(transactions: DataFrame) -> DataFrame:
     )
     preceding = Window.partitionBy("customer_key").orderBy(F.unix_date("transaction_date")).rangeBetween(-PACE_DAYS, -1)
     usual = F.greatest(F.sum("transactions").over(preceding) / PACE_DAYS, F.lit(1))
-    burst = doubling_band(F.round(F.col("transactions") / usual) - 1)
-    return days.select("customer_key", "transaction_date", burst.alias("burst_band")).where("burst_band > 0")
+    burst = doubling_band(F.floor(F.col("transactions") / usual - 0.5))
+    return days.select(_customer_day(), burst.alias("burst_band")).where("burst_band > 0")
 
 
 def with_burst_band(rows: DataFrame, bursts: DataFrame) -> DataFrame:
     """Add each transaction's band from :func:`daily_bursts`, which is 0 on an ordinary day."""
-    return rows.join(bursts, ["customer_key", "transaction_date"], "left").withColumn("burst_band", or_zero("burst_band"))
+    dated = look_up(rows.select("*", _customer_day()), customer_day=bursts)
+    return dated.withColumn("burst_band", or_zero("burst_band")).drop("customer_day")
 
 
 def transaction_features(warehouse: Warehouse, rows: DataFrame, bursts: DataFrame, *kept: str) -> DataFrame:
@@ -66,11 +71,11 @@ def customer_features(warehouse: Warehouse) -> DataFrame:
     """``customer_key`` and the ``CUSTOMER_FEATURES`` of every customer with transactions."""
     transactions = warehouse.transactions.where(present("customer_key"))
     counters = count_activity(warehouse, transactions, extra=[F.max("amount_usd").alias("largest_amount")])
-    rates = [doubling_band(F.expr(f"25 * {name} / transactions")).alias(name) for name in ("off_hours", "shell", "high_risk")]
+    rates = [doubling_band(F.expr(f"25 * {name} / transactions")).alias(name) for name in FLAG_SUMS]
     return counters.select(
         "customer_key",
         doubling_band("transactions").alias("activity"),
         doubling_band("largest_amount").alias("largest_amount"),
-        doubling_band(F.try_divide("late_volume", "early_volume")).alias("growth"),
+        doubling_band(F.try_divide("late_cents", "early_cents")).alias("growth"),
         *rates,
     )

@@ -1,11 +1,9 @@
 """Models that learn from known fraud: flagged transactions, fraud types and targeted customers."""
 
-import os
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +15,28 @@ from riskloom.models.features import (
     daily_bursts,
     transaction_features,
 )
-from riskloom.models.training import fit_classifier, training_set, with_probability
+from riskloom.models.training import Classifier, fit_classifier, training_set
 from riskloom.operators.rows import collapse_copies, literal_rows, stacked
 from riskloom.scoring.signals import POINTS, scored_customer_rows
 from riskloom.session import run_concurrently
-from riskloom.sources.storage import Location, materialize
+from riskloom.sources.storage import Location, materialize, replace_table, table_path
 from riskloom.sources.warehouse import Source, Warehouse
 
 TRAIN_BEFORE = date(2024, 8, 1)
 
 IDENTITY = ("transaction_key", "transaction_id")
 
+FLAG_MODEL_TABLE = "transaction_flag_model"
+
 
 def _dated_before(day: date) -> Column:
     return F.col("transaction_date") < day
 
 
-def _flag_scores(warehouse: Warehouse, model: PipelineModel, bursts: DataFrame, since: date) -> DataFrame:
+def _flag_scores(warehouse: Warehouse, model: Classifier, bursts: DataFrame, since: date) -> DataFrame:
     later = warehouse.transactions.where(~_dated_before(since) | ~present("transaction_date"))
     kept = (*IDENTITY, "is_flagged")
-    return with_probability(model, transaction_features(warehouse, later, bursts, *kept), *kept)
+    return transaction_features(warehouse, later, bursts, *kept).select(*kept, model.probability().alias("score"))
 
 
 def transaction_flag_model(
@@ -44,7 +44,8 @@ def transaction_flag_model(
 ) -> DataFrame:
     """Learn from past flags to score later and undated transactions for fraud.
 
-    The model is saved as ``transaction_flag_model`` in ``output``, for :func:`score_transactions`.
+    ``score`` is the estimated probability of a flag. The model's weights are saved as the table
+    ``transaction_flag_model`` in ``output``, for :func:`score_transactions` and for review.
     """
     warehouse = Warehouse(spark, source)
     folder = warehouse.output_folder(output)
@@ -52,14 +53,14 @@ def transaction_flag_model(
     labelled = warehouse.transactions.where(_dated_before(train_before) & F.col("is_flagged").isin(0, 1))
     examples = transaction_features(warehouse, labelled.withColumnRenamed("is_flagged", "label"), bursts, "label")
     model = fit_classifier(examples, TRANSACTION_FEATURES)
-    model.write().overwrite().save(f"{folder}/transaction_flag_model")
+    replace_table(model.as_table(spark), folder, FLAG_MODEL_TABLE)
     return _flag_scores(warehouse, model, bursts, train_before)
 
 
-def score_transactions(spark: SparkSession, source: Source, model_path: Location, since: date) -> DataFrame:
+def score_transactions(spark: SparkSession, source: Source, model_folder: Location, since: date) -> DataFrame:
     """Score transactions from ``since`` on with a saved model. The source should hold the four weeks before too."""
     warehouse = Warehouse(spark, source)
-    model = PipelineModel.load(os.fspath(model_path))
+    model = Classifier.from_table(spark.read.parquet(table_path(model_folder, FLAG_MODEL_TABLE)))
     return _flag_scores(warehouse, model, daily_bursts(warehouse.transactions), since)
 
 
@@ -77,8 +78,7 @@ def fraud_type_model(spark: SparkSession, source: Source, *, train_before: date
     if len(indexer.labels) < 2:
         return unknown.select(*shown, F.lit(next(iter(indexer.labels), None)).cast("string").alias("predicted_type"))
     model = fit_classifier(indexer.transform(known), TRANSACTION_FEATURES)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
-    return naming.transform(model.transform(unknown)).select(*shown, "predicted_type")
+    return unknown.select(*shown, F.lit(indexer.labels)[model.label()].alias("predicted_type"))
 
 
 def fraud_target_model(spark: SparkSession, source: Source, *, folds: int = 3) -> DataFrame:
@@ -94,7 +94,8 @@ def fraud_target_model(spark: SparkSession, source: Source, *, folds: int = 3) -
 
     def score(fold: int) -> DataFrame:
         model = fit_classifier(labelled.where(F.col("fold") != fold), CUSTOMER_FEATURES)
-        return with_probability(model, customers.where(F.col("fold") == fold), "customer_key", "is_fraud_target")
+        held_out = customers.where(F.col("fold") == fold)
+        return held_out.select("customer_key", "is_fraud_target", model.probability().alias("score"))
 
     return stacked(run_concurrently(spark, score, range(folds)))
 

@@ -1,24 +1,76 @@
-"""Fitting and applying MLlib classifiers on counted combinations of banded features."""
+"""Logistic regression on banded features: fitted with MLlib, and applied as a plain table of weights."""
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.rows import collapse_copies, literal_rows, stacked
+from riskloom.functions.exact import or_zero
+from riskloom.operators.rows import collapse_copies, literal_rows
 from riskloom.sources.storage import Workspace
 
 EXAMPLES_PER_TASK = 250_000
-HASHED_FEATURES = 4_096
+# The model's size. Feature values beyond the most frequent ones weigh nothing, as do values never seen.
+MAX_WEIGHTS = 1_024
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 20
 
+INTERCEPT = ("intercept", "")
+
+
+def _value_of(feature: str) -> Column:
+    return F.expr(f"coalesce(string({feature}), '(none)')")
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """For each (feature, value), what it adds to the log odds of labels 1, 2, ... against label 0.
+
+    An analyst can read it like a scorecard, and Spark applies it as a few lookups per row in generated code.
+    """
+
+    weights: dict[tuple[str, str], list[float]]
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Classifier":
+        """The inverse of :meth:`as_table`."""
+        return cls({(row.feature, row.value): row.weights for row in table.collect()})
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature value, and one for the intercept."""
+        rows = [(feature, value, weights) for (feature, value), weights in self.weights.items()]
+        return literal_rows(spark, rows, "feature string, value string, weights array<double>").coalesce(1)
+
+    def probability(self) -> Column:
+        """The probability of label 1, for a model of two labels."""
+        return 1 / (1 + F.exp(-self._log_odds()[0]))
+
+    def label(self) -> Column:
+        """The most probable label."""
+        log_odds = F.array(F.lit(0.0), *self._log_odds())
+        return (F.array_position(log_odds, F.array_max(log_odds)) - 1).cast("int")
+
+    def _log_odds(self) -> list[Column]:
+        features = sorted({feature for feature, _ in self.weights.keys() - {INTERCEPT}})
+        terms = [self._weights_by_value(feature)[_value_of(feature)] for feature in features]
+        return [
+            reduce(add, [or_zero(term[place]) for term in terms], F.lit(intercept))
+            for place, intercept in enumerate(self.weights[INTERCEPT])
+        ]
+
+    def _weights_by_value(self, feature: str) -> Column:
+        by_value = {value: weights for (name, value), weights in self.weights.items() if name == feature}
+        return F.from_json(F.lit(json.dumps(by_value)), "map<string, array<double>>")
+
 
 @contextmanager
 def training_set(examples: DataFrame) -> Iterator[DataFrame]:
@@ -29,22 +81,23 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
         yield stored.repartition(tasks, *stored.columns).sortWithinPartitions(*stored.columns)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """A logistic regression of ``label`` (0, 1, ...) on categorical features.
+def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
+    """Learn ``label`` (0, 1, ...) from categorical features. Equal examples are counted, and weigh by their count.
 
     Without two different labels there is nothing to learn, and the model gives labels 0 and 1 even odds.
     """
-    hasher = FeatureHasher(
-        inputCols=list(features), categoricalCols=list(features), numFeatures=HASHED_FEATURES, outputCol="features"
-    )
-    regression = LogisticRegression(weightCol="copies", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
+    terms = F.array([F.concat(F.lit(f"{feature}="), _value_of(feature)) for feature in features])
     with training_set(collapse_copies(examples.select("label", *features))) as counted:
-        if counted.select("label").distinct().count() < 2:
-            both_labels = literal_rows(examples.sparkSession, [(0, 1), (1, 1)], "label int, copies bigint")
-            return Pipeline(stages=[hasher, regression]).fit(stacked([counted.limit(0), both_labels]))
-        return Pipeline(stages=[hasher, regression]).fit(counted)
-
+        if not counted.agg(F.min("label") < F.max("label")).first()[0]:
+            return Classifier({INTERCEPT: [0.0]})
+        uses = counted.withColumn("term", F.explode(terms)).groupBy("term").agg(F.sum("copies").alias("uses"))
+        vocabulary = [row.term for row in uses.orderBy(F.desc("uses"), "term").head(MAX_WEIGHTS)]
+        one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+        regression = LogisticRegression(weightCol="copies", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
+        model = regression.fit(one_hot.transform(counted.withColumn("terms", terms)))
 
-def with_probability(model: PipelineModel, rows: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns of each row, and as ``score`` the model's probability of label 1."""
-    return model.transform(rows).select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
+    by_label = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
+    if model.numClasses > 2:
+        by_label = by_label[1:] - by_label[0]
+    names = [INTERCEPT, *[tuple(term.split("=", 1)) for term in vocabulary]]
+    return Classifier(dict(zip(names, by_label.T.tolist(), strict=True)))

@@ -74,9 +74,10 @@ def transaction_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame
         "location": F.col("location_key"),
         "burst": F.col("burst_band"),
     }
+    used = ["customer_key", "transaction_date", "amount_usd", "transaction_hour", "location_key"]
     # Hashing gives null a value of its own, which joins like any other.
     described = materialize(
-        with_burst_band(transactions, daily_bursts(transactions)).select(
+        with_burst_band(transactions.select(*shown, *used), daily_bursts(transactions)).select(
             *shown, *[F.xxhash64(trait).alias(name) for name, trait in traits.items()]
         )
     )

@@ -9,8 +9,8 @@ Physica A 389, 2010). Customers and merchants move in turns, so no step lowers t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.exact import figure, or_zero, percent
-from riskloom.functions.measures import is_flagged, volume
+from riskloom.functions.exact import dollars, or_zero, percent
+from riskloom.functions.measures import is_flagged, total_cents
 from riskloom.networks.links import member, payment_links
 from riskloom.operators.graph import Adjacency
 from riskloom.operators.joins import look_up
@@ -75,13 +75,13 @@ def _describe(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> D
     inner_links = _between_communities(links, customers, merchants).where("payer = payee")
     inner_payments = or_zero(F.sum("payments"))
     totals = (
-        stacked([members, inner_links.selectExpr("payer AS community_id", "payments", "volume")])
+        stacked([members, inner_links.selectExpr("payer AS community_id", "payments", "cents")])
         .groupBy("community_id")
         .agg(
             F.expr("count_if(member_type = 'customer') AS community_customers"),
             F.expr("count_if(member_type = 'merchant') AS community_merchants"),
             inner_payments.alias("community_payments"),
-            figure(or_zero(F.sum("volume"))).alias("community_volume"),
+            dollars(or_zero(F.sum("cents"))).alias("community_volume"),
             percent(inner_payments, F.sum("strength") - inner_payments).alias("cohesion_pct"),
         )
     )
@@ -98,13 +98,13 @@ def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float =
     """
     flagged = Warehouse(spark, source).transactions.where(is_flagged())
     with Workspace(spark) as workspace:
-        links = workspace.keep(payment_links(flagged, volume().alias("volume")))
+        links = workspace.keep(payment_links(flagged, total_cents().alias("cents")))
         all_payments = links.agg(F.sum("payments")).first()[0] or 1
         strengths = {
             key: links.groupBy(key).agg(F.sum("payments").alias(f"{key}_strength"))
             for key in ("customer_key", "merchant_key")
         }
-        weighted = workspace.keep(look_up(links.drop("volume"), **strengths))
+        weighted = workspace.keep(look_up(links.drop("cents"), **strengths))
         merchants = strengths["merchant_key"].selectExpr(
             "merchant_key", "merchant_key_strength AS strength", "merchant_key AS community"
         )
@@ -117,7 +117,7 @@ def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float =
                 if modularity - earlier <= min_gain:
                     return materialize(_describe(links, customers, merchants))
 
-                flows = _between_communities(links.drop("volume"), customers, merchants).groupBy("payer", "payee")
+                flows = _between_communities(links.drop("cents"), customers, merchants).groupBy("payer", "payee")
                 mergers = _mergers(workspace.keep(flows.agg(F.sum("payments").alias("payments"))), all_payments)
                 merchants = workspace.keep(
                     look_up(merchants, community=workspace.keep(mergers)).selectExpr(

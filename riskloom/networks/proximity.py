@@ -38,7 +38,10 @@ def risk_propagation(spark: SparkSession, source: Source, *, rounds: int = 20, d
         risks = links.groupBy("merchant_key").agg(
             strength, seeds[side].alias("risk"), ((1 - damping) * seeds[side]).alias("next_risk")
         )
-        with Adjacency(links, "merchant_key") as from_merchants, Adjacency(links, "customer_key") as from_customers:
+        with (
+            Adjacency(links, "merchant_key", "customer_key") as from_merchants,
+            Adjacency(links, "customer_key", "merchant_key") as from_customers,
+        ):
             senders = {"merchant": from_merchants, "customer": from_customers}
             for remaining in reversed(range(rounds)):
                 if remaining % ROUNDS_PER_CHECKPOINT == 0:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.exact import figure, or_zero, percent
-from riskloom.functions.measures import holds, present, row_count, volume
+from riskloom.functions.exact import dollars, or_zero, percent
+from riskloom.functions.measures import holds, present, row_count, total_cents
 from riskloom.functions.text import digits, folded
 from riskloom.networks.links import member, payment_links
 from riskloom.operators.graph import linked_groups
 from riskloom.operators.joins import look_up
+from riskloom.session import shuffle_partitions
 from riskloom.sources.storage import Workspace, materialize
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -26,22 +27,22 @@ def fraud_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Shell merchants and their customers, grouped into connected rings that are named by their smallest merchant."""
     with Workspace(spark) as workspace:
         payments = _shell_payments(Warehouse(spark, source), "amount_usd")
-        links = workspace.keep(payment_links(payments, volume().alias("volume")).drop("payments"))
+        links = workspace.keep(payment_links(payments, total_cents().alias("cents")).drop("payments"))
         rings = linked_groups(links, "merchant_key", "customer_key", workspace)
         rings = workspace.keep(rings.withColumnRenamed("component", "ring_id"))
         in_rings = look_up(links, merchant_key=rings)
-        customers = in_rings.groupBy("customer_key", "ring_id").agg(F.sum("volume").alias("volume"))
+        customers = in_rings.groupBy("customer_key", "ring_id").agg(F.sum("cents").alias("cents"))
         members = materialize(
-            customers.select(*member("customer"), "ring_id", "volume").unionByName(
+            customers.select(*member("customer"), "ring_id", "cents").unionByName(
                 rings.select(*member("merchant"), "ring_id"), allowMissingColumns=True
             )
         )
     totals = members.groupBy("ring_id").agg(
         F.expr("count_if(member_type = 'customer') AS ring_customers"),
         F.expr("count_if(member_type = 'merchant') AS ring_merchants"),
-        figure(or_zero(F.sum("volume"))).alias("ring_volume"),
+        dollars(or_zero(F.sum("cents"))).alias("ring_volume"),
     )
-    return look_up(members.drop("volume"), ring_id=totals).select("member_type", "member_key", *totals.columns)
+    return look_up(members.drop("cents"), ring_id=totals).select("member_type", "member_key", *totals.columns)
 
 
 def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,7 +84,7 @@ def _shared_customers(links: DataFrame) -> DataFrame:
         "customers",
     )
     tile = ["customer_key", "block_a", "block_b"]
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(links.sparkSession)
     side_a = tiled.toDF("customer_key", "block_a", "block_b", "merchant_a", "customers_a").repartition(partitions, *tile)
     side_b = tiled.toDF("customer_key", "block_b", "block_a", "merchant_b", "customers_b").repartition(partitions, *tile)
     return (

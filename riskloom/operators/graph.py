@@ -5,9 +5,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import SALT, HotKeys, fits_broadcast, look_up
+from riskloom.operators.joins import fits_broadcast, look_up
+from riskloom.operators.skew import SALT, HotKeys
+from riskloom.session import broadcast_limit, shuffle_partitions
 from riskloom.sources.storage import Workspace
 
+# What a node's key and a few numbers take up in a broadcast.
+BYTES_PER_NODE = 32
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: whichever of itself and its neighbours comes first in an order shuffled by ``seed``."""
@@ -53,20 +58,30 @@ def linked_groups(memberships: DataFrame, member: str, link: str, workspace: Wor
     return connected_components(edges, workspace).withColumnRenamed("node", member)
 
 
+def _has_few_nodes(links: DataFrame, end: str) -> bool:
+    if fits_broadcast(links):
+        return True
+    nodes = links.agg(F.approx_count_distinct(end)).first()[0]
+    return nodes * BYTES_PER_NODE <= broadcast_limit(links.sparkSession)
+
+
 class Adjacency:
-    """Stored links, laid out once so that values can be sent from their ``source`` end round after round.
+    """Stored links, laid out once so that values can be sent from their ``source`` end again and again.
 
-    Large link tables are cached in partitions by source, with hubs cut into pieces, and each round shuffles only
-    the values. Use it in a ``with`` block, which releases the cache.
+    If the sources are few enough, their values are broadcast. Naming the ``target`` end then caches the links in
+    partitions by it, so that what arrives is summed without a shuffle; no target has more links than there are
+    sources. Otherwise the links are cached in partitions by source, with hubs cut into pieces, and only the values
+    are shuffled to them. Use it in a ``with`` block, which releases the cache.
     """
 
-    def __init__(self, links: DataFrame, source: str):
+    def __init__(self, links: DataFrame, source: str, target: str | None = None):
         self._source, self._links, self._hubs = source, links, None
-        if not fits_broadcast(links):
+        partitions = shuffle_partitions(links.sparkSession)
+        if not _has_few_nodes(links, source):
             self._hubs = HotKeys(links, source)
-            partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            self._links = self._hubs.scatter(links).repartition(partitions, source, SALT).persist()
-            self._links.count()
+            self._cache(self._hubs.scatter(links).repartition(partitions, source, SALT))
+        elif target:
+            self._cache(links.repartition(partitions, target).sortWithinPartitions(target))
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -75,7 +90,12 @@ class Adjacency:
         self._links.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
-        """The links joined with ``values``, which hold at most one row per source and so never outnumber them."""
+        """The links joined with ``values``, which hold at most one row per source of a link."""
         if self._hubs is None:
             return self._links.join(F.broadcast(values), self._source)
-        return self._links.join(self._hubs.replicate(values).hint("shuffle_hash"), [self._source, SALT]).drop(SALT)
+        pieces = self._hubs.replicate(values).hint("shuffle_hash")
+        return self._links.join(pieces, [self._source, SALT]).drop(SALT, "pieces")
+
+    def _cache(self, links: DataFrame) -> None:
+        self._links = links.persist()
+        self._links.count()

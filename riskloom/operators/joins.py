@@ -1,78 +1,59 @@
-"""Joins from a large table to keyed tables of unknown size, safe against hot keys."""
+"""Joins between tables of unknown size that stay parallel when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import SALT, HotKeys
+from riskloom.session import broadcast_limit
 from riskloom.sources.storage import materialize
 
-SALT = "salt"
-
-# A key is split once it would fill more than this fraction of an average shuffle partition.
-PIECES_PER_PARTITION = 8
-# Share of the rows that is inspected to find hot keys. It decides where rows go, never which rows come out.
-PROBE_FRACTION = 0.01
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-class HotKeys:
-    """The values of ``key`` that hold too many of ``rows`` for one task, and into how many pieces each is cut.
-
-    Pieces are handed out in proportion to a key's share of the rows, from a budget of ``PIECES_PER_PARTITION``
-    per shuffle partition. That budget bounds the number of hot keys whatever the size of the data.
-    """
-
-    def __init__(self, rows: DataFrame, key: str):
-        self.key = key
-        budget = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.select(F.col(key).alias("hot_key")).sample(PROBE_FRACTION, seed=0).groupBy("hot_key").count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        self._pieces = materialize(counts.select("hot_key", F.ceil(share * budget).alias("pieces")).where("pieces > 1"))
-
-    def with_pieces(self, rows: DataFrame) -> DataFrame:
-        """Add ``pieces``, which is null for ordinary keys."""
-        same_key = F.col(self.key).eqNullSafe(F.col("hot_key"))
-        return rows.join(F.broadcast(self._pieces), same_key, "left").drop("hot_key")
+    return size <= broadcast_limit(table.sparkSession)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add ``salt``: one of the pieces of the row's key.
 
-        It comes from the row's values and its input partition. Exact copies are thus spread too, and a retried
-        task salts its rows the same way in whatever order it receives them.
-        """
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return self.with_pieces(rows).withColumn(SALT, F.coalesce(F.pmod(spread, "pieces"), F.lit(0))).drop("pieces")
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each row once for every piece of its key, numbered by ``salt``."""
-        salts = F.expr("sequence(0L, coalesce(pieces, 1) - 1)")
-        return self.with_pieces(table).withColumn(SALT, F.explode(salts)).drop("pieces")
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it may be broadcast. If its estimate is too large, it is stored to learn its size."""
+    if fits_broadcast(table):
+        return table, True
+    stored = materialize(table)
+    return stored, fits_broadcast(stored)
 
 
 def look_up(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
     """Join ``rows`` to each table on the column that its keyword names: ``look_up(rows, merchant_key=merchants)``.
 
     The result is that of a plain ``left``, ``inner``, ``left_semi`` or ``left_anti`` join. A table is broadcast if
-    its estimated size allows, or else its measured size. A larger one is shuffled, with the hot keys of ``rows``
-    salted. Pass only the columns that are needed, since salting reads them all.
+    its size allows. A larger one is shuffled, with the hot keys of ``rows`` salted. Pass only the columns that are
+    needed, since salting reads them all.
 
     A stream cannot be inspected for hot keys and is joined plainly; its trigger bounds the rows in a batch.
     """
     joined = rows
-    for key, table in tables.items():
-        small = fits_broadcast(table)
-        if not small:
-            table = materialize(table)
-            small = fits_broadcast(table)
+    for key, given in tables.items():
+        table, small = measured(given)
         if small:
             joined = joined.join(F.broadcast(table), key, how)
-        elif rows.isStreaming:
-            joined = joined.join(table, key, how)
+        elif not rows.isStreaming and (hot := HotKeys(rows, key)):
+            joined = hot.scatter(joined).join(hot.replicate(table), [key, SALT], how).drop(SALT, "pieces")
         else:
-            hot = HotKeys(rows, key)
-            joined = hot.scatter(joined).join(hot.replicate(table), [key, SALT], how).drop(SALT)
+            joined = joined.join(table, key, how)
     return joined
+
+
+def fan_out(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A plain left join from rows that are already aggregated to a ``table`` whose own keys may be hot.
+
+    Spark's skew handling cannot split the right side of a left join. Here a hot key's rows in ``table`` are
+    salted. Such a key is known to have a match, so a piece of it that meets nothing is no row of the result.
+    """
+    if fits_broadcast(table):
+        return totals.join(F.broadcast(table), key, "left")
+    keyed = table.where(F.col(key).isNotNull())
+    hot = HotKeys(keyed, key)
+    if not hot:
+        return totals.join(keyed, key, "left")
+    joined = hot.replicate(totals).join(hot.scatter(keyed).withColumn("matched", F.lit(True)), [key, SALT], "left")
+    return joined.where("matched OR pieces IS NULL").drop(SALT, "pieces", "matched")

@@ -3,19 +3,21 @@
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom.functions.measures import row_count
 from riskloom.functions.ordering import ascending, descending, sortable_row
 
-REPEAT_CHUNK = 10_000
-
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """A few constant rows with the given DDL columns. Unlike ``createDataFrame``, it starts no Python workers."""
-    entries = F.array([F.struct([F.lit(value) for value in row]) for row in rows]).cast(f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(entries))
+    """A few constant rows with the given DDL columns. They travel as Arrow, so no Python worker is started."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,15 +57,7 @@ def first_per_key(rows: DataFrame, key: str) -> DataFrame:
     return chosen.selectExpr(key, *[f"chosen.{name}" for name in others], "copies")
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(row_count().alias("copies"))
-
-
-def restore_copies(rows: DataFrame) -> DataFrame:
-    """The inverse of :func:`collapse_copies`. A much-repeated row is restored in chunks, by many tasks."""
-    chunks = rows.withColumn("restored", F.explode(F.expr(f"sequence(0L, copies - 1, {REPEAT_CHUNK})")))
-    chunk = F.expr(f"sequence(1L, least(copies - restored, {REPEAT_CHUNK}))")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = chunks.repartition(tasks, *chunks.columns).withColumn("copy", F.explode(chunk))
-    return repeated.drop("copies", "restored", "copy")
+def collapse_copies(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``. The ``summed`` columns are added up, not compared."""
+    compared = [name for name in rows.columns if name not in summed]
+    return rows.groupBy(compared).agg(*[F.sum(name).alias(name) for name in summed], row_count().alias("copies"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.exact import figure, or_zero, percent, ratio
+from riskloom.functions.exact import average, dollars, figure, or_zero, percent, ratio, wide
 
 
 def share_of_total(name: str) -> Column:
@@ -23,25 +23,24 @@ def with_change(periods: DataFrame, value: str, order: WindowSpec, names: tuple[
 
 
 def with_trailing_volume(days: DataFrame, order: WindowSpec, window_days: int) -> DataFrame:
-    """Add the sum and count of ``daily_volume`` over each row and the rows before it, ``window_days`` in all."""
+    """Add the sum and count of ``daily_cents`` over each row and the rows before it, ``window_days`` in all."""
     trailing = order.rowsBetween(1 - window_days, Window.currentRow)
     return days.withColumns(
-        {
-            "trailing_volume": F.sum("daily_volume").over(trailing),
-            "trailing_days": F.count("daily_volume").over(trailing),
-        }
+        {"trailing_cents": F.sum("daily_cents").over(trailing), "trailing_days": F.count("daily_cents").over(trailing)}
     )
 
 
 def with_spike_flag(days: DataFrame, flags: policy.Bands = policy.SPIKE_FLAGS) -> DataFrame:
-    """Turn the columns of :func:`with_trailing_volume` into a rolling average, a ratio to it, and a flag."""
+    """Turn the cents of :func:`with_trailing_volume` into a volume, its rolling average, their ratio and a flag."""
     rated = days.withColumns(
         {
-            "rolling_7days_avg": ratio("trailing_volume", "trailing_days"),
-            "spike_ratio": ratio(F.expr("daily_volume * trailing_days"), "trailing_volume"),
+            "daily_volume": dollars("daily_cents"),
+            "rolling_7days_avg": average("trailing_cents", "trailing_days"),
+            "spike_ratio": ratio(wide("daily_cents") * F.col("trailing_days"), "trailing_cents"),
         }
     )
-    return rated.withColumn("spike_flag", flags.of(F.col("spike_ratio"))).drop("trailing_volume", "trailing_days")
+    flagged = rated.withColumn("spike_flag", flags.of(F.col("spike_ratio")))
+    return flagged.drop("daily_cents", "trailing_cents", "trailing_days")
 
 
 def standings(rows: DataFrame, value: str, order: Column) -> DataFrame:

@@ -10,79 +10,139 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR
 from riskloom.functions.exact import or_zero, whole_part
-from riskloom.functions.measures import row_count
-from riskloom.functions.ordering import ascending
-from riskloom.operators.joins import HotKeys
-from riskloom.operators.rows import collapse_copies
+from riskloom.functions.measures import present, row_count
+from riskloom.functions.ordering import ascending, sortable_row
+from riskloom.operators.joins import look_up
+from riskloom.operators.rows import collapse_copies, stacked
+from riskloom.operators.skew import PIECES_PER_PARTITION, HotKeys
+from riskloom.session import shuffle_partitions
+from riskloom.sources.storage import materialize
 
 SLICE = 6 * HOUR
 
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
-def in_time_slices(events: DataFrame, reach: int) -> DataFrame:
-    """Number the events by time ``slice``, and lend each to the slices that begin up to ``reach`` after it.
-
-    A window over one key and slice then sees all events up to ``reach`` before its own, or after them if ``reach``
-    is negative. ``at_home`` is false for the lent rows, which callers drop once the window has used them.
-    """
-    home = whole_part("micros", SLICE)
-    furthest = whole_part(F.col("micros") + reach, SLICE)
-    sliced = events.withColumn("slice", F.explode(F.sequence(home, furthest)))
-    return sliced.withColumn("at_home", F.col("slice") == home)
 
+def _time_slice(micros: Column) -> Column:
+    return F.when(present("pieces"), whole_part(micros, SLICE)).otherwise(0)
 
-def slice_window(key: str, tie_breaks: Sequence[str] = ()) -> WindowSpec:
-    """One key's events within one time slice, in time order."""
-    return Window.partitionBy(key, "slice").orderBy("micros", *ascending(*tie_breaks))
 
+class Timeline:
+    """A way to cut the histories of ``events`` into windows that fit a task, chosen from a probe of them.
 
-def with_previous(events: DataFrame, key: str, tie_breaks: Sequence[str], max_gap: int) -> DataFrame:
-    """Add the ``gap`` to the key's preceding event, and that event's ``tie_breaks`` as ``previous_<name>``.
-
-    ``gap`` is null, and the other columns meaningless, where no event precedes within ``max_gap``. Equal events are
-    collapsed into one row with their number of ``copies``.
+    An ordinary key is one window, and a hot key has one per slice of time. Either way the events are shuffled once.
+    Only if a single instant is too much for a task, as with a flood of resends, are they aggregated first. The
+    methods take the events again, so that a caller can join or filter them after the probe.
     """
-    order = slice_window(key, tie_breaks)
-    previous = {f"previous_{name}": F.lag(name).over(order) for name in ("micros", *tie_breaks)}
-    paired = in_time_slices(collapse_copies(events), max_gap).withColumns(previous).where("at_home")
-    gap = F.expr("micros - previous_micros")
-    return paired.withColumn("gap", F.when(gap <= max_gap, gap)).drop("slice", "at_home", "previous_micros")
-
 
-def with_earlier_totals(events: DataFrame, key: str, measures: Mapping[str, Column]) -> DataFrame:
-    """Add the total of each measure over the key's strictly earlier events, 0 without any.
-
-    An ordinary key is one window. A hot key is cut into time slices, and each slice starts from the totals of the
-    slices before it. Equal events are collapsed into one row with their number of ``copies``.
+    def __init__(self, events: DataFrame, key: str):
+        self.key = key
+        self._hot = HotKeys(events, key, along="micros")
+
+    def window(self, *tie_breaks: str) -> WindowSpec:
+        """One key's events within one slice, in time order."""
+        return Window.partitionBy(self.key, "slice").orderBy("micros", *ascending(*tie_breaks))
+
+    def in_slices(self, events: DataFrame, reach: int, summed: Sequence[str] = ()) -> DataFrame:
+        """Number the events by ``slice``, and lend each to the slices that begin up to ``reach`` after it.
+
+        :meth:`window` then sees all events up to ``reach`` before its own, or after them if ``reach`` is negative.
+        ``at_home`` is false for the lent rows, which callers drop once the window has used them. A row stands for
+        ``copies`` events that are equal but for the ``summed`` columns, and holds their totals there.
+        """
+        counted = collapse_copies(events, summed) if self._hot.clumped else events.withColumn("copies", F.expr("1L"))
+        home, furthest = _time_slice(F.col("micros")), _time_slice(F.col("micros") + reach)
+        sliced = self._hot.with_pieces(counted).withColumn("slice", F.explode(F.sequence(home, furthest)))
+        return sliced.withColumn("at_home", F.col("slice") == home).drop("pieces")
+
+    def with_previous(self, events: DataFrame, tie_breaks: Sequence[str], max_gap: int) -> DataFrame:
+        """Add the ``gap`` to the key's preceding event, and that event's ``tie_breaks`` as ``previous_<name>``.
+
+        ``gap`` is null, and the other columns meaningless, where no event precedes within ``max_gap``. A row stands
+        for the first of ``copies`` equal events.
+        """
+        events = events.select(self.key, "micros", *tie_breaks)
+        sliced = _in_sorted_ranges(events) if self._hot.clumped else self.in_slices(events, max_gap)
+        previous = {f"previous_{name}": F.lag(name).over(self.window(*tie_breaks)) for name in ("micros", *tie_breaks)}
+        paired = sliced.withColumns(previous).where("at_home")
+        gap = F.expr("micros - previous_micros")
+        return paired.withColumn("gap", F.when(gap <= max_gap, gap)).drop("slice", "at_home", "previous_micros")
+
+    def with_earlier_totals(self, events: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+        """Add the total of each measure over the key's strictly earlier events, 0 without any."""
+        measured, names = events.withColumns(dict(measures)), list(measures)
+        if not self._hot.clumped:
+            return self._running_totals(measured, names)
+        totals = self._running_totals(collapse_copies(measured.select(self.key, "micros", *names), names), names)
+        instant = F.struct(self.key, "micros").alias("instant")
+        return look_up(events.select("*", instant), instant=totals.select(instant, *names)).drop("instant")
+
+    def in_long_runs(self, events: DataFrame, max_gap: int, min_events: int) -> DataFrame:
+        """The events in runs of at least ``min_events`` with no gap above ``max_gap``, each with its ``run_start``.
+
+        A hot key's runs are found on :func:`time_cells`, and its events then meet their run by cell. A run that
+        lasts for months thus stays spread over many tasks.
+        """
+
+        def in_long_run(spans: DataFrame) -> DataFrame:
+            size = F.sum("events").over(Window.partitionBy(self.key, "run_start"))
+            return with_run_start(spans, self.key, max_gap).withColumn("size", size).where(F.col("size") >= min_events)
+
+        marked, shown = self._hot.with_pieces(events), [*events.columns, "run_start"]
+        as_spans = {"first_micros": F.col("micros"), "last_micros": F.col("micros"), "events": F.lit(1)}
+        ordinary = in_long_run(marked.where("pieces IS NULL").withColumns(as_spans)).select(shown)
+        if not self._hot:
+            return ordinary
+
+        def cell_of(micros: str) -> Column:
+            return F.struct(self.key, whole_part(micros, max_gap).alias("number")).alias("cell")
+
+        busy = marked.where(present("pieces")).drop("pieces")
+        cells = in_long_run(time_cells(busy, self.key, max_gap)).select(cell_of("first_micros"), "run_start")
+        return ordinary.unionByName(look_up(busy.select("*", cell_of("micros")), "inner", cell=cells).select(shown))
+
+    def _running_totals(self, events: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """Each slice of a hot key opens with an extra row that carries the totals of the slices before it."""
+        sliced = self._hot.with_pieces(events).withColumn("slice", _time_slice(F.col("micros")))
+        earlier_slices = Window.partitionBy(self.key).orderBy("slice").rowsBetween(*EARLIER_ROWS)
+        openings = (
+            sliced.where(present("pieces"))
+            .groupBy(self.key, "slice")
+            .agg(F.expr("min(micros) - 1 AS micros"), *[F.sum(name).alias(name) for name in measures])
+            .withColumns({name: F.sum(name).over(earlier_slices) for name in measures})
+        )
+        earlier_events = self.window().rangeBetween(*EARLIER_ROWS)
+        totals = {name: or_zero(F.sum(name).over(earlier_events)) for name in measures}
+        return _with_lent(sliced, openings).withColumns(totals).where("at_home").select(events.columns)
+
+
+def _with_lent(sliced: DataFrame, lent: DataFrame) -> DataFrame:
+    return stacked([sliced.withColumn("at_home", F.lit(True)), lent.withColumn("at_home", F.lit(False))])
+
+
+def _in_sorted_ranges(events: DataFrame) -> DataFrame:
+    """Slices of equal size in the order of all columns, which can cut through an instant.
+
+    Each lends its last event to the next. Spark draws the ranges from a sample, so they are stored to fix them.
     """
-    is_hot = F.col("pieces").isNotNull()
-    sliced = HotKeys(events, key).with_pieces(events)
-    sliced = sliced.withColumn("slice", F.when(is_hot, whole_part("micros", HOUR)).otherwise(0))
-
-    slice_totals = sliced.where(is_hot).groupBy(key, "slice").agg(*[F.sum(m).alias(n) for n, m in measures.items()])
-    earlier_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slice_totals.withColumns({name: F.sum(name).over(earlier_slices) for name in measures})
-
-    earlier_events = slice_window(key).rangeBetween(Window.unboundedPreceding, -1)
-    totals = {
-        name: or_zero(name) + or_zero(F.sum(measure * F.col("copies")).over(earlier_events))
-        for name, measure in measures.items()
-    }
-    distinct = collapse_copies(sliced.drop("pieces"))
-    return distinct.join(carried, [key, "slice"], "left").withColumns(totals).drop("slice")
+    order, slices = events.columns, PIECES_PER_PARTITION * shuffle_partitions(events.sparkSession)
+    ranged = collapse_copies(events).repartitionByRange(slices, *ascending(*order))
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    ends = sliced.groupBy("slice").agg(F.max(sortable_row(*order)).alias("last"))
+    lent = ends.selectExpr(*[f"last.{name}" for name in order], "lead(slice) OVER (ORDER BY slice) AS slice")
+    return _with_lent(sliced, lent)
 
 
-def time_cells(events: DataFrame, key: str, max_gap: int, *measures: Column) -> DataFrame:
-    """Aggregate each key's events into cells of the clock that are ``max_gap`` wide.
+def time_cells(events: DataFrame, key: str, max_gap: int) -> DataFrame:
+    """Count each key's ``events`` in cells of the clock that are ``max_gap`` wide.
 
     No gap inside such a cell can exceed ``max_gap``, so :func:`with_run_start` needs only the cell's
     ``first_micros`` and ``last_micros``. However busy a key is, the calendar bounds its number of cells.
     """
-    return events.groupBy(key, whole_part("micros", max_gap).alias("cell")).agg(
-        F.min("micros").alias("first_micros"),
-        F.max("micros").alias("last_micros"),
-        row_count().alias("events"),
-        *measures,
+    cells = events.groupBy(key, whole_part("micros", max_gap).alias("cell")).agg(
+        F.min("micros").alias("first_micros"), F.max("micros").alias("last_micros"), row_count().alias("events")
     )
+    return cells.drop("cell")
 
 
 def with_run_start(spans: DataFrame, key: str, max_gap: int) -> DataFrame:
@@ -91,7 +151,7 @@ def with_run_start(spans: DataFrame, key: str, max_gap: int) -> DataFrame:
     A span is a cell or an earlier run, from ``first_micros`` to ``last_micros``. Spans may overlap.
     """
     order = Window.partitionBy(key).orderBy("first_micros")
-    reached = F.max("last_micros").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = reached.isNull() | (F.col("first_micros") - reached > max_gap)
+    reached = F.max("last_micros").over(order.rowsBetween(*EARLIER_ROWS))
+    opens_run = F.coalesce(F.col("first_micros") - reached > max_gap, F.lit(True))
     marked = spans.withColumn("run_start", F.when(opens_run, F.col("first_micros")))
     return marked.withColumn("run_start", F.max("run_start").over(order))

@@ -7,7 +7,7 @@ from riskloom.analyses.accounts import accounts_to_freeze, due_for_freezing, exp
 from riskloom.functions.exact import or_zero
 from riskloom.functions.measures import flagged_volume, holds, is_flagged, present
 from riskloom.functions.ordering import ascending
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import computed_once, stacked
 from riskloom.policy import FREEZE_TIERS, SCORECARD, Scorecard
 from riskloom.scoring.signals import customer_scores
@@ -26,7 +26,7 @@ def freeze_candidates(spark: SparkSession, source: Source, *, scorecard: Scoreca
     """The accounts of all customers in the critical and high tiers; a null account for a customer with none."""
     warehouse = Warehouse(spark, source)
     holdings = warehouse.accounts.where(present("account_key")).select("customer_key", "account_key")
-    listed = _top_tier_customers(warehouse, scorecard).join(holdings.distinct(), "customer_key", "left")
+    listed = fan_out(_top_tier_customers(warehouse, scorecard), holdings.distinct(), "customer_key")
     return listed.select("customer_key", "account_key", "total_risk_score", "risk_tier")
 
 

@@ -11,15 +11,17 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.exact import figure, or_zero, percent, wide_ratio
+from riskloom.functions.exact import cents, or_zero, percent, ratio, wide
 from riskloom.functions.measures import present, row_count
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import stacked
 from riskloom.policy import SCORECARD, Scorecard
 from riskloom.sources.warehouse import Warehouse
 
-# "known" counts the non-null flags behind a sum, "blanks" the rows of a period that have no amount.
-COUNTS = (
+# A flag's sum is null without values; its "known" count tells when corrections have taken the last one away.
+# "blanks" are the rows of a period that have no amount.
+FLAG_SUMS = ("off_hours", "shell", "high_risk")
+COUNTERS = (
     "transactions",
     "off_hours",
     "off_hours_known",
@@ -31,11 +33,11 @@ COUNTS = (
     "high_risk_known",
     "early_rows",
     "early_blanks",
+    "early_cents",
     "late_rows",
     "late_blanks",
+    "late_cents",
 )
-VOLUMES = ("early_volume", "late_volume")
-COUNTERS = (*COUNTS, *VOLUMES)
 
 SIGNALS = ("off_hours_pct", "spend_multiplier", "shell_rate_pct", "high_risk_country_rate_pct")
 POINTS = (
@@ -55,15 +57,14 @@ def _flag_per_key(dimension: DataFrame, key: str, flag: str, rows: str) -> DataF
 
 
 def _flag_counters(name: str, flag: str) -> list[Column]:
-    return [or_zero(F.sum(flag)).alias(name), F.count(flag).alias(f"{name}_known")]
+    return [F.sum(flag).alias(name), F.count(flag).alias(f"{name}_known")]
 
 
 def _period_counters(name: str, within: Column) -> list[Column]:
-    amount = F.col("amount_usd")
     return [
         F.count_if(within).alias(f"{name}_rows"),
-        F.count_if(within & amount.isNull()).alias(f"{name}_blanks"),
-        or_zero(F.sum(F.when(within, amount))).alias(f"{name}_volume"),
+        F.count_if(within & F.isnull("amount_usd")).alias(f"{name}_blanks"),
+        F.sum(F.when(within, or_zero(cents())).otherwise(0)).alias(f"{name}_cents"),
     ]
 
 
@@ -97,8 +98,9 @@ def count_activity(
 def add_counters(*parts: DataFrame) -> DataFrame:
     """Each customer's counters summed over the parts."""
     rows = stacked(part.selectExpr("customer_key", *COUNTERS) for part in parts)
-    counts = [F.sum(name).alias(name) for name in COUNTS]
-    return rows.groupBy("customer_key").agg(*counts, *[figure(F.sum(name)).alias(name) for name in VOLUMES])
+    totals = rows.groupBy("customer_key").agg(*[F.expr(f"sum({name}) AS {name}") for name in COUNTERS])
+    emptied = {name: F.expr(f"if({name} = 0 AND {name}_known = 0, NULL, {name})") for name in FLAG_SUMS}
+    return totals.withColumns(emptied)
 
 
 def negated(counters: DataFrame) -> DataFrame:
@@ -106,15 +108,11 @@ def negated(counters: DataFrame) -> DataFrame:
     return counters.selectExpr("customer_key", *[f"-{name} AS {name}" for name in COUNTERS])
 
 
-def _rate(name: str, rows: str) -> Column:
-    return F.when(F.col(f"{name}_known") > 0, percent(name, rows))
-
-
 def _spend_multiplier(scorecard: Scorecard) -> Column:
     """Late over early mean, where a row outside a period counts as 0 in it. That is close to the ratio of the sums."""
-    late = F.expr("late_volume * (transactions - early_blanks)")
-    early = F.expr("early_volume * (transactions - late_blanks)")
-    return F.when(F.least("early_rows", "late_rows") >= scorecard.min_period_rows, wide_ratio(late, early))
+    late = wide("late_cents") * F.expr("transactions - early_blanks")
+    early = wide("early_cents") * F.expr("transactions - late_blanks")
+    return F.when(F.least("early_rows", "late_rows") >= scorecard.min_period_rows, ratio(late, early))
 
 
 def kyc_points(scorecard: Scorecard) -> Column:
@@ -130,10 +128,10 @@ def with_score(counters: DataFrame, kyc_score: Column, scorecard: Scorecard = SC
     """
     identified = present("customer_key")
     signals = {
-        "off_hours_pct": _rate("off_hours", "transactions"),
+        "off_hours_pct": percent("off_hours", "transactions"),
         "spend_multiplier": F.when(identified, _spend_multiplier(scorecard)),
-        "shell_rate_pct": F.when(identified, _rate("shell", "merchant_rows")),
-        "high_risk_country_rate_pct": F.when(identified, _rate("high_risk", "location_rows")),
+        "shell_rate_pct": F.when(identified, percent("shell", "merchant_rows")),
+        "high_risk_country_rate_pct": F.when(identified, percent("high_risk", "location_rows")),
     }
     multiplier = F.col("spend_multiplier")
     points = {
@@ -166,6 +164,6 @@ def customer_scores(warehouse: Warehouse, scorecard: Scorecard = SCORECARD) -> D
 def scored_customer_rows(warehouse: Warehouse, scorecard: Scorecard = SCORECARD) -> DataFrame:
     """One scored row per transacting customer key, null included, and row of the customer table with that key."""
     counters = count_activity(warehouse, warehouse.transactions, scorecard)
-    scored = with_score(counters.join(warehouse.customers, "customer_key", "left"), kyc_points(scorecard), scorecard)
-    identity = ("customer_key", "full_name", "country", "kyc_status", "customer_segment")
-    return scored.selectExpr(*identity, *SIGNALS, *POINTS, "total_risk_score", "risk_tier")
+    names = warehouse.customers.select("customer_key", "full_name", "country", "kyc_status", "customer_segment")
+    scored = with_score(fan_out(counters, names, "customer_key"), kyc_points(scorecard), scorecard)
+    return scored.selectExpr(*names.columns, *SIGNALS, *POINTS, "total_risk_score", "risk_tier")

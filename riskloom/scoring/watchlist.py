@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.exact import figure, mean, or_zero, percent
-from riskloom.functions.measures import present, row_count, volume
+from riskloom.functions.exact import dollars, or_zero, percent, ratio
+from riskloom.functions.measures import present, row_count, total_cents
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
 from riskloom.operators.series import share_of_total, standings
@@ -47,7 +47,7 @@ def summarize_tiers(watchlist: DataFrame) -> DataFrame:
     """The size and score range of each tier of a watchlist."""
     tiers = watchlist.groupBy("risk_tier").agg(
         row_count().alias("customer_count"),
-        mean("total_risk_score").alias("avg_risk_score"),
+        ratio(F.sum("total_risk_score"), row_count()).alias("avg_risk_score"),
         F.min("total_risk_score").alias("min_risk_score"),
         F.max("total_risk_score").alias("max_risk_score"),
     )
@@ -69,11 +69,11 @@ def tier_summary(spark: SparkSession, source: Source, *, scorecard: Scorecard =
 def tier_volume_share(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
     """How much of the portfolio's volume lies with each risk tier."""
     warehouse = Warehouse(spark, source)
-    counters = count_activity(warehouse, warehouse.transactions, scorecard, extra=[volume().alias("volume")])
+    counters = count_activity(warehouse, warehouse.transactions, scorecard, extra=[total_cents().alias("cents")])
     tiers = (
         with_highest_score(warehouse, counters, scorecard)
         .groupBy("risk_tier")
-        .agg(row_count().alias("customer_count"), figure(F.sum("volume")).alias("total_volume"))
+        .agg(row_count().alias("customer_count"), dollars(F.sum("cents")).alias("total_volume"))
     )
     return tiers.withColumn("portfolio_pct", share_of_total("total_volume"))
 

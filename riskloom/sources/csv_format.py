@@ -4,82 +4,110 @@ A field has no double quote, or is wholly quoted with inner quotes doubled. Only
 Nothing is trimmed, and ``NULL``, ``\\N`` and backslashes are ordinary text.
 
 Spark's CSV reader cannot enforce this. It forgives stray quotes and padded numbers, needs some text to stand for
-null, and does not say which column was wrong. The checks are therefore built-in string expressions.
+null, and does not say which column was wrong. The checks are therefore built-in string expressions. One pattern per
+table clears nearly every line at once, and only the rest are taken apart field by field.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, TimestampNTZType, VarcharType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType, TimestampNTZType, VarcharType
 
-from riskloom.operators.rows import computed_once
-from riskloom.sources.schemas import WAREHOUSE_TABLES
+from riskloom.sources.schemas import WAREHOUSE_TABLES, stored_schema
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# How each type must be written. The cast then rejects overflow and days that do not exist.
-_INTEGER = "[+-]?[0-9]+"
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SPELLINGS = {
-    IntegerType: _INTEGER,
-    LongType: _INTEGER,
-    DecimalType: _INTEGER + "([.][0-9]+)?",
-    DateType: _DATE,
-    TimestampNTZType: _DATE + " ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?",
-}
-
+# SQL on ``line_text``: whether its quoting is sound, and if so its fields with their quotes still on.
+_WELL_QUOTED = rf"line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"
+_FIELDS = f"""if(contains(line_text, '"'), regexp_extract_all(line_text || ',', '({_FIELD}),'), split(line_text, ','))"""
 
-def is_data_line() -> Column:
-    """Every line but a file's first, which is its header."""
-    return F.expr("line_no != 1")
+_TIME_OF_DAY = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_DAY_OF_EVERY_YEAR = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 
 
-def _raw_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if the quoting is broken."""
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+def _spelling(kind: DataType, digits: str = r"\d+", day: str = r"\d\d-\d\d") -> str:
+    """How a number, date or timestamp must be written. A cast then rejects overflow and days that do not exist."""
+    whole, date = f"[+-]?{digits}", rf"(?!0000)\d{{4}}-{day}"
+    longer = {DecimalType: whole + r"(?:\.\d+)?", DateType: date, TimestampNTZType: date + _TIME_OF_DAY}
+    return longer.get(type(kind), whole)
 
 
-def _value_sql(field: str, kind: DataType) -> str:
-    """The typed value of a raw field; null if the field is empty or, for any type but text, not valid."""
+def _plain_field(kind: DataType) -> str:
+    """A pattern for fields that are valid beyond doubt. It leaves out leap days and numbers near overflow."""
     if isinstance(kind, VarcharType):
-        unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-        return f"""if(startswith({field}, '"'), {unquoted}, nullif({field}, ''))"""
-    well_spelt = rf"""{field} RLIKE r'\A"?{_SPELLINGS[type(kind)]}"?\z'"""
-    return f"""if({well_spelt}, try_cast(replace({field}, '"') AS {kind.simpleString()}), NULL)"""
+        return f'(?:[^",]{{0,{kind.length}}}+|"(?:[^"]|""){{0,{kind.length}}}+")'
+    if isinstance(kind, DecimalType):
+        safe_digits = kind.precision - kind.scale - 1
+    else:
+        safe_digits = 18 if isinstance(kind, LongType) else 9
+    value = _spelling(kind, rf"\d{{1,{safe_digits}}}+", _DAY_OF_EVERY_YEAR)
+    return f'(?:{value}|"{value}"|)'
 
 
-def _invalid_sql(field: str, value: str, kind: DataType) -> str:
-    return f"length({value}) > {kind.length}" if isinstance(kind, VarcharType) else f"{value} IS NULL AND {field} != ''"
+def _is_plain_line_sql(columns: dict[str, DataType]) -> str:
+    return rf"line_text RLIKE r'\A{','.join(map(_plain_field, columns.values()))}\z'"
 
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Add the table's typed columns to rows with a ``line_text``, and a ``reason`` and ``column_name`` to bad ones.
+def _declarations_sql(columns: dict[str, DataType]) -> str:
+    declarations = [
+        f"struct('{name}' AS name, '{kind.simpleString()}' AS type, int({getattr(kind, 'length', 'NULL')}) AS length)"
+        for name, kind in columns.items()
+    ]
+    return f"array({', '.join(declarations)})"
 
-    The reason is ``malformed`` for broken quoting or a wrong number of fields. Otherwise the first invalid column
-    is named, as ``too_long`` for text and ``bad_value`` for any other type.
-    """
-    declared = WAREHOUSE_TABLES[table]
-    fields = {name: f"raw_{name}" for name in declared}
-    typed = (
-        lines.withColumn("fields", _raw_fields(F.col("line_text")))
-        .selectExpr(
-            *lines.columns,
-            f"array_size(fields) <=> {len(declared)} AS well_formed",
-            *[f"get(fields, {place}) AS {field}" for place, field in enumerate(fields.values())],
-        )
-        .selectExpr("*", *[f"{_value_sql(fields[name], kind)} AS {name}" for name, kind in declared.items()])
-    )
-    invalid = " ".join(f"WHEN {_invalid_sql(fields[name], name, kind)} THEN '{name}'" for name, kind in declared.items())
-    blamed = typed.withColumn("first_invalid", F.expr(f"CASE WHEN NOT well_formed THEN NULL {invalid} END"))
-
-    first_invalid = F.col("first_invalid")
-    text_columns = [name for name, kind in declared.items() if isinstance(kind, VarcharType)]
-    reason = (
-        F.when(~F.col("well_formed"), "malformed")
-        .when(first_invalid.isin(text_columns), "too_long")
-        .when(first_invalid.isNotNull(), "bad_value")
+
+def _for_target_table(sql_of: Callable[[dict[str, DataType]], str]) -> str:
+    branches = " ".join(f"WHEN '{table}' THEN {sql_of(columns)}" for table, columns in WAREHOUSE_TABLES.items())
+    return f"CASE target_table {branches} END"
+
+
+def _text_sql(field: str) -> str:
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {unquoted} WHEN {field} != '' THEN {field} END"""
+
+
+def _field_fault_sql() -> str:
+    """A lambda from a field's ``text`` and its column's declaration to what is wrong with it, or null."""
+    kinds = dict.fromkeys(kind for columns in WAREHOUSE_TABLES.values() for kind in columns.values())
+    checks = " ".join(
+        rf"WHEN '{kind.simpleString()}' THEN text RLIKE r'\A{_spelling(kind)}\z'"
+        f" AND try_cast(text AS {kind.simpleString()}) IS NOT NULL"
+        for kind in kinds
+        if not isinstance(kind, VarcharType)
     )
-    judged = computed_once(blamed, reason=reason, column_name=first_invalid)
-    return judged.selectExpr(*lines.columns, *declared, "reason", "column_name")
+    is_valid = f"text IS NULL OR CASE declared.type {checks} ELSE length(text) <= declared.length END"
+    fault = "struct(if(declared.length IS NULL, 'bad_value', 'too_long') AS reason, declared.name AS column_name)"
+    return f"(text, declared) -> if({is_valid}, NULL, {fault})"
+
+
+def is_data_line() -> Column:
+    """Every line but a file's first, which is its header."""
+    return F.expr("line_no != 1")
+
+
+def with_fault(lines: DataFrame) -> DataFrame:
+    """The lines that are meant for a warehouse table, with a ``fault`` that is null for headers and valid lines.
+
+    Its ``reason`` is ``malformed`` for broken quoting or a wrong number of fields. Otherwise its ``column_name`` is
+    the first invalid column, and the reason is ``too_long`` for text and ``bad_value`` for any other type.
+    """
+    declarations = _for_target_table(_declarations_sql)
+    faults = f"zip_with(transform({_FIELDS}, field -> {_text_sql('field')}), {declarations}, {_field_fault_sql()})"
+    fault = f"""
+        CASE WHEN {_for_target_table(_is_plain_line_sql)} THEN NULL
+             WHEN {_WELL_QUOTED} AND size({_FIELDS}) = size({declarations}) THEN get(array_compact({faults}), 0)
+             ELSE struct('malformed' AS reason, string(NULL) AS column_name) END
+    """
+    known = lines.where(F.col("target_table").isin(*WAREHOUSE_TABLES))
+    return known.withColumn("fault", F.when(is_data_line(), F.expr(fault)))
+
+
+def typed_rows(valid_lines: DataFrame, table: str, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the table's typed columns, from data lines that are known to have no fault."""
+    values = [
+        f"try_cast({_text_sql(f'get(fields, {place})')} AS {field.dataType.simpleString()}) AS {field.name}"
+        for place, field in enumerate(stored_schema(table))
+    ]
+    return valid_lines.selectExpr(*kept, f"{_FIELDS} AS fields").selectExpr(*kept, *values)

@@ -10,17 +10,31 @@ from riskloom.functions.clock import DAY, HOUR, from_micros, longest_rounding_to
 from riskloom.functions.exact import ratio
 from riskloom.functions.measures import holds, is_flagged, present, row_count
 from riskloom.operators.joins import look_up
+from riskloom.operators.rows import stacked
 from riskloom.operators.timeline import time_cells, with_run_start
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
-from riskloom.sources.storage import Location
+from riskloom.sources.storage import Location, Workspace
 from riskloom.sources.warehouse import Source
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 # Each alert rule, and the mark that a transaction breaks it by.
 ALERT_RULES = {"shell_merchant": "is_shell", "high_risk_country": "is_high_risk", "closed_account": "is_closed"}
 
-# A customer's runs are more than the rapid gap apart, so the calendar bounds their number.
-CUSTOMER_RUNS = "customer_key bigint, runs array<struct<first_micros: bigint, last_micros: bigint, events: bigint>>"
+LATE_FLAG_COLUMNS = """
+    update_id bigint, transaction_datetime timestamp_ntz, transaction_key bigint,
+    fraud_type string, amount_usd decimal(12,2), delay_hours decimal(22,2)
+"""
+
+
+def _first_occurrences(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row in the batch that first has it.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines them before the shuffle.
+    The time is that of the batch, which Spark logs and gives a replayed batch again.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg(F.min("batch_time").alias("first_seen"))
+    return seen.where(F.col("first_seen") == F.current_timestamp()).drop("first_seen")
 
 
 def stream_rule_alerts(
@@ -28,7 +42,7 @@ def stream_rule_alerts(
 ) -> DataFrame:
     """Alert on transactions with shell merchants, in high-risk countries or on closed accounts.
 
-    Copies and resends of a transaction alert once, however far apart they arrive.
+    There is one alert per broken rule. Copies and resends of a transaction alert once, however far apart they arrive.
     """
     job = StreamJob(spark, source, output, "rule_alerts", pace)
     shown = ["transaction_id", "account_key", "transaction_datetime", "amount_usd"]
@@ -39,29 +53,40 @@ def stream_rule_alerts(
         account_key=job.warehouse.closed_accounts,
     )
     broken = F.array([F.when(F.col(mark), rule) for rule, mark in ALERT_RULES.items()])
-    alerts = marked.select(F.explode(broken).alias("rule"), *shown).where(present("rule")).dropDuplicates()
+    alerts = _first_occurrences(marked.select(F.explode(broken).alias("rule"), *shown).where(present("rule")))
     table = AppendTable(spark, f"{job.folder}/alerts", alerts.schema)
-    job.run(alerts, table.append)
+    job.run(alerts, table.append, "update")
     return table.read()
 
 
-def _extended_runs(stored: UpsertTable, events: DataFrame, max_gap: int) -> DataFrame:
-    """The runs of a batch's customers with its events fitted in. A late event can join two runs into one."""
-    earlier = stored.read(only=events.select("customer_key").distinct()).select("customer_key", F.inline("runs"))
-    spans = earlier.unionByName(time_cells(events, "customer_key", max_gap).drop("cell"))
-    return (
-        with_run_start(spans, "customer_key", max_gap)
-        .groupBy("customer_key", F.col("run_start").alias("first_micros"))
-        .agg(F.max("last_micros").alias("last_micros"), F.sum("events").alias("events"))
-        .groupBy("customer_key")
-        .agg(F.collect_list(F.struct("first_micros", "last_micros", "events")).alias("runs"))
-    )
+class CustomerRuns(UpsertTable):
+    """Every customer's runs of transactions, as their ends and sizes.
 
+    A batch adds only its own time cells, and reading chains them with all earlier ones. A late row thus finds its
+    place, and can join two runs into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_gap: int):
+        schema = StructType.fromDDL("customer_key bigint, first_micros bigint, last_micros bigint, events bigint")
+        super().__init__(spark, path, schema, ["customer_key"])
+        self.max_gap = max_gap
+
+    def extend(self, events: DataFrame, batch: int) -> DataFrame:
+        """Take in a batch of events, and return all runs of its customers."""
+        self.upsert(time_cells(events, "customer_key", self.max_gap), batch)
+        return self.read(only=self.changes.read_batches([batch]).select("customer_key").distinct())
+
+    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return (
+            with_run_start(snapshot.unionByName(changes), "customer_key", self.max_gap)
+            .groupBy("customer_key", F.col("run_start").alias("first_micros"))
+            .agg(F.max("last_micros").alias("last_micros"), F.sum("events").alias("events"))
+        )
 
-def _rapid_alerts(customer_runs: DataFrame, min_pairs: int) -> DataFrame:
+
+def _rapid_alerts(runs: DataFrame, min_pairs: int) -> DataFrame:
     return (
-        customer_runs.select("customer_key", F.inline("runs"))
-        .where("events >= 2")
+        runs.where("events >= 2")
         .groupBy("customer_key")
         .agg(
             F.expr("sum(events - 1) AS rapid_pairs"),
@@ -85,55 +110,85 @@ def stream_rapid_alerts(
 ) -> DataFrame:
     """Monitor rapid repeat transactions per customer, fitting late rows into their place.
 
-    Only the ends and size of each run are remembered, in a table and not in keyed state. A batch can thus be
-    reduced to hourly cells before it meets a customer's history. No new row lowers a customer's number of pairs,
-    so alerts are never withdrawn.
+    The runs are remembered in a table and not in keyed state, so that a batch can be reduced to hourly cells before
+    it meets a customer's history. No new row lowers a customer's number of pairs, so alerts are never withdrawn.
     """
     job = StreamJob(spark, source, output, "rapid_alerts", pace)
-    max_gap = longest_rounding_to(max_gap_minutes)
-    runs = UpsertTable(spark, f"{job.folder}/runs", StructType.fromDDL(CUSTOMER_RUNS), ["customer_key"])
+    runs = CustomerRuns(spark, f"{job.folder}/runs", longest_rounding_to(max_gap_minutes))
     alerts = UpsertTable(spark, f"{job.folder}/alerts", _rapid_alerts(runs.read(), min_pairs).schema, ["customer_key"])
 
     def update(events: DataFrame, number: int) -> None:
-        runs.upsert(_extended_runs(runs, events, max_gap), number)
-        alerts.upsert(_rapid_alerts(runs.changes.read_batches([number]), min_pairs), number)
+        alerts.upsert(_rapid_alerts(runs.extend(events, number), min_pairs), number)
 
     job.run(customer_events(job.read("fact_transactions", ["customer_key", "transaction_datetime"])), update)
     return alerts.read()
 
 
-def stream_late_flags(
-    spark: SparkSession,
-    source: Source,
-    output: Location | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    max_delay_days: int = 30,
-) -> DataFrame:
-    """Match corrections with transactions, whichever comes first, to report fraud that first passed unflagged."""
-    job = StreamJob(spark, source, output, "late_flags", pace)
+def _passes_and_flags(job: StreamJob) -> DataFrame:
+    """One stream of unflagged transactions and of corrections that set a flag. Only those have an ``update_id``."""
     transactions = job.read("fact_transactions", ["transaction_key", "transaction_datetime", "is_flagged"])
-    passed = transactions.where(~holds(is_flagged()) & present("transaction_key", "transaction_datetime"))
+    passes = transactions.where(~holds(is_flagged())).withColumn("micros", to_micros("transaction_datetime"))
+
+    reported = ["transaction_key", "update_id", "fraud_type", "amount_usd"]
+    updates = job.read("transaction_updates", [*reported, "received_at", "is_flagged", "is_deleted"])
+    flags = updates.where("is_flagged = 1 AND is_deleted IS DISTINCT FROM 1")
+    both = stacked([passes, flags.withColumn("micros", to_micros("received_at"))])
+    return both.select(*reported, "micros").where(present("transaction_key", "micros"))
 
-    reported = ["update_id", "transaction_key", "received_at", "fraud_type", "amount_usd"]
-    updates = job.read("transaction_updates", [*reported, "is_flagged", "is_deleted"])
-    flags = updates.where(is_flagged() & F.expr("is_deleted IS DISTINCT FROM 1") & present("transaction_key"))
 
-    delay = to_micros("received_at") - to_micros("transaction_datetime")
-    matches = (
-        passed.drop("is_flagged")
-        .join(flags.select(reported).dropDuplicates(["update_id"]), "transaction_key")
-        .where(delay.between(0, max_delay_days * DAY))
+def _matches(arrivals: DataFrame, batch: int, max_delay: int) -> DataFrame:
+    """The matches among distinct passes and flags whose later side first arrived in ``batch``."""
+    passes = arrivals.where("update_id IS NULL").selectExpr("transaction_key", "micros AS passed", "batch AS passed_in")
+    delay = F.expr("micros - passed")
+    return (
+        look_up(passes, how="inner", transaction_key=arrivals.where(present("update_id")))
+        .where(delay.between(0, max_delay) & (F.greatest("batch", "passed_in") == batch))
         .select(
             "update_id",
-            "transaction_datetime",
+            from_micros("passed").alias("transaction_datetime"),
             "transaction_key",
             "fraud_type",
             "amount_usd",
             ratio(delay, F.lit(HOUR)).alias("delay_hours"),
         )
-        .dropDuplicates(["update_id", "transaction_datetime"])
     )
-    table = AppendTable(spark, f"{job.folder}/matches", matches.schema)
-    job.run(matches, table.append)
-    return table.read()
+
+
+def _concerned_arrivals(log: AppendTable, batch: int, max_delay: int) -> DataFrame:
+    """The distinct logged rows near a batch in time, of its keys that have a flag, each with its first ``batch``."""
+    arrived = log.read_batches([batch])
+    earliest, latest = arrived.agg(F.min("micros") - max_delay, F.max("micros") + max_delay).first()
+    nearby = log.read_batches(log.batches()).where(F.col("micros").between(earliest, latest))
+    flagged_keys = nearby.where(present("update_id")).select("transaction_key").distinct()
+    concerned_keys = look_up(arrived.select("transaction_key"), how="left_semi", transaction_key=flagged_keys)
+    concerned = look_up(nearby, how="left_semi", transaction_key=concerned_keys.distinct())
+    return concerned.groupBy(log.schema.names).agg(F.min("batch").alias("batch"))
+
+
+def stream_late_flags(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    max_delay_days: int = 30,
+) -> DataFrame:
+    """Match corrections with transactions, whichever comes first, to report fraud that first passed unflagged.
+
+    A stream-stream join would hold every transaction in keyed state for good, and pair all copies of one with all
+    copies of its correction in a single task. Both streams are logged in narrow Parquet rows instead, and a batch
+    looks up only its own flagged keys there, within the longest delay of its own times.
+    """
+    job = StreamJob(spark, source, output, "late_flags", pace)
+    arrivals, max_delay = _passes_and_flags(job), max_delay_days * DAY
+    log = AppendTable(spark, f"{job.folder}/arrivals", arrivals.schema)
+    matches = AppendTable(spark, f"{job.folder}/matches", StructType.fromDDL(LATE_FLAG_COLUMNS))
+
+    def match(batch: DataFrame, number: int) -> None:
+        log.append(batch, number)
+        with Workspace(spark) as workspace:
+            concerned = workspace.keep(_concerned_arrivals(log, number, max_delay))
+            matches.append(_matches(concerned, number, max_delay), number)
+
+    job.run(arrivals, match)
+    return matches.read()

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.etl.loading import REJECT_COLUMNS, lines_for
+from riskloom.etl.loading import data_lines_for, rejected_lines
 from riskloom.functions.measures import volume
 from riskloom.operators.rows import stacked
 from riskloom.sources.batch_tables import AppendTable
-from riskloom.sources.csv_format import is_data_line, parse_lines
-from riskloom.sources.schemas import FEED_TABLES, TRANSACTION_COLUMNS
+from riskloom.sources.csv_format import typed_rows, with_fault
+from riskloom.sources.schemas import FEED_TABLES
 from riskloom.sources.storage import Location
 from riskloom.sources.warehouse import Source
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
-ACCEPTED_COLUMNS = ("file_name", "line_id", *TRANSACTION_COLUMNS)
+
+def _accepted_rows(judged: DataFrame) -> DataFrame:
+    return typed_rows(judged.where("fault IS NULL"), "fact_transactions", "file_name", "line_id")
 
 
 def stream_csv_ingest(
@@ -24,16 +26,15 @@ def stream_csv_ingest(
     Unlike in a full reload, a bad line does not hold back its file: it alone goes to the quarantine table.
     """
     job = StreamJob(spark, source, output, "csv_ingest", pace)
-    lines = lines_for(job.read("csv_lines", list(FEED_TABLES["csv_lines"])), "fact_transactions")
-    judged = parse_lines(lines.where(is_data_line()), "fact_transactions")
-    facts = AppendTable(spark, f"{job.folder}/fact_transactions", judged.selectExpr(*ACCEPTED_COLUMNS).schema)
-    quarantine = AppendTable(spark, f"{job.folder}/quarantine", judged.selectExpr(*REJECT_COLUMNS).schema)
+    judged = with_fault(data_lines_for(job.read("csv_lines", list(FEED_TABLES["csv_lines"])), "fact_transactions"))
+    facts = AppendTable(spark, f"{job.folder}/fact_transactions", _accepted_rows(judged).schema)
+    quarantine = AppendTable(spark, f"{job.folder}/quarantine", rejected_lines(judged).schema)
 
     def route(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            facts.append(batch.where("reason IS NULL").selectExpr(*ACCEPTED_COLUMNS), number)
-            quarantine.append(batch.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS), number)
+            facts.append(_accepted_rows(batch), number)
+            quarantine.append(rejected_lines(batch), number)
         finally:
             batch.unpersist()
 

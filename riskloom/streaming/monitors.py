@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.analyses.accounts import exposure_by_account, with_recommended_action
 from riskloom.functions.exact import or_zero, percent
-from riskloom.functions.measures import flagged_volume, is_flagged, present, row_count, volume
+from riskloom.functions.measures import flagged_volume, is_flagged, present, row_count, total_cents, volume
 from riskloom.operators.series import with_spike_flag, with_trailing_volume
 from riskloom.scoring.signals import SCORED_COLUMNS, SIGNALS, count_activity, with_highest_score
 from riskloom.sources.batch_tables import UpsertTable
@@ -29,14 +29,19 @@ def stream_daily_spikes(
         job.read("fact_transactions", ["transaction_date", "amount_usd"])
         .where(present("transaction_date"))
         .groupBy("transaction_date")
-        .agg(row_count().alias("total_transactions"), volume().alias("daily_volume"))
+        .agg(row_count().alias("total_transactions"), total_cents().alias("daily_cents"))
     )
 
     def flagged(all_days: DataFrame) -> DataFrame:
         return with_spike_flag(with_trailing_volume(all_days, Window.orderBy("transaction_date"), window_days))
 
     table = UpsertTable(spark, f"{job.folder}/days", flagged(days).schema, ["transaction_date"])
-    job.run(days, lambda batch, number: table.upsert(flagged(batch).subtract(table.read()), number), "complete")
+
+    def restate(all_days: DataFrame, number: int) -> None:
+        table.upsert(flagged(all_days).subtract(table.read()), number)
+
+    # Rows are summed by day before they reach the state, so one partition holds it at any volume.
+    job.run(days, restate, "complete", state_partitions=1)
     return table.read()
 
 
@@ -79,7 +84,8 @@ def stream_account_actions(
     """Keep a live list of accounts to freeze, escalate, monitor or review. An action can ease again."""
     job = StreamJob(spark, source, output, "account_actions", pace)
     key = ["customer_key", "account_key"]
-    exposure = exposure_by_account(job.read("fact_transactions", [*key, "is_flagged", "amount_usd", "transaction_date"]))
+    transactions = job.read("fact_transactions", [*key, "is_flagged", "amount_usd", "transaction_date"])
+    exposure = exposure_by_account(transactions)
     actions = with_recommended_action(
         exposure.where(F.col("flagged_transactions") >= min_flagged).select(
             *key,

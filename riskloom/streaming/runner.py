@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import session_settings
+from riskloom.session import session_settings, shuffle_partitions
 from riskloom.sources.storage import Location, is_complete, is_folder, table_path, write_complete
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -62,12 +62,19 @@ class StreamJob:
             write_complete(rows, path, maxRecordsPerFile=math.ceil(rows.count() / self.pace.batches))
         return path
 
-    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        on_batch: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        state_partitions: int | None = None,
+    ) -> None:
         """Hand each batch and its number to ``on_batch``, which may see a number twice after a restart."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
         defaults = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        with session_settings(self.spark, defaults):
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(self.spark))}
+        with session_settings(self.spark, defaults | partitions):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()

@@ -6,12 +6,17 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR, from_micros, to_micros
-from riskloom.functions.exact import CENT, lowest_outlier, ratio, sample_deviation, wide_ratio
+from riskloom.functions.exact import CENT, average, lowest_outlier, percent, ratio
+from riskloom.functions.measures import amount_deviation, mean_amount, volume
 from tests.comparison import values
 
+LARGEST_AMOUNT = Decimal("9999999999.99")
+
 
 def decimals(spark, precision: int, **columns: list):
     typed = {name: pa.array(map(Decimal, items), pa.decimal128(precision, 2)) for name, items in columns.items()}
@@ -20,21 +25,37 @@ def decimals(spark, precision: int, **columns: list):
 
 def test_quotients_round_halves_away_from_zero_and_only_once(spark):
     rows = decimals(spark, 38, a=["0.01", "-0.01", "1", "49999999.99"], b=["2", "2", "0", "10000000000"])
-    expected = [CENT, -CENT, None, 0]
-    assert values(rows.select(ratio("a", "b").alias("q")), "q") == expected
-    assert values(rows.select(wide_ratio(F.col("a"), F.col("b")).alias("q")), "q") == expected
+    assert values(rows.select(ratio("a", "b").alias("q")), "q") == [CENT, -CENT, None, 0]
 
 
-def test_wide_ratio_is_exact_for_thirty_digit_operands(spark):
+def test_ratio_is_exact_for_thirty_digit_operands(spark):
     rows = decimals(spark, 38, a=[5 * 10**27 - 1, 5 * 10**27], b=[10**30] * 2)
-    assert values(rows.select(wide_ratio(F.col("a"), F.col("b")).alias("q")), "q") == [0, CENT]
+    assert values(rows.select(ratio("a", "b").alias("q")), "q") == [0, CENT]
+
+
+@pytest.mark.parametrize(("divide", "scale"), [(average, CENT), (ratio, 1), (percent, 100)])
+def test_quotients_of_whole_numbers_with_either_sign(spark, divide, scale):
+    rows = spark.range(41 * 81).selectExpr("id % 41 - 20 AS a", "(id div 41 - 40) * 4 AS b")
+    for a, b, found in values(rows.withColumn("q", divide("a", "b")), "a", "b", "q"):
+        assert found == ((Decimal(a) * scale / b).quantize(CENT, ROUND_HALF_UP) if b else None)
+
+
+def test_sums_of_the_largest_amounts_are_exact_or_fail_loudly(spark):
+    def totals(rows: int):
+        amounts = spark.range(rows).select(F.lit(LARGEST_AMOUNT).alias("amount_usd"))
+        return tuple(amounts.agg(volume(), mean_amount(), amount_deviation()).first())
+
+    assert totals(1_000_000) == (LARGEST_AMOUNT * 1_000_000, LARGEST_AMOUNT, 0)
+    with pytest.raises(ArithmeticException):
+        totals(10_000_000)
 
 
 def test_deviation_is_exact_even_for_close_amounts_near_the_maximum(spark):
     rng = random.Random(0)
-    groups = [[Decimal(base + rng.randrange(4)) * CENT for _ in range(4)] for base in (0, 10**12 - 4) for _ in range(100)]
-    rows = decimals(spark, 12, group=[n for n, group in enumerate(groups) for _ in group], amount=sum(groups, []))
-    found = rows.groupBy("group").agg(sample_deviation("amount").alias("spread")).orderBy("group")
+    groups = [[(base + rng.randrange(4)) * CENT for _ in range(4)] for base in (-2, 0, 10**12 - 4) for _ in range(100)]
+    numbers = [number for number, group in enumerate(groups) for _ in group]
+    rows = decimals(spark, 12, group=numbers, amount_usd=[amount for group in groups for amount in group])
+    found = rows.groupBy("group").agg(amount_deviation().alias("spread")).orderBy("group")
     with localcontext(rounding=ROUND_HALF_UP):
         assert values(found, "spread") == [statistics.stdev(group).quantize(CENT) for group in groups]
 
@@ -48,7 +69,7 @@ def test_lowest_outlier_is_the_first_amount_whose_rounded_score_exceeds_the_limi
 
 def test_wall_clock_ignores_daylight_saving_time(spark):
     times = [datetime(2024, 3, 10, hour, 30, 0, 1) for hour in (1, 2, 3)] + [datetime.min, datetime.max]
-    rows = spark.createDataFrame(pa.table({"time": times}), "time timestamp_ntz").withColumn("micros", to_micros("time"))
+    rows = spark.createDataFrame(pa.table({"at": times}), "at timestamp_ntz").withColumn("micros", to_micros("at"))
     first, second, third, *_ = values(rows, "micros")
     assert second - first == third - second == HOUR
-    assert values(rows.select(from_micros("micros").alias("time")), "time") == times
+    assert values(rows.select(from_micros("micros").alias("at")), "at") == times

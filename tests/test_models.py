@@ -36,8 +36,7 @@ def test_flag_model_is_accurate_reusable_and_blind_to_later_labels(spark, sample
     scores = records(supervised.transaction_flag_model(spark, sample, tmp_path))
     assert area_under_roc(scores, "is_flagged", "score") >= 0.95
 
-    saved = tmp_path / "transaction_flag_model"
-    assert_same_rows(supervised.score_transactions(spark, sample, saved, AUGUST), scores)
+    assert_same_rows(supervised.score_transactions(spark, sample, tmp_path, AUGUST), scores)
 
     relabelled = {"is_flagged": f"if(transaction_date < '{AUGUST}', is_flagged, 1)", "fraud_type": "'x'", "status": "'y'"}
     source = altered(spark, sample, fact_transactions=relabelled, dim_customer={"is_fraud_target": "1"})

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import graph
-from riskloom.operators.joins import SALT, HotKeys, look_up
-from riskloom.operators.rows import REPEAT_CHUNK, collapse_copies, literal_rows, restore_copies
+from riskloom.operators.joins import fan_out, look_up
+from riskloom.operators.rows import literal_rows
+from riskloom.operators.skew import SALT, HotKeys
 from riskloom.sources.storage import Workspace
 from tests.comparison import assert_same_rows, values
 
@@ -33,9 +34,16 @@ def test_salting_spreads_hot_keys_null_keys_and_exact_copies(skewed):
     assert groups.agg(F.max("count")).first()[0] < skewed.count() / 10
 
 
-def test_restoring_copies_is_the_inverse_of_collapsing_them(spark):
-    counted = literal_rows(spark, [(1, 1), (None, REPEAT_CHUNK), (3, 2 * REPEAT_CHUNK + 1)], "key int, copies bigint")
-    assert_same_rows(collapse_copies(restore_copies(counted)), counted)
+def test_evenly_spread_keys_are_not_hot(spark):
+    assert not HotKeys(spark.range(100_000), "id")
+    assert not HotKeys(spark.range(0), "id")
+
+
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_fanning_out_to_a_hot_key_equals_a_plain_left_join(spark, skewed, without_broadcast, partitions):
+    totals = literal_rows(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key bigint, label string")
+    table = skewed.coalesce(partitions)
+    assert_same_rows(fan_out(totals, table, "key"), totals.join(table, "key", "left"))
 
 
 def test_long_chain_is_connected_in_logarithmically_many_rounds(spark, monkeypatch):
