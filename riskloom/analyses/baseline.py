@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.exact import average, dollars
-from riskloom.functions.measures import amount_deviation, customer_count, mean_amount, row_count, total_cents, volume
+from riskloom.functions.clock import month_label
+from riskloom.functions.exact import average, dollars, or_zero, percent
+from riskloom.functions.measures import (
+    amount_deviation,
+    customer_count,
+    mean_amount,
+    present,
+    row_count,
+    total_cents,
+    volume,
+)
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import side_by_side
@@ -13,6 +22,9 @@ from riskloom.sources.warehouse import Source, Warehouse
 
 CALENDAR_MONTH = ("year_number", "month_number", "month_name", "quarter_name")
 
+# The ways in which a month's change in volume is broken down.
+FACETS = ("channel", "transaction_type", "country", "fraud_type")
+
 
 def portfolio_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Size, value and spread of all transactions, in one row.
@@ -107,16 +119,61 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def country_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly volume and month-over-month change in each country. A month of different years is one group."""
+    """Monthly volume and month-over-month change in each country. A month of different years is one group.
+
+    Transactions are first summed by their two keys, so that only those totals meet the calendar and the locations.
+    """
     warehouse = Warehouse(spark, source)
-    placed = look_up(
-        warehouse.transactions.select("date_key", "location_key", "amount_usd"),
-        date_key=warehouse.dates.select("date_key", "month_number", "month_name"),
-        location_key=warehouse.locations.select("location_key", "country"),
+    totals = warehouse.transactions.groupBy("date_key", "location_key").agg(
+        row_count().alias("transactions"), F.count("amount_usd").alias("amounts"), total_cents().alias("cents")
     )
-    months = placed.groupBy("country", "month_number", "month_name").agg(
-        row_count().alias("total_transactions"), mean_amount().alias("avg_volume"), volume().alias("total_volume")
+    months = (
+        totals.join(warehouse.dates, "date_key", "left")
+        .join(warehouse.locations, "location_key", "left")
+        .groupBy("country", "month_number", "month_name")
+        .agg(
+            F.sum("transactions").alias("total_transactions"),
+            average(F.sum("cents"), F.sum("amounts")).alias("avg_volume"),
+            dollars(F.sum("cents")).alias("total_volume"),
+        )
     )
     by_month = Window.partitionBy("country").orderBy(ascending("month_number", "month_name"))
     changes = ("prevs_month_volume", "mom_volume_change", "mom_volume_pt_change")
     return with_change(months, "total_volume", by_month, changes)
+
+
+def volume_change_breakdown(spark: SparkSession, source: Source) -> DataFrame:
+    """Which channels, transaction types, countries and fraud types account for each month's change in volume.
+
+    A month is compared with the calendar month before it, where both have transactions. Within one ``facet``, the
+    changes of its values add up to the month's whole change, so a share can be negative or exceed 100.
+    """
+    warehouse = Warehouse(spark, source)
+    dated = warehouse.transactions.where(present("transaction_date")).select(
+        "transaction_date", "channel", "transaction_type", "location_key", "fraud_type", "amount_usd"
+    )
+    in_both_roles = F.expr("stack(2, booked, cents, NULL, add_months(booked, 1), NULL, cents) AS (month, now, before)")
+    compared = (
+        look_up(dated, location_key=warehouse.location_countries)
+        .groupBy(F.trunc("transaction_date", "month").alias("booked"), *FACETS)
+        .agg(or_zero(total_cents()).alias("cents"))
+        .unpivot(["booked", "cents"], list(FACETS), "facet", "value")
+        .select("facet", "value", in_both_roles)
+        .groupBy("month", "facet", "value")
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    )
+    whole_month = Window.partitionBy("month", "facet")
+    change = dollars(or_zero("now") - or_zero("before"))
+    return (
+        compared.withColumn("month_change", dollars(F.sum("now").over(whole_month) - F.sum("before").over(whole_month)))
+        .where(present("month_change"))
+        .select(
+            month_label("month").alias("transaction_month"),
+            "facet",
+            "value",
+            dollars(or_zero("before")).alias("previous_volume"),
+            dollars(or_zero("now")).alias("total_volume"),
+            change.alias("volume_change"),
+            percent(change, "month_change").alias("share_of_change_pct"),
+        )
+    )

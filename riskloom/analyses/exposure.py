@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom import policy
 from riskloom.analyses.baseline import CALENDAR_MONTH
 from riskloom.functions.clock import month_label
-from riskloom.functions.exact import AMOUNT, cents, dollars, or_zero, percent, whole_part
-from riskloom.functions.measures import customer_count, is_flagged, mean_amount, row_count, total_cents, volume
+from riskloom.functions.exact import AMOUNT, cents, dollars, figure, or_zero, percent, whole_part
+from riskloom.functions.measures import (
+    customer_count,
+    is_flagged,
+    mean_amount,
+    row_count,
+    total_cents,
+    volume,
+    volume_where,
+)
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
 from riskloom.operators.series import share_of_total, with_change
@@ -35,6 +44,27 @@ def fraud_type_impact(spark: SparkSession, source: Source) -> DataFrame:
     return shared.orderBy(descending("total_volume_flagged"), *ascending("fraud_type"))
 
 
+def fraud_loss_by_status(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each fraud type's exposure was really lost, largest loss first.
+
+    Exposure counts every flagged amount. Of that, completed transactions are ``lost``, failed ones were ``stopped``
+    and reversed ones ``recovered``. The rest, pending or without a known status, is ``undecided``.
+    """
+    outcomes = {"lost": policy.COMPLETED, "stopped": policy.FAILED, "recovered": policy.REVERSED}
+    fraud_types = (
+        Warehouse(spark, source)
+        .transactions.where(is_flagged())
+        .groupBy("fraud_type")
+        .agg(
+            or_zero(volume()).alias("exposure"),
+            *[volume_where(F.col("status") == status).alias(name) for name, status in outcomes.items()],
+        )
+        .withColumn("undecided", figure(F.expr("exposure - lost - stopped - recovered")))
+        .withColumn("lost_pct", percent("lost", "exposure"))
+    )
+    return fraud_types.orderBy(descending("lost"), *ascending("fraud_type"))
+
+
 def monthly_fraud_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Flagged volume by month in calendar order, with its month-over-month change."""
     warehouse = Warehouse(spark, source)

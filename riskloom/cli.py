@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one on a source folder."""
+"""The command line: list the jobs, run one on a source folder, or query that folder with SQL."""
 
 import argparse
 import inspect
@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from riskloom.plans.catalog import JOBS, TOPICS, jobs_of
 from riskloom.session import build_session
-from riskloom.sources.csv_files import csv_exports
+from riskloom.sources.csv_files import CsvExports
 from riskloom.sources.storage import replace_table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.runner import Pace
@@ -25,29 +25,38 @@ _PARSERS = {
 
 
 def _argument_parser() -> argparse.ArgumentParser:
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--source", required=True, help="folder of <table>.parquet")
+    on_spark.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows of the result to print")
+    on_spark.add_argument("--master", help="Spark master; leave out under spark-submit")
+
     parser = argparse.ArgumentParser(prog="riskloom", description="Bank-transaction fraud and risk analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job")
+    describe = commands.add_parser("describe", help="say what a job does, and list its options")
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
+    run = commands.add_parser("run", parents=[on_spark], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--source", required=True, help="folder of <table>.parquet, or with --csv of <table>*.csv")
-    run.add_argument("--csv", action="store_true", help="the source holds CSV export files")
+    run.add_argument("--csv", action="store_true", help="the source holds export files named <table>*.csv")
     run.add_argument("--output", help="folder for the tables that the job writes")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a keyword option of the job")
-    run.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows of the result to print")
-    run.add_argument("--master", help="Spark master; leave out under spark-submit")
+    sql = commands.add_parser("sql", parents=[on_spark], help="run Spark SQL on the six warehouse tables")
+    sql.add_argument("query")
     return parser
 
 
-def _options(job: Callable, assignments: Sequence[str]) -> dict:
+def _settable(job: Callable) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(job).parameters
-    settable = {name: _PARSERS[p.annotation] for name, p in parameters.items() if p.annotation in _PARSERS}
-    options = {}
+    return {name: parameter for name, parameter in parameters.items() if parameter.annotation in _PARSERS}
+
+
+def _options(job: Callable, assignments: Sequence[str]) -> dict:
+    settable, options = _settable(job), {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in settable:
             raise ValueError(f"{job.__name__} has no option {name!r}; its options are: {', '.join(settable) or 'none'}")
         try:
-            options[name] = settable[name](text)
+            options[name] = _PARSERS[settable[name].annotation](text)
         except (ValueError, ArithmeticError):
             raise ValueError(f"{text!r} is not a valid value for {name}") from None
     return options
@@ -60,26 +69,44 @@ def _list_jobs() -> None:
             print(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line, with the process's own arguments unless others are given."""
-    parser = _argument_parser()
-    request = parser.parse_args(arguments)
-    if request.command == "list":
-        _list_jobs()
-        return
+def _describe(job: Callable) -> None:
+    print(inspect.getdoc(job), end="\n\n")
+    for name, parameter in _settable(job).items():
+        print(f"  --set {name}={'INTERVAL' if parameter.annotation is Pace else parameter.default}")
 
-    job = JOBS[request.job]
-    try:
-        options = _options(job, request.set)
-    except ValueError as error:
-        parser.error(str(error))
 
-    spark = build_session(request.master)
-    source = csv_exports(spark, request.source) if request.csv else request.source
+def _run(request: argparse.Namespace, options: dict) -> None:
+    job, spark = JOBS[request.job], build_session(request.master)
+    source = CsvExports(spark, request.source) if request.csv else request.source
     if "output" in inspect.signature(job).parameters:
         result = job(spark, source, request.output, **options)
+    elif request.output:
+        folder = Warehouse(spark, source).output_folder(request.output)
+        result = replace_table(job(spark, source, **options), folder, request.job)
     else:
         result = job(spark, source, **options)
-        if request.output:
-            result = replace_table(result, Warehouse(spark, source).output_folder(request.output), request.job)
     result.show(request.show, truncate=False)
+
+
+def _query(request: argparse.Namespace) -> None:
+    spark = build_session(request.master)
+    Warehouse(spark, request.source).create_views()
+    spark.sql(request.query).show(request.show, truncate=False)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line, with the process's own arguments unless others are given."""
+    parser = _argument_parser()
+    request = parser.parse_args(arguments)
+    if request.command == "list":
+        _list_jobs()
+    elif request.command == "describe":
+        _describe(JOBS[request.job])
+    elif request.command == "sql":
+        _query(request)
+    else:
+        try:
+            options = _options(JOBS[request.job], request.set)
+        except ValueError as error:
+            parser.error(str(error))
+        _run(request, options)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import month_label
-from riskloom.functions.exact import cents, dollars, figure, or_zero
-from riskloom.functions.measures import is_flagged, present
+from riskloom.functions.exact import figure
+from riskloom.functions.measures import is_flagged, present, volume_where
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
 from riskloom.policy import SCORECARD, Scorecard
@@ -95,7 +95,7 @@ def exposure_restatement(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(month_label("transaction_date").alias("transaction_month"))
         .agg(
             *[F.count_if(side).alias(f"flagged_{side}") for side in sides],
-            *[dollars(or_zero(F.sum(F.when(F.col(side), cents())))).alias(f"exposure_{side}") for side in sides],
+            *[volume_where(F.col(side)).alias(f"exposure_{side}") for side in sides],
         )
     )
     return months.withColumn("exposure_change", figure(F.expr("exposure_after - exposure_before")))

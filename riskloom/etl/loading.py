@@ -1,6 +1,6 @@
 """Loading the warehouse from CSV exports. A file loads whole or, if any of its lines is bad, not at all.
 
-The jobs read exports as tables of lines; :func:`riskloom.sources.csv_files.csv_exports` makes those from files.
+The jobs read exports as tables of lines; :class:`riskloom.sources.csv_files.CsvExports` makes those from files.
 A first pass finds the bad files and a second converts the others, so the lines of a file are never brought together.
 """
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.measures import present
 from riskloom.operators.joins import look_up
+from riskloom.operators.rows import stacked
 from riskloom.session import run_concurrently
 from riskloom.sources.csv_format import is_data_line, typed_rows, with_fault
-from riskloom.sources.schemas import WAREHOUSE_TABLES
+from riskloom.sources.schemas import EXPORT_FEEDS, WAREHOUSE_TABLES
 from riskloom.sources.storage import Location, Workspace, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -19,7 +20,7 @@ REJECT_COLUMNS = ("target_table", "file_name", "line_id", "line_no", "reason", "
 
 
 def _all_lines(exports: Warehouse) -> DataFrame:
-    return exports.table("csv_lines").unionByName(exports.table("csv_lookup_lines"))
+    return stacked(map(exports.table, EXPORT_FEEDS))
 
 
 def data_lines_for(lines: DataFrame, table: str) -> DataFrame:
@@ -81,7 +82,8 @@ def load_rejects(spark: SparkSession, source: Source, output: Location | None =
 def load_table(spark: SparkSession, source: Source, table: str, output: Location | None = None) -> DataFrame:
     """Replace one table with the rows of its valid export files, each with the ``line_id`` it came from."""
     exports = Warehouse(spark, source)
-    folder, lines = exports.output_folder(output), data_lines_for(exports.table("csv_lines"), table)
+    feed_of = {name: feed for feed, tables in EXPORT_FEEDS.items() for name in tables}
+    folder, lines = exports.output_folder(output), data_lines_for(exports.table(feed_of[table]), table)
     with Workspace(spark) as workspace:
         outcomes = workspace.keep(_file_outcomes(lines))
         return replace_table(_loadable_rows(lines, table, outcomes, "line_id"), folder, table)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.exact import average, cents, deviation, dollars, squared
+from riskloom.functions.exact import average, cents, deviation, dollars, or_zero, squared
 
 
 def present(*names: str) -> Column:
@@ -67,6 +67,11 @@ def volume() -> Column:
     return dollars(total_cents())
 
 
+def volume_where(condition: Column) -> Column:
+    """Aggregate: the sum of the amounts of the rows that meet a condition; 0 without any."""
+    return dollars(or_zero(F.sum(F.when(condition, cents()))))
+
+
 def mean_amount() -> Column:
     """Aggregate: the mean of the non-null amounts, to two places."""
     return average(total_cents(), F.count("amount_usd"))

@@ -1,4 +1,4 @@
-"""Coarse, label-free descriptions of transactions and customers.
+"""Coarse, label-free descriptions of transactions, customers and merchants.
 
 Every feature is a small band. However many rows there are, they fall into a limited number of combinations, and
 the models train on those combinations with their counts.
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.exact import Value, column, or_zero
-from riskloom.functions.measures import at_night, holds, in_business_hours, present, row_count
+from riskloom.functions.measures import at_night, holds, in_business_hours, one_if, present, row_count
 from riskloom.operators.joins import look_up
 from riskloom.scoring.signals import FLAG_SUMS, count_activity
 from riskloom.sources.warehouse import Warehouse
@@ -18,6 +18,10 @@ PACE_DAYS = 28
 
 TRANSACTION_FEATURES = ("amount_band", "day_part", "burst_band", "transaction_type", "channel", "shell", "high_risk")
 CUSTOMER_FEATURES = ("activity", "largest_amount", "growth", "off_hours", "shell", "high_risk")
+MERCHANT_FEATURES = ("activity", "typical_amount", "night", "high_risk")
+
+# Shares are banded in steps of one part in this many, and then by doubling.
+SHARE_STEPS = 25
 
 
 def doubling_band(value: Value) -> Column:
@@ -26,6 +30,10 @@ def doubling_band(value: Value) -> Column:
     return (F.signum(number) * F.floor(F.log2(F.abs(number) + 1))).cast("int")
 
 
+def _share_band(share: Column) -> Column:
+    return doubling_band(share * SHARE_STEPS)
+
+
 def _customer_day() -> Column:
     return F.struct("customer_key", "transaction_date").alias("customer_day")
 
@@ -71,7 +79,7 @@ def customer_features(warehouse: Warehouse) -> DataFrame:
     """``customer_key`` and the ``CUSTOMER_FEATURES`` of every customer with transactions."""
     transactions = warehouse.transactions.where(present("customer_key"))
     counters = count_activity(warehouse, transactions, extra=[F.max("amount_usd").alias("largest_amount")])
-    rates = [doubling_band(F.expr(f"25 * {name} / transactions")).alias(name) for name in FLAG_SUMS]
+    rates = [_share_band(or_zero(name) / F.col("transactions")).alias(name) for name in FLAG_SUMS]
     return counters.select(
         "customer_key",
         doubling_band("transactions").alias("activity"),
@@ -79,3 +87,18 @@ def customer_features(warehouse: Warehouse) -> DataFrame:
         doubling_band(F.try_divide("late_cents", "early_cents")).alias("growth"),
         *rates,
     )
+
+
+def merchant_features(warehouse: Warehouse) -> DataFrame:
+    """``merchant_key`` and the ``MERCHANT_FEATURES`` of every merchant with transactions."""
+    payments = warehouse.transactions.where(present("merchant_key"))
+    marked = look_up(
+        payments.select("merchant_key", "location_key", "transaction_hour", "amount_usd"),
+        location_key=warehouse.high_risk_locations,
+    )
+    return marked.groupBy("merchant_key").agg(
+        doubling_band(row_count()).alias("activity"),
+        F.floor(F.avg(doubling_band("amount_usd"))).alias("typical_amount"),
+        _share_band(F.avg(one_if(at_night()))).alias("night"),
+        _share_band(F.avg(one_if(F.col("is_high_risk")))).alias("high_risk"),
+    )

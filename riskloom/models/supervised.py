@@ -1,4 +1,4 @@
-"""Models that learn from known fraud: flagged transactions, fraud types and targeted customers."""
+"""Models that learn from known fraud: flagged transactions, fraud types, targeted customers and shells."""
 
 from datetime import date
 
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from riskloom.functions.measures import holds, is_flagged, present
 from riskloom.models.features import (
     CUSTOMER_FEATURES,
+    MERCHANT_FEATURES,
     TRANSACTION_FEATURES,
     customer_features,
     daily_bursts,
+    merchant_features,
     transaction_features,
 )
-from riskloom.models.training import Classifier, fit_classifier, training_set
-from riskloom.operators.rows import collapse_copies, literal_rows, stacked
+from riskloom.models.training import Classifier, cross_fitted_scores, fit_classifier, training_set
+from riskloom.operators.rows import collapse_copies, literal_rows
 from riskloom.scoring.signals import POINTS, scored_customer_rows
-from riskloom.session import run_concurrently
 from riskloom.sources.storage import Location, materialize, replace_table, table_path
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -84,20 +85,22 @@ def fraud_type_model(spark: SparkSession, source: Source, *, train_before: date
 def fraud_target_model(spark: SparkSession, source: Source, *, folds: int = 3) -> DataFrame:
     """Learn which customers are fraud targets from their behaviour, as a rival to the hand-made score.
 
-    Customers are dealt into folds by key, and each fold is scored by a model of the others. No score has seen its
-    own customer's label.
+    Every known customer gets a probability, from a model that saw neither its label nor any transaction's flag.
     """
     warehouse = Warehouse(spark, source)
     described = warehouse.fraud_targets.join(customer_features(warehouse), "customer_key", "left")
-    customers = materialize(described.withColumn("fold", F.pmod(F.xxhash64("customer_key"), F.lit(folds))))
-    labelled = customers.where(present("is_fraud_target")).withColumnRenamed("is_fraud_target", "label")
+    return cross_fitted_scores(described, "customer_key", "is_fraud_target", CUSTOMER_FEATURES, folds)
 
-    def score(fold: int) -> DataFrame:
-        model = fit_classifier(labelled.where(F.col("fold") != fold), CUSTOMER_FEATURES)
-        held_out = customers.where(F.col("fold") == fold)
-        return held_out.select("customer_key", "is_fraud_target", model.probability().alias("score"))
 
-    return stacked(run_concurrently(spark, score, range(folds)))
+def shell_merchant_model(spark: SparkSession, source: Source, *, folds: int = 3) -> DataFrame:
+    """Learn what payments to known shell merchants look like, to find fronts that nobody has marked yet.
+
+    Every merchant with transactions gets a probability, from a model that saw neither its mark nor any
+    transaction's flag. The ones to review are those with a high ``score`` whose mark is 0 or missing.
+    """
+    warehouse = Warehouse(spark, source)
+    described = merchant_features(warehouse).join(warehouse.shell_marks, "merchant_key", "left")
+    return cross_fitted_scores(described, "merchant_key", "is_shell_merchant", MERCHANT_FEATURES, folds)
 
 
 def learned_score_weights(spark: SparkSession, source: Source, *, penalty: float = 0.005) -> DataFrame:

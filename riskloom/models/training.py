@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.exact import or_zero
-from riskloom.operators.rows import collapse_copies, literal_rows
-from riskloom.sources.storage import Workspace
+from riskloom.operators.rows import collapse_copies, literal_rows, stacked
+from riskloom.session import run_concurrently
+from riskloom.sources.storage import Workspace, materialize
 
 EXAMPLES_PER_TASK = 250_000
 # The model's size. Feature values beyond the most frequent ones weigh nothing, as do values never seen.
@@ -101,3 +102,18 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
         by_label = by_label[1:] - by_label[0]
     names = [INTERCEPT, *[tuple(term.split("=", 1)) for term in vocabulary]]
     return Classifier(dict(zip(names, by_label.T.tolist(), strict=True)))
+
+
+def cross_fitted_scores(rows: DataFrame, key: str, label: str, features: Sequence[str], folds: int) -> DataFrame:
+    """``key``, ``label`` and a ``score`` for every row, labelled or not, from a model that never saw its label.
+
+    Rows are dealt into folds by key, and each fold is scored by a model of the others.
+    """
+    dealt = materialize(rows.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds))))
+    labelled = dealt.withColumnRenamed(label, "label").where("label IS NOT NULL")
+
+    def score(fold: int) -> DataFrame:
+        model = fit_classifier(labelled.where(F.col("fold") != fold), features)
+        return dealt.where(F.col("fold") == fold).select(key, label, model.probability().alias("score"))
+
+    return stacked(run_concurrently(rows.sparkSession, score, range(folds)))

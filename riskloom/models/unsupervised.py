@@ -4,7 +4,7 @@ from datetime import date
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from riskloom.functions.measures import holds, present, row_count
 from riskloom.models.features import daily_bursts, doubling_band, with_burst_band
 from riskloom.models.training import training_set
 from riskloom.operators.joins import look_up
+from riskloom.session import run_concurrently
 from riskloom.sources.storage import materialize
 from riskloom.sources.warehouse import Source, Warehouse
 
 # Customers within this many standard deviations of each other in every share are one weighted point to k-means.
-CELL_WIDTH = 0.1
+CELL_WIDTH = 0.02
 
 FORECAST_FROM = date(2024, 8, 1)
 LEVEL_DAYS = 28
@@ -42,8 +43,27 @@ def _behaviour_shares(warehouse: Warehouse) -> DataFrame:
     return marked.groupBy("customer_key").agg(*[F.avg(holds(t).cast("int")).alias(name) for name, t in traits.items()])
 
 
-def customer_behaviour_clusters(spark: SparkSession, source: Source, *, clusters: int = 6) -> DataFrame:
-    """Group customers into peer groups by their risk behaviour: k-means on four standardised shares."""
+def _tightest_k_means(cells: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    """A single start often spends its centres on the few risky customers and leaves everyone else in one group."""
+    with training_set(cells) as stored:
+        points = stored.withColumn("features", array_to_vector(F.col("centre")))
+
+        def fit(seed: int) -> KMeansModel:
+            k_means = KMeans(k=clusters, weightCol="customers", predictionCol="cluster", maxIter=100, tol=0.002)
+            return k_means.setSeed(seed).fit(points)
+
+        models = run_concurrently(cells.sparkSession, fit, range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def customer_behaviour_clusters(
+    spark: SparkSession, source: Source, *, clusters: int = 6, starts: int = 4
+) -> DataFrame:
+    """Group customers into peer groups by their risk behaviour, without labels.
+
+    It is k-means on four standardised shares of a customer's transactions: in off hours, at shell merchants, at
+    high-risk locations and after the cutoff. The numbers of the groups carry no meaning.
+    """
     customers = materialize(_behaviour_shares(Warehouse(spark, source)))
     shares = customers.columns[1:]
     spreads = customers.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in shares]).first()
@@ -54,9 +74,7 @@ def customer_behaviour_clusters(spark: SparkSession, source: Source, *, clusters
     cells = customers.groupBy(F.array([F.floor(value / CELL_WIDTH) for value in scaled]).alias("cell")).agg(
         F.array([F.round(F.avg(value), 9) for value in scaled]).alias("centre"), row_count().alias("customers")
     )
-    k_means = KMeans(k=clusters, weightCol="customers", predictionCol="cluster", seed=0, maxIter=100, tol=0.005)
-    with training_set(cells) as points:
-        model = k_means.fit(points.withColumn("features", array_to_vector(F.col("centre"))))
+    model = _tightest_k_means(cells, clusters, starts)
     return model.transform(customers.withColumn("features", array_to_vector(F.array(scaled)))).drop("features")
 
 

@@ -22,21 +22,21 @@ def measured(table: DataFrame) -> tuple[DataFrame, bool]:
     return stored, fits_broadcast(stored)
 
 
-def look_up(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
+def look_up(rows: DataFrame, how: str = "left", like: DataFrame | None = None, **tables: DataFrame) -> DataFrame:
     """Join ``rows`` to each table on the column that its keyword names: ``look_up(rows, merchant_key=merchants)``.
 
     The result is that of a plain ``left``, ``inner``, ``left_semi`` or ``left_anti`` join. A table is broadcast if
     its size allows. A larger one is shuffled, with the hot keys of ``rows`` salted. Pass only the columns that are
     needed, since salting reads them all.
 
-    A stream cannot be inspected for hot keys and is joined plainly; its trigger bounds the rows in a batch.
+    A stream cannot be probed for hot keys, so it has to name static rows that it is ``like``.
     """
     joined = rows
     for key, given in tables.items():
         table, small = measured(given)
         if small:
             joined = joined.join(F.broadcast(table), key, how)
-        elif not rows.isStreaming and (hot := HotKeys(rows, key)):
+        elif hot := HotKeys(rows if like is None else like, key):
             joined = hot.scatter(joined).join(hot.replicate(table), [key, SALT], how).drop(SALT, "pieces")
         else:
             joined = joined.join(table, key, how)

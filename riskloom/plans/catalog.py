@@ -11,6 +11,7 @@ from riskloom.analyses import (
     audits,
     baseline,
     clipping,
+    controls,
     executive,
     exposure,
     profiling,
@@ -33,7 +34,7 @@ TOPICS = {
     "Anomalies and velocity": (anomalies, clipping, velocity, rules),
     "Customers, merchants, channels and countries": (profiling, segments),
     "Risk score": (watchlist, cases),
-    "Exposure and actions": (executive, exposure, accounts),
+    "Exposure and actions": (executive, exposure, accounts, controls),
     "Networks": (rings, proximity, communities),
     "Models": (supervised, unsupervised),
     "Streams": (ingest, alerts, monitors),

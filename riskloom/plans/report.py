@@ -1,5 +1,9 @@
 """Whole runs: the full investigation over a warehouse, and the way from raw exports to the executive figures."""
 
+from collections import ChainMap
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,58 +37,61 @@ DELIVERABLES = {
     ),
 }
 
+FROM_WORKING_TABLES = (*DELIVERABLES[5], executive.fraud_summary, executive.executive_dashboard)
 WATCHLIST_VIEW = "working_customer_watchlist"
 SUMMARY_VIEW = "working_fraud_summary"
 
 
-def _working_tables(warehouse: Warehouse, workspace: Workspace) -> list[DataFrame]:
-    """The watchlist and the fraud summary, each built once for the two results that read it."""
-    builders = {
-        WATCHLIST_VIEW: lambda: watchlist.ranked_watchlist(warehouse, workspace),
-        SUMMARY_VIEW: lambda: executive.summarize_fraud(warehouse.transactions),
-    }
-    return run_concurrently(warehouse.spark, lambda view: workspace.keep_as(view, builders[view]()), builders)
+def _score_results(warehouse: Warehouse, workspace: Workspace) -> dict[str, DataFrame]:
+    """The two results that share one working copy of the watchlist."""
+    scores = workspace.keep_as(WATCHLIST_VIEW, watchlist.ranked_watchlist(warehouse, workspace))
+    return {"customer_watchlist": watchlist.highest_first(scores), "tier_summary": watchlist.summarize_tiers(scores)}
+
+
+def _summary_results(warehouse: Warehouse, workspace: Workspace) -> dict[str, DataFrame]:
+    """The two results that share one working copy of the fraud summary."""
+    summary = workspace.keep_as(SUMMARY_VIEW, executive.summarize_fraud(warehouse.transactions))
+    return {"fraud_summary": summary, "executive_dashboard": executive.dashboard_rows(warehouse.transactions, summary)}
 
 
 def fraud_report_run(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Run the whole investigation, write each of its 22 results as a table, and list their sizes.
 
-    Every table is replaced whole, so running again after a stop completes the report and repeats no row.
+    Independent results are computed side by side. Every table is replaced whole, so running again after a stop
+    completes the report and repeats no row. The list is stored last, as ``report_contents``.
     """
     warehouse = Warehouse(spark, source)
     folder = warehouse.output_folder(output)
-    deliverable_of = {analysis: number for number, analyses in DELIVERABLES.items() for analysis in analyses}
-    with Workspace(spark) as workspace:
-        scores, summary = _working_tables(warehouse, workspace)
-        from_working_tables = {
-            watchlist.customer_watchlist: watchlist.highest_first(scores),
-            watchlist.tier_summary: watchlist.summarize_tiers(scores),
-            executive.fraud_summary: summary,
-            executive.executive_dashboard: executive.dashboard_rows(warehouse.transactions, summary),
-        }
+    numbered = [(analysis, number) for number, analyses in DELIVERABLES.items() for analysis in analyses]
 
-        def write(analysis) -> tuple[str, int, int]:
-            rows = from_working_tables[analysis] if analysis in from_working_tables else analysis(spark, source)
-            return analysis.__name__, deliverable_of[analysis], replace_table(rows, folder, analysis.__name__).count()
+    def alone(analysis: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+        return {analysis.__name__: analysis(spark, source)}
 
-        written = run_concurrently(spark, write, deliverable_of)
-    return literal_rows(spark, written, "analysis string, deliverable int, row_count bigint")
+    def write(step: Callable[[], dict[str, DataFrame]]) -> dict[str, int]:
+        return {name: replace_table(rows, folder, name).count() for name, rows in step().items()}
+
+    with Workspace(spark) as workspace:
+        steps = [partial(shared, warehouse, workspace) for shared in (_score_results, _summary_results)]
+        steps += [partial(alone, analysis) for analysis, _ in numbered if analysis not in FROM_WORKING_TABLES]
+        sizes = ChainMap(*run_concurrently(spark, write, steps))
+
+    contents = [(analysis.__name__, number, sizes[analysis.__name__]) for analysis, number in numbered]
+    listed = literal_rows(spark, contents, "analysis string, deliverable int, row_count bigint")
+    return replace_table(listed.coalesce(1), folder, "report_contents")
 
 
 def csv_to_report(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Go from raw CSV exports to the executive figures and the number of customers in each risk tier.
 
     ``output`` receives the loaded ``warehouse``, the ``customer_watchlist`` and the returned ``report_figures``.
+    The figures come from the tables as they were written, so a rejected file is missing from them too.
     """
     folder = Warehouse(spark, source).output_folder(output)
-    loaded = Warehouse(spark, f"{folder}/warehouse")
-    warehouse_reload(spark, source, loaded.source)
-    with Workspace(spark) as workspace:
-        scores, summary = _working_tables(loaded, workspace)
-        replace_table(watchlist.highest_first(scores), folder, "customer_watchlist")
-        tiers = watchlist.summarize_tiers(scores).select(
-            F.concat(F.lit("CUSTOMERS IN TIER "), "risk_tier").alias("metric"),
-            F.col("customer_count").cast("string").alias("value"),
-        )
-        figures = executive.dashboard_rows(loaded.transactions, summary).unionByName(tiers)
-        return replace_table(figures, folder, "report_figures")
+    loaded = f"{folder}/warehouse"
+    warehouse_reload(spark, source, loaded)
+    tiers = watchlist.summarize_tiers(watchlist.customer_watchlist(spark, loaded, folder)).select(
+        F.concat(F.lit("CUSTOMERS IN TIER "), "risk_tier").alias("metric"),
+        F.col("customer_count").cast("string").alias("value"),
+    )
+    figures = executive.executive_dashboard(spark, loaded).unionByName(tiers)
+    return replace_table(figures.coalesce(1), folder, "report_figures")

@@ -45,6 +45,10 @@ ESCALATE = "ESCALATE TO COMPLIANCE"
 MONITOR = "ENHANCED MONITORING"
 REVIEW = "FLAG FOR REVIEW"
 
+# Account statuses under which no money should move, in lower case, and the final statuses of a transaction.
+RESTRICTED_STATUSES = ("closed", "frozen", "dormant")
+COMPLETED, FAILED, REVERSED = "Completed", "Failed", "Reversed"
+
 # Rows of the executive dashboard, in display order.
 DASHBOARD_METRICS = {
     "transactions": "TOTAL TRANSACTIONS REVIWED",

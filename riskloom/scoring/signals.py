@@ -74,10 +74,15 @@ def count_activity(
     scorecard: Scorecard = SCORECARD,
     also_by: Iterable[Column] = (),
     extra: Iterable[Column] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """The counters of all four behaviour signals per customer, in one pass, with any ``extra`` aggregates."""
+    """The counters of all four behaviour signals per customer, in one pass, with any ``extra`` aggregates.
+
+    A stream of transactions needs static rows that it is ``like``; see :func:`riskloom.operators.joins.look_up`.
+    """
     marked = look_up(
         transactions.select(*SCORED_COLUMNS),
+        like=like,
         merchant_key=_flag_per_key(warehouse.merchants, "merchant_key", "is_shell_merchant", "merchant_rows"),
         location_key=_flag_per_key(warehouse.locations, "location_key", "is_high_risk_country", "location_rows"),
     )

@@ -113,6 +113,18 @@ def watchlist_history(spark: SparkSession, source: Source, *, scorecard: Scoreca
     )
 
 
+def tier_migration(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
+    """How many customers moved from each tier to each other in every month, to show how stable the score is.
+
+    ``moved_pct`` is their share of the customers who began the month in ``previous_tier``, which is null for those
+    with their first transaction.
+    """
+    history = watchlist_history(spark, source, scorecard=scorecard)
+    moves = history.groupBy("as_of_date", "previous_tier", "risk_tier").agg(row_count().alias("customers"))
+    same_start = F.sum("customers").over(Window.partitionBy("as_of_date", "previous_tier"))
+    return moves.withColumn("moved_pct", percent("customers", same_start))
+
+
 def score_backtest(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
     """Precision and recall of the score against known fraud targets, at every possible alert threshold."""
     warehouse = Warehouse(spark, source)

@@ -1,42 +1,57 @@
 """CSV export files on disk as the numbered lines that the load jobs read."""
 
 import os
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from riskloom.sources.schemas import WAREHOUSE_TABLES
+from riskloom.sources.schemas import EXPORT_FEEDS, WAREHOUSE_TABLES
 from riskloom.sources.storage import Location, materialize
 
-LOOKUP_TABLES = ("dim_date", "dim_location")
 
+def numbered_lines(raw: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Give :meth:`CsvExports.raw_lines` their ``line_id``, ``target_table`` and ``line_no``.
 
-def csv_exports(spark: SparkSession, folder: Location) -> dict[str, DataFrame]:
-    """A source for the load jobs, from a folder of UTF-8 files named ``<table>*.csv`` with one record per line.
-
-    A large file is read in splits by many tasks. Lines are counted within their split, and each split is then
-    moved up by the sizes of the file's earlier splits.
+    A large file is read in splits by many tasks. Lines are counted within their split and put in ``store``, which
+    fixes their ids. Each split is then moved up by the sizes of the file's earlier splits.
     """
-    lines = materialize(
-        spark.read.text(os.fspath(folder), pathGlobFilter="*.csv").select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = store(raw.withColumn("line_id", F.monotonically_increasing_id()))
     in_file_order = Window.partitionBy("file_name").orderBy("split")
     splits = (
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
         .withColumn("last_line_no", F.sum("lines").over(in_file_order))
+        .withColumn("target_table", F.regexp_extract("file_name", f"^({'|'.join(WAREHOUSE_TABLES)})", 1))
     )
-    numbered = lines.join(splits, ["file_name", "split"]).select(
-        "line_id",
-        F.regexp_extract("file_name", f"^({'|'.join(WAREHOUSE_TABLES)})", 1).alias("target_table"),
-        "file_name",
-        F.expr("last_line_no - (last_id - line_id) AS line_no"),
-        "line_text",
-    )
-    is_lookup = F.col("target_table").isin(*LOOKUP_TABLES)
-    return {"csv_lines": numbered.where(~is_lookup), "csv_lookup_lines": numbered.where(is_lookup)}
+    line_no = F.expr("last_line_no - (last_id - line_id) AS line_no")
+    numbered = lines.join(store(splits), ["file_name", "split"])
+    return numbered.select("line_id", "target_table", "file_name", line_no, "line_text")
+
+
+class CsvExports(Mapping[str, DataFrame]):
+    """A source for the load jobs: a folder of UTF-8 files named ``<table>*.csv``, with one record per line."""
+
+    def __init__(self, spark: SparkSession, folder: Location):
+        self._spark, self._folder = spark, os.fspath(folder)
+
+    def raw_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Each ``line_text`` with its ``file_name`` and the start of its ``split``, at once or as a stream."""
+        lines = reader.text(self._folder, pathGlobFilter="*.csv")
+        return lines.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split", "value AS line_text")
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        tables = EXPORT_FEEDS[feed]
+        return self._lines.where(F.col("target_table").isin(*tables))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(EXPORT_FEEDS)
+
+    def __len__(self) -> int:
+        return len(EXPORT_FEEDS)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return numbered_lines(self.raw_lines(self._spark.read))

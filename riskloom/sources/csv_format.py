@@ -19,9 +19,13 @@ from riskloom.sources.schemas import WAREHOUSE_TABLES, stored_schema
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# SQL on ``line_text``: whether its quoting is sound, and if so its fields with their quotes still on.
+# SQL on ``line_text``: whether its quoting is sound, and if so the texts of its fields.
 _WELL_QUOTED = rf"line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"
-_FIELDS = f"""if(contains(line_text, '"'), regexp_extract_all(line_text || ',', '({_FIELD}),'), split(line_text, ','))"""
+_TEXTS = f"""transform(
+    if(contains(line_text, '"'), regexp_extract_all(line_text || ',', '({_FIELD}),'), split(line_text, ',')),
+    field -> CASE WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+                  WHEN field != '' THEN field END
+)"""
 
 _TIME_OF_DAY = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _DAY_OF_EVERY_YEAR = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
@@ -63,11 +67,6 @@ def _for_target_table(sql_of: Callable[[dict[str, DataType]], str]) -> str:
     return f"CASE target_table {branches} END"
 
 
-def _text_sql(field: str) -> str:
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {unquoted} WHEN {field} != '' THEN {field} END"""
-
-
 def _field_fault_sql() -> str:
     """A lambda from a field's ``text`` and its column's declaration to what is wrong with it, or null."""
     kinds = dict.fromkeys(kind for columns in WAREHOUSE_TABLES.values() for kind in columns.values())
@@ -94,10 +93,10 @@ def with_fault(lines: DataFrame) -> DataFrame:
     the first invalid column, and the reason is ``too_long`` for text and ``bad_value`` for any other type.
     """
     declarations = _for_target_table(_declarations_sql)
-    faults = f"zip_with(transform({_FIELDS}, field -> {_text_sql('field')}), {declarations}, {_field_fault_sql()})"
+    faults = f"zip_with({_TEXTS}, {declarations}, {_field_fault_sql()})"
     fault = f"""
         CASE WHEN {_for_target_table(_is_plain_line_sql)} THEN NULL
-             WHEN {_WELL_QUOTED} AND size({_FIELDS}) = size({declarations}) THEN get(array_compact({faults}), 0)
+             WHEN {_WELL_QUOTED} AND size({_TEXTS}) = size({declarations}) THEN get(array_compact({faults}), 0)
              ELSE struct('malformed' AS reason, string(NULL) AS column_name) END
     """
     known = lines.where(F.col("target_table").isin(*WAREHOUSE_TABLES))
@@ -107,7 +106,7 @@ def with_fault(lines: DataFrame) -> DataFrame:
 def typed_rows(valid_lines: DataFrame, table: str, *kept: str) -> DataFrame:
     """The ``kept`` columns and the table's typed columns, from data lines that are known to have no fault."""
     values = [
-        f"try_cast({_text_sql(f'get(fields, {place})')} AS {field.dataType.simpleString()}) AS {field.name}"
+        f"try_cast(get(texts, {place}) AS {field.dataType.simpleString()}) AS {field.name}"
         for place, field in enumerate(stored_schema(table))
     ]
-    return valid_lines.selectExpr(*kept, f"{_FIELDS} AS fields").selectExpr(*kept, *values)
+    return valid_lines.selectExpr(*kept, f"{_TEXTS} AS texts").selectExpr(*kept, *values)

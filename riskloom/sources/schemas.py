@@ -103,6 +103,12 @@ WAREHOUSE_TABLES: dict[str, dict[str, DataType]] = {
 
 TRANSACTION_COLUMNS = list(WAREHOUSE_TABLES["fact_transactions"])
 
+# The two feeds of export lines, and the tables that each is for.
+EXPORT_FEEDS = {
+    "csv_lines": ("dim_account", "dim_customer", "dim_merchant", "fact_transactions"),
+    "csv_lookup_lines": ("dim_date", "dim_location"),
+}
+
 _EXPORT_LINE = {
     "line_id": LongType(),
     "target_table": StringType(),
@@ -113,8 +119,7 @@ _EXPORT_LINE = {
 
 # Raw CSV exports, one row per line, and corrections that each carry a whole new transaction row.
 FEED_TABLES: dict[str, dict[str, DataType]] = {
-    "csv_lines": _EXPORT_LINE,
-    "csv_lookup_lines": _EXPORT_LINE,
+    **dict.fromkeys(EXPORT_FEEDS, _EXPORT_LINE),
     "transaction_updates": {
         "update_id": LongType(),
         "received_at": TimestampNTZType(),

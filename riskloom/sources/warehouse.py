@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import folded
-from riskloom.sources.schemas import stored_schema
+from riskloom.sources.schemas import WAREHOUSE_TABLES, stored_schema
 from riskloom.sources.storage import Location, new_folder, qualified, table_path
 
 Source = Location | Mapping[str, DataFrame]
@@ -31,6 +31,11 @@ class Warehouse:
             return self.source[name].to(schema)
         return self.spark.read.schema(schema).parquet(table_path(self.source, name))
 
+    def create_views(self) -> None:
+        """Offer the six tables to ``spark.sql`` under their own names, for questions that no job answers."""
+        for name in WAREHOUSE_TABLES:
+            self.table(name).createOrReplaceTempView(name)
+
     def output_folder(self, output: Location | None) -> str:
         """The folder a job writes to: ``output``, which must not be the source, or else a new shared folder."""
         if output is None:
@@ -91,9 +96,17 @@ class Warehouse:
     @cached_property
     def fraud_targets(self) -> DataFrame:
         """``customer_key, is_fraud_target`` per known customer: its highest label of 0 or 1, else null."""
-        label = F.when(F.col("is_fraud_target").isin(0, 1), F.col("is_fraud_target"))
-        known = self.customers.where("customer_key IS NOT NULL")
-        return known.groupBy("customer_key").agg(F.max(label).alias("is_fraud_target"))
+        return _labels(self.customers, "customer_key", "is_fraud_target")
+
+    @cached_property
+    def shell_marks(self) -> DataFrame:
+        """``merchant_key, is_shell_merchant`` per known merchant: its highest mark of 0 or 1, else null."""
+        return _labels(self.merchants, "merchant_key", "is_shell_merchant")
+
+
+def _labels(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    label = F.when(F.col(flag).isin(0, 1), F.col(flag))
+    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.max(label).alias(flag))
 
 
 def _marked_keys(rows: DataFrame, key: str, mark: str) -> DataFrame:

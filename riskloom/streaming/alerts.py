@@ -48,6 +48,7 @@ def stream_rule_alerts(
     shown = ["transaction_id", "account_key", "transaction_datetime", "amount_usd"]
     marked = look_up(
         job.read("fact_transactions", [*shown, "merchant_key", "location_key"]),
+        like=job.recent("fact_transactions"),
         merchant_key=job.warehouse.shell_merchants,
         location_key=job.warehouse.high_risk_locations,
         account_key=job.warehouse.closed_accounts,

@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from riskloom.etl.loading import data_lines_for, rejected_lines
 from riskloom.functions.measures import volume
-from riskloom.operators.rows import stacked
+from riskloom.operators.rows import literal_rows, stacked
 from riskloom.sources.batch_tables import AppendTable
+from riskloom.sources.csv_files import CsvExports, numbered_lines
 from riskloom.sources.csv_format import typed_rows, with_fault
-from riskloom.sources.schemas import FEED_TABLES
-from riskloom.sources.storage import Location
+from riskloom.sources.schemas import stored_schema
+from riskloom.sources.storage import Location, Workspace
 from riskloom.sources.warehouse import Source
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
+def _judged(lines: DataFrame) -> DataFrame:
+    return with_fault(data_lines_for(lines, "fact_transactions"))
+
+
 def _accepted_rows(judged: DataFrame) -> DataFrame:
     return typed_rows(judged.where("fault IS NULL"), "fact_transactions", "file_name", "line_id")
 
@@ -23,22 +28,30 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load transaction exports as they arrive, exactly once, and report on each file so far.
 
-    Unlike in a full reload, a bad line does not hold back its file: it alone goes to the quarantine table.
+    The source holds a table of lines, or is a :class:`riskloom.sources.csv_files.CsvExports` folder to watch. Unlike
+    in a full reload, a bad line does not hold back its file: it alone goes to the quarantine table.
     """
     job = StreamJob(spark, source, output, "csv_ingest", pace)
-    judged = with_fault(data_lines_for(job.read("csv_lines", list(FEED_TABLES["csv_lines"])), "fact_transactions"))
-    facts = AppendTable(spark, f"{job.folder}/fact_transactions", _accepted_rows(judged).schema)
-    quarantine = AppendTable(spark, f"{job.folder}/quarantine", rejected_lines(judged).schema)
+    no_lines = literal_rows(spark, [], stored_schema("csv_lines").toDDL())
+    facts = AppendTable(spark, f"{job.folder}/fact_transactions", _accepted_rows(_judged(no_lines)).schema)
+    quarantine = AppendTable(spark, f"{job.folder}/quarantine", rejected_lines(_judged(no_lines)).schema)
 
-    def route(batch: DataFrame, number: int) -> None:
-        batch.persist()
+    def route(lines: DataFrame, number: int) -> None:
+        judged = _judged(lines).persist()
         try:
-            facts.append(_accepted_rows(batch), number)
-            quarantine.append(rejected_lines(batch), number)
+            facts.append(_accepted_rows(judged), number)
+            quarantine.append(rejected_lines(judged), number)
         finally:
-            batch.unpersist()
+            judged.unpersist()
+
+    def number_and_route(raw: DataFrame, number: int) -> None:
+        with Workspace(spark) as workspace:
+            route(numbered_lines(raw, workspace.keep), number)
 
-    job.run(judged, route)
+    if isinstance(source, CsvExports):
+        job.run(source.raw_lines(job.reader(waiting=source.raw_lines(spark.read))), number_and_route)
+    else:
+        job.run(job.read("csv_lines", no_lines.columns), route)
     return (
         stacked([facts.read(), quarantine.read()])
         .groupBy("file_name")

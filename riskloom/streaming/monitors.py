@@ -111,7 +111,7 @@ def stream_watchlist(
     """Keep every customer's 100-point risk score current. Each batch rescores only its own customers."""
     job = StreamJob(spark, source, output, "watchlist", pace)
     transactions = job.read("fact_transactions", SCORED_COLUMNS).where(present("customer_key"))
-    counters = count_activity(job.warehouse, transactions, scorecard)
+    counters = count_activity(job.warehouse, transactions, scorecard, like=job.recent("fact_transactions"))
 
     def scored(changed: DataFrame) -> DataFrame:
         scores = with_highest_score(job.warehouse, changed, scorecard)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.session import session_settings, shuffle_partitions
 from riskloom.sources.storage import Location, is_complete, is_folder, table_path, write_complete
@@ -20,19 +21,27 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes in its files.
 
     The files present at the start are spread over ``batches`` batches of at most ``max_files`` files. With an
-    interval such as ``every="1 minute"`` the job keeps running; without one it stops when it has caught up.
+    interval such as ``every="1 minute"`` the job keeps running, and takes up to ``max_files`` new files each time.
+    Without one it stops when it has caught up.
     """
 
     batches: int = 3
     max_files: int = 1_000
     every: str | None = None
 
+    def files_per_batch(self, waiting: int) -> int:
+        """The most files in a batch, when that many are ``waiting`` at the start."""
+        return self.max_files if self.every else min(max(math.ceil(waiting / self.batches), 1), self.max_files)
+
 
 CATCH_UP = Pace()
 
@@ -45,22 +54,25 @@ class StreamJob:
         self.warehouse = Warehouse(spark, source)
         self.folder = f"{self.warehouse.output_folder(output)}/{name}"
 
+    def reader(self, waiting: DataFrame) -> DataStreamReader:
+        """A stream reader at the job's pace, for a folder whose present content is ``waiting``."""
+        per_batch = self.pace.files_per_batch(len(waiting.inputFiles()))
+        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+
     def read(self, table: str, columns: Sequence[str]) -> DataFrame:
         """A table as a stream. A folder is watched for new files; a single file or a DataFrame is replayed."""
-        rows, source = self.warehouse.table(table).select(*columns), self.warehouse.source
-        watched = not isinstance(source, Mapping) and is_folder(self.spark, table_path(source, table))
-        path = table_path(source, table) if watched else self._split_into_files(rows, table)
-        files = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
-        per_batch = min(max(math.ceil(files / self.pace.batches), 1), self.pace.max_files)
-        stream = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
-        return stream.option("maxFileAge", "36500d").parquet(path).select(*columns)
-
-    def _split_into_files(self, rows: DataFrame, table: str) -> str:
-        """Done once per output: the checkpoint remembers files by name, and new names would be read again."""
-        path = f"{self.folder}/replay/{table}"
-        if not is_complete(self.spark, path):
-            write_complete(rows, path, maxRecordsPerFile=math.ceil(rows.count() / self.pace.batches))
-        return path
+        rows = self.warehouse.table(table).select(*columns)
+        path = self._watched_folder(table) or self._split_into_files(rows, table)
+        waiting = self.spark.read.schema(rows.schema).parquet(path)
+        return self.reader(waiting).schema(rows.schema).parquet(path).select(*columns)
+
+    def recent(self, table: str) -> DataFrame:
+        """At most a batch's worth of a table's last files by name, as static rows that show its hot keys."""
+        rows = self.warehouse.table(table)
+        files = sorted(rows.inputFiles()) if self._watched_folder(table) else []
+        if len(files) <= self.pace.max_files:
+            return rows
+        return self.spark.read.schema(rows.schema).parquet(*files[-self.pace.max_files :])
 
     def run(
         self,
@@ -80,3 +92,21 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _watched_folder(self, table: str) -> str | None:
+        if isinstance(self.warehouse.source, Mapping):
+            return None
+        path = table_path(self.warehouse.source, table)
+        return path if is_folder(self.spark, path) else None
+
+    def _split_into_files(self, rows: DataFrame, table: str) -> str:
+        """Done once per output: the checkpoint remembers files by name, and new names would be read again."""
+        path, size = f"{self.folder}/replay/{table}", rows.count()
+        if not is_complete(self.spark, path):
+            write_complete(rows, path, maxRecordsPerFile=math.ceil(size / self.pace.batches))
+        elif self.spark.read.parquet(path).count() != size:
+            raise ValueError(
+                f"{table} has changed since {self.folder} replayed it. "
+                "Deliver new rows as further files in a folder, or start again with another output."
+            )
+        return path

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, TimestampNTZTy
 
 from riskloom.etl import loading
 from riskloom.session import session_settings
-from riskloom.sources.csv_files import csv_exports
+from riskloom.sources.csv_files import CsvExports
 from riskloom.sources.schemas import WAREHOUSE_TABLES
 from riskloom.streaming.ingest import stream_csv_ingest
 from tests.builders import export_lines, read_rows, write_tables
@@ -185,7 +185,7 @@ def test_files_on_disk_keep_their_line_numbers_across_splits(spark, tmp_path):
     (tmp_path / "dim_location.csv").write_text("header\n1,Aldor,,,0\n")
     (tmp_path / "notes.txt").write_text("not an export")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        source = csv_exports(spark, tmp_path)
+        source = dict(CsvExports(spark, tmp_path))
 
     lines = records(source["csv_lines"].orderBy("line_no"))
     assert values(lines, "target_table", "line_no", "line_text") == [("dim_merchant", *pair) for pair in enumerate(texts, 1)]

@@ -102,6 +102,22 @@ def test_target_model_without_both_labels_scores_all_alike(spark, make_source):
     assert sorted(values(scores, "customer_key", "is_fraud_target", "score")) == [(1, 0, 0.5), (2, None, 0.5)]
 
 
+def test_shell_model_finds_shells_whose_mark_was_taken_away(spark, sample):
+    shells = {row["merchant_key"] for row in read_rows(sample, "dim_merchant") if row["is_shell_merchant"] == 1}
+    source = altered(
+        spark,
+        sample,
+        dim_merchant={"is_shell_merchant": "if(merchant_key % 3 = 0, 0, is_shell_merchant)"},
+        fact_transactions={"is_flagged": "0", "fraud_type": "'x'"},
+    )
+    scores = records(supervised.shell_merchant_model(spark, source))
+    paid = set(values(read_rows(sample, "fact_transactions"), "merchant_key")) - {None}
+    assert sorted(values(scores, "merchant_key")) == sorted(paid)
+
+    unmarked = [row | {"hidden": int(row["merchant_key"] in shells)} for row in scores if row["is_shell_merchant"] != 1]
+    assert area_under_roc(unmarked, "hidden", "score") >= 0.9
+
+
 @pytest.mark.parametrize("warehouse", ["sample", "awkward"])
 def test_learned_weights_are_the_minimum_that_newtons_method_finds(spark, request, warehouse):
     source = request.getfixturevalue(warehouse)
@@ -200,6 +216,7 @@ def test_forecast_depends_on_earlier_days_only(spark, sample):
     "job",
     [
         supervised.fraud_target_model,
+        supervised.shell_merchant_model,
         supervised.learned_score_weights,
         unsupervised.customer_behaviour_clusters,
         unsupervised.transaction_anomaly_scores,

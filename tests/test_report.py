@@ -55,6 +55,16 @@ def test_command_line_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_command_line_describes_a_job_and_its_options(capsys):
+    cli.main(["describe", "behaviour_shift"])
+    assert "--set cutoff=2024-05-01" in capsys.readouterr().out
+
+
+def test_command_line_answers_sql_on_the_warehouse(spark, awkward, capsys):
+    cli.main(["sql", "SELECT count(*) || ' rows' FROM fact_transactions", "--source", str(awkward)])
+    assert f"{len(read_rows(awkward, 'fact_transactions'))} rows" in capsys.readouterr().out
+
+
 def test_command_line_loads_csv_files_and_analyses_them(spark, tmp_path, capsys):
     exports, warehouse, results = (str(tmp_path / name) for name in ("exports", "warehouse", "results"))
     Path(exports).mkdir()

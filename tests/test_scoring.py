@@ -2,14 +2,17 @@
 
 import calendar
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
+import pytest
+
 from riskloom.plans.statements import statement
 from riskloom.policy import SCORECARD, Bands
 from riskloom.scoring.cases import customer_case_files
 from riskloom.scoring.signals import POINTS, SIGNALS
-from riskloom.scoring.watchlist import customer_watchlist, tier_summary, watchlist_history
+from riskloom.scoring.watchlist import customer_watchlist, tier_migration, tier_summary, watchlist_history
 from tests.builders import EARLY, LATE, payments, read_rows
 from tests.comparison import assert_same_rows, records, run_sql, values
 
@@ -75,6 +78,18 @@ def test_history_equals_a_full_rebuild_at_every_month_end(spark, awkward):
     assert_same_rows(watchlist_history(spark, awkward), expected)
 
 
+def test_migration_counts_the_moves_in_the_history(spark, awkward):
+    move = ("as_of_date", "previous_tier", "risk_tier")
+    history = values(watchlist_history(spark, awkward), *move)
+    moves, starts = Counter(history), Counter(row[:2] for row in history)
+    found = {row[:3]: row[3:] for row in values(tier_migration(spark, awkward), *move, "customers", "moved_pct")}
+
+    assert found.keys() == moves.keys() and any(before not in (None, after) for _, before, after in moves)
+    for key, (customers, moved_pct) in found.items():
+        assert customers == moves[key]
+        assert float(moved_pct) == pytest.approx(100 * customers / starts[key[:2]], abs=0.0051)
+
+
 def test_case_files_are_json_records_that_replace_the_earlier_export(spark, make_source, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     flagged = payments(customer_key=1, account_key=7, is_flagged=1, amount_usd="12.50", transaction_datetime=moment)

@@ -8,14 +8,20 @@ from tests.comparison import assert_same_rows, run_sql
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 
-# Between them, these use every kind of join that the lookup operator salts.
+# Between them, these use every kind of join that the library salts.
 JOINING_JOBS = [
+    "account_actions",
     "compromise_points",
+    "customer_amount_outliers",
     "customer_watchlist",
     "enriched_transactions",
+    "freeze_candidates",
     "merchant_risk",
+    "rapid_bursts",
     "shell_merchant_overlap",
+    "stream_late_flags",
     "stream_rule_alerts",
+    "stream_watchlist",
     "transactions_upsert",
     "zscore_outliers",
 ]

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from riskloom.plans.catalog import JOBS, jobs_of
 from riskloom.plans.statements import statement
 from riskloom.sources import batch_tables
+from riskloom.sources.csv_files import CsvExports
 from riskloom.streaming.ingest import stream_csv_ingest
 from riskloom.streaming.monitors import stream_account_actions, stream_daily_spikes
 from riskloom.streaming.runner import Pace
@@ -69,6 +70,26 @@ def test_ingest_stopped_between_its_two_tables_loses_and_repeats_nothing(spark,
     assert set(values(quarantine, "batch")) == {0, 1, 2}
 
 
+def test_ingest_watches_a_folder_of_csv_files(spark, tmp_path):
+    exports, output = tmp_path / "exports", tmp_path / "output"
+    exports.mkdir()
+    # The broken line is made up for the test.
+    good, broken = "," * 12 + "2.50" + "," * 5, "too,few"
+    (exports / "dim_merchant.csv").write_text("header\n1,Shop,,0,,\n")
+    for name, lines in {"fact_transactions_1.csv": [good, good], "fact_transactions_2.csv": [good, broken]}.items():
+        (exports / name).write_text("\n".join(["header", *lines]))
+        files = stream_csv_ingest(spark, CsvExports(spark, exports), output)
+
+    assert values(files.orderBy("file_name"), "accepted_rows", "quarantined_rows") == [(2, 0), (1, 1)]
+    assert values(pq.read_table(output / "csv_ingest" / "quarantine"), "line_no", "line_text") == [(3, broken)]
+
+
+def test_replayed_table_that_has_changed_is_refused(spark, make_source, tmp_path):
+    stream_daily_spikes(spark, make_source(fact_transactions=payments(1)), tmp_path)
+    with pytest.raises(ValueError, match="has changed"):
+        stream_daily_spikes(spark, make_source(fact_transactions=payments(2)), tmp_path)
+
+
 def test_late_row_rewrites_only_its_day_and_the_six_after_it(spark, tmp_path):
     source, output = tmp_path / "source", tmp_path / "output"
     days = [{"transaction_date": EARLY.replace(day=day), "amount_usd": "10"} for day in range(1, 15)]
