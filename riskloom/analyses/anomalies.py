@@ -46,7 +46,11 @@ def _with_z_score(transactions: DataFrame, baseline: Row) -> DataFrame:
 
 
 def time_window_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Activity in off hours, business hours and all other hours, side by side."""
+    """Activity in off hours, business hours and all other hours, side by side.
+
+    Large amounts at night, when nobody is watching, point to fraud. The windows go by ``transaction_hour``, and a
+    missing hour counts among the other hours.
+    """
     time_window = (
         F.when(at_night(), policy.OFF_HOURS_LABEL)
         .when(in_business_hours(), policy.BUSINESS_HOURS_LABEL)
@@ -109,7 +113,10 @@ def zscore_outliers(
 
 
 def outlier_profile(spark: SparkSession, source: Source, *, z_limit: int | Decimal = policy.OUTLIER_Z) -> DataFrame:
-    """All high-value outliers by transaction type, shell merchant and high-risk location."""
+    """All high-value outliers by transaction type, shell merchant and high-risk location.
+
+    It tells whether the pattern at the top of :func:`zscore_outliers` holds for all outliers.
+    """
     warehouse = Warehouse(spark, source)
     baseline = amount_baseline(warehouse.transactions, z_limit).first()
     outliers = warehouse.transactions.where(F.col("amount_usd") >= baseline.lowest_outlier)
@@ -174,7 +181,11 @@ def daily_spikes(
     window_days: int = policy.SPIKE_WINDOW_DAYS,
     flags: policy.Bands = policy.SPIKE_FLAGS,
 ) -> DataFrame:
-    """Each day's volume against the rolling average of the days with transactions, sharpest spike first."""
+    """Each day's volume against the rolling average of the days with transactions, sharpest spike first.
+
+    The average includes the day itself. A date has several rows if its transactions disagree about its calendar
+    entry.
+    """
     warehouse = Warehouse(spark, source)
     day = ("transaction_date", "day_of_week", "is_weekend")
     dated = look_up(

@@ -79,7 +79,11 @@ def _agreement(rule: str, claims: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def derived_column_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count transactions whose redundant columns contradict each other, the calendar or the account."""
+    """Count transactions whose redundant columns contradict each other, the calendar or the account.
+
+    Analyses read the hour, the date and the off-hours mark from different columns, and disagree where those do.
+    There is one row per rule, and a transaction that lacks what a rule needs is not checked by it.
+    """
     warehouse = Warehouse(spark, source)
     transactions, accounts = warehouse.transactions, warehouse.accounts
     openings = accounts.groupBy("account_key").agg(F.min("open_date").alias("open_date"))

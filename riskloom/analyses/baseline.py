@@ -53,7 +53,11 @@ def portfolio_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def channel_share(spark: SparkSession, source: Source) -> DataFrame:
-    """How transactions and value are spread over the channels, largest volume first."""
+    """How transactions and value are spread over the channels, largest volume first.
+
+    A channel's share of the fraud means little without its share of the business. Spellings are not merged, and the
+    missing channel has a row of its own.
+    """
     channels = (
         Warehouse(spark, source)
         .transactions.groupBy("channel")
@@ -101,7 +105,11 @@ def kyc_distribution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly volume and its growth over the previous month that has transactions."""
+    """Monthly volume and its growth over the previous month that has transactions.
+
+    A sudden rise dates the start of a wave of fraud. Months come from the calendar table, and transactions that it
+    cannot place form a last row of nulls.
+    """
     warehouse = Warehouse(spark, source)
     dated = look_up(
         warehouse.transactions.select("date_key", "customer_key", "amount_usd"),

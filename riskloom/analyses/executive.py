@@ -27,7 +27,10 @@ def summarize_fraud(transactions: DataFrame) -> DataFrame:
 
 
 def fraud_summary(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
-    """The portfolio's overall fraud count, rate and exposure, stored as the table ``fraud_summary``."""
+    """The portfolio's overall fraud count, rate and exposure, stored as the table ``fraud_summary``.
+
+    Every transaction counts, whatever its status. The flagged amounts are null, not 0, when there are none.
+    """
     warehouse = Warehouse(spark, source)
     return replace_table(summarize_fraud(warehouse.transactions), warehouse.output_folder(output), "fraud_summary")
 
@@ -66,7 +69,11 @@ def executive_dashboard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """The report's nine headline figures as numbers in one row."""
+    """The report's nine headline figures as numbers in one row.
+
+    They are the portfolio's size and volume, the flagged part of each, the accounts that the dashboard would freeze,
+    and the shell merchants and high-risk countries at which every transaction is flagged.
+    """
     warehouse = Warehouse(spark, source)
     transactions = warehouse.transactions
     merchants = transactions.groupBy("merchant_key").agg(all_flagged().alias("all_flagged"))

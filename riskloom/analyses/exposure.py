@@ -28,7 +28,11 @@ BAND_WIDTH = 1_000_000
 
 
 def fraud_type_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Fraud types by frequency, customers hit and money exposed, largest exposure first."""
+    """Fraud types by frequency, customers hit and money exposed, largest exposure first.
+
+    It separates rare but costly attacks from frequent cheap ones. Flagged transactions without a type have their own
+    row.
+    """
     fraud_types = (
         Warehouse(spark, source)
         .transactions.where(is_flagged())
@@ -66,7 +70,10 @@ def fraud_loss_by_status(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_fraud_exposure(spark: SparkSession, source: Source) -> DataFrame:
-    """Flagged volume by month in calendar order, with its month-over-month change."""
+    """Flagged volume by month in calendar order, with its month-over-month change.
+
+    It shows whether the fraud is growing. The year orders the rows but is not shown, so a month's name can repeat.
+    """
     warehouse = Warehouse(spark, source)
     dated = look_up(
         warehouse.transactions.where(is_flagged()).select("date_key", "customer_key", "amount_usd"),

@@ -34,7 +34,10 @@ def _period_activity(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 
 def customer_period_profiles(spark: SparkSession, source: Source, *, cutoff: date = policy.CUTOFF) -> DataFrame:
-    """Every customer's spending, hours and geographic spread before and after the cutoff."""
+    """Every customer's spending, hours and geographic spread before and after the cutoff.
+
+    This is the full picture behind :func:`behaviour_shift`, with one row per customer and period.
+    """
     transactions, amounts, spend = F.sum("transactions"), F.sum("amounts"), F.sum("cents")
     other_hours = F.expr("sum(transactions - at_night - in_business_hours)")
     return (
@@ -80,7 +83,11 @@ def _takeover_flag() -> Column:
 def behaviour_shift(
     spark: SparkSession, source: Source, *, cutoff: date = policy.CUTOFF, min_transactions: int = 3, limit: int = 200
 ) -> DataFrame:
-    """The customers whose spending grew most after the cutoff, with a flag for likely account takeover."""
+    """The customers whose spending grew most after the cutoff, with a flag for likely account takeover.
+
+    A taken-over account spends more, and at other hours. ``spend_multiplier`` is the late mean amount over the early
+    one, for customers with ``min_transactions`` in both periods. Those without a multiplier come first.
+    """
     warehouse = Warehouse(spark, source)
     compared = (
         _period_activity(warehouse, cutoff)
@@ -204,13 +211,19 @@ def _foreign_activity(warehouse: Warehouse, min_transactions: int) -> DataFrame:
 
 
 def high_risk_foreign(spark: SparkSession, source: Source, *, min_transactions: int = 3) -> DataFrame:
-    """Customers who transact repeatedly in high-risk countries other than their own, largest volume first."""
+    """Customers who transact repeatedly in high-risk countries other than their own, largest volume first.
+
+    There is one row per customer and such country. Customers without a registered country are left out.
+    """
     foreign = _foreign_activity(Warehouse(spark, source), min_transactions)
     return foreign.orderBy(descending("foreign_volume_usd"), *ascending("customer_key", "transaction_country"))
 
 
 def foreign_country_spread(spark: SparkSession, source: Source, *, min_transactions: int = 3) -> DataFrame:
-    """Over how many foreign high-risk countries each customer has spread, and since when."""
+    """Over how many foreign high-risk countries each customer has spread, and since when.
+
+    One such country may be a journey, but many are not. Only the countries in :func:`high_risk_foreign` count.
+    """
     return (
         _foreign_activity(Warehouse(spark, source), min_transactions)
         .groupBy("customer_key")

@@ -18,7 +18,7 @@ from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import collapse_copies
 from riskloom.operators.series import share_of_total, standings
-from riskloom.sources.storage import materialize
+from riskloom.sources.storage import scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
 
@@ -47,7 +47,7 @@ def merchant_risk(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     copies = F.coalesce("copies", F.lit(1))
-    merchants = materialize(
+    merchants = scratch(
         fan_out(activity, collapse_copies(warehouse.merchants), "merchant_key").withColumns(
             {
                 "total_transactions": copies * F.col("transactions"),
@@ -79,7 +79,11 @@ def merchant_risk(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shell_merchant_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """The money paid to shell merchants by transaction country and channel, largest volume first."""
+    """The money paid to shell merchants by transaction country and channel, largest volume first.
+
+    It shows the routes by which money leaves. Shells with the same name, category and country are one merchant here,
+    whatever their keys.
+    """
     warehouse = Warehouse(spark, source)
     shells = warehouse.merchants.where("is_shell_merchant = 1").selectExpr(
         "merchant_key", "merchant_name", "merchant_category", "country AS merchant_country"
@@ -103,7 +107,10 @@ def shell_merchant_flows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def channel_risk(spark: SparkSession, source: Source) -> DataFrame:
-    """Channels by flagged count, flagged value and off-hours activity, largest flagged value first."""
+    """Channels by flagged count, flagged value and off-hours activity, largest flagged value first.
+
+    The two rates tell a channel with many small frauds from one with a few large ones.
+    """
     channels = (
         Warehouse(spark, source)
         .transactions.groupBy("channel")
@@ -123,7 +130,10 @@ def channel_risk(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def country_risk(spark: SparkSession, source: Source) -> DataFrame:
-    """Transaction countries by flagged rate and share of the volume, highest rate first."""
+    """Transaction countries by flagged rate and share of the volume, highest rate first.
+
+    A country whose locations differ in their high-risk mark has a row for each value of the mark.
+    """
     warehouse = Warehouse(spark, source)
     placed = look_up(
         warehouse.transactions.select("location_key", "customer_key", "is_flagged", "amount_usd"),
@@ -161,7 +171,10 @@ def fully_flagged_countries(warehouse: Warehouse) -> DataFrame:
 
 
 def high_risk_country_share(spark: SparkSession, source: Source) -> DataFrame:
-    """High-risk countries where every transaction is flagged, and their combined share of the portfolio."""
+    """High-risk countries where every transaction is flagged, and their combined share of the portfolio.
+
+    No legitimate business was seen in these countries, so this is the volume that blocking them would have stopped.
+    """
     warehouse = Warehouse(spark, source)
     countries = fully_flagged_countries(warehouse).withColumns(
         {

@@ -25,7 +25,11 @@ def _sketch(value: Value) -> Column:
 
 
 def approx_portfolio_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated distinct transactions, customers and accounts per month and overall, from one scan."""
+    """Estimated distinct transactions, customers and accounts per month and overall, from one scan.
+
+    Each month keeps a HyperLogLog sketch per column, and the period ``all`` merges them. Undated rows fall in
+    ``unknown``, and row counts are exact.
+    """
     counted = {
         "approx_transaction_ids": "transaction_id",
         "approx_customers": "customer_key",
@@ -83,7 +87,11 @@ def approx_customer_reach(
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated amount percentiles of flagged and other transactions per channel, for setting alert limits."""
+    """Estimated amount percentiles of flagged and other transactions per channel, for setting alert limits.
+
+    Amounts are long-tailed, so percentiles describe them better than a mean and deviation. Each estimate is an
+    amount that occurs.
+    """
     groups = (
         Warehouse(spark, source)
         .transactions.where(present("amount_usd"))

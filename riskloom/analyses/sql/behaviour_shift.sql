@@ -19,6 +19,7 @@ shifts AS (
            late_off_hours_pct - early_off_hours_pct AS off_hours_shift,
            early.country_count AS early_country, late.country_count AS late_country,
            if(growth >= 5 AND abs(off_hours_shift) >= 20, 'HIGH RISK - Likely Takeover',
-              if(growth >= 3 OR abs(off_hours_shift) >= 15, 'MEDUIM RISK - Investigate', 'Normal Behavior')) AS risk_flag
+              if(growth >= 3 OR abs(off_hours_shift) >= 15, 'MEDUIM RISK - Investigate', 'Normal Behavior'))
+               AS risk_flag
 )
 FROM shifts ORDER BY spend_multiplier DESC NULLS FIRST, COLUMNS(*) LIMIT 200

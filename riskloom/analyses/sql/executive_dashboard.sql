@@ -1,6 +1,7 @@
 FROM {{fraud_summary}}
 SELECT unnest(['TOTAL TRANSACTIONS REVIWED', 'TOTAL FRAUD EXPOSURE (USD)', 'FRAUD RATE (%)']) AS metric,
-       unnest([format('{}', total_transaction), format('${:,}', round(flagged_volume)::BIGINT), flagged_pct || '%']) AS value
+       unnest([format('{}', total_transaction), format('${:,}', round(flagged_volume)::BIGINT), flagged_pct || '%'])
+           AS value
 UNION ALL (
     FROM fact_transactions SELECT 'HIGHEST RISK CHANNEL', channel
     WHERE is_flagged = 1 GROUP BY channel ORDER BY count(*) DESC, channel LIMIT 1

@@ -78,7 +78,10 @@ def transactions_upsert(spark: SparkSession, source: Source, output: Location |
 
 
 def exposure_restatement(spark: SparkSession, source: Source) -> DataFrame:
-    """How the corrections change each month's reported fraud exposure."""
+    """How the corrections change each month's reported fraud exposure.
+
+    It shows which published figures need restating. A correction of the date moves exposure between months.
+    """
     warehouse = Warehouse(spark, source)
     columns = ["transaction_key", "transaction_date", "amount_usd"]
     reported = look_up(

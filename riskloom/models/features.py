@@ -39,11 +39,15 @@ def _customer_day() -> Column:
 
 
 def daily_bursts(transactions: DataFrame) -> DataFrame:
-    """Per customer and day, a ``burst_band`` for how many times its usual pace the customer transacted."""
+    """Per customer and day, a ``burst_band`` for how many times its usual pace the customer transacted.
+
+    Most days hold a single transaction. They are no burst and set no pace, so they never reach the window.
+    """
     days = (
         transactions.where(present("customer_key", "transaction_date"))
         .groupBy("customer_key", "transaction_date")
         .agg(row_count().alias("transactions"))
+        .where("transactions > 1")
     )
     preceding = Window.partitionBy("customer_key").orderBy(F.unix_date("transaction_date")).rangeBetween(-PACE_DAYS, -1)
     usual = F.greatest(F.sum("transactions").over(preceding) / PACE_DAYS, F.lit(1))

@@ -20,7 +20,7 @@ from riskloom.models.features import (
 from riskloom.models.training import Classifier, cross_fitted_scores, fit_classifier, training_set
 from riskloom.operators.rows import collapse_copies, literal_rows
 from riskloom.scoring.signals import POINTS, scored_customer_rows
-from riskloom.sources.storage import Location, materialize, replace_table, table_path
+from riskloom.sources.storage import Location, replace_table, scratch, table_path
 from riskloom.sources.warehouse import Source, Warehouse
 
 TRAIN_BEFORE = date(2024, 8, 1)
@@ -50,7 +50,7 @@ def transaction_flag_model(
     """
     warehouse = Warehouse(spark, source)
     folder = warehouse.output_folder(output)
-    bursts = materialize(daily_bursts(warehouse.transactions))
+    bursts = scratch(daily_bursts(warehouse.transactions))
     labelled = warehouse.transactions.where(_dated_before(train_before) & F.col("is_flagged").isin(0, 1))
     examples = transaction_features(warehouse, labelled.withColumnRenamed("is_flagged", "label"), bursts, "label")
     model = fit_classifier(examples, TRANSACTION_FEATURES)
@@ -66,13 +66,16 @@ def score_transactions(spark: SparkSession, source: Source, model_folder: Locati
 
 
 def fraud_type_model(spark: SparkSession, source: Source, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Learn to name the fraud type of flagged transactions, for routing later, undated and untyped cases."""
+    """Learn to name the fraud type of flagged transactions, for routing later, undated and untyped cases.
+
+    It trains on the typed cases before ``train_before``, and names all others with one of the types seen there.
+    """
     warehouse = Warehouse(spark, source)
     in_training = holds(_dated_before(train_before) & present("fraud_type"))
     flagged = warehouse.transactions.where(is_flagged()).withColumn("in_training", in_training)
     shown = (*IDENTITY, "fraud_type")
     bursts = daily_bursts(warehouse.transactions)
-    cases = materialize(transaction_features(warehouse, flagged, bursts, *shown, "in_training"))
+    cases = scratch(transaction_features(warehouse, flagged, bursts, *shown, "in_training"))
     known, unknown = cases.where("in_training"), cases.where("NOT in_training")
 
     indexer = StringIndexer(inputCol="fraud_type", outputCol="label", stringOrderType="alphabetAsc").fit(known)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.exact import or_zero
 from riskloom.operators.rows import collapse_copies, literal_rows, stacked
 from riskloom.session import run_concurrently
-from riskloom.sources.storage import Workspace, materialize
+from riskloom.sources.storage import Workspace, scratch
 
 EXAMPLES_PER_TASK = 250_000
 # The model's size. Feature values beyond the most frequent ones weigh nothing, as do values never seen.
@@ -109,7 +109,7 @@ def cross_fitted_scores(rows: DataFrame, key: str, label: str, features: Sequenc
 
     Rows are dealt into folds by key, and each fold is scored by a model of the others.
     """
-    dealt = materialize(rows.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds))))
+    dealt = scratch(rows.withColumn("fold", F.pmod(F.xxhash64(key), F.lit(folds))))
     labelled = dealt.withColumnRenamed(label, "label").where("label IS NOT NULL")
 
     def score(fold: int) -> DataFrame:

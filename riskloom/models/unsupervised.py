@@ -15,8 +15,9 @@ from riskloom.functions.measures import holds, present, row_count
 from riskloom.models.features import daily_bursts, doubling_band, with_burst_band
 from riskloom.models.training import training_set
 from riskloom.operators.joins import look_up
+from riskloom.operators.rows import collapse_copies
 from riskloom.session import run_concurrently
-from riskloom.sources.storage import materialize
+from riskloom.sources.storage import scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
 # Customers within this many standard deviations of each other in every share are one weighted point to k-means.
@@ -64,7 +65,7 @@ def customer_behaviour_clusters(
     It is k-means on four standardised shares of a customer's transactions: in off hours, at shell merchants, at
     high-risk locations and after the cutoff. The numbers of the groups carry no meaning.
     """
-    customers = materialize(_behaviour_shares(Warehouse(spark, source)))
+    customers = scratch(_behaviour_shares(Warehouse(spark, source)))
     shares = customers.columns[1:]
     spreads = customers.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in shares]).first()
     scaled = [F.col(name) / spread for name, spread in zip(shares, spreads, strict=True) if spread]
@@ -78,37 +79,40 @@ def customer_behaviour_clusters(
     return model.transform(customers.withColumn("features", array_to_vector(F.array(scaled)))).drop("features")
 
 
+def _surprises(described: DataFrame) -> dict[str, DataFrame]:
+    """For each column, its values with their ``<column>_surprise``: minus the logarithm of their frequency."""
+    combinations = collapse_copies(described).unpivot("copies", described.columns, "trait", "value")
+    histograms = scratch(combinations.groupBy("trait", "value").agg(F.sum("copies").alias("copies")))
+    size = histograms.agg(or_zero(F.sum("copies"))).first()[0] / len(described.columns)
+    return {
+        name: histograms.where(F.col("trait") == name).select(
+            F.col("value").alias(name), F.log(size / F.col("copies")).alias(f"{name}_surprise")
+        )
+        for name in described.columns
+    }
+
+
 def transaction_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score how unusual every transaction is, without labels, to surface fraud that no rule describes.
 
-    The score adds up how surprising (minus the log frequency) its amount band, hour, location and burst band are.
-    This is the histogram-based outlier score of Goldstein and Dengel (2012).
+    The score adds up how surprising its amount band, hour, location and burst band are. This is the histogram-based
+    outlier score of Goldstein and Dengel (2012).
     """
     transactions = Warehouse(spark, source).transactions
     shown = ["transaction_key", "transaction_id", "is_flagged"]
+    used = ["customer_key", "transaction_date", "amount_usd", "transaction_hour", "location_key"]
     traits = {
         "amount": doubling_band("amount_usd"),
         "hour": F.col("transaction_hour"),
         "location": F.col("location_key"),
         "burst": F.col("burst_band"),
     }
-    used = ["customer_key", "transaction_date", "amount_usd", "transaction_hour", "location_key"]
     # Hashing gives null a value of its own, which joins like any other.
-    described = materialize(
-        with_burst_band(transactions.select(*shown, *used), daily_bursts(transactions)).select(
-            *shown, *[F.xxhash64(trait).alias(name) for name, trait in traits.items()]
-        )
+    described = with_burst_band(transactions.select(*shown, *used), scratch(daily_bursts(transactions))).select(
+        *shown, *[F.xxhash64(trait).alias(name) for name, trait in traits.items()]
     )
-    size = described.count()
-    histograms = materialize(described.unpivot([], list(traits), "trait", "value").groupBy("trait", "value").count())
-    surprises = {
-        name: histograms.where(F.col("trait") == name).select(
-            F.col("value").alias(name), F.log(size / F.col("count")).alias(f"{name}_surprise")
-        )
-        for name in traits
-    }
     score = reduce(add, [F.col(f"{name}_surprise") for name in traits])
-    return look_up(described, **surprises).select(*shown, score.alias("anomaly_score"))
+    return look_up(described, **_surprises(described.select(*traits))).select(*shown, score.alias("anomaly_score"))
 
 
 def daily_activity_forecast(spark: SparkSession, source: Source, *, since: date = FORECAST_FROM) -> DataFrame:
@@ -123,7 +127,7 @@ def daily_activity_forecast(spark: SparkSession, source: Source, *, since: date
         .groupBy("channel", "transaction_date")
         .agg(row_count().alias("actual_transactions"))
     )
-    counts = materialize(counts)
+    counts = scratch(counts)
     business_days = counts.agg(F.collect_set("transaction_date")).scalar()
     days = (
         counts.select("channel")

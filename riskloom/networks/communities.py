@@ -55,15 +55,20 @@ def _mergers(flows: DataFrame, all_payments: int) -> DataFrame:
             flows.selectExpr("payee AS community", "payer AS partner", "0 AS paid", "payments AS received"),
         ]
     )
-    sizes = both_ways.groupBy("community").agg(*[F.sum(name).cast("double").alias(name) for name in ("paid", "received")])
+    sizes = both_ways.groupBy("community").agg(
+        F.expr("double(sum(paid)) AS paid"), F.expr("double(sum(received)) AS received")
+    )
+    between = both_ways.where("community != partner")
     pairs = look_up(
-        both_ways.where("community != partner").groupBy("community", "partner").agg(F.expr("sum(paid + received) AS ties")),
+        between.groupBy("community", "partner").agg(F.expr("sum(paid + received) AS ties")),
         community=sizes,
         partner=sizes.toDF("partner", "partner_paid", "partner_received"),
     )
     surplus = F.col("ties") - F.expr("paid * partner_received + partner_paid * received") / all_payments
     proposals = pairs.groupBy("community").agg(*_best("partner", surplus)).where("surplus > 0")
-    couples = proposals.selectExpr("greatest(community, partner) AS community", "least(community, partner) AS merged_into")
+    couples = proposals.selectExpr(
+        "greatest(community, partner) AS community", "least(community, partner) AS merged_into"
+    )
     return couples.groupBy("community", "merged_into").count().where("count = 2").drop("count")
 
 

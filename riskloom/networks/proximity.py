@@ -22,6 +22,9 @@ ROUNDS_PER_CHECKPOINT = 5
 def risk_propagation(spark: SparkSession, source: Source, *, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """Spread risk from the shell merchants across the whole payment network (personalised PageRank).
 
+    It ranks customers and merchants by association. In each round every member shares out its risk in proportion to
+    its payments, and the part beyond ``damping`` returns to the shells. The risks add up to 1.
+
     Risk only crosses between customers and merchants, so a side's values of two successive rounds give the other
     side's values of the next two. Carrying both, each round has to walk the links in one direction only.
     """
@@ -80,15 +83,21 @@ def shell_distance(spark: SparkSession, source: Source) -> DataFrame:
                         return materialize(stacked(found))
 
 
-def compromise_points(spark: SparkSession, source: Source, *, lookback_days: int = 30, min_victims: int = 2) -> DataFrame:
-    """Merchants that many victims used shortly before their first fraud of a type: likely places of compromise."""
+def compromise_points(
+    spark: SparkSession, source: Source, *, lookback_days: int = 30, min_victims: int = 2
+) -> DataFrame:
+    """Merchants that many victims used shortly before their first fraud of a type: likely places of compromise.
+
+    Only unflagged payments count as visits. A large chain has victims by sheer size, so ``victim_pct`` relates them
+    to all customers who ever visited.
+    """
     events = customer_events(Warehouse(spark, source).transactions, "merchant_key", "is_flagged", "fraud_type")
     onsets = (
         events.where(is_flagged() & present("fraud_type"))
         .groupBy("customer_key", "fraud_type")
         .agg(F.min("micros").alias("onset"))
     )
-    visits = events.where(present("merchant_key") & ~holds(is_flagged())).select("customer_key", "merchant_key", "micros")
+    visits = events.where(present("merchant_key") & ~holds(is_flagged())).drop("is_flagged", "fraud_type")
     suspects = materialize(
         look_up(visits, how="inner", customer_key=onsets)
         .where(F.expr("onset - micros").between(1, lookback_days * DAY))

@@ -24,7 +24,11 @@ def _shell_payments(warehouse: Warehouse, *columns: str) -> DataFrame:
 
 
 def fraud_rings(spark: SparkSession, source: Source) -> DataFrame:
-    """Shell merchants and their customers, grouped into connected rings that are named by their smallest merchant."""
+    """Shell merchants and their customers, grouped into connected rings that are named by their smallest merchant.
+
+    Any payment to a shell links the two, flagged or not. A ring is one case for an investigator, and every member's
+    row carries the ring's size and volume.
+    """
     with Workspace(spark) as workspace:
         payments = _shell_payments(Warehouse(spark, source), "amount_usd")
         links = workspace.keep(payment_links(payments, total_cents().alias("cents")).drop("payments"))
@@ -46,7 +50,11 @@ def fraud_rings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Customers linked by a shared e-mail address or phone number, over any number of steps, for identity review."""
+    """Customers linked by a shared e-mail address or phone number, over any number of steps, for identity review.
+
+    E-mails are compared without ASCII case and surrounding spaces, and phones by their digits. A cluster is named by
+    its smallest customer, and customers who share nothing have no row.
+    """
     customers = Warehouse(spark, source).customers.where(present("customer_key"))
     normal_forms = customers.select("customer_key", folded("email").alias("email"), digits("phone").alias("phone"))
     contacts = (
@@ -85,10 +93,11 @@ def _shared_customers(links: DataFrame) -> DataFrame:
     )
     tile = ["customer_key", "block_a", "block_b"]
     partitions = shuffle_partitions(links.sparkSession)
-    side_a = tiled.toDF("customer_key", "block_a", "block_b", "merchant_a", "customers_a").repartition(partitions, *tile)
-    side_b = tiled.toDF("customer_key", "block_b", "block_a", "merchant_b", "customers_b").repartition(partitions, *tile)
+    side_a = tiled.toDF("customer_key", "block_a", "block_b", "merchant_a", "customers_a")
+    side_b = tiled.toDF("customer_key", "block_b", "block_a", "merchant_b", "customers_b")
     return (
-        side_a.join(side_b, tile)
+        side_a.repartition(partitions, *tile)
+        .join(side_b.repartition(partitions, *tile), tile)
         .where("merchant_a < merchant_b")
         .groupBy("merchant_a", "merchant_b", "customers_a", "customers_b")
         .agg(row_count().alias("shared_customers"))
@@ -96,7 +105,10 @@ def _shared_customers(links: DataFrame) -> DataFrame:
 
 
 def shell_merchant_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Pairs of shell merchants that are paid by the same customers, with the overlap of their customer bases."""
+    """Pairs of shell merchants that are paid by the same customers, with the overlap of their customer bases.
+
+    A high ``overlap_pct``, the shared customers among those of either, suggests one operator behind both.
+    """
     links = materialize(payment_links(_shell_payments(Warehouse(spark, source))).drop("payments"))
     sizes = links.groupBy("merchant_key").agg(row_count().alias("customers"))
     pairs = _shared_customers(materialize(look_up(links, merchant_key=sizes)))

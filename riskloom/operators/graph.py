@@ -1,4 +1,4 @@
-"""Graph operators on link tables. Every round is written to shared storage, so a lost executor costs one round."""
+"""Graph operators on link tables. Every step is written to shared storage, so a lost executor costs one step."""
 
 from itertools import count
 
@@ -16,7 +16,8 @@ BYTES_PER_NODE = 32
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: whichever of itself and its neighbours comes first in an order shuffled by ``seed``."""
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS end")
+    first_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS end"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", first_end)
     return ends.groupBy("node").agg(F.expr(f"min_by(end, xxhash64(end, {seed})) AS leader"))
 
 
@@ -28,8 +29,8 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """``node, component`` for both ends of the undirected edges ``a, b``; a component is named by its smallest node.
 
-    Each round merges every node into its leader, which shrinks any graph by a constant factor on average. Even a
-    long chain thus takes logarithmically many rounds, each cheaper than the last (randomised contraction:
+    Each step merges every node into its leader, which shrinks any graph by a constant factor on average. Even a
+    long chain thus takes logarithmically many steps, each cheaper than the last (randomised contraction:
     Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
     edges = workspace.keep(edges)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.skew import SALT, HotKeys
 from riskloom.session import broadcast_limit
-from riskloom.sources.storage import materialize
+from riskloom.sources.storage import scratch
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -14,11 +14,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
-def measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, and whether it may be broadcast. If its estimate is too large, it is stored to learn its size."""
-    if fits_broadcast(table):
-        return table, True
-    stored = materialize(table)
+def _is_plain_scan(table: DataFrame) -> bool:
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it may be broadcast.
+
+    Spark's estimate ignores what filters and aggregates take away. Before it costs a shuffle of the other side,
+    such a table is stored to learn its true size.
+    """
+    small = fits_broadcast(table)
+    if small or _is_plain_scan(table):
+        return table, small
+    stored = scratch(table)
     return stored, fits_broadcast(stored)
 
 
@@ -33,7 +43,7 @@ def look_up(rows: DataFrame, how: str = "left", like: DataFrame | None = None, *
     """
     joined = rows
     for key, given in tables.items():
-        table, small = measured(given)
+        table, small = _measured(given)
         if small:
             joined = joined.join(F.broadcast(table), key, how)
         elif hot := HotKeys(rows if like is None else like, key):

@@ -14,6 +14,8 @@ SALT = "salt"
 PIECES_PER_PARTITION = 8
 # Share of the rows that is inspected to find hot keys. It decides where rows go, never which rows come out.
 PROBE_FRACTION = 0.01
+# A group that the probe meets less often is too small to matter, whatever its share of a small table.
+MIN_SIGHTINGS = 20
 
 
 def _crowded_groups(rows: DataFrame) -> pa.Table:
@@ -32,7 +34,8 @@ def _crowded_groups(rows: DataFrame) -> pa.Table:
         .toArrow()
     )
     sizes = largest["size"].to_pylist()
-    pieces = [math.ceil(budget * size / sizes[0]) for size in sizes if budget * size > sizes[0]]
+    probed = max(sizes, default=0)
+    pieces = [math.ceil(budget * size / probed) for size in sizes if size >= MIN_SIGHTINGS and budget * size > probed]
     return largest.slice(0, len(pieces)).append_column("pieces", pa.array(pieces, pa.int64()))
 
 

@@ -16,7 +16,7 @@ from riskloom.operators.joins import look_up
 from riskloom.operators.rows import collapse_copies, stacked
 from riskloom.operators.skew import PIECES_PER_PARTITION, HotKeys
 from riskloom.session import shuffle_partitions
-from riskloom.sources.storage import materialize
+from riskloom.sources.storage import scratch
 
 SLICE = 6 * HOUR
 
@@ -127,7 +127,7 @@ def _in_sorted_ranges(events: DataFrame) -> DataFrame:
     """
     order, slices = events.columns, PIECES_PER_PARTITION * shuffle_partitions(events.sparkSession)
     ranged = collapse_copies(events).repartitionByRange(slices, *ascending(*order))
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    sliced = scratch(ranged.withColumn("slice", F.spark_partition_id()))
     ends = sliced.groupBy("slice").agg(F.max(sortable_row(*order)).alias("last"))
     lent = ends.selectExpr(*[f"last.{name}" for name in order], "lead(slice) OVER (ORDER BY slice) AS slice")
     return _with_lent(sliced, lent)

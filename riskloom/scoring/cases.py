@@ -31,7 +31,11 @@ def freeze_candidates(spark: SparkSession, source: Source, *, scorecard: Scoreca
 
 
 def freeze_rule_comparison(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
-    """Which of the three freeze rules (dashboard, action list, customer tier) names each account."""
+    """Which of the three freeze rules (dashboard, action list, customer tier) names each account.
+
+    The rules give different totals, and this reconciles them. The dashboard judges an account as a whole, the action
+    list judges it per customer and needs ten flags, and the tier judges its owner.
+    """
     transactions = Warehouse(spark, source).transactions
     rules = {
         "by_dashboard": accounts_to_freeze(transactions),

@@ -34,7 +34,8 @@ awarded AS (
                AS spend_multiplier_score,
            (SELECT coalesce(max(points), 1) FROM bands WHERE signal = 'shell' AND minimum <= shell_rate_pct)
                AS shell_merchant_score,
-           (SELECT coalesce(max(points), 0) FROM bands WHERE signal = 'country' AND minimum <= high_risk_country_rate_pct)
+           (SELECT coalesce(max(points), 0) FROM bands
+            WHERE signal = 'country' AND minimum <= high_risk_country_rate_pct)
                AS high_risk_country_score,
            CASE kyc_status WHEN 'Expired' THEN 10 WHEN 'Pending' THEN 5 ELSE 0 END AS kyc_status_score
 )

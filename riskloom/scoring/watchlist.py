@@ -62,12 +62,18 @@ def summarize_tiers(watchlist: DataFrame) -> DataFrame:
 
 
 def tier_summary(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
-    """The customer watchlist summarised by risk tier."""
+    """The customer watchlist summarised by risk tier.
+
+    It sizes the work that each tier means for the investigators.
+    """
     return summarize_tiers(scored_customer_rows(Warehouse(spark, source), scorecard))
 
 
 def tier_volume_share(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
-    """How much of the portfolio's volume lies with each risk tier."""
+    """How much of the portfolio's volume lies with each risk tier.
+
+    A tier of few customers can hold much of the money. Each customer counts once, in its highest tier.
+    """
     warehouse = Warehouse(spark, source)
     counters = count_activity(warehouse, warehouse.transactions, scorecard, extra=[total_cents().alias("cents")])
     tiers = (
@@ -126,7 +132,10 @@ def tier_migration(spark: SparkSession, source: Source, *, scorecard: Scorecard
 
 
 def score_backtest(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
-    """Precision and recall of the score against known fraud targets, at every possible alert threshold."""
+    """Precision and recall of the score against known fraud targets, at every possible alert threshold.
+
+    It is the evidence for where the tiers should begin. Each labelled customer counts once, with its highest score.
+    """
     warehouse = Warehouse(spark, source)
     scores = (
         customer_scores(warehouse, scorecard)

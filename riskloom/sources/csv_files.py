@@ -1,7 +1,7 @@
 """CSV export files on disk as the numbered lines that the load jobs read."""
 
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.sources.schemas import EXPORT_FEEDS, WAREHOUSE_TABLES
-from riskloom.sources.storage import Location, materialize
+from riskloom.sources.storage import Location, scratch
 
 
-def numbered_lines(raw: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+def numbered_lines(raw: DataFrame) -> DataFrame:
     """Give :meth:`CsvExports.raw_lines` their ``line_id``, ``target_table`` and ``line_no``.
 
-    A large file is read in splits by many tasks. Lines are counted within their split and put in ``store``, which
-    fixes their ids. Each split is then moved up by the sizes of the file's earlier splits.
+    A large file is read in splits by many tasks. Lines are counted within their split and stored, which fixes
+    their ids. Each split is then moved up by the sizes of the file's earlier splits.
     """
-    lines = store(raw.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = scratch(raw.withColumn("line_id", F.monotonically_increasing_id()))
     in_file_order = Window.partitionBy("file_name").orderBy("split")
     splits = (
         lines.groupBy("file_name", "split")
@@ -27,7 +27,7 @@ def numbered_lines(raw: DataFrame, store: Callable[[DataFrame], DataFrame] = mat
         .withColumn("target_table", F.regexp_extract("file_name", f"^({'|'.join(WAREHOUSE_TABLES)})", 1))
     )
     line_no = F.expr("last_line_no - (last_id - line_id) AS line_no")
-    numbered = lines.join(store(splits), ["file_name", "split"])
+    numbered = lines.join(scratch(splits), ["file_name", "split"])
     return numbered.select("line_id", "target_table", "file_name", line_no, "line_text")
 
 

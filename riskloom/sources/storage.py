@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ Location = str | os.PathLike
 
 COMPLETE_MARK = "_SUCCESS"
 
+_OPEN_WORKSPACE: ContextVar[str | None] = ContextVar("open_workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -52,8 +55,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch(rows: DataFrame) -> DataFrame:
+    """Materialize a step inside an operator. It goes with the innermost open :class:`Workspace`, if there is one."""
+    return materialize(rows, _OPEN_WORKSPACE.get())
+
+
 class Workspace:
-    """Working tables of one run, in a folder of their own that is removed when the ``with`` block ends."""
+    """Working tables of one run, in a folder of their own that is removed when the ``with`` block ends.
+
+    A frame that is built inside the block must be written out there if it is needed afterwards.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -61,10 +72,15 @@ class Workspace:
         self._views: list[str] = []
 
     def __enter__(self) -> "Workspace":
+        self._outer = _OPEN_WORKSPACE.set(self._folder)
         return self
 
     def __exit__(self, *_error) -> None:
-        self.close()
+        _OPEN_WORKSPACE.reset(self._outer)
+        for view in self._views:
+            self._spark.catalog.dropTempView(view)
+        file_system, path = _resolve(self._spark, self._folder)
+        file_system.delete(path, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows`` until the workspace closes."""
@@ -78,13 +94,6 @@ class Workspace:
         self._views.append(view)
         return table
 
-    def close(self) -> None:
-        """Drop the views and remove the files that this workspace made."""
-        while self._views:
-            self._spark.catalog.dropTempView(self._views.pop())
-        file_system, path = _resolve(self._spark, self._folder)
-        file_system.delete(path, True)
-
 
 def write_complete(rows: DataFrame, path: str, **options: int | str) -> None:
     """Write a Parquet folder, over any unfinished attempt, and have Spark mark it as complete at the end."""

@@ -30,11 +30,11 @@ def _first_occurrences(stream: DataFrame) -> DataFrame:
     """In update mode, each distinct row in the batch that first has it.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines them before the shuffle.
-    The time is that of the batch, which Spark logs and gives a replayed batch again.
+    A stream's current time is that of its batch, so a row that a batch updates is new if all its times are equal.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(F.min("batch_time").alias("first_seen"))
-    return seen.where(F.col("first_seen") == F.current_timestamp()).drop("first_seen")
+    seen = stamped.groupBy(stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS in_one_batch"))
+    return seen.where("in_one_batch").drop("in_one_batch")
 
 
 def stream_rule_alerts(

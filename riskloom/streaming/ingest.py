@@ -45,8 +45,8 @@ def stream_csv_ingest(
             judged.unpersist()
 
     def number_and_route(raw: DataFrame, number: int) -> None:
-        with Workspace(spark) as workspace:
-            route(numbered_lines(raw, workspace.keep), number)
+        with Workspace(spark):
+            route(numbered_lines(raw), number)
 
     if isinstance(source, CsvExports):
         job.run(source.raw_lines(job.reader(waiting=source.raw_lines(spark.read))), number_and_route)

@@ -54,7 +54,11 @@ def stream_channel_windows(
     length: str = "60 minutes",
     slide: str = "15 minutes",
 ) -> DataFrame:
-    """Watch each channel's flagged rate and value over a sliding hour."""
+    """Watch each channel's flagged rate and value over a sliding hour.
+
+    An attack on one channel shows here within minutes. Windows follow the wall clock and are never closed, so a late
+    row restates the ones that it falls in.
+    """
     job = StreamJob(spark, source, output, "channel_windows", pace)
     windows = (
         job.read("fact_transactions", ["transaction_datetime", "channel", "amount_usd", "is_flagged"])

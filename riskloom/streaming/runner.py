@@ -1,13 +1,14 @@
 """What all streaming jobs share: reading a table as a stream, checkpoints, state settings and triggers."""
 
 import math
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from riskloom.session import session_settings, shuffle_partitions
+from riskloom.session import session_settings
 from riskloom.sources.storage import Location, is_complete, is_folder, table_path, write_complete
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -24,6 +25,9 @@ STATE_SETTINGS = {
 # By default Spark skips a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A stream copies the session's settings as it starts, so streams in different threads start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -84,15 +88,17 @@ class StreamJob:
         """Hand each batch and its number to ``on_batch``, which may see a number twice after a restart."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        defaults = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(self.spark))}
-        with session_settings(self.spark, defaults | partitions):
+        with _STARTING, session_settings(self.spark, self._state_settings(state_partitions)):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _state_settings(self, partitions: int | None) -> dict[str, str]:
+        defaults = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        return defaults | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+
     def _watched_folder(self, table: str) -> str | None:
         if isinstance(self.warehouse.source, Mapping):
             return None

@@ -135,7 +135,9 @@ def awkward_tables(seed: int, episodes: int = 220) -> dict[str, list[dict]]:
             {
                 "customer_key": key,
                 "full_name": rng.choice(["Ana", "ana", "Zoë", "￮", "\U0001f600"]),
-                "email": rng.choice(["", " ", f" User{rng.randrange(25)}@Mail.test", f"user{rng.randrange(25)}@mail.test"]),
+                "email": rng.choice(
+                    ["", " ", f" User{rng.randrange(25)}@Mail.test", f"user{rng.randrange(25)}@mail.test"]
+                ),
                 "phone": rng.choice(["n/a", f"+0 (0) {rng.randrange(25)}", f"00{rng.randrange(25)}"]),
                 "country": rng.choice(_COUNTRIES),
                 "location_key": rng.randrange(14),
@@ -170,7 +172,11 @@ def awkward_tables(seed: int, episodes: int = 220) -> dict[str, list[dict]]:
             for key in [*keys, 77]
         ],
         "dim_location": [
-            {"location_key": key, "country": rng.choice(_COUNTRIES), "is_high_risk_country": int(key < rng.randint(2, 5))}
+            {
+                "location_key": key,
+                "country": rng.choice(_COUNTRIES),
+                "is_high_risk_country": int(key < rng.randint(2, 5)),
+            }
             for key in [*range(12), *rng.choices(range(12), k=4)]
         ],
         "dim_date": [
@@ -189,3 +195,18 @@ def awkward_tables(seed: int, episodes: int = 220) -> dict[str, list[dict]]:
     }
     spoiled = {table: _spoiled(rows, rng) for table, rows in dimensions.items()}
     return spoiled | {"fact_transactions": transactions, "transaction_updates": _corrections(transactions, rng)}
+
+
+def flooded_tables(seed: int) -> dict[str, list[dict]]:
+    """An awkward warehouse in which one transaction, copied or sent again under a new key, is a third of all.
+
+    Its customer's row is a third of the customer table.
+    """
+    tables = awkward_tables(seed)
+    transactions, customers = tables["fact_transactions"], tables["dim_customer"]
+    known = {row["customer_key"]: row for row in customers}
+    flood = next(row for row in transactions if None not in row.values() and row["customer_key"] in known)
+    resends = [flood | {"transaction_key": key} for key in range(len(transactions) // 4)]
+    transactions += resends + [flood] * len(resends)
+    customers += [known[flood["customer_key"]]] * (len(customers) // 2 + 1)
+    return tables

@@ -38,11 +38,11 @@ def _frozen(value):
     return tuple(map(_frozen, value)) if isinstance(value, list) else value
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, where: str = "result") -> None:
     """Both hold the same rows equally often, with the same columns in the same order and exactly equal values."""
     found, wanted = (Counter(map(_frozen, records(result))) for result in (actual, expected))
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
     assert not surplus and not missing, (
-        f"{len(surplus)} unexpected rows, such as {sorted(surplus, key=str)[:2]}; "
+        f"{where}: {len(surplus)} unexpected rows, such as {sorted(surplus, key=str)[:2]}; "
         f"{len(missing)} missing rows, such as {sorted(missing, key=str)[:2]}"
     )

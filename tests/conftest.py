@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.operators import skew
 from riskloom.session import build_session, session_settings
-from tests.builders import awkward_tables, write_tables
+from tests.builders import awkward_tables, flooded_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,11 @@ def awkward(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def flooded(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("flooded"), **flooded_tables(seed=3))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -51,7 +57,13 @@ def make_source(tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcast(spark):
+def full_probe(monkeypatch):
+    """Lets the probe see every row, so that it finds the hot keys of a small table."""
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+
+
+@pytest.fixture
+def without_broadcast(spark, full_probe):
     """Makes every table count as large, so that small rows take the paths meant for a cluster."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

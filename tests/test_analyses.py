@@ -109,13 +109,14 @@ def test_merchant_rates_drop_their_fraction_and_ranks_leave_gaps(spark, make_sou
         dim_merchant=[{"merchant_key": key} for key in flags],
         fact_transactions=[{"merchant_key": k, "is_flagged": f, "is_off_hours": f} for k in flags for f in flags[k]],
     )
-    ranks = values(segments.merchant_risk(spark, source), "merchant_key", "risk_rank", "flagged_rate_pct", "off_hours_pct")
+    merchants = segments.merchant_risk(spark, source)
+    ranks = values(merchants, "merchant_key", "risk_rank", "flagged_rate_pct", "off_hours_pct")
     assert ranks == [(4, 1, None, None), (1, 2, 100, 100), (2, 2, 0, 66), (3, 4, 0, 0)]
 
 
 def test_account_actions_at_their_thresholds(spark, make_source):
-    cases = {"a": (14, 6, "50000"), "b": (14, 6, "49999.99"), "c": (10, 90, "25000"), "d": (12, 28, "2"), "e": (10, 24, "1")}
-    cases |= {"too few": (9, 0, "90000"), "listed twice": (5, 95, "0")}
+    cases = {"a": (14, 6, "50000"), "b": (14, 6, "49999.99"), "c": (10, 90, "25000"), "d": (12, 28, "2")}
+    cases |= {"e": (10, 24, "1"), "too few": (9, 0, "90000"), "listed twice": (5, 95, "0")}
     rows, listed = [], []
     for key, (name, (flagged, clean, amount)) in enumerate(cases.items()):
         listed += [{"account_key": key, "account_id": name}] * (2 if name == "listed twice" else 1)

@@ -35,7 +35,8 @@ def test_portfolio_counts_are_close_in_every_period(spark, source):
     periods = grouped(source, lambda row: f"{row['transaction_date']:%Y-%m}" if row["transaction_date"] else "unknown")
     periods["all"] = read_rows(source, "fact_transactions")
     found = records(sketches.approx_portfolio_counts(spark, source))
-    assert sorted(values(found, "period", "total_transactions")) == sorted((p, len(rows)) for p, rows in periods.items())
+    sizes = [(period, len(rows)) for period, rows in periods.items()]
+    assert sorted(values(found, "period", "total_transactions")) == sorted(sizes)
     for row in found:
         assert_estimates(row["approx_transaction_ids"], periods[row["period"]], "transaction_id")
         assert_estimates(row["approx_customers"], periods[row["period"]], "customer_key")
@@ -51,7 +52,8 @@ def assert_reach(result, source, span_days: int) -> None:
         rows = [item for day in span for item in days.get((row["channel"], day), [])]
         assert row["total_transactions"] == len(rows)
         assert_estimates(row["approx_customers"], rows, "customer_key")
-        assert_estimates(row["approx_flagged_customers"], [item for item in rows if item["is_flagged"] == 1], "customer_key")
+        flagged = [item for item in rows if item["is_flagged"] == 1]
+        assert_estimates(row["approx_flagged_customers"], flagged, "customer_key")
 
 
 def test_reach_is_close_and_its_summaries_serve_other_spans(spark, source, tmp_path):
@@ -61,7 +63,9 @@ def test_reach_is_close_and_its_summaries_serve_other_spans(spark, source, tmp_p
 
 
 def test_quantiles_are_amounts_near_their_rank(spark, source):
-    groups = grouped(source, lambda row: (row["channel"], row["is_flagged"] == 1) if row["amount_usd"] is not None else None)
+    groups = grouped(
+        source, lambda row: (row["channel"], row["is_flagged"] == 1) if row["amount_usd"] is not None else None
+    )
     found = records(sketches.approx_amount_quantiles(spark, source))
     assert Counter(values(found, "channel", "flagged")) == Counter(groups.keys() - {None})
     for row in found:
@@ -81,7 +85,8 @@ def test_heavy_hitters_are_exactly_the_keys_above_the_share(spark, source):
         del counts[None]
         total = counts.total()
         heavy = {key: rows for key, rows in counts.items() if rows * 500 >= total}
-        expected += [{"entity_type": kind, "entity_key": k, "total_rows": total, "approx_rows": n} for k, n in heavy.items()]
+        for key, rows in heavy.items():
+            expected.append({"entity_type": kind, "entity_key": key, "total_rows": total, "approx_rows": rows})
     assert_same_rows(sketches.approx_heavy_hitters(spark, source), expected)
 
 

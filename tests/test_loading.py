@@ -92,11 +92,11 @@ ODD_FIELDS = [
     *["\U0001f600" * 5, "\U0001f600" * 6, "é" * 3, '"' + '""' * 5 + '"', "x" * 101, '"' + 'x""' * 20_000 + '"'],
     *["0", "-0", "+7", "007", '"12"', " 1", "1 ", "1\n", "+", "1e3", "0x1", "٣", "1L", "0" * 60 + "1", "9" * 60],
     *["2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "-9223372036854775808"],
-    *["1.005", "-1.005", "-0.004", "1.", ".5", "0." + "9" * 60, "99999999.994", "99999999.995", "9999999999.995", "NaN"],
+    *["1.005", "-1.005", "-0.004", "1.", ".5", "0." + "9" * 60, "99999999.994", "99999999.995", "9999999999.995"],
     *["2024-02-29", "2023-02-29", "2024-2-9", "2024-13-01", "0000-01-01", "0001-01-01", "1582-10-10", "20240229"],
     *["2024-03-10 02:30:00", "2024-11-03 01:30:00.000001", "2024-01-01 00:00:00.5", "2024-01-01 00:00:00.1234567"],
     *["2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01T00:00:00", "2024-01-01 00:00", "2024-04-31 00:00:00"],
-    *["2024-01-01 00:00:00Z", "2024-01-01 00:00:00.", "1,2"],
+    *["2024-01-01 00:00:00Z", "2024-01-01 00:00:00.", "1,2", "NaN"],
 ]
 
 
@@ -105,8 +105,8 @@ def odd_exports(tmp_path_factory):
     """Every odd field in every column of every table, each in a file of its own, plus a few odd files."""
     lines = []
     for table, columns in WAREHOUSE_TABLES.items():
-        texts = ["," * place + field + "," * (len(columns) - place - 1) for place in range(len(columns)) for field in ODD_FIELDS]
         blank = "," * (len(columns) - 1)
+        texts = [blank[:place] + field + blank[place:] for place in range(len(columns)) for field in ODD_FIELDS]
         files = {f"{number}.csv": [text] for number, text in enumerate(texts)}
         files |= {"header.csv": [], "copies.csv": [blank, blank], "Copies.csv": [blank, "", "", blank]}
         lines += export_lines(table, files, first_id=len(lines))
@@ -156,21 +156,31 @@ def test_single_table_load_keeps_line_ids(spark, sample, job, table):
     assert_same_rows(job(spark, sample), expected)
 
 
+def test_every_day_of_the_calendar_is_told_from_an_impossible_one(spark, make_source):
+    days = [f"{year}-{month:02}-{day:02}" for year in (1900, 2024) for month in range(14) for day in range(33)]
+    source = make_source(csv_lookup_lines=export_lines("dim_date", {day: [f",{day}" + "," * 10] for day in days}))
+    loaded = values(loading.load_table(spark, source, "dim_date"), "full_date")
+    assert len(loaded) == 365 + 366
+    assert sorted(loaded) == sorted(line["row"]["full_date"] for line in loaded_lines(source, "dim_date"))
+
+
 def test_streaming_ingest_judges_each_line_alone(spark, exports):
     expected = []
     for (table, name), lines in judged_files(exports).items():
         rows = [line["row"] for line in lines if "row" in line]
         if table == "fact_transactions" and lines:
-            amounts, times = ([row[c] for row in rows if row[c] is not None] for c in ("amount_usd", "transaction_datetime"))
+            amounts = [amount for amount in values(rows, "amount_usd") if amount is not None]
+            latest = max(filter(None, values(rows, "transaction_datetime")), default=None)
             expected.append(
                 {"file_name": name, "accepted_rows": len(rows), "quarantined_rows": len(lines) - len(rows)}
-                | {"accepted_volume": sum(amounts) if amounts else None, "latest_transaction_at": max(times, default=None)}
+                | {"accepted_volume": sum(amounts) if amounts else None, "latest_transaction_at": latest}
             )
     assert_same_rows(stream_csv_ingest(spark, exports), expected)
 
 
 def test_reload_replaces_earlier_rows_even_with_none(spark, make_source, tmp_path):
-    first = export_lines("dim_merchant", {"m.csv": ["1,Shop,,0,,"]}) + export_lines("dim_location", {"l.csv": ["1,A,,,0"]}, 9)
+    first = export_lines("dim_merchant", {"m.csv": ["1,Shop,,0,,"]})
+    first += export_lines("dim_location", {"l.csv": ["1,A,,,0"]}, first_id=len(first))
     loading.warehouse_reload(spark, make_source(csv_lines=first), tmp_path)
     second = export_lines("dim_merchant", {"m.csv": ['2,"",,1,,']})
     loading.warehouse_reload(spark, make_source(csv_lookup_lines=second), tmp_path)
@@ -188,6 +198,8 @@ def test_files_on_disk_keep_their_line_numbers_across_splits(spark, tmp_path):
         source = dict(CsvExports(spark, tmp_path))
 
     lines = records(source["csv_lines"].orderBy("line_no"))
-    assert values(lines, "target_table", "line_no", "line_text") == [("dim_merchant", *pair) for pair in enumerate(texts, 1)]
+    assert set(values(lines, "target_table")) == {"dim_merchant"}
+    assert values(lines, "line_no", "line_text") == list(enumerate(texts, start=1))
     assert len(set(values(lines, "line_id"))) == len(texts)
-    assert sorted(values(source["csv_lookup_lines"], "file_name", "line_no")) == [("dim_location.csv", n) for n in (1, 2)]
+    lookup_lines = values(source["csv_lookup_lines"], "file_name", "line_no")
+    assert sorted(lookup_lines) == [("dim_location.csv", 1), ("dim_location.csv", 2)]

@@ -38,7 +38,8 @@ def test_flag_model_is_accurate_reusable_and_blind_to_later_labels(spark, sample
 
     assert_same_rows(supervised.score_transactions(spark, sample, tmp_path, AUGUST), scores)
 
-    relabelled = {"is_flagged": f"if(transaction_date < '{AUGUST}', is_flagged, 1)", "fraud_type": "'x'", "status": "'y'"}
+    later_all_flagged = f"if(transaction_date < '{AUGUST}', is_flagged, 1)"
+    relabelled = {"is_flagged": later_all_flagged, "fraud_type": "'x'", "status": "'y'"}
     source = altered(spark, sample, fact_transactions=relabelled, dim_customer={"is_fraud_target": "1"})
     again = supervised.transaction_flag_model(spark, source)
     assert Counter(values(again, "transaction_key", "score")) == Counter(values(scores, "transaction_key", "score"))
@@ -54,7 +55,8 @@ def test_flag_model_scores_every_later_or_undated_row_once(spark, awkward):
 
 @pytest.mark.parametrize("history", [0, 5])
 def test_flag_model_without_both_labels_scores_all_alike(spark, make_source, history):
-    rows = payments(history, transaction_date=EARLY, is_flagged=1, amount_usd="5") + [{"amount_usd": "5"}, {"channel": "Web"}]
+    rows = payments(history, transaction_date=EARLY, is_flagged=1, amount_usd="5")
+    rows += [{"amount_usd": "5"}, {"channel": "Web"}]
     assert values(supervised.transaction_flag_model(spark, make_source(fact_transactions=rows)), "score") == [0.5, 0.5]
 
 
@@ -62,7 +64,8 @@ def test_type_model_names_most_later_cases_without_seeing_their_type(spark, samp
     named = records(supervised.fraud_type_model(spark, sample))
     flagged = [row for row in read_rows(sample, "fact_transactions") if row["is_flagged"] == 1]
     unknown = [row for row in flagged if not row["fraud_type"] or (row["transaction_date"] or AUGUST) >= AUGUST]
-    assert Counter(values(named, "transaction_key", "fraud_type")) == Counter(values(unknown, "transaction_key", "fraud_type"))
+    own = ("transaction_key", "fraud_type")
+    assert Counter(values(named, *own)) == Counter(values(unknown, *own))
     assert np.mean([row["predicted_type"] == row["fraud_type"] for row in named if row["fraud_type"]]) >= 0.75
 
     retyped = {"fraud_type": f"if(transaction_date < '{AUGUST}', fraud_type, 'Unheard of')"}
@@ -73,7 +76,8 @@ def test_type_model_names_most_later_cases_without_seeing_their_type(spark, samp
 
 @pytest.mark.parametrize("only_type", [None, "Takeover"])
 def test_type_model_with_at_most_one_known_type(spark, make_source, only_type):
-    rows = payments(is_flagged=1, transaction_date=EARLY, fraud_type=only_type) + payments(is_flagged=1, fraud_type="New")
+    rows = payments(is_flagged=1, transaction_date=EARLY, fraud_type=only_type)
+    rows += payments(is_flagged=1, fraud_type="New")
     named = supervised.fraud_type_model(spark, make_source(fact_transactions=rows))
     assert set(values(named, "predicted_type")) == {only_type}
 
@@ -96,7 +100,8 @@ def test_target_model_is_accurate_and_never_sees_a_customers_own_label(spark, sa
 
 
 def test_target_model_without_both_labels_scores_all_alike(spark, make_source):
-    customers = [{"customer_key": key, "is_fraud_target": label} for key, label in [(1, 0), (1, 2), (2, None), (None, 1)]]
+    labels = [(1, 0), (1, 2), (2, None), (None, 1)]
+    customers = [{"customer_key": key, "is_fraud_target": label} for key, label in labels]
     source = make_source(dim_customer=customers, fact_transactions=payments(customer_key=1))
     scores = supervised.fraud_target_model(spark, source)
     assert sorted(values(scores, "customer_key", "is_fraud_target", "score")) == [(1, 0, 0.5), (2, None, 0.5)]
@@ -122,7 +127,10 @@ def test_shell_model_finds_shells_whose_mark_was_taken_away(spark, sample):
 def test_learned_weights_are_the_minimum_that_newtons_method_finds(spark, request, warehouse):
     source = request.getfixturevalue(warehouse)
     found = records(supervised.learned_score_weights(spark, source))
-    labels = "SELECT customer_key, max(is_fraud_target) AS label FROM dim_customer WHERE is_fraud_target IN (0, 1) GROUP BY 1"
+    labels = """
+        SELECT customer_key, max(is_fraud_target) AS label
+        FROM dim_customer WHERE is_fraud_target IN (0, 1) GROUP BY customer_key
+    """
     query = f"SELECT 1 AS intercept, * FROM ({statement('customer_watchlist')}) JOIN ({labels}) USING (customer_key)"
     examples = run_sql(query, source).to_pandas()
 
@@ -174,7 +182,8 @@ def test_anomaly_scores_find_fraud_without_labels(spark, sample):
 
     source = altered(spark, sample, fact_transactions={"is_flagged": "0", "fraud_type": "'x'", "status": "'y'"})
     scored = ("transaction_key", "anomaly_score")
-    assert Counter(values(unsupervised.transaction_anomaly_scores(spark, source), *scored)) == Counter(values(scores, *scored))
+    again = unsupervised.transaction_anomaly_scores(spark, source)
+    assert Counter(values(again, *scored)) == Counter(values(scores, *scored))
 
 
 def test_every_row_gets_a_finite_anomaly_score(spark, awkward):
@@ -187,12 +196,14 @@ def test_every_row_gets_a_finite_anomaly_score(spark, awkward):
 def test_forecast_beats_the_mean_of_the_last_seven_days(spark, data_dir):
     source = data_dir / "sf0.1"
     counted = run_sql("SELECT channel, transaction_date, count(*) AS n FROM fact_transactions GROUP BY ALL", source)
-    counts = Counter({key[:2]: key[2] for key in values(counted, "channel", "transaction_date", "n") if None not in key})
+    counted = values(counted, "channel", "transaction_date", "n")
+    counts = Counter({row[:2]: row[2] for row in counted if None not in row})
     columns = ("channel", "transaction_date", "actual_transactions", "expected_transactions")
     forecast = values(unsupervised.daily_activity_forecast(spark, source), *columns)
 
     channels, days = ({key[place] for key in counts} for place in (0, 1))
-    assert sorted(row[:3] for row in forecast) == sorted((c, d, counts[c, d]) for c in channels for d in days if d >= AUGUST)
+    actuals = [(channel, day, counts[channel, day]) for channel in channels for day in days if day >= AUGUST]
+    assert sorted(row[:3] for row in forecast) == sorted(actuals)
     error = sum(abs(actual - expected) for _, _, actual, expected in forecast)
     weekly_mean_error = sum(
         abs(actual - sum(counts[channel, day - timedelta(days=back)] for back in range(1, 8)) / 7)
@@ -205,7 +216,9 @@ def test_forecast_depends_on_earlier_days_only(spark, sample):
     day = date(2024, 8, 20)
     source = altered(spark, sample, fact_transactions={"channel": f"if(transaction_date < '{day}', channel, 'New')"})
     before, after = (
-        unsupervised.daily_activity_forecast(spark, tables).where(F.col("transaction_date") <= day).drop("actual_transactions")
+        unsupervised.daily_activity_forecast(spark, tables)
+        .where(F.col("transaction_date") <= day)
+        .drop("actual_transactions")
         for tables in (sample, source)
     )
     assert_same_rows(after.where("channel != 'New'"), before)

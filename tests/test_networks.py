@@ -38,7 +38,8 @@ def shell_keys(folder) -> set[int]:
 
 
 def linking_rows(folder) -> list[dict]:
-    return [row for row in read_rows(folder, "fact_transactions") if None not in (row["customer_key"], row["merchant_key"])]
+    rows = read_rows(folder, "fact_transactions")
+    return [row for row in rows if None not in (row["customer_key"], row["merchant_key"])]
 
 
 def neighbours_of(pairs) -> dict[tuple, Counter]:
@@ -91,7 +92,10 @@ def test_identity_clusters_follow_shared_contacts(spark, source):
     contacts = [
         (("customer", row["customer_key"]), contact)
         for row in customers
-        for contact in (("email", (row["email"] or "").strip(" ").lower()), ("phone", re.sub("[^0-9]", "", row["phone"] or "")))
+        for contact in (
+            ("email", (row["email"] or "").strip(" ").lower()),
+            ("phone", re.sub("[^0-9]", "", row["phone"] or "")),
+        )
         if contact[1]
     ]
     unverified = {row["customer_key"] for row in customers if row["kyc_status"] in ("Expired", "Pending")}
@@ -118,10 +122,11 @@ def spread_risk(folder, rounds: int) -> dict[tuple, float]:
     strength = {node: links.total() for node, links in neighbours.items()}
     risk = seed = {node: 1 / len(shells) if node in shells else 0.0 for node in neighbours}
     for _ in range(rounds):
-        risk = {
-            node: 0.15 * seed[node] + 0.85 * sum(risk[other] * weight / strength[other] for other, weight in links.items())
+        received = {
+            node: sum(risk[other] * weight / strength[other] for other, weight in links.items())
             for node, links in neighbours.items()
         }
+        risk = {node: 0.15 * seed[node] + 0.85 * received[node] for node in neighbours}
     return risk
 
 
@@ -149,7 +154,8 @@ def nearest_shells(folder) -> list[dict]:
         for (kind, key), hops in distances(neighbours, ("merchant", shell)).items():
             if kind == "customer":
                 paths[key].append((hops, shell))
-    return [{"customer_key": key, "hops": min(found)[0], "nearest_shell_key": min(found)[1]} for key, found in paths.items()]
+    nearest = {key: min(found) for key, found in paths.items()}
+    return [{"customer_key": key, "hops": hops, "nearest_shell_key": shell} for key, (hops, shell) in nearest.items()]
 
 
 def test_shell_distance_equals_a_search_from_every_shell(spark, source):
@@ -164,7 +170,8 @@ def test_shell_distance_follows_a_long_path_and_breaks_the_tie_in_its_middle(spa
 
 def test_overlap_is_unchanged_when_customers_are_cut_into_tiles(spark, awkward, monkeypatch):
     monkeypatch.setattr(rings, "TILE_SIZE", 2)
-    assert_same_rows(rings.shell_merchant_overlap(spark, awkward), run_sql(statement("shell_merchant_overlap"), awkward))
+    expected = run_sql(statement("shell_merchant_overlap"), awkward)
+    assert_same_rows(rings.shell_merchant_overlap(spark, awkward), expected)
 
 
 def test_communities_recover_planted_groups_that_share_a_chain_merchant(spark, make_source):

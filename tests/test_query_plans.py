@@ -63,7 +63,7 @@ def test_filter_reaches_the_scan(plan_of, name, pushed):
 @pytest.mark.parametrize(
     "name", ["rapid_transactions", "velocity_windows", "country_hops", "rule_overlap", "customer_amount_outliers"]
 )
-def test_no_window_sorts_a_customers_whole_history(plan_of, name):
+def test_no_window_sorts_a_customers_whole_history(plan_of, full_probe, name):
     by_time = re.findall(r"windowspecdefinition\((.*?)\bmicros#", plan_of(name))
     assert by_time and all("slice#" in partition for partition in by_time)
 

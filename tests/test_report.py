@@ -77,7 +77,9 @@ def test_command_line_loads_csv_files_and_analyses_them(spark, tmp_path, capsys)
     assert "3.75" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("option", "message"), [("top=5", "options are: z_limit, limit"), ("z_limit=x", "not a valid")])
+@pytest.mark.parametrize(
+    ("option", "message"), [("top=5", "options are: z_limit, limit"), ("z_limit=x", "not a valid")]
+)
 def test_command_line_explains_a_wrong_option(capsys, option, message):
     with pytest.raises(SystemExit):
         cli.main(["run", "zscore_outliers", "--source", "anywhere", "--set", option])

@@ -4,36 +4,47 @@ import pytest
 
 from riskloom.plans.catalog import JOBS
 from riskloom.plans.statements import statement, statement_files
+from riskloom.session import run_concurrently
 from tests.comparison import assert_same_rows, run_sql
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 
-# Between them, these use every kind of join that the library salts.
-JOINING_JOBS = [
+# Between them, these use every way in which the library splits a hot key.
+SPLITTING_JOBS = [
     "account_actions",
     "compromise_points",
+    "country_hops",
     "customer_amount_outliers",
     "customer_watchlist",
     "enriched_transactions",
     "freeze_candidates",
     "merchant_risk",
     "rapid_bursts",
+    "rapid_transactions",
+    "rule_overlap",
     "shell_merchant_overlap",
     "stream_late_flags",
     "stream_rule_alerts",
     "stream_watchlist",
+    "transactions_dedup",
     "transactions_upsert",
+    "velocity_windows",
     "zscore_outliers",
 ]
 
 
-@pytest.mark.parametrize("warehouse", ["sample", "awkward", "empty"])
+def assert_matches_statement(spark, name: str, *sources) -> None:
+    def compare(source) -> None:
+        assert_same_rows(JOBS[name](spark, source), run_sql(statement(name), source), where=source.name)
+
+    run_concurrently(spark, compare, sources)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, warehouse):
-    source = request.getfixturevalue(warehouse)
-    assert_same_rows(JOBS[name](spark, source), run_sql(statement(name), source))
+def test_job_matches_its_statement(spark, name, sample, awkward, empty):
+    assert_matches_statement(spark, name, sample, awkward, empty)
 
 
-@pytest.mark.parametrize("name", JOINING_JOBS)
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward, without_broadcast, name):
-    assert_same_rows(JOBS[name](spark, awkward), run_sql(statement(name), awkward))
+@pytest.mark.parametrize("name", SPLITTING_JOBS)
+def test_result_is_the_same_when_hot_keys_are_split(spark, name, awkward, flooded, without_broadcast):
+    assert_matches_statement(spark, name, awkward, flooded)

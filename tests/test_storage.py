@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.etl.curated import transactions_dedup
-from riskloom.session import session_settings
+from riskloom.operators.joins import look_up
+from riskloom.session import run_concurrently, session_settings
 from riskloom.sources.storage import Workspace, materialize, shared_folder
 
 
@@ -32,6 +33,15 @@ def test_workspace_removes_its_own_tables_and_nothing_else(spark):
     assert set(Path(shared_folder(spark)).iterdir()) == before
 
 
+def test_lookups_copy_no_stored_table_and_leave_nothing_behind_in_a_workspace(spark, without_broadcast):
+    stored = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert look_up(stored, id=stored.selectExpr("id", "-id AS negative")).count() == 3
+    with Workspace(spark):
+        assert run_concurrently(spark, lambda table: look_up(stored, id=table).count(), [stored.distinct()]) == [3]
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_job_refuses_to_write_into_its_source(spark, awkward):
     with pytest.raises(ValueError, match="must differ"):
         transactions_dedup(spark, awkward, f"file:{awkward}/")

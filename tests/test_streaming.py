@@ -64,7 +64,8 @@ def test_ingest_stopped_between_its_two_tables_loses_and_repeats_nothing(spark,
 
     for _ in range(2):
         files = stream_csv_ingest(spark, source, tmp_path)
-        assert values(files, "file_name", "accepted_rows", "quarantined_rows", "accepted_volume") == [("a.csv", 4, 4, 10)]
+        outcomes = values(files, "file_name", "accepted_rows", "quarantined_rows", "accepted_volume")
+        assert outcomes == [("a.csv", 4, 4, 10)]
     quarantine = pq.read_table(tmp_path / "csv_ingest" / "quarantine")
     assert values(quarantine, "reason", "line_text") == [("malformed", broken)] * 4
     assert set(values(quarantine, "batch")) == {0, 1, 2}

@@ -18,8 +18,8 @@ COLUMNS = "key int, value string"
 
 def test_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS))
-    unmarked = literal_rows(spark, [(1, "half")], COLUMNS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "batch=0"))
+    half = literal_rows(spark, [(1, "half")], COLUMNS)
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(tmp_path / "batch=0"))
     assert table.read().isEmpty()
 
     for value in ("first", "replayed"):

@@ -5,7 +5,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, HOUR, MINUTE
-from riskloom.operators import skew
 from riskloom.operators.timeline import EARLIER_ROWS, Timeline
 from tests.comparison import assert_same_rows
 
@@ -26,8 +25,7 @@ def by_time():
 
 
 @pytest.fixture(params=CROWDS)
-def events(spark, request, monkeypatch):
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+def events(spark, request, full_probe):
     plain = spark.range(ROWS, numPartitions=4).selectExpr(
         "id",
         "pmod(xxhash64(id, 1), 100) AS key",
