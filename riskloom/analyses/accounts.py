@@ -23,13 +23,14 @@ def _with_flagged_rate(accounts: DataFrame) -> DataFrame:
     return accounts.withColumn("flagged_rate_pct", percent("flagged_transactions", "total_transactions"))
 
 
-def exposure_by_account(transactions: DataFrame) -> DataFrame:
-    """Flagged activity per customer and account, as the transactions name them. Works on a stream too."""
+def exposure_by_account(transactions: DataFrame, *extra: Column) -> DataFrame:
+    """Flagged activity per customer and account, as the transactions name them, with any ``extra`` aggregates."""
     accounts = transactions.groupBy("customer_key", "account_key").agg(
         row_count().alias("total_transactions"),
         F.sum("is_flagged").alias("flagged_transactions"),
         flagged_volume_over_all_rows().alias("flagged_amount"),
         F.max("transaction_date").alias("last_transaction_date"),
+        *extra,
     )
     return _with_flagged_rate(accounts)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import month_label
-from riskloom.functions.exact import Value, or_zero
+from riskloom.functions.exact import Value, or_zero, whole_part
 from riskloom.functions.measures import holds, is_flagged, present, row_count
 from riskloom.operators.rows import literal_rows, stacked
 from riskloom.sources.storage import Location, replace_table
@@ -12,6 +12,8 @@ from riskloom.sources.warehouse import Source, Warehouse
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KiB per sketch.
 SKETCH_PRECISION = 14
+# Sketches of this many input partitions are merged first, so that no task has to merge all those of a month.
+MERGE_FAN_IN = 1_000
 
 # A percentile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
@@ -37,7 +39,8 @@ def approx_portfolio_counts(spark: SparkSession, source: Source) -> DataFrame:
     }
     months = (
         Warehouse(spark, source)
-        .transactions.groupBy(F.trunc("transaction_date", "month").alias("month"))
+        .transactions.withColumn("part", whole_part(F.spark_partition_id(), MERGE_FAN_IN))
+        .groupBy(F.trunc("transaction_date", "month").alias("month"), "part")
         .agg(row_count().alias("transactions"), *[_sketch(value).alias(name) for name, value in counted.items()])
     )
     periods = F.array(F.coalesce(month_label("month"), F.lit("unknown")), F.lit("all"))

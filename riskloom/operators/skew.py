@@ -1,8 +1,5 @@
 """Finding the keys that hold too many rows for one task."""
 
-import math
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,25 +15,21 @@ PROBE_FRACTION = 0.01
 MIN_SIGHTINGS = 20
 
 
-def _crowded_groups(rows: DataFrame) -> pa.Table:
+def _crowded_groups(rows: DataFrame) -> DataFrame:
     """The groups of a rollup over all columns that need several ``pieces``, with their ``depth`` in the rollup.
 
     Pieces are handed out in proportion to a group's share of the rows, from a budget of ``PIECES_PER_PARTITION``
-    per shuffle partition. The budget bounds the number of such groups, whatever the size of the data.
+    per shuffle partition. The budget bounds the number of such groups at each depth, whatever the size of the data.
     """
-    budget, levels = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), len(rows.columns)
-    largest = (
+    budget = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    groups = (
         rows.sample(PROBE_FRACTION, seed=0)
         .rollup(rows.columns)
-        .agg(F.expr("count(*) AS size"), F.expr(f"{levels} - bit_count(grouping_id()) AS depth"))
-        .orderBy(F.desc("size"))
-        .limit(1 + levels * budget)
-        .toArrow()
+        .agg(F.expr("count(*) AS sightings"), F.expr(f"{len(rows.columns)} - bit_count(grouping_id()) AS depth"))
+        .where(F.col("sightings") >= MIN_SIGHTINGS)
     )
-    sizes = largest["size"].to_pylist()
-    probed = max(sizes, default=0)
-    pieces = [math.ceil(budget * size / probed) for size in sizes if size >= MIN_SIGHTINGS and budget * size > probed]
-    return largest.slice(0, len(pieces)).append_column("pieces", pa.array(pieces, pa.int64()))
+    share = F.col("sightings") / groups.agg(F.max("sightings")).scalar()
+    return groups.withColumn("pieces", F.ceil(share * budget)).where("pieces > 1")
 
 
 class HotKeys:
@@ -48,7 +41,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: str, along: str | None = None):
         probed = rows.select(F.col(key).alias("hot_key"), *([along] if along else []))
-        groups = _crowded_groups(probed)
+        groups = _crowded_groups(probed).toArrow()
         depths = groups["depth"].to_numpy()
         self.key, self.clumped = key, 2 in depths
         self._pieces = groups.filter(depths == 1).select(["hot_key", "pieces"])

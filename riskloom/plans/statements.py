@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 # DuckDB divides in doubles. The first cast takes their noise away, so that the second sees an exact half as one.
+# That holds up to about a million; above it, a statement can be a cent off where the job is exact.
 _FIGURE = "DECIMAL(31, 9)::DECIMAL(22, 2)"
 
 

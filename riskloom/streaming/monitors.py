@@ -89,9 +89,10 @@ def stream_account_actions(
     job = StreamJob(spark, source, output, "account_actions", pace)
     key = ["customer_key", "account_key"]
     transactions = job.read("fact_transactions", [*key, "is_flagged", "amount_usd", "transaction_date"])
-    exposure = exposure_by_account(transactions)
+    # Flags are summed as they come, so a stray negative one can take an account off the list again.
+    exposure = exposure_by_account(transactions, F.expr("sum(greatest(is_flagged, 0)) AS positive_flags"))
     actions = with_recommended_action(
-        exposure.where(F.col("flagged_transactions") >= min_flagged).select(
+        exposure.where(F.col("positive_flags") >= min_flagged).select(
             *key,
             "total_transactions",
             "flagged_transactions",
@@ -99,7 +100,8 @@ def stream_account_actions(
             or_zero("flagged_amount").alias("flagged_amount"),
         )
     )
-    table = UpsertTable(spark, f"{job.folder}/actions", actions.schema, key)
+    listed = f"flagged_transactions >= {min_flagged}"
+    table = UpsertTable(spark, f"{job.folder}/actions", actions.schema, key, live=listed)
     job.run(actions, table.upsert, "update")
     return table.read()
 

@@ -1,5 +1,8 @@
 """Streams give the same result whatever the arrival order, the batch sizes, and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,11 +21,12 @@ ALL_AT_ONCE = Pace(batches=1)
 
 
 def deliver(source, **tables: list[dict]) -> None:
-    """Drop one more file into each table's folder."""
+    """Drop one more file into each table's folder. It is hidden from Spark until it is complete."""
     for table, rows in tables.items():
         folder = source / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(arrow_table(table, rows), folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def run_until_crash(monkeypatch, run) -> None:
@@ -110,3 +114,22 @@ def test_account_action_eases_when_clean_rows_arrive(spark, tmp_path):
     assert values(stream_account_actions(spark, source, output), "recommended_actions") == ["ESCALATE TO COMPLIANCE"]
     deliver(source, fact_transactions=payments(30, is_flagged=0))
     assert values(stream_account_actions(spark, source, output), "recommended_actions") == ["FLAG FOR REVIEW"]
+    deliver(source, fact_transactions=payments(is_flagged=-1))
+    assert stream_account_actions(spark, source, output).isEmpty()
+
+
+def test_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    source = tmp_path / "source"
+    deliver(source, fact_transactions=payments(2, transaction_date=EARLY))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_spikes, spark, source, tmp_path / "output", pace=Pace(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(source, fact_transactions=payments(3, transaction_date=EARLY))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "total_transactions") == [5]
