@@ -1,4 +1,4 @@
-"""Cleaned and widened copies of the fact table, for analysts to query directly."""
+"""Cleaned, widened and reordered copies of the fact table."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from riskloom.functions.ordering import ascending
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import first_per_key
 from riskloom.operators.skew import HotKeys
-from riskloom.sources.schemas import TRANSACTION_COLUMNS
+from riskloom.session import run_concurrently
+from riskloom.sources.schemas import TRANSACTION_COLUMNS, WAREHOUSE_TABLES
 from riskloom.sources.storage import Location, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -86,3 +87,20 @@ def enriched_transactions(spark: SparkSession, source: Source, output: Location
     wide = look_up(transactions, **dimensions).selectExpr(*OWN_COLUMNS, "transaction_month", *added)
     folder = warehouse.output_folder(output)
     return replace_table(wide, folder, "enriched_transactions", partition_by=["transaction_month"])
+
+
+def warehouse_by_customer(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+    """Copy the warehouse with its transactions in customer and time order, as a faster source for the other jobs.
+
+    In load order a task meets most customers only once, so an aggregate per customer or account shuffles nearly
+    every row. In this order it shuffles about one row for each. Files are cut by size, so a busy customer has many.
+    """
+    warehouse = Warehouse(spark, source)
+    folder = warehouse.output_folder(output)
+    # The input partition tells exact copies apart, so that even they can be cut into several files.
+    order = ["customer_key", "transaction_datetime", "origin"]
+    marked = warehouse.transactions.withColumn("origin", F.spark_partition_id())
+    tables = {name: warehouse.table(name) for name in WAREHOUSE_TABLES}
+    tables["fact_transactions"] = marked.repartitionByRange(*order).sortWithinPartitions(order).drop("origin")
+    run_concurrently(spark, lambda name: replace_table(tables[name], folder, name), tables)
+    return Warehouse(spark, folder).transactions

@@ -10,7 +10,7 @@ from riskloom.functions.text import digits, folded
 from riskloom.networks.links import member, payment_links
 from riskloom.operators.graph import linked_groups
 from riskloom.operators.joins import look_up
-from riskloom.session import shuffle_partitions
+from riskloom.session import fixed_partitions
 from riskloom.sources.storage import Workspace, materialize
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -92,7 +92,7 @@ def _shared_customers(links: DataFrame) -> DataFrame:
         "customers",
     )
     tile = ["customer_key", "block_a", "block_b"]
-    partitions = shuffle_partitions(links.sparkSession)
+    partitions = fixed_partitions(links.sparkSession)
     side_a = tiled.toDF("customer_key", "block_a", "block_b", "merchant_a", "customers_a")
     side_b = tiled.toDF("customer_key", "block_b", "block_a", "merchant_b", "customers_b")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import fits_broadcast, look_up
 from riskloom.operators.skew import SALT, HotKeys
-from riskloom.session import broadcast_limit, shuffle_partitions
+from riskloom.session import broadcast_limit, fixed_partitions, shuffle_partitions
 from riskloom.sources.storage import Workspace
 
 # What a node's key and a few numbers take up in a broadcast.
@@ -77,12 +77,12 @@ class Adjacency:
 
     def __init__(self, links: DataFrame, source: str, target: str | None = None):
         self._source, self._links, self._hubs = source, links, None
-        partitions = shuffle_partitions(links.sparkSession)
+        spark = links.sparkSession
         if not _has_few_nodes(links, source):
             self._hubs = HotKeys(links, source)
-            self._cache(self._hubs.scatter(links).repartition(partitions, source, SALT))
+            self._cache(self._hubs.scatter(links).repartition(shuffle_partitions(spark), source, SALT))
         elif target:
-            self._cache(links.repartition(partitions, target).sortWithinPartitions(target))
+            self._cache(links.repartition(fixed_partitions(spark), target).sortWithinPartitions(target))
 
     def __enter__(self) -> "Adjacency":
         return self

@@ -62,6 +62,10 @@ def fan_out(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(table):
         return totals.join(F.broadcast(table), key, "left")
     keyed = table.where(F.col(key).isNotNull())
+    if fits_broadcast(totals):
+        # A short list first picks its rows out of the table, which then need not be shuffled whole.
+        totals = scratch(totals)
+        keyed = keyed.join(F.broadcast(totals), key, "left_semi")
     hot = HotKeys(keyed, key)
     if not hot:
         return totals.join(keyed, key, "left")

@@ -30,6 +30,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for stream state and cached layouts, which adaptive execution cannot merge.
+
+    On a single machine, more of them than cores only add overhead.
+    """
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else partitions
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if the session forbids broadcasts."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from riskloom.session import session_settings
+from riskloom.session import fixed_partitions, session_settings
 from riskloom.sources.storage import Location, is_complete, is_folder, table_path, write_complete
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -97,7 +97,7 @@ class StreamJob:
 
     def _state_settings(self, partitions: int | None) -> dict[str, str]:
         defaults = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        return defaults | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+        return defaults | {"spark.sql.shuffle.partitions": str(partitions or fixed_partitions(self.spark))}
 
     def _watched_folder(self, table: str) -> str | None:
         if isinstance(self.warehouse.source, Mapping):

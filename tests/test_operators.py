@@ -11,6 +11,7 @@ from riskloom.operators import graph
 from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import literal_rows
 from riskloom.operators.skew import SALT, HotKeys
+from riskloom.session import session_settings
 from riskloom.sources.storage import Workspace
 from tests.comparison import assert_same_rows, values
 
@@ -39,11 +40,13 @@ def test_evenly_spread_keys_are_not_hot(spark):
     assert not HotKeys(spark.range(0), "id")
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "8k"])
 @pytest.mark.parametrize("partitions", [1, 16])
-def test_fanning_out_to_a_hot_key_equals_a_plain_left_join(spark, skewed, without_broadcast, partitions):
+def test_fanning_out_to_a_hot_key_equals_a_plain_left_join(spark, skewed, full_probe, partitions, broadcast_limit):
     totals = literal_rows(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key bigint, label string")
     table = skewed.coalesce(partitions)
-    assert_same_rows(fan_out(totals, table, "key"), totals.join(table, "key", "left"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(fan_out(totals, table, "key"), totals.join(table, "key", "left"))
 
 
 def test_long_chain_is_connected_in_logarithmically_many_rounds(spark, monkeypatch):

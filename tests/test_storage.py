@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.etl.curated import transactions_dedup
 from riskloom.operators.joins import look_up
-from riskloom.session import run_concurrently, session_settings
+from riskloom.session import fixed_partitions, run_concurrently, session_settings
 from riskloom.sources.storage import Workspace, materialize, shared_folder
 
 
@@ -47,6 +47,11 @@ def test_job_refuses_to_write_into_its_source(spark, awkward):
         transactions_dedup(spark, awkward, f"file:{awkward}/")
 
 
+def test_single_machine_has_no_more_fixed_partitions_than_cores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert fixed_partitions(spark) == spark.sparkContext.defaultParallelism
+
+
 def test_session_settings_are_put_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.pivotMaxValues": "5"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

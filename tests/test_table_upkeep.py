@@ -2,13 +2,16 @@
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 from riskloom.etl.corrections import TransactionStore, transactions_upsert, watchlist_refresh
-from riskloom.etl.curated import enriched_transactions, transactions_dedup
+from riskloom.etl.curated import enriched_transactions, transactions_dedup, warehouse_by_customer
 from riskloom.operators.rows import literal_rows
 from riskloom.plans.statements import statement
+from riskloom.session import session_settings
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
+from riskloom.sources.schemas import WAREHOUSE_TABLES
 from riskloom.sources.warehouse import Warehouse
 from tests.builders import arrow_table, read_rows
 from tests.comparison import assert_same_rows, run_sql, values
@@ -87,3 +90,14 @@ def test_enriched_table_has_a_folder_per_month_and_a_rerun_replaces_it(spark, aw
     assert None in months
     assert len(list((tmp_path / "enriched_transactions.parquet").glob("transaction_month=*"))) == len(months)
     assert enriched_transactions(spark, make_source(fact_transactions=[{}]), tmp_path).count() == 1
+
+
+def test_reordered_warehouse_has_the_same_rows_in_customer_order(spark, flooded, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(warehouse_by_customer(spark, flooded, tmp_path), read_rows(flooded, "fact_transactions"))
+    for table in WAREHOUSE_TABLES:
+        assert_same_rows(read_rows(tmp_path, table), read_rows(flooded, table))
+
+    files = sorted((tmp_path / "fact_transactions.parquet").glob("part-*"))
+    keys = [key for file in files for key in values(pq.read_table(file), "customer_key") if key is not None]
+    assert len(files) > 1 and keys == sorted(keys)
