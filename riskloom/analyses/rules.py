@@ -46,15 +46,12 @@ def rule_overlap(
     events = _events(warehouse.transactions, amount_baseline(warehouse.transactions, z_limit).first().lowest_outlier)
     marked = look_up(events, merchant_key=warehouse.shell_merchants, location_key=warehouse.high_risk_locations)
 
-    timeline, max_gap = Timeline(events, "customer_key"), max_gap_minutes * MINUTE
-    shares_instant = (F.col("copies") > 1) | (F.lead("micros").over(timeline.window()) == F.col("micros"))
-    follows_closely = F.col("micros") - F.lag("micros").over(timeline.window()) <= max_gap
-    checks = ("is_night", "is_shell", "is_high_risk", "is_outlier", "is_rapid")
+    checks, max_gap = ["is_night", "is_shell", "is_high_risk", "is_outlier"], max_gap_minutes * MINUTE
     return (
-        timeline.in_slices(marked.drop("merchant_key", "location_key"), max_gap, ["flagged", "flagged_cents"])
-        .withColumn("is_rapid", present("customer_key") & (shares_instant | follows_closely))
-        .where("at_home")
-        .groupBy([holds(check).alias(check) for check in checks])
+        Timeline(events, "customer_key")
+        .with_neighbours(marked, checks, max_gap, summed=["flagged", "flagged_cents"])
+        .withColumn("is_rapid", present("customer_key") & (present("gap") | F.col("shares_instant")))
+        .groupBy([holds(check).alias(check) for check in (*checks, "is_rapid")])
         .agg(
             F.sum("copies").alias("total_transactions"),
             F.sum("flagged").alias("flagged_transactions"),

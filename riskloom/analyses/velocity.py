@@ -1,15 +1,16 @@
 """Velocity checks: customers who transact in quick succession."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.clock import MINUTE, centiminutes, from_micros, longest_rounding_to, to_micros
-from riskloom.functions.exact import CENT, average, cents, dollars, figure, or_zero, ratio
+from riskloom.functions.exact import CENT, average, cents, dollars, figure, ratio
 from riskloom.functions.measures import is_flagged, one_if, present, row_count, volume
 from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import top_rows
-from riskloom.operators.timeline import EARLIER_ROWS, Timeline
+from riskloom.operators.runs import in_long_runs
+from riskloom.operators.timeline import Timeline
 from riskloom.sources.warehouse import Source, Warehouse
 
 
@@ -56,7 +57,7 @@ def rapid_transactions(
         "customer_key", to_micros("transaction_datetime").alias("micros"), "transaction_key", cents().alias("cents")
     )
     timeline = Timeline(events, "customer_key")
-    paired = timeline.with_previous(events, ["transaction_key", "cents"], longest_rounding_to(max_gap_minutes))
+    paired = timeline.with_neighbours(events, ["transaction_key", "cents"], longest_rounding_to(max_gap_minutes))
     frequent = _pair_totals(paired).where(F.col("total_transactions") >= min_pairs)
     names = warehouse.customers.select("customer_key", "full_name", "country", "kyc_status")
     listed = fan_out(top_rows(frequent, "total_transactions", limit), names, "customer_key").select(
@@ -79,25 +80,13 @@ def velocity_windows(
     """Customers with five or more transactions inside a single hour, and their busiest such span.
 
     Every transaction opens a span that includes both of its ends, and of equally busy spans the earliest is shown.
-    A span's totals are the difference of two running totals. A sliding frame would add up every span afresh,
-    which takes quadratic time for a busy customer.
     """
-    span = span_minutes * MINUTE
     summed = {"flagged": one_if(is_flagged()), "amounts": one_if(present("amount_usd")), "cents": cents()}
     events = customer_events(Warehouse(spark, source).transactions, *[c.alias(name) for name, c in summed.items()])
-    timeline = Timeline(events, "customer_key")
-    until_end = timeline.window().rangeBetween(Window.unboundedPreceding, span)
-    before_start = timeline.window().rangeBetween(*EARLIER_ROWS)
-
-    def in_span(name: str) -> Column:
-        return F.sum(name).over(until_end) - or_zero(F.sum(name).over(before_start))
-
-    spans = timeline.in_slices(events, -span, list(summed)).withColumns(
-        {"last_micros": F.max("micros").over(until_end), **{name: in_span(name) for name in ("copies", *summed)}}
-    )
+    spans = Timeline(events, "customer_key").totals_ahead(events, span_minutes * MINUTE, list(summed))
     fullest_then_earliest = F.struct(-F.col("copies"), "micros", "last_micros", "copies", *summed)
     busiest = (
-        spans.where(F.col("at_home") & (F.col("copies") >= min_transactions))
+        spans.where(F.col("copies") >= min_transactions)
         .groupBy("customer_key")
         .agg(F.min(fullest_then_earliest).alias("span"))
     )
@@ -126,8 +115,7 @@ def rapid_bursts(
     events = customer_events(transactions, "merchant_key", "is_flagged", "amount_usd")
     max_gap = longest_rounding_to(max_gap_minutes)
     bursts = (
-        Timeline(events, "customer_key")
-        .in_long_runs(events, max_gap, min_transactions)
+        in_long_runs(events, "customer_key", max_gap, min_transactions)
         .groupBy("customer_key", F.col("run_start").alias("burst_start"))
         .agg(
             from_micros(F.max("micros")).alias("burst_end"),
@@ -150,7 +138,7 @@ def country_hops(spark: SparkSession, source: Source, *, max_gap_minutes: int =
     events = customer_events(warehouse.transactions, "transaction_key", "location_key")
     placed = look_up(events, how="inner", location_key=warehouse.location_countries.where(present("country")))
     timeline = Timeline(events, "customer_key")
-    paired = timeline.with_previous(placed, ["transaction_key", "country"], longest_rounding_to(max_gap_minutes))
+    paired = timeline.with_neighbours(placed, ["transaction_key", "country"], longest_rounding_to(max_gap_minutes))
     return paired.where("gap IS NOT NULL AND country != previous_country").select(
         "customer_key",
         F.col("previous_transaction_key").alias("from_transaction_key"),

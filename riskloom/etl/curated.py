@@ -1,5 +1,7 @@
 """Cleaned, widened and reordered copies of the fact table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,9 +62,10 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
     # Flipping its bits turns the highest key into the first, and unlike negation cannot overflow.
     flipped_key = {"transaction_key": F.bitwise_not("transaction_key")}
     floods = HotKeys(transactions.where(present("transaction_id")), "transaction_id")
-    marked = floods.with_pieces(transactions.withColumns(flipped_key))
-    flooded = first_per_key(marked.where(present("pieces")).drop("pieces"), "transaction_id")
-    return _first_per_id(marked.where("pieces IS NULL")).unionByName(flooded).withColumns(flipped_key)
+    kept = floods.route(
+        transactions.withColumns(flipped_key), ordinary=_first_per_id, hot=partial(first_per_key, key="transaction_id")
+    )
+    return kept.withColumns(flipped_key)
 
 
 def transactions_dedup(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

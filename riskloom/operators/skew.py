@@ -1,10 +1,14 @@
 """Finding the keys that hold too many rows for one task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import shuffle_partitions
 
+Step = Callable[[DataFrame], DataFrame]
+
 SALT = "salt"
 
 # A key is split once it would fill more than this fraction of an average shuffle partition.
@@ -36,14 +40,14 @@ class HotKeys:
     """The values of ``key`` that hold too many of ``rows`` for one task, and into how many pieces each is cut.
 
     It is false when there are none. A caller that means to cut hot keys ``along`` another column learns from
-    ``clumped`` whether even one value of that column is too much.
+    ``clumped`` whether one value of that column would still overfill an average partition.
     """
 
     def __init__(self, rows: DataFrame, key: str, along: str | None = None):
         probed = rows.select(F.col(key).alias("hot_key"), *([along] if along else []))
         groups = _crowded_groups(probed).toArrow()
-        depths = groups["depth"].to_numpy()
-        self.key, self.clumped = key, 2 in depths
+        depths, pieces = groups["depth"].to_numpy(), groups["pieces"].to_numpy()
+        self.key, self.clumped = key, any(pieces[depths == 2] > PIECES_PER_PARTITION)
         self._pieces = groups.filter(depths == 1).select(["hot_key", "pieces"])
 
     def __bool__(self) -> bool:
@@ -56,6 +60,14 @@ class HotKeys:
         pieces = rows.sparkSession.createDataFrame(self._pieces)
         return rows.join(F.broadcast(pieces), F.col(self.key).eqNullSafe(F.col("hot_key")), "left").drop("hot_key")
 
+    def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Put the rows of ordinary keys through one step and those of hot keys through another, and unite them."""
+        if not self:
+            return ordinary(rows)
+        marked = self.with_pieces(rows)
+        calm, busy = (marked.where(f"pieces {test}").drop("pieces") for test in ("IS NULL", "IS NOT NULL"))
+        return ordinary(calm).unionByName(hot(busy))
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add ``salt``: one of the pieces of the row's key.
 

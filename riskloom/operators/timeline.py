@@ -1,157 +1,159 @@
-"""Operators over each key's events in time order, none of which gives one task a busy key's whole history.
+"""Windows over each key's events in time order, none of which gives one task a busy key's whole history.
 
-Events carry their time in a ``micros`` column; see :func:`riskloom.functions.clock.to_micros`.
+Events carry their time in a ``micros`` column; see :func:`riskloom.functions.clock.to_micros`. A history is cut into
+numbered slices, one window each. What a slice needs from outside is lent to it as extra rows, which are not
+``at_home`` there and are dropped once the window has used them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR
 from riskloom.functions.exact import or_zero, whole_part
-from riskloom.functions.measures import present, row_count
+from riskloom.functions.measures import holds, present
 from riskloom.functions.ordering import ascending, sortable_row
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import collapse_copies, stacked
-from riskloom.operators.skew import PIECES_PER_PARTITION, HotKeys
-from riskloom.session import shuffle_partitions
+from riskloom.operators.skew import PIECES_PER_PARTITION, HotKeys, Step
+from riskloom.session import fixed_partitions
 from riskloom.sources.storage import scratch
 
 SLICE = 6 * HOUR
 
-EARLIER_ROWS = (Window.unboundedPreceding, -1)
+STRICTLY_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def _time_slice(micros: Column) -> Column:
     return F.when(present("pieces"), whole_part(micros, SLICE)).otherwise(0)
 
 
-class Timeline:
-    """A way to cut the histories of ``events`` into windows that fit a task, chosen from a probe of them.
-
-    An ordinary key is one window, and a hot key has one per slice of time. Either way the events are shuffled once.
-    Only if a single instant is too much for a task, as with a flood of resends, are they aggregated first. The
-    methods take the events again, so that a caller can join or filter them after the probe.
-    """
-
-    def __init__(self, events: DataFrame, key: str):
-        self.key = key
-        self._hot = HotKeys(events, key, along="micros")
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Slices of equal size in the given order. Spark draws them from a sample, so they are stored to fix them."""
+    ranged = rows.repartitionByRange(PIECES_PER_PARTITION * fixed_partitions(rows.sparkSession), *ascending(*order))
+    return scratch(ranged.withColumn("slice", F.spark_partition_id()))
 
-    def window(self, *tie_breaks: str) -> WindowSpec:
-        """One key's events within one slice, in time order."""
-        return Window.partitionBy(self.key, "slice").orderBy("micros", *ascending(*tie_breaks))
 
-    def in_slices(self, events: DataFrame, reach: int, summed: Sequence[str] = ()) -> DataFrame:
-        """Number the events by ``slice``, and lend each to the slices that begin up to ``reach`` after it.
+def _with_lent(sliced: DataFrame, lent: DataFrame) -> DataFrame:
+    return stacked([sliced.withColumn("at_home", F.lit(True)), lent.withColumn("at_home", F.lit(False))])
 
-        :meth:`window` then sees all events up to ``reach`` before its own, or after them if ``reach`` is negative.
-        ``at_home`` is false for the lent rows, which callers drop once the window has used them. A row stands for
-        ``copies`` events that are equal but for the ``summed`` columns, and holds their totals there.
-        """
-        counted = collapse_copies(events, summed) if self._hot.clumped else events.withColumn("copies", F.expr("1L"))
-        home, furthest = _time_slice(F.col("micros")), _time_slice(F.col("micros") + reach)
-        sliced = self._hot.with_pieces(counted).withColumn("slice", F.explode(F.sequence(home, furthest)))
-        return sliced.withColumn("at_home", F.col("slice") == home).drop("pieces")
 
-    def with_previous(self, events: DataFrame, tie_breaks: Sequence[str], max_gap: int) -> DataFrame:
-        """Add the ``gap`` to the key's preceding event, and that event's ``tie_breaks`` as ``previous_<name>``.
+def _with_adjacent_rows(ranges: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Lend each range's first row to the range before it, and its last row to the range after it."""
+    row = sortable_row(*order)
+    ends = ranges.groupBy("slice").agg(F.min(row).alias("head"), F.max(row).alias("tail"))
+    in_order = Window.orderBy("slice")
+    addressed = ends.withColumns({"before": F.lag("slice").over(in_order), "after": F.lead("slice").over(in_order)})
+    lent = addressed.selectExpr("stack(2, before, head, after, tail) AS (slice, lent)")
+    return _with_lent(ranges, lent.select("slice", *[f"lent.{name}" for name in order]))
 
-        ``gap`` is null, and the other columns meaningless, where no event precedes within ``max_gap``. A row stands
-        for the first of ``copies`` equal events.
-        """
-        events = events.select(self.key, "micros", *tie_breaks)
-        sliced = _in_sorted_ranges(events) if self._hot.clumped else self.in_slices(events, max_gap)
-        previous = {f"previous_{name}": F.lag(name).over(self.window(*tie_breaks)) for name in ("micros", *tie_breaks)}
-        paired = sliced.withColumns(previous).where("at_home")
-        gap = F.expr("micros - previous_micros")
-        return paired.withColumn("gap", F.when(gap <= max_gap, gap)).drop("slice", "at_home", "previous_micros")
 
-    def with_earlier_totals(self, events: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-        """Add the total of each measure over the key's strictly earlier events, 0 without any."""
-        measured, names = events.withColumns(dict(measures)), list(measures)
-        if not self._hot.clumped:
-            return self._running_totals(measured, names)
-        totals = self._running_totals(collapse_copies(measured.select(self.key, "micros", *names), names), names)
-        instant = F.struct(self.key, "micros").alias("instant")
-        return look_up(events.select("*", instant), instant=totals.select(instant, *names)).drop("instant")
-
-    def in_long_runs(self, events: DataFrame, max_gap: int, min_events: int) -> DataFrame:
-        """The events in runs of at least ``min_events`` with no gap above ``max_gap``, each with its ``run_start``.
-
-        A hot key's runs are found on :func:`time_cells`, and its events then meet their run by cell. A run that
-        lasts for months thus stays spread over many tasks.
-        """
+class Timeline:
+    """A way to cut the histories of ``events`` into slices that fit a task, chosen from a probe of them.
 
-        def in_long_run(spans: DataFrame) -> DataFrame:
-            size = F.sum("events").over(Window.partitionBy(self.key, "run_start"))
-            return with_run_start(spans, self.key, max_gap).withColumn("size", size).where(F.col("size") >= min_events)
+    An ordinary key is one slice, and a hot key has one per six hours. Either way its events are shuffled once. If
+    even six hours are too much for a task, the hot keys' equal events are counted and the rest cut into ranges of
+    equal size, which costs two more shuffles of those keys.
 
-        marked, shown = self._hot.with_pieces(events), [*events.columns, "run_start"]
-        as_spans = {"first_micros": F.col("micros"), "last_micros": F.col("micros"), "events": F.lit(1)}
-        ordinary = in_long_run(marked.where("pieces IS NULL").withColumns(as_spans)).select(shown)
-        if not self._hot:
-            return ordinary
+    The methods take the events again, so that a caller can join or filter them after the probe.
+    """
 
-        def cell_of(micros: str) -> Column:
-            return F.struct(self.key, whole_part(micros, max_gap).alias("number")).alias("cell")
+    def __init__(self, events: DataFrame, key: str):
+        self._key = key
+        self._hot = HotKeys(events.withColumn("slice", whole_part("micros", SLICE)), key, along="slice")
 
-        busy = marked.where(present("pieces")).drop("pieces")
-        cells = in_long_run(time_cells(busy, self.key, max_gap)).select(cell_of("first_micros"), "run_start")
-        return ordinary.unionByName(look_up(busy.select("*", cell_of("micros")), "inner", cell=cells).select(shown))
+    def with_neighbours(
+        self, events: DataFrame, tie_breaks: Sequence[str], max_gap: int, summed: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each event with the ``gap`` to its predecessor, that one's ``previous_<tie break>``, and ``shares_instant``.
 
-    def _running_totals(self, events: DataFrame, measures: Sequence[str]) -> DataFrame:
-        """Each slice of a hot key opens with an extra row that carries the totals of the slices before it."""
-        sliced = self._hot.with_pieces(events).withColumn("slice", _time_slice(F.col("micros")))
-        earlier_slices = Window.partitionBy(self.key).orderBy("slice").rowsBetween(*EARLIER_ROWS)
-        openings = (
-            sliced.where(present("pieces"))
-            .groupBy(self.key, "slice")
-            .agg(F.expr("min(micros) - 1 AS micros"), *[F.sum(name).alias(name) for name in measures])
-            .withColumns({name: F.sum(name).over(earlier_slices) for name in measures})
+        ``gap`` is null, and the predecessor's columns meaningless, where no event precedes within ``max_gap``. A row
+        stands for the first of ``copies`` events that are equal in time and tie breaks, and holds their ``summed``.
+        """
+        order = [self._key, "micros", *tie_breaks]
+        sliced = self._cut(
+            events.select(*order, *summed),
+            by_time=lambda rows: self._in_time_slices(rows, reach=max_gap),
+            by_range=lambda rows: _with_adjacent_rows(_in_ranges(collapse_copies(rows, summed), order), order),
         )
-        earlier_events = self.window().rangeBetween(*EARLIER_ROWS)
-        totals = {name: or_zero(F.sum(name).over(earlier_events)) for name in measures}
-        return _with_lent(sliced, openings).withColumns(totals).where("at_home").select(events.columns)
-
-
-def _with_lent(sliced: DataFrame, lent: DataFrame) -> DataFrame:
-    return stacked([sliced.withColumn("at_home", F.lit(True)), lent.withColumn("at_home", F.lit(False))])
+        window = self._window(*tie_breaks)
+        previous = {f"previous_{name}": F.lag(name).over(window) for name in order[1:]}
+        paired = sliced.withColumns(previous | {"next_micros": F.lead("micros").over(window)}).where("at_home")
+        gap = F.expr("micros - previous_micros")
+        shares_instant = holds(F.expr("copies > 1 OR micros IN (previous_micros, next_micros)"))
+        described = paired.withColumns({"gap": F.when(gap <= max_gap, gap), "shares_instant": shares_instant})
+        return described.drop("slice", "at_home", "previous_micros", "next_micros")
 
+    def with_earlier_totals(self, events: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+        """Add the total of each measure over the key's strictly earlier events, 0 without any."""
+        names, instant = list(measures), [self._key, "micros"]
+        sums = dict.fromkeys(names, F.sum)
 
-def _in_sorted_ranges(events: DataFrame) -> DataFrame:
-    """Slices of equal size in the order of all columns, which can cut through an instant.
+        def by_time(rows: DataFrame) -> DataFrame:
+            sliced = self._hot.with_pieces(rows).withColumns({**measures, "slice": _time_slice(F.col("micros"))})
+            return self._accumulated(sliced, sums, cut=sliced.where(present("pieces"))).select(*rows.columns, *names)
 
-    Each lends its last event to the next. Spark draws the ranges from a sample, so they are stored to fix them.
-    """
-    order, slices = events.columns, PIECES_PER_PARTITION * shuffle_partitions(events.sparkSession)
-    ranged = collapse_copies(events).repartitionByRange(slices, *ascending(*order))
-    sliced = scratch(ranged.withColumn("slice", F.spark_partition_id()))
-    ends = sliced.groupBy("slice").agg(F.max(sortable_row(*order)).alias("last"))
-    lent = ends.selectExpr(*[f"last.{name}" for name in order], "lead(slice) OVER (ORDER BY slice) AS slice")
-    return _with_lent(sliced, lent)
+        def by_range(rows: DataFrame) -> DataFrame:
+            instants = collapse_copies(rows.withColumns(dict(measures)).select(*instant, *names), names)
+            ranges, at = _in_ranges(instants, instant), F.struct(instant).alias("instant")
+            totals = self._accumulated(ranges, sums, cut=ranges).select(at, *names)
+            return look_up(rows.select("*", at), instant=totals).drop("instant")
 
+        return self._cut(events, by_time, by_range)
 
-def time_cells(events: DataFrame, key: str, max_gap: int) -> DataFrame:
-    """Count each key's ``events`` in cells of the clock that are ``max_gap`` wide.
-
-    No gap inside such a cell can exceed ``max_gap``, so :func:`with_run_start` needs only the cell's
-    ``first_micros`` and ``last_micros``. However busy a key is, the calendar bounds its number of cells.
-    """
-    cells = events.groupBy(key, whole_part("micros", max_gap).alias("cell")).agg(
-        F.min("micros").alias("first_micros"), F.max("micros").alias("last_micros"), row_count().alias("events")
-    )
-    return cells.drop("cell")
+    def totals_ahead(self, events: DataFrame, span: int, summed: Sequence[str]) -> DataFrame:
+        """For each time with events, the span from it to ``span`` later, both ends included.
 
+        A span has its number of ``copies``, the totals of ``summed`` and its ``last_micros``, and may be repeated.
+        Its totals are the difference of two running totals. A sliding frame would add up every span afresh, which
+        takes quadratic time for a busy key.
+        """
+        names = ["copies", *summed]
+
+        def by_time(rows: DataFrame) -> DataFrame:
+            to_end = self._window().rangeBetween(Window.unboundedPreceding, span)
+            to_start = self._window().rangeBetween(*STRICTLY_EARLIER)
+            totals = {name: or_zero(F.sum(name).over(to_end)) - or_zero(F.sum(name).over(to_start)) for name in names}
+            totals["last_micros"] = F.max("micros").over(to_end)
+            return self._in_time_slices(rows, reach=-span).withColumns(totals).where("at_home").drop("slice", "at_home")
+
+        def by_range(rows: DataFrame) -> DataFrame:
+            starts = collapse_copies(rows, summed).selectExpr("*", "micros AS start", "micros AS last_micros")
+            ends = starts.selectExpr(self._key, "start", f"start + {span + 1} AS micros")
+            ranges = _in_ranges(stacked([starts, ends]), [self._key, "micros"])
+            running = self._accumulated(ranges, dict.fromkeys(names, F.sum) | {"last_micros": F.max}, cut=ranges)
+            return running.groupBy(self._key, F.col("start").alias("micros")).agg(
+                F.max("last_micros").alias("last_micros"),
+                *[F.expr(f"sum(if(micros = start, -{name}, {name})) AS {name}") for name in names],
+            )
+
+        return self._cut(events.select(self._key, "micros", *summed), by_time, by_range)
+
+    def _cut(self, events: DataFrame, by_time: Step, by_range: Step) -> DataFrame:
+        return self._hot.route(events, ordinary=by_time, hot=by_range) if self._hot.clumped else by_time(events)
+
+    def _window(self, *tie_breaks: str) -> WindowSpec:
+        return Window.partitionBy(self._key, "slice").orderBy("micros", *ascending(*tie_breaks))
+
+    def _in_time_slices(self, events: DataFrame, reach: int) -> DataFrame:
+        """Lend each event to the slices up to ``reach`` after it, or before it if ``reach`` is negative."""
+        home, furthest = _time_slice(F.col("micros")), _time_slice(F.col("micros") + reach)
+        sliced = self._hot.with_pieces(events).withColumn("slice", F.explode(F.sequence(home, furthest)))
+        return sliced.withColumns({"at_home": F.col("slice") == home, "copies": F.expr("1L")}).drop("pieces")
 
-def with_run_start(spans: DataFrame, key: str, max_gap: int) -> DataFrame:
-    """Chain each key's spans into runs without a gap above ``max_gap``, and add the time of the ``run_start``.
+    def _accumulated(self, sliced: DataFrame, aggregates: Mapping[str, Callable], cut: DataFrame) -> DataFrame:
+        """Replace each column by its aggregate over the key's strictly earlier rows.
 
-    A span is a cell or an earlier run, from ``first_micros`` to ``last_micros``. Spans may overlap.
-    """
-    order = Window.partitionBy(key).orderBy("first_micros")
-    reached = F.max("last_micros").over(order.rowsBetween(*EARLIER_ROWS))
-    opens_run = F.coalesce(F.col("first_micros") - reached > max_gap, F.lit(True))
-    marked = spans.withColumn("run_start", F.when(opens_run, F.col("first_micros")))
-    return marked.withColumn("run_start", F.max("run_start").over(order))
+        ``cut`` are the rows of the keys with several slices. Each of these slices is lent an opening row, which
+        carries the aggregates of the slices before it.
+        """
+        earlier_slices = Window.partitionBy(self._key).orderBy("slice").rowsBetween(*STRICTLY_EARLIER)
+        openings = (
+            cut.groupBy(self._key, "slice")
+            .agg(F.expr("min(micros) - 1 AS micros"), *[total(name).alias(name) for name, total in aggregates.items()])
+            .withColumns({name: total(name).over(earlier_slices) for name, total in aggregates.items()})
+        )
+        earlier_rows = self._window().rangeBetween(*STRICTLY_EARLIER)
+        totals = {name: or_zero(total(name).over(earlier_rows)) for name, total in aggregates.items()}
+        return _with_lent(sliced, openings).withColumns(totals).where("at_home")

@@ -11,7 +11,7 @@ from riskloom.functions.exact import ratio
 from riskloom.functions.measures import holds, is_flagged, present, row_count
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
-from riskloom.operators.timeline import time_cells, with_run_start
+from riskloom.operators.runs import time_cells, with_run_start
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
 from riskloom.sources.storage import Location, Workspace
 from riskloom.sources.warehouse import Source

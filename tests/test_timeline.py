@@ -1,11 +1,14 @@
-"""However a timeline cuts the histories, its results are those of one plain window per key."""
+"""However the histories are cut, the results are those of one plain window per key."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY, HOUR, MINUTE
-from riskloom.operators.timeline import EARLIER_ROWS, Timeline
+from riskloom.functions.exact import or_zero
+from riskloom.operators.runs import in_long_runs
+from riskloom.operators.timeline import STRICTLY_EARLIER, Timeline
+from riskloom.session import session_settings
 from tests.comparison import assert_same_rows
 
 ROWS = 6_000
@@ -15,7 +18,8 @@ CROWDS = {
     "nothing": ("key", "micros", "amount"),
     "key": ("7", "micros", "amount"),
     "null key": ("NULL", "micros", "amount"),
-    "instant": ("7", str(9 * DAY), "id"),
+    "two hours": ("7", f"{9 * DAY} + id * {2 * HOUR // ROWS}L", "amount"),
+    "instant": ("NULL", str(9 * DAY), "id"),
     "everything": ("7", str(9 * DAY), "1"),
 }
 
@@ -36,29 +40,54 @@ def events(spark, request, full_probe):
     return plain.selectExpr(*[f"if(id % 3 = 0, {value}, {name}) AS {name}" for name, value in shared])
 
 
-def test_no_window_holds_a_large_share_of_the_events(events):
-    windows = Timeline(events, "key").in_slices(events, HOUR, summed=["amount"]).groupBy("key", "slice").count()
-    assert windows.agg(F.max("count")).first()[0] < ROWS / 30
+def test_no_task_gets_a_large_share_of_the_events(spark, events):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        paired = Timeline(events, "key").with_neighbours(events, ["amount"], HOUR)
+        tasks = paired.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max("gap")).collect()
+    assert max(task.size for task in tasks) < ROWS / 4
 
 
-def test_every_event_meets_its_predecessor(events):
+def test_every_event_meets_its_neighbours(events):
     order = Window.partitionBy("key").orderBy("micros", F.asc_nulls_last("amount"))
-    neighbours = {"gap": F.col("micros") - F.lag("micros").over(order), "previous_amount": F.lag("amount").over(order)}
-    expected = events.withColumns(neighbours).where(F.col("gap") <= HOUR)
+    gap = F.col("micros") - F.lag("micros").over(order)
+    expected = events.withColumns(
+        {
+            "gap": F.when(gap <= HOUR, gap),
+            "previous_amount": F.when(gap <= HOUR, F.lag("amount").over(order)),
+            "shares_instant": F.count("*").over(by_time().rangeBetween(0, 0)) > 1,
+        }
+    )
 
-    found = Timeline(events, "key").with_previous(events, ["amount"], HOUR)
-    further_copies = found.withColumn("copy", F.expr("explode(array_repeat(0, int(copies - 1)))"))
-    further_copies = further_copies.withColumns({"gap": F.lit(0), "previous_amount": F.col("amount")}).drop("copy")
-    assert_same_rows(found.where("gap IS NOT NULL").union(further_copies).select(expected.columns), expected)
+    found = Timeline(events, "key").with_neighbours(events, ["amount"], HOUR)
+    each_copy = found.withColumn("copy", F.expr("explode(sequence(1, copies))")).withColumns(
+        {
+            "gap": F.expr("if(copy > 1, 0, gap)"),
+            "previous_amount": F.expr("CASE WHEN copy > 1 THEN amount WHEN gap IS NOT NULL THEN previous_amount END"),
+        }
+    )
+    assert_same_rows(each_copy.select(expected.columns), expected)
 
 
 def test_earlier_totals_leave_out_the_same_instant(events):
-    earlier = F.coalesce(F.sum("amount").over(by_time().rangeBetween(*EARLIER_ROWS)), F.lit(0))
+    earlier = or_zero(F.sum("amount").over(by_time().rangeBetween(*STRICTLY_EARLIER)))
     found = Timeline(events, "key").with_earlier_totals(events, {"total": F.col("amount")})
     assert_same_rows(found, events.withColumn("total", earlier))
 
 
-def test_long_runs_reach_across_slices(events):
+def test_totals_ahead_are_those_of_a_sliding_frame(events):
+    ahead = by_time().rangeBetween(0, HOUR)
+    expected = events.withColumns(
+        {
+            "amount": or_zero(F.sum("amount").over(ahead)),
+            "copies": F.count("*").over(ahead),
+            "last_micros": F.max("micros").over(ahead),
+        }
+    )
+    found = Timeline(events, "key").totals_ahead(events, HOUR, ["amount"])
+    assert_same_rows(found.select(expected.columns).distinct(), expected.distinct())
+
+
+def test_long_runs_reach_across_cells(events):
     continues = F.col("micros") - F.lag("micros").over(by_time()) <= 3 * HOUR
     expected = (
         events.withColumn("run_start", F.when(continues, None).otherwise(F.col("micros")))
@@ -66,4 +95,4 @@ def test_long_runs_reach_across_slices(events):
         .withColumn("size", F.count("*").over(Window.partitionBy("key", "run_start")))
         .where("size >= 3")
     )
-    assert_same_rows(Timeline(events, "key").in_long_runs(events, 3 * HOUR, 3), expected.drop("size"))
+    assert_same_rows(in_long_runs(events, "key", 3 * HOUR, 3), expected.drop("size"))
