@@ -13,7 +13,7 @@ from riskloom.networks.links import SIDES, member, payment_links
 from riskloom.operators.graph import Adjacency
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
-from riskloom.sources.storage import Workspace, materialize
+from riskloom.sources.storage import Workspace, materialize, scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
 ROUNDS_PER_CHECKPOINT = 5
@@ -98,7 +98,7 @@ def compromise_points(
         .agg(F.min("micros").alias("onset"))
     )
     visits = events.where(present("merchant_key") & ~holds(is_flagged())).drop("is_flagged", "fraud_type")
-    suspects = materialize(
+    suspects = scratch(
         look_up(visits, how="inner", customer_key=onsets)
         .where(F.expr("onset - micros").between(1, lookback_days * DAY))
         .groupBy("fraud_type", "merchant_key")

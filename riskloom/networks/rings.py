@@ -10,12 +10,13 @@ from riskloom.functions.text import digits, folded
 from riskloom.networks.links import member, payment_links
 from riskloom.operators.graph import linked_groups
 from riskloom.operators.joins import look_up
+from riskloom.operators.rows import collapse_copies
 from riskloom.session import fixed_partitions
-from riskloom.sources.storage import Workspace, materialize
+from riskloom.sources.storage import Workspace, materialize, scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
-# Merchants per side of a tile, which bounds one join group to about a million merchant pairs.
-TILE_SIZE = 1_000
+# Merchants per side of a tile, which bounds one tile to about 100,000 merchant pairs.
+TILE_SIZE = 300
 
 
 def _shell_payments(warehouse: Warehouse, *columns: str) -> DataFrame:
@@ -76,31 +77,38 @@ def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return look_up(members.drop("unverified"), cluster_id=totals).select("customer_key", *totals.columns)
 
 
-def _shared_customers(links: DataFrame) -> DataFrame:
-    """Count the customers of each pair of merchants that has one.
+def _tiles(links: DataFrame) -> DataFrame:
+    """Two baskets of merchants, ``side_a`` and ``side_b``, with the number of customers who have just these baskets.
 
-    Every pair formed here is a row of the result, so none can be avoided. A customer of very many merchants is cut
-    into tiles, which spreads its pairs over the cluster.
+    Most customers have a single basket, which is both sides of their only tile. The merchants of a customer with
+    very many are dealt into several baskets, and every two of those are a tile.
     """
     reach = links.groupBy("customer_key").agg(row_count().alias("merchants")).where("merchants > 1")
-    blocks = F.ceil(F.col("merchants") / TILE_SIZE)
-    tiled = look_up(links, how="inner", customer_key=reach).select(
-        "customer_key",
-        F.pmod(F.xxhash64("merchant_key"), blocks).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
-        "merchant_key",
-        "customers",
+    baskets = (
+        look_up(links, how="inner", customer_key=reach)
+        .withColumn("baskets", F.ceil(F.col("merchants") / TILE_SIZE))
+        .groupBy("customer_key", "baskets", F.pmod(F.xxhash64("merchant_key"), "baskets").alias("own"))
+        .agg(F.sort_array(F.collect_list(F.struct("merchant_key", "customers"))).alias("basket"))
+        .selectExpr("customer_key", "own", "explode(sequence(0, baskets - 1)) AS other", "basket")
     )
-    tile = ["customer_key", "block_a", "block_b"]
-    partitions = fixed_partitions(links.sparkSession)
-    side_a = tiled.toDF("customer_key", "block_a", "block_b", "merchant_a", "customers_a")
-    side_b = tiled.toDF("customer_key", "block_b", "block_a", "merchant_b", "customers_b")
+    side_a, side_b = baskets.toDF("customer_key", "a", "b", "side_a"), baskets.toDF("customer_key", "b", "a", "side_b")
+    return collapse_copies(side_a.join(side_b, ["customer_key", "a", "b"]).select("side_a", "side_b"))
+
+
+def _shared_customers(links: DataFrame) -> DataFrame:
+    """Count the customers of each pair of merchants that has one.
+
+    Every pair formed here is a row of the result, so none can be avoided. But customers with the same merchants
+    form theirs only once, and the tiles of a customer with very many are spread over the cluster.
+    """
+    # On just its grouping columns, Spark would drop this shuffle and merge the small partitions before they expand.
+    tiles = _tiles(links).repartition(fixed_partitions(links.sparkSession), "side_a", "side_b", "copies")
     return (
-        side_a.repartition(partitions, *tile)
-        .join(side_b.repartition(partitions, *tile), tile)
+        tiles.selectExpr("inline(side_a) AS (merchant_a, customers_a)", "side_b", "copies")
+        .selectExpr("merchant_a", "customers_a", "inline(side_b) AS (merchant_b, customers_b)", "copies")
         .where("merchant_a < merchant_b")
         .groupBy("merchant_a", "merchant_b", "customers_a", "customers_b")
-        .agg(row_count().alias("shared_customers"))
+        .agg(F.sum("copies").alias("shared_customers"))
     )
 
 
@@ -109,8 +117,8 @@ def shell_merchant_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
     A high ``overlap_pct``, the shared customers among those of either, suggests one operator behind both.
     """
-    links = materialize(payment_links(_shell_payments(Warehouse(spark, source))).drop("payments"))
+    links = scratch(payment_links(_shell_payments(Warehouse(spark, source))).drop("payments"))
     sizes = links.groupBy("merchant_key").agg(row_count().alias("customers"))
-    pairs = _shared_customers(materialize(look_up(links, merchant_key=sizes)))
+    pairs = _shared_customers(scratch(look_up(links, merchant_key=sizes)))
     either = F.expr("customers_a + customers_b - shared_customers")
     return pairs.withColumn("overlap_pct", percent("shared_customers", either))

@@ -6,7 +6,6 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.measures import row_count
@@ -16,8 +15,8 @@ from riskloom.functions.ordering import ascending, descending, sortable_row
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few constant rows with the given DDL columns. They travel as Arrow, so no Python worker is started."""
     schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    by_column = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(by_column), schema)
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
