@@ -55,6 +55,11 @@ def test_command_line_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_command_line_describes_a_job_and_its_options(capsys):
     cli.main(["describe", "behaviour_shift"])
     assert "--set cutoff=2024-05-01" in capsys.readouterr().out
