@@ -14,7 +14,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
-def _is_plain_scan(table: DataFrame) -> bool:
+def is_plain_scan(table: DataFrame) -> bool:
+    """Whether the table is read as it is stored, with no filter, join or aggregate on the way."""
     plan = table._jdf.queryExecution().optimizedPlan()
     return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
@@ -26,7 +27,7 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     such a table is stored to learn its true size.
     """
     small = fits_broadcast(table)
-    if small or _is_plain_scan(table):
+    if small or is_plain_scan(table):
         return table, small
     stored = scratch(table)
     return stored, fits_broadcast(stored)

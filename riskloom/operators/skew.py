@@ -74,7 +74,8 @@ class HotKeys:
         It comes from the row's values and its input partition. Exact copies are thus spread too, and a retried
         task salts its rows the same way in whatever order it receives them.
         """
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        spread = F.xxhash64(F.spark_partition_id(), *hashable)
         return self.with_pieces(rows).withColumn(SALT, F.coalesce(F.pmod(spread, "pieces"), F.lit(0))).drop("pieces")
 
     def replicate(self, table: DataFrame) -> DataFrame:

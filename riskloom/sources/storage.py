@@ -4,7 +4,6 @@ Intermediate tables go to the shared folder named by ``spark.checkpoint.dir``, s
 """
 
 import os
-import tempfile
 import uuid
 from collections.abc import Sequence
 from contextvars import ContextVar
@@ -16,20 +15,21 @@ from riskloom.session import is_single_machine
 Location = str | os.PathLike
 
 COMPLETE_MARK = "_SUCCESS"
+SCRATCH_VARIABLE = "RISKLOOM_SCRATCH"
 
 _OPEN_WORKSPACE: ContextVar[str | None] = ContextVar("open_workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may go without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_single_machine(spark):
+    """The cluster's checkpoint folder.
+
+    Only a single-machine session may go without naming one. It then uses the folder that its caller put in the
+    environment variable ``RISKLOOM_SCRATCH``, or else its SQL warehouse.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    return (folder or os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -71,6 +71,7 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "work")
+        self._enclosing = _OPEN_WORKSPACE.get()
         self._views: list[str] = []
 
     def __enter__(self) -> "Workspace":
@@ -88,6 +89,10 @@ class Workspace:
         """Materialize ``rows`` until the workspace closes."""
         return materialize(rows, self._folder)
 
+    def hand_over(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows`` to outlast this workspace. They go with the enclosing one, if there is one."""
+        return materialize(rows, self._enclosing)
+
     def keep_as(self, view: str, rows: DataFrame) -> DataFrame:
         """Like :meth:`keep`, and offer the table to SQL under ``view`` in place of any earlier one."""
         self._spark.catalog.dropTempView(view)
