@@ -52,7 +52,8 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    size = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    sizes = size(texts).fill_null(0).to_numpy()
     return pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes))
 
 
@@ -64,10 +65,15 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[pa.Array]:
-    """Like :func:`slices`, for a single column."""
+    """Like :func:`slices`, for a single column of texts or of lists of their token ids."""
     return [texts[start:end] for start, end in _slice_bounds(texts, max_bytes)]
 
 
+def decoded(values: pa.Array) -> list[str]:
+    """The strings in Python. Null counts as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return [value.decode(errors="replace") for value in values.cast(pa.binary()).fill_null(b"").to_pylist()]
+
+
 def flat_bytes(values: pa.Array, suffix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, each followed by ``suffix``, and their offsets. Null counts as empty."""
     joined = pc.binary_join_element_wise(values.cast(pa.binary()).fill_null(b""), suffix, b"")

@@ -8,7 +8,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.batches import GOLDEN, SPACE, numbered, offsets_of
+from riskloom.llm.batches import GOLDEN, SPACE, decoded, numbered, offsets_of
 
 # Sorted hashes, and a value for each.
 HashArray = tuple[np.ndarray, np.ndarray]
@@ -41,17 +41,17 @@ class NGrams:
     """
 
     def __init__(self, texts: pa.Array, order: int):
-        decoded = [text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-        self.has_letter = np.array([any(map(str.isalpha, text)) for text in decoded], bool)
+        strings = decoded(texts)
+        self.has_letter = np.array([any(map(str.isalpha, text)) for text in strings], bool)
         lead = " " * order
-        codes = np.frombuffer("".join(f"{lead}{text} " for text in decoded).encode("utf-32-le"), np.uint32)
+        codes = np.frombuffer("".join(f"{lead}{text} " for text in strings).encode("utf-32-le"), np.uint32)
         present = np.flatnonzero(np.bincount(codes))
         folding = np.zeros(present[-1] + 1, np.uint32)
         folding[present] = [_folded(code) for code in present]
         codes = folding[codes]
 
         # The spaces that lead a text are the context of its first characters, and are not predicted themselves.
-        begins = offsets_of([order + len(text) + 1 for text in decoded])[:-1]
+        begins = offsets_of([order + len(text) + 1 for text in strings])[:-1]
         predicted = codes != SPACE
         predicted[1:] |= codes[:-1] != SPACE
         kept = predicted.copy()

@@ -61,7 +61,10 @@ def _sample(labelled: DataFrame, max_chars: int, workspace: Workspace) -> DataFr
 
 
 def _count(sample: DataFrame, order: int) -> pa.Table:
-    """``lang, ngram, count``, where an n-gram is its code points as bytes."""
+    """``lang, ngram, count``, where an n-gram is its code points as bytes.
+
+    A line counts once. Boilerplate would otherwise be cheapest in whichever language happens to repeat it most.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -71,7 +74,8 @@ def _count(sample: DataFrame, order: int) -> pa.Table:
                 columns = {"lang": pa.repeat(lang, len(counts)), "ngram": pa.array(spelled, pa.binary())}
                 yield pa.record_batch(columns | {"count": counts})
 
-    partial = sample.sortWithinPartitions("lang").mapInArrow(count, "lang string, ngram binary, count long")
+    lines = sample.select("lang", F.explode(F.split("text", "\n")).alias("text")).distinct()
+    partial = lines.sortWithinPartitions("lang").mapInArrow(count, "lang string, ngram binary, count long")
     return partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")).toArrow()
 
 

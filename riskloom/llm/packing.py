@@ -6,6 +6,7 @@ Every piece is a sequence, so a batch drawn from one bucket needs no padding and
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -44,15 +45,19 @@ def decompose(docs: DataFrame, tokenizer: Location, end_id: int, max_length: int
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     ending = end_id.to_bytes(4, "little")
 
+    def pieces_of(doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
+        tokens, data, start = len(ids) + 1, ids.astype("<u4").tobytes() + ending, 0
+        for length in binary_lengths(tokens, max_length):
+            yield doc_id, start, length, tokens, data[4 * start : 4 * (start + length)]
+            start += length
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, documents in TokenIds(definition.value).of(batches):
-            pieces = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), documents):
-                tokens, data, start = len(ids) + 1, ids.astype("<u4").tobytes() + ending, 0
-                for length in binary_lengths(tokens, max_length):
-                    pieces.append((doc_id, start, length, tokens, data[4 * start : 4 * (start + length)]))
-                    start += length
-            yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+        token_ids = None
+        for batch in batches:
+            token_ids = token_ids or TokenIds(definition.value)
+            for part, documents in token_ids.of(batch):
+                pieces = chain.from_iterable(map(pieces_of, part["doc_id"].to_pylist(), documents))
+                yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import read_table, single_spaced, tokenizer_file
 from riskloom.llm.exact_dedup import exact_copies
+from riskloom.llm.extraction import extract_text
 from riskloom.llm.language_id import fit_languages, identify_languages
 from riskloom.llm.packing import bucket_by_length, decompose
+from riskloom.llm.piece_lattice import decode, encode
 from riskloom.llm.quality import fit_log_ratios, judge_quality
 from riskloom.llm.sharding import write_shards
 from riskloom.llm.simhash import near_copies
 from riskloom.llm.substring_dedup import remove_repeats
 from riskloom.sources.storage import Location, new_folder
 
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -59,6 +62,15 @@ def near_duplicates(spark: SparkSession, source: Location) -> DataFrame:
     return near_copies(read_table(spark, source, "documents"))
 
 
+def piece_ids(spark: SparkSession, source: Location, tokenizers: Location | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL, tokenizers)
+    encoded = encode(read_table(spark, source, "documents").select("doc_id", "text"), model)
+    return decode(encoded, model, into="decoded").selectExpr(
+        "doc_id", "ids", "bigint(array_size(ids)) AS n_pieces", "decoded <=> text AS round_trip"
+    )
+
+
 def document_languages(spark: SparkSession, source: Location) -> DataFrame:
     """The language of every document, by models learned from three quarters of them."""
     docs = read_table(spark, source, "documents")
@@ -67,6 +79,12 @@ def document_languages(spark: SparkSession, source: Location) -> DataFrame:
     return identify_languages(docs.select("doc_id", held_out, "text"), fitted).drop("text")
 
 
+def page_texts(spark: SparkSession, source: Location) -> DataFrame:
+    """The article of every web page as plain text, and its length in code points."""
+    extracted = extract_text(read_table(spark, source, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_quality(spark: SparkSession, source: Location) -> DataFrame:
     """Measures and a verdict for every document. The target is the documents labelled as good and not as toxic."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")

@@ -1,13 +1,12 @@
 """Token ids of texts under a ``tokenizers`` definition, with each distinct word of a batch tokenized only once."""
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from riskloom.llm.batches import Words, offsets_of, slices
+from riskloom.llm.batches import Words, decoded, offsets_of, slices
 
 WORDS_PER_CALL = 1_000
 
@@ -20,43 +19,30 @@ def _before_stops(data: np.ndarray) -> np.ndarray:
     return (lowered >= ord("a")) & (lowered <= ord("z")) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
 
 
-def _decoded(values: pa.Array) -> list[str]:
-    return [value.decode(errors="replace") for value in values.cast(pa.binary()).fill_null(b"").to_pylist()]
-
-
 class TokenIds:
     """A tokenizer inside a task. One whose ids depend on the space between words is given whole texts."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-
-    def of(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-        """The batches in slices, each with the ids of every ``text`` in it. No special token is added."""
-        for batch in batches:
-            parts = list(slices([batch]))
-            texts = [part["text"] for part in parts]
-            yield from zip(parts, self._by_word(texts) if self._works_by_word else map(self._whole, texts))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _works_by_word(self) -> bool:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         trial = pa.array([_TRIAL])
-        return np.array_equal(self._whole(trial)[0], next(self._by_word([trial]))[0])
+        self._works_by_word = np.array_equal(self._whole(trial)[0], next(self._by_word([trial]))[0])
+
+    def of(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+        """The batch in slices, each with the ids of every ``text`` in it. No special token is added."""
+        parts = list(slices([batch]))
+        texts = [part["text"] for part in parts]
+        return zip(parts, self._by_word(texts) if self._works_by_word else map(self._whole, texts))
 
     def _whole(self, texts: pa.Array) -> list[np.ndarray]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in _decoded(texts))
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded(texts))
         return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
     def _lexicon(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for start in range(0, len(words), WORDS_PER_CALL):
-            some = _decoded(words[start : start + WORDS_PER_CALL])
+            some = decoded(words[start : start + WORDS_PER_CALL])
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
