@@ -44,7 +44,9 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: str, along: str | None = None):
-        probed = rows.select(F.col(key).alias("hot_key"), *([along] if along else []))
+        # The total has a null key, which Arrow accepts in a struct only if all its fields may be null.
+        nullable_key = F.col(key).cast(rows.schema[key].dataType.simpleString())
+        probed = rows.select(nullable_key.alias("hot_key"), *([along] if along else []))
         groups = _crowded_groups(probed).toArrow()
         depths, pieces = groups["depth"].to_numpy(), groups["pieces"].to_numpy()
         self.key, self.clumped = key, any(pieces[depths == 2] > PIECES_PER_PARTITION)
