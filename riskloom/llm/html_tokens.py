@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A number that is no character, and may be too long for Python to parse.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -65,12 +67,14 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if text and not self._muted:
-            self._text.append(text := unescape(text))
+            self._text.append(text := unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._link_chars += len(text.strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _FRAME or attributes.endswith("/") and tag not in _BLOCKS | _BREAKS | {"a"}:
             return
+        if self._muted == ["p"] and tag in _BLOCKS or self._muted == [tag] and tag in _IMPLIED_ENDS:
+            self._muted.clear()
         if self._muted:
             if len(self._muted) < MAX_DEPTH and (tag in _BLOCKS or tag == self._muted[0]):
                 self._muted.append(tag)

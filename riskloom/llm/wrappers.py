@@ -98,16 +98,20 @@ def _merge_all(nodes: Sequence[Node]) -> Node:
 
 
 def _repetition(nodes: Sequence[Node]) -> Node:
-    """One repeated node for a stretch. With several labels it is a group that has each of them once."""
-    by_label: dict[str, list[Node]] = {}
+    """One repeated node for a stretch. With several labels it is a group that has each of them once.
+
+    The repetition explains why a node was missing from some page. It stays optional only if some turn lacks it.
+    """
+    spelled: list[Node] = []
     for node in nodes:
-        for member in node.children if node.label == GROUP else [node]:
-            by_label.setdefault(member.label, []).append(member)
+        spelled += node.children if node.label == GROUP else [node._replace(optional=False)]
+    by_label: dict[str, list[Node]] = {}
+    for member in spelled:
+        by_label.setdefault(member.label, []).append(member)
     members, optional = list(map(_merge_all, by_label.values())), all(node.optional for node in nodes)
     if len(members) == 1:
         return members[0]._replace(optional=optional, repeated=True)
-    spelled = [member.label for node in nodes for member in (node.children if node.label == GROUP else [node])]
-    if spelled != list(by_label) * (len(spelled) // len(members)):
+    if [member.label for member in spelled] != list(by_label) * (len(spelled) // len(members)):
         members = [member._replace(optional=True) for member in members]
     blocks = None if all(member.blocks is None for member in members) else ()
     return _parent(GROUP, members, max(member.seen for member in members), blocks)._replace(optional=optional)
@@ -186,16 +190,19 @@ def _as_group(node: Node) -> Node:
     return _parent(GROUP, [node], node.seen, None if node.blocks is None else ())._replace(optional=node.optional)
 
 
+def _groups(nodes: Sequence[Node]) -> list[Node]:
+    return [node for node in nodes if node.label == GROUP]
+
+
 def _align(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[Node, ...]:
     if len(ours) == len(theirs) and all(map(alike, ours, theirs)):
         return tuple(map(merge, ours, theirs))
-    groups = [node for node in (*ours, *theirs) if node.label == GROUP]
-    aligned: list[Node] = []
-    for node in _paired(_rolled(ours, groups), _rolled(theirs, groups)):
+    known, aligned = _groups((*ours, *theirs)), []
+    for node in _paired(_rolled(ours, known), _rolled(theirs, known)):
         aligned.append(node)
         while size := _square(aligned):
             aligned[-size:] = [_repetition(aligned[-size:])]
-    return tuple(_bounded(aligned))
+    return tuple(_bounded(_rolled(aligned, _groups(aligned))))
 
 
 def expression(node: Node) -> str:
