@@ -1,11 +1,12 @@
 """Language identification with one character model per language.
 
-A text belongs to the language whose model needs the fewest bits per character for it. It is rejected if even that
-model needs more than texts of its language do, as measured on labelled texts that the model was not fitted on.
+A text belongs to the language whose model needs the fewest bits per character for it. It is rejected if the models
+need more for it than for texts of their own languages, as measured on labelled texts that they were not fitted on.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import slices, sums_between, text_slices
+from riskloom.llm.batches import offsets_of, slices, sums_between, text_slices
 from riskloom.llm.corpus import unpacked, whole_row, working_tables
 from riskloom.llm.kneser_ney import Model, NGrams, estimate, surprisals
 from riskloom.operators.joins import look_up
@@ -26,6 +27,10 @@ HELD_BACK_EVERY = 5
 MIN_HELD_BACK = 4
 # Short texts vary more. The limit for one of n characters is higher by this many bits over the root of n.
 SHORT_TEXT_ALLOWANCE = 8.0
+# Texts quote other languages. So each model is mixed with this share of all, and for rejection every stretch of
+# this many characters may choose its own language.
+FOREIGN_SHARE = 0.2
+STRETCH_CHARS = 128
 TEMPERATURES = np.geomspace(1, 256, 33)
 
 
@@ -79,11 +84,23 @@ def _count(sample: DataFrame, order: int) -> pa.Table:
     return partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")).toArrow()
 
 
-def _cross_entropies(models: list[Model], ngrams: NGrams) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character by text and language, and the characters of each text."""
-    chars = np.maximum(np.diff(ngrams.offsets), 1)
-    bits = [sums_between(costs[ngrams.found], ngrams.offsets) for costs in surprisals(models, ngrams.distinct)]
-    return np.transpose(bits) / chars[:, None], chars
+class _Costs:
+    """What some texts cost under each model: ``entropies`` by text and language, in bits per one of their ``chars``."""
+
+    def __init__(self, models: list[Model], ngrams: NGrams):
+        chances = np.exp2(-surprisals(models, ngrams.distinct))
+        costs = -np.log2((1 - FOREIGN_SHARE) * chances + FOREIGN_SHARE * chances.mean(axis=0))
+        starts = [np.arange(start, end, STRETCH_CHARS) for start, end in pairwise(ngrams.offsets)]
+        self._stretches = np.concatenate([*starts, ngrams.offsets[-1:]])
+        self._first = offsets_of(list(map(len, starts)))
+        self._bits = np.array([sums_between(cost[ngrams.found], self._stretches) for cost in costs])
+        self.chars = np.maximum(np.diff(ngrams.offsets), 1)
+        self.entropies = np.transpose([sums_between(bits, self._first) / self.chars for bits in self._bits])
+
+    def exceed(self, limits: np.ndarray) -> np.ndarray:
+        """Whether each text costs more than the limits allow, with every stretch in the language that suits it."""
+        excess = (self._bits - np.outer(limits, np.diff(self._stretches))).min(axis=0)
+        return sums_between(excess, self._first) > SHORT_TEXT_ALLOWANCE * np.sqrt(self.chars)
 
 
 def _log_chances(entropies: np.ndarray, chars: np.ndarray, temperature: float) -> np.ndarray:
@@ -93,13 +110,13 @@ def _log_chances(entropies: np.ndarray, chars: np.ndarray, temperature: float) -
 
 
 def _calibrate(held_back: DataFrame, fitted: LanguageModels, false_rejections: float) -> LanguageModels:
-    """A language's limit lies midway to its nearest other language, or higher if its own texts need that."""
+    """A language's limit lies two thirds of the way to the nearest other one, or higher if its texts need that."""
     shared, order = held_back.sparkSession.sparkContext.broadcast(fitted.models), fitted.order
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            entropies, chars = _cross_entropies(shared.value, NGrams(batch["text"], order))
-            yield pa.record_batch({"lang": batch["lang"], "chars": chars, "entropies": entropies.tolist()})
+            costs = _Costs(shared.value, NGrams(batch["text"], order))
+            yield pa.record_batch({"lang": batch["lang"], "chars": costs.chars, "entropies": costs.entropies.tolist()})
 
     known = held_back.where(F.col("lang").isin(fitted.languages))
     scored = known.mapInArrow(score, "lang string, chars long, entropies array<double>").toArrow()
@@ -114,7 +131,7 @@ def _calibrate(held_back: DataFrame, fitted: LanguageModels, false_rejections: f
         own, usual = truth == language, typical[language][language]
         needed = entropies[own, language] - SHORT_TEXT_ALLOWANCE / np.sqrt(chars[own])
         nearest = min((bits[language] for other, bits in typical.items() if other != language), default=2 * usual)
-        limits[language] = max((usual + nearest) / 2, np.quantile(needed, 1 - false_rejections))
+        limits[language] = max((usual + 2 * nearest) / 3, np.quantile(needed, 1 - false_rejections))
     losses = [-_log_chances(entropies, chars, value)[np.arange(len(truth)), truth].mean() for value in TEMPERATURES]
     return LanguageModels(fitted.languages, order, fitted.models, limits, float(TEMPERATURES[np.argmin(losses)]))
 
@@ -146,10 +163,9 @@ def _identify(texts: pa.Array, fitted: LanguageModels) -> pa.StructArray:
     ngrams = NGrams(texts, fitted.order)
     best, score, entropy, beyond = (np.zeros(len(texts), kind) for kind in (int, float, float, bool))
     if fitted.languages:
-        entropies, chars = _cross_entropies(fitted.models, ngrams)
-        best, entropy = entropies.argmin(axis=1), entropies.min(axis=1)
-        score = np.exp2(_log_chances(entropies, chars, fitted.temperature).max(axis=1))
-        beyond = entropy > fitted.limits[best] + SHORT_TEXT_ALLOWANCE / np.sqrt(chars)
+        costs = _Costs(fitted.models, ngrams)
+        best, entropy, beyond = costs.entropies.argmin(axis=1), costs.entropies.min(axis=1), costs.exceed(fitted.limits)
+        score = np.exp2(_log_chances(costs.entropies, costs.chars, fitted.temperature).max(axis=1))
     undetermined = ~ngrams.has_letter | (not fitted.languages)
     found = {
         "lang_pred": pa.array([UNDETERMINED, *fitted.languages]).take(np.where(undetermined, 0, best + 1)),
