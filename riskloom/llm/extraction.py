@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import decoded, slices
 from riskloom.llm.corpus import unpacked, whole_row
 from riskloom.llm.html_tokens import read_page
-from riskloom.llm.main_text import article_blocks
+from riskloom.llm.main_text import main_text
 from riskloom.llm.url_filter import host_of
-from riskloom.llm.wrappers import expression, from_json, merge, to_json
+from riskloom.llm.wrappers import expression, from_json, merge, pattern, to_json
 from riskloom.operators.joins import look_up
 from riskloom.sources.storage import scratch
 
@@ -30,7 +30,7 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=4 << 20):
         wrappers = {}
         for host, html in zip(batch["host"].to_pylist(), decoded(batch["text"])):
-            page, _ = read_page(html)
+            page = pattern(read_page(html)[0])
             wrappers[host] = merge(wrappers[host], page) if host in wrappers else page
         yield pa.record_batch({"host": list(wrappers), "wrapper": list(map(to_json, wrappers.values()))})
 
@@ -63,13 +63,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     parsed = lru_cache(WRAPPERS_AT_HAND)(from_json)
 
-    def main_text(html: str, wrapper: str | None) -> str:
-        page, blocks = read_page(html)
-        return "\n".join(blocks[place] for place in article_blocks(merge(parsed(wrapper), page) if wrapper else page))
+    def extracted(html: str, wrapper: str | None) -> str:
+        return main_text(html, parsed(wrapper) if wrapper else None)
 
     for html, wrappers in batches:
         parts = slices([pa.record_batch({"text": html, "wrapper": wrappers})])
-        texts = (map(main_text, decoded(part["text"]), part["wrapper"].to_pylist()) for part in parts)
+        texts = (map(extracted, decoded(part["text"]), part["wrapper"].to_pylist()) for part in parts)
         yield pa.concat_arrays([pa.array(some, pa.string()) for some in texts])
 
 

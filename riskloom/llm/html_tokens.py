@@ -1,13 +1,14 @@
-"""A web page as a well-nested stream of block tags and texts, which is the wrapper that fits this page alone.
+"""A web page as a well-nested stream of block tags and texts.
 
 Inline markup dissolves into its text. Scripts, styles, controls and hidden elements give no tokens. Missing end
 tags are supplied and stray ones ignored, so any string is a page.
 """
 
 import re
+from dataclasses import dataclass, field
 from html import unescape
 
-from riskloom.llm.wrappers import Node, element, slot
+TEXT = "#text"
 
 # Elements below this depth only separate texts. It bounds the recursion over a wrapper and loses no text.
 MAX_DEPTH = 48
@@ -34,7 +35,7 @@ _IMPLIED_ENDS = {
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s>])(.*?)(?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
            | [!?/][^>]*(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -45,6 +46,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _names(attributes: str) -> tuple[list[str], bool]:
     """An element's classes, id and role without their numbers, and whether it is hidden."""
     if not attributes:
@@ -56,10 +61,20 @@ def _names(attributes: str) -> tuple[list[str], bool]:
     return sorted(set(re.sub(r"\d+", "", names).split())), hidden
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element of a page, labelled with its tag and then its names, or one ``text``: decoded and single-spaced."""
+
+    tag: str
+    label: str
+    children: list["Element"] = field(default_factory=list)
+    text: str = ""
+    link_chars: int = 0
+
+
 class _Reader:
     def __init__(self):
-        self.blocks: list[str] = []
-        self._open: list[tuple[str, str, list[Node]]] = [("body", "body", [])]
+        self._open = [Element("body", "body")]
         self._text: list[str] = []
         self._link_chars, self._in_link, self._too_deep = 0, False, 0
         # The element whose content is being skipped, and the elements that are open within it.
@@ -67,7 +82,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if text and not self._muted:
-            self._text.append(text := unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            self._text.append(text := _decoded(text))
             self._link_chars += len(text.strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -88,12 +103,13 @@ class _Reader:
             self._in_link = "href" in attributes.lower()
         elif tag in _BLOCKS:
             self._end_text()
-            while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
+            while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._end_element()
             if len(self._open) < MAX_DEPTH:
-                self._open.append((tag, " ".join([tag, *names]), []))
+                self._open.append(Element(tag, " ".join([tag, *names])))
+                self._open[-2].children.append(self._open[-1])
             else:
-                self._too_deep += tag == self._open[-1][0]
+                self._too_deep += tag == self._open[-1].tag
 
     def end(self, tag: str) -> None:
         if tag in self._muted:
@@ -103,40 +119,37 @@ class _Reader:
             self._in_link = False
         elif tag in _BLOCKS:
             self._end_text()
-            if self._too_deep and tag == self._open[-1][0]:
+            if self._too_deep and tag == self._open[-1].tag:
                 self._too_deep -= 1
-            elif any(tag == opened for opened, _, _ in reversed(self._open)):
+            elif any(tag == opened.tag for opened in reversed(self._open)):
                 self._muted.clear()
                 while self._end_element() != tag:
                     pass
 
-    def finish(self) -> Node:
+    def finish(self) -> Element:
         self._end_text()
-        while len(self._open) > 1:
-            self._end_element()
-        return element(*self._open[0][1:])
+        return self._open[0]
 
     def _end_text(self) -> None:
-        if self._text and (block := " ".join("".join(self._text).split())):
-            self._open[-1][2].append(slot(block, min(self._link_chars, len(block)), len(self.blocks)))
-            self.blocks.append(block)
+        if self._text and (text := " ".join("".join(self._text).split())):
+            self._open[-1].children.append(Element(TEXT, TEXT, [], text, min(self._link_chars, len(text))))
         self._text, self._link_chars = [], 0
 
     def _end_element(self) -> str:
-        tag, label, children = self._open.pop()
-        self._open[-1][2].append(element(label, children))
         self._in_link, self._too_deep = False, 0
-        return tag
+        return self._open.pop().tag
 
 
-def read_page(html: str) -> tuple[Node, list[str]]:
-    """The page's tokens, and the texts that its slots refer to: decoded, single-spaced and in page order."""
-    reader, parts = _Reader(), iter(_MARKUP.split(html))
+def read_page(html: str) -> tuple[Element, str]:
+    """The body of a page, and its title."""
+    reader, parts, title = _Reader(), iter(_MARKUP.split(html)), ""
     reader.text(next(parts))
-    for _, closing, tag, attributes, text in zip(*[parts] * 5):
+    for raw_tag, raw_content, closing, tag, attributes, text in zip(*[parts] * 6):
         if closing:
             reader.end(tag.lower())
         elif tag:
             reader.start(tag.lower(), attributes)
+        elif raw_tag and raw_tag.lower() == "title":
+            title = title or " ".join(_decoded(raw_content.partition(">")[2]).split())
         reader.text(text)
-    return reader.finish(), reader.blocks
+    return reader.finish(), title

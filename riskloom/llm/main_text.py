@@ -1,4 +1,4 @@
-"""Choosing the slots of a wrapper that hold a page's article.
+"""Choosing, by the slots of a wrapper, the texts that make up a page's article.
 
 The wrapper knows what its slots usually hold across the host: how much text, how much of it links, and whether it
 ever changes. That finds the article where the markup names nothing, and where it is short on the page at hand.
@@ -7,16 +7,21 @@ ever changes. That finds the article where the markup names nothing, and where i
 import re
 from collections.abc import Iterator
 
-from riskloom.llm.html_tokens import ADVERT_WORDS
-from riskloom.llm.wrappers import GROUP, Node, alike
+from riskloom.llm.html_tokens import ADVERT_WORDS, HEADINGS, TEXT, Element, read_page
+from riskloom.llm.wrappers import Node, match
 
-# A text is part of the template once this many pages, and this share of its host's, have had it in the same slot.
+# Something is part of the template once this many pages, and this share of its host's, have had it in one place.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.25
-# What template text, and text in repeated boxes such as teasers and replies, counts for when the article is sought.
+# What text counts for while the article is sought: in the template, in records such as teasers and replies, and
+# in a box that has the headline or calls itself an article.
 TEMPLATE_WEIGHT = 0.05
-RECORD_WEIGHT = 0.25
+RECORD_WEIGHT = 0.1
+HEADLINE_WEIGHT = 5
 MENU_LINK_SHARE = 0.8
+# The most text in the name above a reply, and in a box with just a headline and a byline.
+LABEL_CHARS = 60
+MASTHEAD_CHARS = 200
 
 _CHROME_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Words in classes, ids and roles that name something around an article.
@@ -28,122 +33,183 @@ _CHROME_WORDS = ADVERT_WORDS | frozenset(
 )
 # A name that begins like this describes what stands beside an element, or the topic of its text.
 _DESCRIPTIVE = re.compile(r"(?:category|has|no|tag|with|without)[-_]")
-_STORY_WORDS = frozenset("article content entry post story".split())
+_STORY_WORDS = frozenset("article body caption code content entry intro lead para post quote story text".split())
 _BOXES = frozenset("article center div form main section td tr".split())
 _LISTS = frozenset("div ol section ul".split())
 
 
-def _words(node: Node) -> set[str]:
-    names = [name for name in node.label.split() if not _DESCRIPTIVE.match(name)]
-    return set(re.findall("[a-z]+", " ".join(names)))
-
-
-def _is_main(node: Node) -> bool:
-    return "main" in node.label.split()
-
-
-def _present(node: Node) -> list[Node]:
-    return [child for child in node.children if child.blocks is not None]
-
-
-def _within(node: Node) -> Iterator[Node]:
-    yield node
-    for child in _present(node):
-        yield from _within(child)
-
-
-def _holds(node: Node, *tags: str) -> bool:
-    return any(inner.tag in tags for inner in _within(node))
-
-
-def _plain_chars(node: Node) -> float:
-    return (node.chars - node.link_chars) / node.seen
-
-
-class _Page:
-    def __init__(self, root: Node):
-        self._root = root
-
-    def _is_template(self, node: Node) -> bool:
-        often = max(TEMPLATE_PAGES, TEMPLATE_SHARE * self._root.seen)
-        return node.constant is not None and not node.repeated and often <= node.seen <= self._root.seen
-
-    def _is_chrome(self, node: Node, in_story: bool) -> bool:
-        words = _words(node) if " " in node.label else {node.label}
-        if node.tag not in _CHROME_TAGS and _CHROME_WORDS.isdisjoint(words):
-            return "header" in words and not in_story and _STORY_WORDS.isdisjoint(words) and not _holds(node, "main")
+class _Part:
+    """An element of a page, with a summary of what it holds and the ``usual`` node of the wrapper for it."""
+
+    def __init__(self, element: Element, matches: dict[Element, Node], pages: int):
+        self.tag, self.label, self.text, self.usual = element.tag, element.label, element.text, matches[element]
+        self.parts = [_Part(child, matches, pages) for child in element.children]
+        self.tags = {self.tag}.union(*(part.tags for part in self.parts))
+        self.chars = len(self.text) + sum(part.chars for part in self.parts)
+        self.link_chars = element.link_chars + sum(part.link_chars for part in self.parts)
+        often = max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)
+        self.is_regular = not self.usual.repeated and often <= self.usual.seen <= pages
+        self.is_template = self.is_regular and self.usual.constant is not None
+        self.weight, self.has_headline = 0.0, False
+
+    def within(self) -> Iterator["_Part"]:
+        yield self
+        for part in self.parts:
+            yield from part.within()
+
+    def outermost(self, tags: frozenset[str] | set[str]) -> Iterator["_Part"]:
+        for part in self.parts:
+            if not tags.isdisjoint(part.tags):
+                yield from [part] if part.tag in tags else part.outermost(tags)
+
+    @property
+    def words(self) -> set[str]:
+        names = [name for name in self.label.split()[1:] if not _DESCRIPTIVE.match(name)]
+        return {self.tag, *re.findall("[a-z]+", " ".join(names))} if names else {self.tag}
+
+    @property
+    def shape(self) -> tuple[str, set[str]]:
+        return self.label, {part.label for part in self.parts}
+
+    @property
+    def is_box(self) -> bool:
+        return self.tag in _BOXES or self.tag == "table" and not self.tags.isdisjoint(("p", "h1", "div", "ul"))
+
+    @property
+    def is_masthead(self) -> bool:
+        """Whether it has the headline and, here as on the usual page, next to nothing else."""
+        usual_chars = self.usual.chars / self.usual.seen
+        return self.has_headline and "p" not in self.tags and max(self.chars, usual_chars) < MASTHEAD_CHARS
+
+    @property
+    def promise(self) -> float:
+        """Its weight here and, in the same proportion to its text, that which it has on the usual page."""
+        growth = (self.usual.chars - self.usual.link_chars) / self.usual.seen / max(self.chars - self.link_chars, 1)
+        return self.weight * (1 + growth) * (HEADLINE_WEIGHT if self.has_headline or self.tag == "article" else 1)
+
+    def records(self) -> list["_Part"]:
+        """Its like boxes that each begin with a short name or a link, as replies and teasers do."""
+        found = [part for part in self.parts if part.tag in ("article", "div", "li") and len(part.parts) > 1]
+        found = [part for part in found if "h1" not in part.tags and part.parts[0].is_label]
+        return found if len(found) > 1 else [part for part in found if part.usual.repeated]
+
+    @property
+    def is_label(self) -> bool:
+        return self.link_chars > self.chars / 2 or self.chars < LABEL_CHARS and self.tags.isdisjoint(("h2", "h3"))
+
+
+def _strip_chrome(box: _Part, page_chars: int, in_story: bool = False) -> None:
+    """Take out what the markup itself names as standing around an article, and lists of links."""
+
+    def is_chrome(part: _Part) -> bool:
+        words = part.words
+        if part.tag in _LISTS and part.link_chars > MENU_LINK_SHARE * part.chars:
+            return "h1" not in part.tags
+        if part.tag not in _CHROME_TAGS and _CHROME_WORDS.isdisjoint(words):
+            return "header" in words and not in_story and _STORY_WORDS.isdisjoint(words)
         # Some sites wrap the whole page in a form, or name the box around the article after its sidebar.
-        most_text = 2 * _plain_chars(node) > _plain_chars(self._root)
-        return not (_holds(node, "main") or most_text and _holds(node, "h1") and _holds(node, "p"))
-
-    def _parts(self, node: Node, in_story: bool = False) -> list[Node]:
-        return [child for child in _present(node) if not self._is_chrome(child, in_story or _is_main(node))]
-
-    def _weight(self, node: Node, parent: Node) -> float:
-        """The usual amount of changing text outside links in the slots that this page fills."""
-        weight = sum(self._weight(part, node) for part in self._parts(node)) if node.children else _plain_chars(node)
-        if node.repeated:
-            is_record = node.tag in ("div", "li") and len(node.children) > 1
-            return weight * max(node.seen / parent.seen * (RECORD_WEIGHT if is_record else 1), 1)
-        return weight * (TEMPLATE_WEIGHT if not node.children and self._is_template(node) else 1)
-
-    def _landmarks(self, node: Node, wanted) -> Iterator[Node]:
-        for part in self._parts(node):
-            yield from [part] if wanted(part) else self._landmarks(part, wanted)
-
-    def _is_box(self, node: Node) -> bool:
-        if node.label == GROUP:
-            return all(map(self._is_box, node.children))
-        return node.tag in _BOXES or node.tag == "table" and _holds(node, "p", "h1", "div", "ul")
-
-    def _descend(self, node: Node) -> Iterator[Node]:
-        """Follow the heaviest box down to where prose outweighs it. Headlines and prose on the way stay."""
-        parts = [(part, self._weight(part, node)) for part in self._parts(node)]
-        best, most = max((pair for pair in parts if self._is_box(pair[0])), key=lambda pair: pair[1], default=(None, 0))
-        if node.repeated or most <= sum(weight for part, weight in parts if not self._is_box(part)):
-            yield node
-            return
-        for part, _ in parts:
-            continues = part.label == best.label == "section" or " " in part.label and alike(part, best)
-            if part is best or continues:
-                yield from self._descend(part)
-            elif not self._is_box(part):
-                yield part
-            else:
-                yield from self._landmarks(part, lambda inner: inner.tag == "h1")
-
-    def regions(self) -> list[Node]:
-        """The nodes that make up the article: the one that the markup names, unless it is a mere teaser."""
-        root = self._root
-        for wanted in (lambda node: node.tag == "article", _is_main):
-            weighed = [(node, self._weight(node, root)) for node in self._landmarks(root, wanted)]
-            named, weight = max(weighed, key=lambda pair: (_holds(pair[0], "h1"), pair[1]), default=(None, 0))
-            if named and (_holds(named, "h1") or named.tag == "main" or 5 * weight >= self._weight(root, root)):
-                if named.tag != "article":
-                    return list(self._descend(named))
-                return [node for node, _ in weighed if alike(node, named)]
-        return list(self._descend(root))
-
-    def slots(self, node: Node, in_article: bool = False) -> Iterator[Node]:
-        """The slots of a region but for menus, chrome and articles within the article, which are comments on it."""
-        if node.blocks:
-            yield node
-        if node.tag in _LISTS and node.link_chars > MENU_LINK_SHARE * node.chars:
-            return
-        in_article |= node.tag == "article"
-        for part in self._parts(node, in_story=in_article):
-            if not (in_article and part.tag == "article" and not _holds(part, "h1")):
-                yield from self.slots(part, in_article)
-
-    def blocks(self) -> list[int]:
-        slots = [slot for region in self.regions() for slot in self.slots(region)]
-        changing = [slot for slot in slots if not self._is_template(slot)]
-        # Where most of an article never changes, the host repeats the article and not a notice.
-        if 2 * sum(slot.chars for slot in changing) > sum(slot.chars for slot in slots):
-            slots = changing
-        return sorted(block for slot in slots for block in slot.blocks)
-
-
-def article_blocks(matched: Node) -> list[int]:
-    """The texts of a page that belong to its article, given its host's wrapper with the page merged in."""
-    return _Page(matched).blocks()
+        return not ({"h1", "p"} <= part.tags and (2 * part.chars > page_chars or "article" in part.tags))
+
+    in_story |= box.tag in ("article", "main") or "p" in {part.tag for part in box.parts} and box.tag != "body"
+    box.parts = [part for part in box.parts if part.text or part.chars and ("main" in part.tags or not is_chrome(part))]
+    for part in box.parts:
+        if part.tags != {part.tag, TEXT} or part.tag == "div":
+            _strip_chrome(part, page_chars, in_story)
+
+
+def _headline(page: _Part, title: str) -> _Part | None:
+    """The changing heading that the title quotes at the greatest length, or else the first main heading."""
+
+    def claim(heading: _Part) -> tuple[int, bool]:
+        text = " ".join(part.text for part in heading.within() if part.text)
+        return len(text) * (text in title and 3 * len(text) > len(title)), heading.tag == "h1"
+
+    best = max((heading for heading in page.outermost(HEADINGS) if not heading.is_template), key=claim, default=None)
+    return best if best and any(claim(best)) else None
+
+
+def _weigh(part: _Part, headline: _Part | None) -> None:
+    for inner in part.parts:
+        _weigh(inner, headline)
+    part.has_headline = part is headline or any(inner.has_headline for inner in part.parts)
+    if part.text:
+        part.weight = (part.chars - part.link_chars) * (TEMPLATE_WEIGHT if part.is_template else 1)
+        return
+    for record in part.records():
+        record.weight *= 1 if record.has_headline else RECORD_WEIGHT
+    part.weight = sum(inner.weight for inner in part.parts)
+
+
+def _continues(part: _Part, best: _Part) -> bool:
+    """Whether a part belongs to the same article as its most promising sibling."""
+    if part.label == best.label == "section":
+        return True
+    if best.has_headline:
+        return part.is_box and part.weight > best.weight and not _STORY_WORDS.isdisjoint(part.words - {part.tag})
+    return not part.is_box or " " in part.label and part.shape == best.shape
+
+
+def _descend(box: _Part) -> Iterator[_Part]:
+    """Follow the most promising box down to where prose outweighs it. The headline and prose on the way stay."""
+    boxes = [part for part in box.parts if part.is_box and not part.is_masthead]
+    best = max(boxes, key=lambda part: part.promise, default=None)
+    if box.tag == "article" or not best or best.promise <= sum(part.promise for part in box.parts if not part.is_box):
+        yield box
+        return
+    for part in box.parts:
+        if part is best:
+            yield from _descend(part)
+        elif _continues(part, best):
+            yield part
+        elif part.has_headline:
+            yield from (heading for heading in part.outermost(HEADINGS) if heading.has_headline)
+
+
+def _regions(page: _Part) -> list[_Part]:
+    """The parts that make up the article: that which the markup names, unless it is a mere teaser."""
+    articles = list(page.outermost({"article"}))
+    named = max(articles, key=lambda part: (part.has_headline, part.promise), default=None)
+    if named and named.has_headline:
+        return [named]
+    return list(_descend(next(page.outermost({"main"}), page)))
+
+
+def _is_inset(part: _Part) -> bool:
+    """Whether a part of an article with paragraphs of its own is something put in: replies, a widget, an advert."""
+    if part.has_headline or part.tag not in ("article", *_LISTS) or not part.parts:
+        return False
+    if part.tag == "article" or 2 * sum(record.chars for record in part.records()) > part.chars:
+        return True
+    if part.parts[0].tag in HEADINGS:
+        return part.parts[0].is_template or len(part.parts) == 1 and part.is_regular
+    is_bare = all(inner.text for inner in part.parts)
+    return is_bare and part.is_regular and " " in part.label and _STORY_WORDS.isdisjoint(part.words)
+
+
+def _texts(parts: list[_Part], without_insets: bool) -> Iterator[_Part]:
+    for part in parts:
+        if part.text:
+            yield part
+        elif not (without_insets and _is_inset(part)):
+            yield from _texts(part.parts, without_insets)
+
+
+def _has_paragraph(part: _Part) -> bool:
+    return "p" in part.tags and not _is_inset(part) and (part.tag == "p" or any(map(_has_paragraph, part.parts)))
+
+
+def main_text(html: str, wrapper: Node | None = None) -> str:
+    """The blocks of a page's article, joined by line feeds. Without a wrapper, the page is its own."""
+    body, title = read_page(html)
+    matches = match(wrapper, body)
+    page = _Part(body, matches, pages=matches[body].seen)
+    _strip_chrome(page, page.chars)
+    _weigh(page, _headline(page, title))
+    regions = _regions(page)
+    inner = [part for region in regions for part in (region.parts if region.tag == "article" else [region])]
+    texts = list(_texts(inner, without_insets=any(map(_has_paragraph, inner))))
+    changing = [text for text in texts if not text.is_template]
+    # Where most of an article never changes, the host repeats the article and not a notice.
+    if 2 * sum(text.usual.chars for text in changing) > sum(text.usual.chars for text in texts):
+        texts = changing
+    return "\n".join(text.text for text in texts)

@@ -13,7 +13,9 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-TEXT, GROUP = "#text", "#group"
+from riskloom.llm.html_tokens import TEXT, Element
+
+GROUP = "#group"
 
 # The most nodes in the unit of a repetition.
 MAX_UNIT = 4
@@ -26,8 +28,8 @@ MAX_SEQUENCE = 48
 class Node(NamedTuple):
     """An element, a group or a text slot, with a summary of all that it has matched.
 
-    ``constant`` is a hash of its content as long as that has always been the same. ``blocks`` is None unless it
-    matched in the page at hand, and then lists the texts of that page that a slot took.
+    ``constant`` is a hash of its content as long as that has always been the same. ``matched`` lists what it
+    stands for in the page at hand.
     """
 
     label: str
@@ -38,38 +40,37 @@ class Node(NamedTuple):
     chars: int
     link_chars: int
     constant: int | None
-    blocks: tuple[int, ...] | None = None
+    matched: tuple[Element, ...] = ()
 
     @property
     def tag(self) -> str:
         return self.label.partition(" ")[0]
 
 
-def slot(text: str, link_chars: int, block: int) -> Node:
-    """The node for one text of a page."""
-    return Node(TEXT, (), False, False, 1, len(text), link_chars, xxh3_64_intdigest(text.encode()), (block,))
-
-
-def element(label: str, children: Sequence[Node]) -> Node:
-    """The node for one element of a page. Its label is its tag and then its names."""
+def pattern(element: Element, traced: bool = False) -> Node:
+    """The expression that matches just one page. If it is ``traced``, its nodes keep what they have ``matched``."""
+    matched, text = (element,) if traced else (), element.text
+    if text:
+        return Node(TEXT, (), False, False, 1, len(text), element.link_chars, xxh3_64_intdigest(text.encode()), matched)
+    children = [pattern(child, traced) for child in element.children]
     if len(children) >= SURE_RUN:
         runs = [list(run) for _, run in groupby(children, lambda node: (node.label, _labels(node)))]
         children = [node for run in runs for node in (run if len(run) < SURE_RUN else [_repetition(run)])]
-    return _parent(label, _bounded(children), 1, ())
+    return _parent(element.label, _bounded(children), 1, matched)
 
 
-def _parent(label: str, children: Sequence[Node], seen: int, blocks: tuple[()] | None) -> Node:
+def _parent(label: str, children: Sequence[Node], seen: int, matched: tuple[Element, ...] = ()) -> Node:
     constants = [child.constant for child in children]
     constant = None if None in constants else xxh3_64_intdigest(repr(constants).encode())
     chars, link_chars = sum(child.chars for child in children), sum(child.link_chars for child in children)
-    return Node(label, tuple(children), False, label == GROUP, seen, chars, link_chars, constant, blocks)
+    return Node(label, tuple(children), False, label == GROUP, seen, chars, link_chars, constant, matched)
 
 
 def _labels(node: Node) -> set[str]:
     return {child.label for child in node.children}
 
 
-def alike(one: Node, other: Node) -> bool:
+def _alike(one: Node, other: Node) -> bool:
     """Whether two nodes have the same label, and each has all the children that the other needs."""
     if one.label != other.label:
         return False
@@ -88,7 +89,7 @@ def merge(one: Node, other: Node) -> Node:
         one.chars + other.chars,
         one.link_chars + other.link_chars,
         one.constant if one.constant == other.constant else None,
-        other.blocks if one.blocks is None else one.blocks + (other.blocks or ()),
+        one.matched + other.matched,
     )
 
 
@@ -113,8 +114,7 @@ def _repetition(nodes: Sequence[Node]) -> Node:
         return members[0]._replace(optional=optional, repeated=True)
     if [member.label for member in spelled] != list(by_label) * (len(spelled) // len(members)):
         members = [member._replace(optional=True) for member in members]
-    blocks = None if all(member.blocks is None for member in members) else ()
-    return _parent(GROUP, members, max(member.seen for member in members), blocks)._replace(optional=optional)
+    return _parent(GROUP, members, max(member.seen for member in members))._replace(optional=optional)
 
 
 def _bounded(nodes: Sequence[Node]) -> Sequence[Node]:
@@ -133,7 +133,7 @@ def _affinity(one: Node, other: Node) -> float:
         return 0
     smaller, larger = sorted((node.chars - node.link_chars) / node.seen + 1 for node in (one, other))
     same_text = one.constant is not None and one.constant == other.constant
-    return 1 + 2 * alike(one, other) + 2 * same_text + smaller / larger
+    return 1 + 2 * _alike(one, other) + 2 * same_text + smaller / larger
 
 
 def _paired(ours: Sequence[Node], theirs: Sequence[Node]) -> Iterator[Node]:
@@ -163,7 +163,7 @@ def _square(nodes: list[Node]) -> int:
     """How many of the last nodes are a unit and its repetition, if a mismatch has put their number in doubt."""
     for unit in range(1, min(MAX_UNIT, len(nodes) // 2) + 1):
         square = nodes[-2 * unit :]
-        if all(map(alike, square, square[unit:])) and any(node.optional or node.repeated for node in square):
+        if all(map(_alike, square, square[unit:])) and any(node.optional or node.repeated for node in square):
             if not all(map(_is_fixed, square[:unit])) and not all(map(_is_fixed, square[unit:])):
                 return 2 * unit
     return 0
@@ -187,7 +187,7 @@ def _rolled(nodes: Sequence[Node], groups: Sequence[Node]) -> Sequence[Node]:
 def _as_group(node: Node) -> Node:
     if node.label == GROUP:
         return node
-    return _parent(GROUP, [node], node.seen, None if node.blocks is None else ())._replace(optional=node.optional)
+    return _parent(GROUP, [node], node.seen)._replace(optional=node.optional)
 
 
 def _groups(nodes: Sequence[Node]) -> list[Node]:
@@ -195,7 +195,7 @@ def _groups(nodes: Sequence[Node]) -> list[Node]:
 
 
 def _align(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[Node, ...]:
-    if len(ours) == len(theirs) and all(map(alike, ours, theirs)):
+    if len(ours) == len(theirs) and all(map(_alike, ours, theirs)):
         return tuple(map(merge, ours, theirs))
     known, aligned = _groups((*ours, *theirs)), []
     for node in _paired(_rolled(ours, known), _rolled(theirs, known)):
@@ -205,6 +205,15 @@ def _align(ours: Sequence[Node], theirs: Sequence[Node]) -> tuple[Node, ...]:
     return tuple(_bounded(_rolled(aligned, _groups(aligned))))
 
 
+def match(wrapper: Node | None, page: Element) -> dict[Element, Node]:
+    """The node of the wrapper that each element of a page falls to, once the wrapper has made room for the page."""
+    own = pattern(page, traced=True)
+    nodes = [merge(wrapper, own) if wrapper else own]
+    for node in nodes:
+        nodes += [child for child in node.children if child.matched or child.label == GROUP]
+    return {element: node for node in nodes for element in node.matched}
+
+
 def expression(node: Node) -> str:
     """A wrapper in the usual notation, such as ``<ul>(<li>#text</li>)+</ul>``."""
     inner = "".join(map(expression, node.children))

@@ -10,9 +10,9 @@ import pytest
 from riskloom.llm import wrappers
 from riskloom.llm.extraction import extract_text, infer_wrappers
 from riskloom.llm.html_tokens import read_page
-from riskloom.llm.main_text import article_blocks
+from riskloom.llm.main_text import main_text
 from riskloom.llm.queries import page_texts
-from riskloom.llm.wrappers import expression, from_json, merge, to_json
+from riskloom.llm.wrappers import expression, from_json, merge, pattern, to_json
 from riskloom.operators.rows import literal_rows
 from tests.builders import read_rows
 from tests.comparison import records, values
@@ -34,6 +34,14 @@ LAYOUTS = {
         <div>{comments}</div><div>{footer}</div>""",
     "layout table": """<table><tr><td colspan=3>{advert}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{aside}
         <tr><td colspan=3>{footer}</table>""",
+    "no box at all": """<header>{menu}</header>{notice}<h1>{title}</h1>{body}<aside>{aside}</aside>
+        <section><h2>Replies</h2>{comments}</section><footer>{footer}</footer>""",
+    "headline from the title": """<title>{title} | Site</title><div class="qa">{menu}</div><main><div class="qb">
+        <h2>{title}</h2><div class="qc">{advert}</div>{body}</div><div class="qd">{comments}</div></main><p>{footer}""",
+    "replies and teasers in articles": """{menu}<article><h1>{title}</h1>{body}<section><h3>Replies</h3>{comments}
+        </section></article><div><article><h3><a href="/">{advert}</a></h3><p>{aside}</p></article></div>""",
+    "grid": """<div class="row"><div class="col">{menu}</div></div><div class="row"><div class="col"><h1>{title}</h1>
+        {body}</div><div class="col"><p>{aside}</p></div></div><div class="row"><div class="col">{comments}</div></div>""",
 }
 
 
@@ -65,12 +73,7 @@ def site(layout: str, pages: int, seed: int = 0) -> list[tuple[str, str]]:
 
 
 def wrapper_of(*pages: str) -> wrappers.Node:
-    return from_json(to_json(reduce(merge, (read_page(page)[0] for page in pages))))
-
-
-def main_text(html: str, wrapper: wrappers.Node | None = None) -> str:
-    page, blocks = read_page(html)
-    return "\n".join(blocks[place] for place in article_blocks(merge(wrapper, page) if wrapper else page))
+    return from_json(to_json(reduce(merge, (pattern(read_page(page)[0]) for page in pages))))
 
 
 @pytest.mark.parametrize(
@@ -124,6 +127,12 @@ def test_odd_markup(html, text):
     assert main_text(html) == main_text(html, wrapper_of(html)) == text
 
 
+def test_wrapper_finds_an_article_that_is_shorter_than_the_sidebar():
+    layout = "<div class='qa'><p>{}</p></div><div class='qb'><p>{}</p></div>"
+    wrapper = wrapper_of(*(layout.format(samples.prose(300, n), samples.prose(30, -n)) for n in range(1, 6)))
+    assert main_text(layout.format("Brief.", samples.prose(30, 0)), wrapper) == "Brief."
+
+
 def test_wrapper_stays_small_when_no_two_pages_are_alike():
     rng = random.Random(0)
 
