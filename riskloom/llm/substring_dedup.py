@@ -12,7 +12,7 @@ Whatever several documents of one slice share is settled in the task that reads
 for it in the shuffle. A passage that is in a third of all documents therefore crowds no bucket.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,7 @@ from riskloom.llm.batches import (
     opened,
     parcels,
     rolling_hashes,
+    run_bounds,
     slices,
     text_slices,
 )
@@ -39,9 +40,9 @@ from riskloom.session import shuffle_partitions
 
 # The index has a bucket for every so much text, which bounds what one call has to hold.
 TEXT_BYTES_PER_BUCKET = 16 << 20
-MIN_BUCKETS_PER_PARTITION = 4
 
 _BLOCK, _PROBE, _SETTLED = 0, 1, 2
+_SPAN_COLUMNS = "row_key struct<doc_id: long, text_key: long>, spans array<struct<start: int, end: int>>"
 _ID_RANGE = np.iinfo(np.int64)
 
 
@@ -57,9 +58,19 @@ def _latest(groups: np.ndarray, count: int, doc_ids: np.ndarray) -> np.ndarray:
     return found
 
 
+def _has_earlier(digests: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    groups, count = numbered(digests)
+    return _earliest(groups, count, doc_ids)[groups] < doc_ids
+
+
+def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    _, firsts = np.unique(np.column_stack([batch["doc_id"], batch["text_key"]]), axis=0, return_index=True)
+    return batch if len(firsts) == len(batch) else batch.take(firsts)
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The two passes over the texts, which deal their findings out to ``buckets``."""
+    """The steps of the search. Each deals its findings out to ``buckets`` for the next, by content or by document."""
 
     window: int
     buckets: int
@@ -73,14 +84,19 @@ class _Search:
         return starts, rolling_hashes(words.hashes(), self.block)[starts]
 
     def _bucket(self, hashes: np.ndarray, doc_ids: np.ndarray, settled: np.ndarray) -> np.ndarray:
-        """A settled entry only passes through its bucket, so it goes by its document and not by its content."""
+        """A settled entry only passes through its bucket, so its document helps to spread it."""
         routes = hashes.copy()
-        routes[settled] = mixed(doc_ids[settled].astype(np.uint64))
+        routes[settled] ^= mixed(doc_ids[settled].astype(np.uint64))
         return (routes >> 32) * np.uint64(self.buckets) >> 32
 
+    def _by_document(self, **columns: np.ndarray) -> pa.Table:
+        distinct = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([])
+        columns = {name: distinct[name].to_numpy() for name in columns}
+        return pa.table(parcels(mixed(columns["doc_id"].astype(np.uint64)) % np.uint64(self.buckets), **columns))
+
     def blocks_and_probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Within its bucket a stretch goes by a 32-bit ``key``. A false hit only costs an extension that fails."""
-        for batch in slices(batches):
+        for batch in map(_distinct_rows, slices(batches)):
             words = Words(batch["text"])
             starts, hashes = self._stretches(words)
             owners = words.owner[starts]
@@ -100,9 +116,20 @@ class _Search:
             bucket = self._bucket(hashes, doc_ids, roles == _SETTLED)
             yield parcels(bucket, role=roles, key=hashes.astype(np.int32), doc_id=doc_ids)
 
+    def hits(self, bucket: pa.Table) -> pa.Table:
+        """The probes that met a block of an earlier document, and the blocks that a later document met."""
+        roles, keys, doc_ids = opened(bucket, role="u1", key="i4", doc_id="i8")
+        blocks, probes, hit = roles == _BLOCK, roles == _PROBE, roles == _SETTLED
+        index = pc.unique(keys[blocks])
+        slots = pc.index_in(keys, index).fill_null(-1).to_numpy()
+        probes &= slots >= 0
+        hit[probes] = _earliest(slots[blocks], len(index), doc_ids[blocks])[slots[probes]] < doc_ids[probes]
+        hit[blocks] = _latest(slots[probes], len(index), doc_ids[probes])[slots[blocks]] > doc_ids[blocks]
+        return self._by_document(doc_id=doc_ids[hit], key=keys[hit])
+
     def extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every way to extend an anchor to a whole window, from all to the left to all to the right."""
-        for batch in slices(batches):
+        for batch in map(_distinct_rows, slices(batches)):
             words = Words(batch["text"])
             starts, hashes = self._stretches(words)
             is_anchor = pc.is_in(hashes.astype(np.int32), batch["anchors"].flatten())
@@ -124,35 +151,39 @@ class _Search:
                 start=(starts - words.first[owners]).astype(np.int32),
             )
 
+    def confirmed(self, bucket: pa.Table) -> pa.Table:
+        """The extensions that an earlier document offers too."""
+        settled, digests, doc_ids = opened(bucket, settled="?", digest="V16", doc_id="i8")
+        text_keys, starts = opened(bucket, text_key="i8", start="i4")
+        held = settled | _has_earlier(digests, doc_ids)
+        return self._by_document(doc_id=doc_ids[held], text_key=text_keys[held], start=starts[held])
 
-def _has_earlier(digests: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    groups, count = numbered(digests)
-    return _earliest(groups, count, doc_ids)[groups] < doc_ids
+    def chained(self, bucket: pa.Table) -> pa.Table:
+        """Per text, its confirmed windows joined into maximal spans."""
+        columns = opened(bucket, start="i4", text_key="i8", doc_id="i8")
+        order = np.lexsort(columns)
+        starts, text_keys, doc_ids = (column[order] for column in columns)
+        texts = np.union1d(run_bounds(doc_ids), run_bounds(text_keys))
+        runs = np.union1d(texts, np.flatnonzero(np.diff(starts) > self.window) + 1)
+        spans = pa.record_batch({"start": starts[runs[:-1]], "end": starts[runs[1:] - 1] + self.window})
+        keys = pa.record_batch({"doc_id": doc_ids[texts[:-1]], "text_key": text_keys[texts[:-1]]})
+        listed = pa.ListArray.from_arrays(np.searchsorted(runs, texts), spans.to_struct_array())
+        return pa.table({"row_key": keys.to_struct_array(), "spans": listed})
 
 
-def _listed(name: str, values: np.ndarray, **keys: np.ndarray) -> pa.Table:
-    grouped = pa.table({**keys, name: values}).group_by(list(keys), use_threads=False)
-    return grouped.aggregate([(name, "distinct")]).rename_columns({f"{name}_distinct": name})
+def _anchor_lists(bucket: pa.Table) -> pa.Table:
+    doc_ids, keys = opened(bucket, doc_id="i8", key="i4")
+    grouped = pa.table({"doc_id": doc_ids, "key": keys}).group_by("doc_id", use_threads=False)
+    return grouped.aggregate([("key", "distinct")]).rename_columns({"key_distinct": "anchors"})
 
 
-def _hits(bucket: pa.Table) -> pa.Table:
-    """Per document, its probes that met a block of an earlier one and its blocks that a later one met."""
-    roles, keys, doc_ids = opened(bucket, role="u1", key="i4", doc_id="i8")
-    blocks, probes, hit = roles == _BLOCK, roles == _PROBE, roles == _SETTLED
-    index = pc.unique(keys[blocks])
-    slots = pc.index_in(keys, index).fill_null(-1).to_numpy()
-    probes &= slots >= 0
-    hit[probes] = _earliest(slots[blocks], len(index), doc_ids[blocks])[slots[probes]] < doc_ids[probes]
-    hit[blocks] = _latest(slots[probes], len(index), doc_ids[probes])[slots[blocks]] > doc_ids[blocks]
-    return _listed("anchors", keys[hit], doc_id=doc_ids[hit])
+def _parcel_columns(*names: str) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
 
 
-def _confirmed(bucket: pa.Table) -> pa.Table:
-    """Per document, where its extensions start that an earlier document offers too."""
-    settled, digests, doc_ids = opened(bucket, settled="?", digest="V16", doc_id="i8")
-    text_keys, starts = opened(bucket, text_key="i8", start="i4")
-    held = settled | _has_earlier(digests, doc_ids)
-    return _listed("starts", starts[held], doc_id=doc_ids[held], text_key=text_keys[held])
+def _per_bucket(dealt: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    spread = dealt.repartitionById(shuffle_partitions(dealt.sparkSession), "bucket")
+    return spread.groupBy("bucket").applyInArrow(lambda bucket: step(bucket), schema)
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -163,34 +194,22 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    texts = docs.select(row_key(), "text").select("row_key.*", "text").where("doc_id IS NOT NULL")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // TEXT_BYTES_PER_BUCKET, MIN_BUCKETS_PER_PARTITION * shuffle_partitions(spark))
-    search = _Search(window, buckets)
+    search = _Search(window, max(text_bytes // TEXT_BYTES_PER_BUCKET, shuffle_partitions(spark)))
 
     with working_tables(spark) as workspace:
         anchors = workspace.keep(
-            texts.mapInArrow(search.blocks_and_probes, "bucket int, role binary, key binary, doc_id binary")
-            .groupBy("bucket")
-            .applyInArrow(_hits, "doc_id long, anchors array<int>")
-            .groupBy("doc_id")
-            .agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+            texts.mapInArrow(search.blocks_and_probes, _parcel_columns("role", "key", "doc_id"))
+            .transform(_per_bucket, search.hits, _parcel_columns("doc_id", "key"))
+            .transform(_per_bucket, _anchor_lists, "doc_id long, anchors array<int>")
         )
-        anchored = look_up(texts, "inner", doc_id=anchors).withColumn("text_key", row_key()["text_key"])
-        extensions = "bucket int, settled binary, digest binary, doc_id binary, text_key binary, start binary"
-        windows = (
-            anchored.mapInArrow(search.extensions, extensions)
-            .groupBy("bucket")
-            .applyInArrow(_confirmed, "doc_id long, text_key long, starts array<int>")
-            .groupBy("doc_id", "text_key")
-            .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+        return workspace.hand_over(
+            look_up(texts, "inner", doc_id=anchors)
+            .mapInArrow(search.extensions, _parcel_columns("settled", "digest", "doc_id", "text_key", "start"))
+            .transform(_per_bucket, search.confirmed, _parcel_columns("doc_id", "text_key", "start"))
+            .transform(_per_bucket, search.chained, _SPAN_COLUMNS)
         )
-        chained = f"""zip_with(
-            filter(starts, (start, i) -> coalesce(start - get(starts, i - 1) > {window}, true)),
-            filter(starts, (start, i) -> coalesce(get(starts, i + 1) - start > {window}, true)),
-            (first, last) -> named_struct('start', first, 'end', last + {window})
-        )"""
-        return workspace.hand_over(windows.selectExpr("struct(doc_id, text_key) AS row_key", f"{chained} AS spans"))
 
 
 def _remainders(texts: pa.Array, spans: pa.Array) -> Iterator[bytes | None]:
@@ -223,9 +242,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, count_as: str | None = "n_
     Null, empty and short texts stay as they are, and long ones are searched whole. Rows with the same id do not
     count as earlier than each other, and a row without an id neither loses words nor takes any. No rows give none.
     """
+    spans = repeated_spans(docs, window)
     keyed = docs.select(row_key(), whole_row())
-    marked = look_up(keyed, row_key=repeated_spans(docs, window))
-    text = F.col("row.text")
-    remainder = F.arrow_udf(_cut, "string")(F.when(F.col("spans").isNotNull(), text), "spans")
+    remainder = F.arrow_udf(_cut, "string")(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans")
+    rows = look_up(keyed, row_key=spans).withColumn("remainder", remainder)
     removed = F.expr("coalesce(aggregate(spans, 0L, (total, span) -> total + span.end - span.start), 0)")
-    return unpacked(marked, text=F.coalesce(remainder, text), **({count_as: removed} if count_as else {}))
+    return unpacked(rows, text=F.coalesce("remainder", "row.text"), **({count_as: removed} if count_as else {}))
