@@ -16,6 +16,9 @@ from riskloom.operators.joins import look_up
 from riskloom.session import session_settings
 from riskloom.sources.storage import Location, Workspace, table_path
 
+SIEVE_BITS_PER_KEY = 16
+MAX_SIEVE_BITS = 1 << 26
+
 # Once a step is stored, its shuffle files are of no more use, and those of whole texts are as large as the corpus.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -71,6 +74,21 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(columns | {name: value.alias(name) for name, value in added.items()}).values())
 
 
+def sifted(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be in the stored ``table``, and the others, which can skip a join with it.
+
+    The sieve is a broadcast bitmap of the keys' hashes. It has a bounded size, and is left out if it would be full.
+    """
+    bits = min(SIEVE_BITS_PER_KEY * table.count() + 1, MAX_SIEVE_BITS)
+    if bits == MAX_SIEVE_BITS and table.count() > MAX_SIEVE_BITS:
+        return rows, rows.limit(0)
+    bit = f"int(pmod(xxhash64({key}), {bits}))"
+    sieve = table.groupBy(F.expr(f"{bit} div 64 AS word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit} % 64)) AS marks"))
+    tested = rows.join(F.broadcast(sieve), F.expr(f"word = {bit} div 64"), "left")
+    possible = f"bit_get(coalesce(marks, 0L), {bit} % 64) = 1"
+    return tested.where(possible).select(rows.columns), tested.where(f"NOT {possible}").select(rows.columns)
+
+
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are ``kept`` by ``verdicts``, which has a row with a ``row_key`` for each of them.
 

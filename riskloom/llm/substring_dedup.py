@@ -34,7 +34,7 @@ from riskloom.llm.batches import (
     slices,
     text_slices,
 )
-from riskloom.llm.corpus import row_key, unpacked, whole_row, working_tables
+from riskloom.llm.corpus import row_key, sifted, unpacked, whole_row, working_tables
 from riskloom.operators.joins import look_up
 from riskloom.session import shuffle_partitions
 
@@ -204,8 +204,9 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
             .transform(_per_bucket, search.hits, _parcel_columns("doc_id", "key"))
             .transform(_per_bucket, _anchor_lists, "doc_id long, anchors array<int>")
         )
+        suspects, _ = sifted(texts, anchors, "doc_id")
         return workspace.hand_over(
-            look_up(texts, "inner", doc_id=anchors)
+            look_up(suspects, "inner", doc_id=anchors)
             .mapInArrow(search.extensions, _parcel_columns("settled", "digest", "doc_id", "text_key", "start"))
             .transform(_per_bucket, search.confirmed, _parcel_columns("doc_id", "text_key", "start"))
             .transform(_per_bucket, search.chained, _SPAN_COLUMNS)
@@ -243,8 +244,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, count_as: str | None = "n_
     count as earlier than each other, and a row without an id neither loses words nor takes any. No rows give none.
     """
     spans = repeated_spans(docs, window)
-    keyed = docs.select(row_key(), whole_row())
+    suspects, clear = sifted(docs.select(row_key(), whole_row()), spans, "row_key")
     remainder = F.arrow_udf(_cut, "string")(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans")
-    rows = look_up(keyed, row_key=spans).withColumn("remainder", remainder)
+    rows = look_up(suspects, row_key=spans).withColumn("remainder", remainder).unionByName(clear, True)
     removed = F.expr("coalesce(aggregate(spans, 0L, (total, span) -> total + span.end - span.start), 0)")
     return unpacked(rows, text=F.coalesce("remainder", "row.text"), **({count_as: removed} if count_as else {}))
