@@ -13,7 +13,7 @@ from riskloom.networks.links import SIDES, member, payment_links
 from riskloom.operators.graph import Adjacency
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
-from riskloom.sources.storage import Workspace, materialize, scratch
+from riskloom.sources.storage import Workspace, scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
 ROUNDS_PER_CHECKPOINT = 5
@@ -56,7 +56,7 @@ def risk_propagation(spark: SparkSession, source: Source, *, rounds: int = 20, d
                 ]
                 risks = senders[sending].send(earlier_risks).groupBy(f"{side}_key").agg(strength, *received)
             last_senders = earlier_risks.select(*member(sending), F.col("next_risk").alias("risk"))
-            return materialize(risks.select(*member(side), "risk").unionByName(last_senders))
+            return workspace.hand_over(risks.select(*member(side), "risk").unionByName(last_senders))
 
 
 def shell_distance(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +80,7 @@ def shell_distance(spark: SparkSession, source: Source) -> DataFrame:
                 if side == "customer":
                     found.append(level.select("customer_key", F.lit(hops).alias("hops"), "nearest_shell_key"))
                     if level.isEmpty():
-                        return materialize(stacked(found))
+                        return workspace.hand_over(stacked(found))
 
 
 def compromise_points(

@@ -12,7 +12,7 @@ from riskloom.operators.graph import linked_groups
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import collapse_copies
 from riskloom.session import fixed_partitions
-from riskloom.sources.storage import Workspace, materialize, scratch
+from riskloom.sources.storage import Workspace, scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
 # Merchants per side of a tile, which bounds one tile to about 100,000 merchant pairs.
@@ -37,7 +37,7 @@ def fraud_rings(spark: SparkSession, source: Source) -> DataFrame:
         rings = workspace.keep(rings.withColumnRenamed("component", "ring_id"))
         in_rings = look_up(links, merchant_key=rings)
         customers = in_rings.groupBy("customer_key", "ring_id").agg(F.sum("cents").alias("cents"))
-        members = materialize(
+        members = workspace.hand_over(
             customers.select(*member("customer"), "ring_id", "cents").unionByName(
                 rings.select(*member("merchant"), "ring_id"), allowMissingColumns=True
             )
@@ -70,7 +70,7 @@ def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
         clusters = linked_groups(sharing, "customer_key", "contact", workspace)
         unverified = holds(F.col("kyc_status").isin(*policy.UNVERIFIED_KYC))
         statuses = customers.groupBy("customer_key").agg(F.bool_or(unverified).alias("unverified"))
-        members = materialize(clusters.withColumnRenamed("component", "cluster_id").join(statuses, "customer_key"))
+        members = workspace.hand_over(clusters.withColumnRenamed("component", "cluster_id").join(statuses, "customer_key"))
     totals = members.groupBy("cluster_id").agg(
         row_count().alias("cluster_size"), F.count_if("unverified").alias("unverified_customers")
     )

@@ -7,6 +7,8 @@ from riskloom.operators.skew import SALT, HotKeys
 from riskloom.session import broadcast_limit
 from riskloom.sources.storage import scratch
 
+MAX_LISTED_KEYS = 1_000
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -33,27 +35,51 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     return stored, fits_broadcast(stored)
 
 
-def look_up(rows: DataFrame, how: str = "left", like: DataFrame | None = None, **tables: DataFrame) -> DataFrame:
+def look_up(
+    rows: DataFrame, how: str = "left", like: DataFrame | HotKeys | None = None, **tables: DataFrame
+) -> DataFrame:
     """Join ``rows`` to each table on the column that its keyword names: ``look_up(rows, merchant_key=merchants)``.
 
     The result is that of a plain ``left``, ``inner``, ``left_semi`` or ``left_anti`` join. A table is broadcast if
     its size allows. A larger one is shuffled, with the hot keys of ``rows`` salted. Pass only the columns that are
     needed, since salting reads them all.
 
-    A stream cannot be probed for hot keys, so it has to name static rows that it is ``like``.
+    One probe finds the hot keys of all the joins. A caller can spare it by naming cheaper rows that these are
+    ``like``, or the hot keys themselves.
     """
+    measured = {key: _measured(table) for key, table in tables.items()}
+    hot = {like.key: like} if isinstance(like, HotKeys) else {}
+    unprobed = [key for key, (_, small) in measured.items() if not small and key not in hot]
+    hot |= HotKeys.of_each(like if isinstance(like, DataFrame) else rows, unprobed)
     joined = rows
-    for key, given in tables.items():
-        table, small = _measured(given)
+    for key, (table, small) in measured.items():
         if small:
             joined = joined.join(F.broadcast(table), key, how)
-        elif hot := HotKeys(rows if like is None else like, key):
-            joined = hot.scatter(joined).join(hot.replicate(table), [key, SALT], how).drop(SALT, "pieces")
+        elif hot[key]:
+            joined = hot[key].scatter(joined).join(hot[key].replicate(table), [key, SALT], how).drop(SALT, "pieces")
         else:
             joined = joined.join(table, key, how)
     return joined
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, or_null: bool = False) -> DataFrame:
+    """The rows whose whole-number key is in the one column of ``keys``, which should be stored, ``or_null``.
+
+    A short list of keys, or else their range, reaches the scan as a filter, so that sorted files are mostly skipped.
+    """
+    (key,) = keys.columns
+    known, blank = keys.dropna().distinct(), F.isnull(key) & or_null
+    listed = [f"{value}L" for (value,) in known.head(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(blank | F.expr(f"{key} IN ({', '.join(listed)})" if listed else "false"))
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    near = rows.where(blank | F.col(key).between(lowest, highest))
+    if or_null:
+        marked = look_up(near, **{key: known.withColumn("wanted", F.lit(True))})
+        return marked.where(blank | F.col("wanted")).select(rows.columns)
+    return look_up(near, "left_semi", **{key: known}).select(rows.columns)
+
+
 def fan_out(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A plain left join from rows that are already aggregated to a ``table`` whose own keys may be hot.
 

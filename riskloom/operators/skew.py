@@ -1,8 +1,9 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import shuffle_partitions
@@ -19,21 +20,41 @@ PROBE_FRACTION = 0.01
 MIN_SIGHTINGS = 20
 
 
-def _crowded_groups(rows: DataFrame) -> DataFrame:
-    """The groups of a rollup over all columns that need several ``pieces``, with their ``depth`` in the rollup.
+def is_sizeable(rows: Column) -> Column:
+    """Whether a key with so many rows can be hot at all."""
+    return rows * PROBE_FRACTION >= MIN_SIGHTINGS
 
-    Pieces are handed out in proportion to a group's share of the rows, from a budget of ``PIECES_PER_PARTITION``
-    per shuffle partition. The budget bounds the number of such groups at each depth, whatever the size of the data.
-    """
-    budget = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+def _budget(rows: DataFrame) -> int:
+    """The pieces that keys share in proportion to their rows. It bounds the number of hot keys at any size."""
+    return PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _nullable(rows: DataFrame, name: str) -> Column:
+    """Totals have a null key, which Arrow accepts in a struct only if all its fields may be null."""
+    return F.col(name).cast(rows.schema[name].dataType.simpleString())
+
+
+def _crowded_groups(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[pa.Table]:
+    """For each list of columns, the groups that need several ``pieces``, by their first column as ``hot_key``."""
+    columns = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    aliases = {name: f"key_{place}" for place, name in enumerate(columns)}
     groups = (
-        rows.sample(PROBE_FRACTION, seed=0)
-        .rollup(rows.columns)
-        .agg(F.expr("count(*) AS sightings"), F.expr(f"{len(rows.columns)} - bit_count(grouping_id()) AS depth"))
+        rows.select([_nullable(rows, name).alias(alias) for name, alias in aliases.items()])
+        .sample(PROBE_FRACTION, seed=0)
+        .groupingSets([[aliases[name] for name in grouping] for grouping in [*groupings, []]], *aliases.values())
+        .agg(F.expr("count(*) AS sightings"), F.grouping_id().alias("left_out"))
         .where(F.col("sightings") >= MIN_SIGHTINGS)
     )
     share = F.col("sightings") / groups.agg(F.max("sightings")).scalar()
-    return groups.withColumn("pieces", F.ceil(share * budget)).where("pieces > 1")
+    crowded = groups.withColumn("pieces", F.ceil(share * _budget(rows))).where("pieces > 1").toArrow()
+
+    def groups_of(grouping: Sequence[str]) -> pa.Table:
+        left_out = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in grouping)
+        own = crowded.filter(crowded["left_out"].to_numpy() == left_out)
+        return pa.table({"hot_key": own[aliases[grouping[0]]], "pieces": own["pieces"]})
+
+    return list(map(groups_of, groupings))
 
 
 class HotKeys:
@@ -43,14 +64,24 @@ class HotKeys:
     ``clumped`` whether one value of that column would still overfill an average partition.
     """
 
-    def __init__(self, rows: DataFrame, key: str, along: str | None = None):
-        # The total has a null key, which Arrow accepts in a struct only if all its fields may be null.
-        nullable_key = F.col(key).cast(rows.schema[key].dataType.simpleString())
-        probed = rows.select(nullable_key.alias("hot_key"), *([along] if along else []))
-        groups = _crowded_groups(probed).toArrow()
-        depths, pieces = groups["depth"].to_numpy(), groups["pieces"].to_numpy()
-        self.key, self.clumped = key, any(pieces[depths == 2] > PIECES_PER_PARTITION)
-        self._pieces = groups.filter(depths == 1).select(["hot_key", "pieces"])
+    def __init__(self, rows: DataFrame, key: str, along: str | None = None, *, found: pa.Table | None = None):
+        self.key, self.clumped, self._pieces = key, False, found
+        if found is None:
+            self._pieces, *finer = _crowded_groups(rows, [[key], [key, along]] if along else [[key]])
+            self.clumped = any(any(groups["pieces"].to_numpy() > PIECES_PER_PARTITION) for groups in finer)
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, keys: Sequence[str]) -> dict[str, "HotKeys"]:
+        """The hot keys of several columns, from a single pass over the rows."""
+        groups = _crowded_groups(rows, [[key] for key in keys]) if keys else []
+        return {key: cls(rows, key, found=found) for key, found in zip(keys, groups, strict=True)}
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, count: str, all_rows: int) -> "HotKeys":
+        """The hot keys of rows that were counted by key already, and so need no probe."""
+        pieces = F.ceil(F.col(count) / max(all_rows, 1) * _budget(counts)).alias("pieces")
+        sizeable = counts.where(is_sizeable(F.col(count))).select(_nullable(counts, key).alias("hot_key"), pieces)
+        return cls(counts, key, found=sizeable.where("pieces > 1").toArrow())
 
     def __bool__(self) -> bool:
         return self._pieces.num_rows > 0

@@ -110,8 +110,19 @@ def write_complete(rows: DataFrame, path: str, **options: int | str) -> None:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether :func:`write_complete` has finished there."""
-    file_system, mark = _resolve(spark, f"{path}/{COMPLETE_MARK}")
-    return file_system.exists(mark)
+    return exists(spark, f"{path}/{COMPLETE_MARK}")
+
+
+def exists(spark: SparkSession, location: Location) -> bool:
+    """Whether there is a file or a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def stored_bytes(spark: SparkSession, location: Location) -> int:
+    """The size of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
 
 
 def is_folder(spark: SparkSession, location: Location) -> bool:

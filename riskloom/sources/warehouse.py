@@ -1,35 +1,69 @@
 """Access to the input tables, and the one-row-per-key views of the dimensions that many jobs share."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.measures import row_count, total_cents
 from riskloom.functions.text import folded
 from riskloom.sources.schemas import WAREHOUSE_TABLES, stored_schema
-from riskloom.sources.storage import Location, new_folder, qualified, table_path
+from riskloom.sources.storage import Location, Workspace, exists, new_folder, qualified, table_path
 
-Source = Location | Mapping[str, DataFrame]
+Source = Union[Location, Sequence[Location], Mapping[str, DataFrame], "Warehouse"]
+
+# A table that is kept up to date lies in a folder per range of keys. Readers do not see that column.
+KEY_RANGE = "key_range"
 
 
 class Warehouse:
-    """The tables of a source: a folder of ``<table>.parquet``, or DataFrames by table name.
+    """The tables of a source: a folder of ``<table>.parquet``, a list of such folders, or DataFrames by table name.
 
-    A table is opened on first use, so a source needs only the tables that a job reads.
+    Of several folders, the first that has a table supplies it, so a corrected fact table can be laid over the
+    warehouse that it came from. A table is opened on first use, so a source needs only the tables that a job reads.
+    Another warehouse is a source too, and passes on what it has stored.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.source = source
+        self.segment_totals: DataFrame | None = None
+        if isinstance(source, Warehouse):
+            vars(self).update(vars(source))
+
+    @property
+    def folders(self) -> list[Location]:
+        """The folders of the source, which are none if it is made of DataFrames."""
+        if isinstance(self.source, Location):
+            return [self.source]
+        return [] if isinstance(self.source, Mapping) else list(self.source)
+
+    def path_of(self, name: str) -> str | None:
+        """Where a table lies, unless it is a DataFrame."""
+        *overlays, base = [table_path(folder, name) for folder in self.folders] or [None]
+        return next((path for path in overlays if exists(self.spark, path)), base)
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns."""
         schema = stored_schema(name)
         if isinstance(self.source, Mapping):
             return self.source[name].to(schema)
-        return self.spark.read.schema(schema).parquet(table_path(self.source, name))
+        return self.spark.read.schema(schema).parquet(self.path_of(name)).drop(KEY_RANGE)
+
+    def fingerprint(self, *names: str) -> int | None:
+        """A hash of the names, sizes and times of the tables' files; none if the source is made of DataFrames."""
+        if not self.folders:
+            return None
+        files = self.spark.read.load([self.path_of(name) for name in names], "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+    def store(self, workspace: Workspace, *views: str) -> None:
+        """Compute the named views once, for a job that uses them again and again while ``workspace`` is open."""
+        for name in views:
+            setattr(self, name, workspace.keep(getattr(self, name)))
 
     def create_views(self) -> None:
         """Offer the six tables to ``spark.sql`` under their own names, for questions that no job answers."""
@@ -40,7 +74,7 @@ class Warehouse:
         """The folder a job writes to: ``output``, which must not be the source, or else a new shared folder."""
         if output is None:
             return new_folder(self.spark, "output")
-        if isinstance(self.source, Location) and qualified(self.spark, output) == qualified(self.spark, self.source):
+        if any(qualified(self.spark, output) == qualified(self.spark, folder) for folder in self.folders):
             raise ValueError(f"The output folder must differ from the source folder: {output}")
         return os.fspath(output).rstrip("/")
 
@@ -72,6 +106,29 @@ class Warehouse:
     def updates(self) -> DataFrame:
         return self.table("transaction_updates")
 
+    @cached_property
+    def flagged(self) -> DataFrame:
+        """The flagged transactions, with the columns that the reports on exposure use."""
+        flagged = self.transactions.where("is_flagged = 1")
+        return flagged.selectExpr("customer_key", "date_key", "channel", "fraud_type", "amount_usd")
+
+    @cached_property
+    def daily_totals(self) -> DataFrame:
+        """The number of ``transactions`` and of ``amounts``, and their ``cents``, per day and location."""
+        return self.transactions.groupBy("date_key", "transaction_date", "location_key").agg(
+            row_count().alias("transactions"), F.count("amount_usd").alias("amounts"), total_cents().alias("cents")
+        )
+
+    @cached_property
+    def merchant_flags(self) -> DataFrame:
+        """``merchant_key, merchant_rows, is_shell_merchant``: the number of a key's rows and the sum of their marks."""
+        return _flag_per_key(self.merchants, "merchant_key", "is_shell_merchant", "merchant_rows")
+
+    @cached_property
+    def location_flags(self) -> DataFrame:
+        """``location_key, location_rows, is_high_risk_country``, like ``merchant_flags``."""
+        return _flag_per_key(self.locations, "location_key", "is_high_risk_country", "location_rows")
+
     @cached_property
     def shell_merchants(self) -> DataFrame:
         """``merchant_key, is_shell`` for every key that any merchant row marks as a shell."""
@@ -104,6 +161,11 @@ class Warehouse:
         return _labels(self.merchants, "merchant_key", "is_shell_merchant")
 
 
+def _flag_per_key(dimension: DataFrame, key: str, flag: str, rows: str) -> DataFrame:
+    """A repeated key weighs as all its rows do, in one row, so that it cannot multiply the other signals."""
+    return dimension.groupBy(key).agg(row_count().alias(rows), F.sum(flag).alias(flag))
+
+
 def _labels(rows: DataFrame, key: str, flag: str) -> DataFrame:
     label = F.when(F.col(flag).isin(0, 1), F.col(flag))
     return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.max(label).alias(flag))

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import graph
-from riskloom.operators.joins import fan_out, look_up
+from riskloom.operators import graph, joins, skew
+from riskloom.operators.joins import fan_out, look_up, narrowed
 from riskloom.operators.rows import literal_rows
 from riskloom.operators.skew import SALT, HotKeys
 from riskloom.session import session_settings
@@ -35,6 +35,23 @@ def test_salting_spreads_hot_keys_null_keys_and_exact_copies(skewed):
     assert groups.agg(F.max("count")).first()[0] < skewed.count() / 10
 
 
+def test_one_probe_serves_all_joins_of_a_lookup_whatever_their_key_types(spark, skewed, without_broadcast, monkeypatch):
+    probes, probe = [], skew._crowded_groups
+    monkeypatch.setattr(skew, "_crowded_groups", lambda *given: probes.append(probe(*given)) or probes[-1])
+    rows = skewed.withColumn("pair", F.expr("named_struct('value', value, 'sign', 1)"))
+    tables = {name: rows.where("value < 9").select(name, F.lit(1).alias(f"{name}_known")).distinct() for name in rows.columns}
+    joined = look_up(rows, **tables).agg(*[F.count(f"{name}_known") for name in tables]).first()
+    assert tuple(joined) == (10_004, 10_006, 10_006)
+    assert [[len(hot) for hot in found] for found in probes] == [[2, 1, 1]]
+
+
+@pytest.mark.parametrize(("listed", "or_null", "expected"), [(9, False, 10_001), (1, False, 10_001), (1, True, 15_001)])
+def test_narrowing_by_a_list_of_keys_or_by_a_join(spark, skewed, monkeypatch, listed, or_null, expected):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
+    keys = literal_rows(spark, [(0,), (0,), (8,), (None,), (-(2**63),)], "key bigint")
+    assert narrowed(skewed, keys, or_null).count() == expected
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert not HotKeys(spark.range(100_000), "id")
     assert not HotKeys(spark.range(0), "id")
