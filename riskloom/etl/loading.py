@@ -11,6 +11,7 @@ from riskloom.functions.measures import present
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
 from riskloom.session import run_concurrently
+from riskloom.sources.csv_files import CsvExports
 from riskloom.sources.csv_format import is_data_line, typed_rows, with_fault
 from riskloom.sources.schemas import EXPORT_FEEDS, WAREHOUSE_TABLES
 from riskloom.sources.storage import Location, Workspace, replace_table
@@ -81,6 +82,8 @@ def load_rejects(spark: SparkSession, source: Source, output: Location | None =
 
 def load_table(spark: SparkSession, source: Source, table: str, output: Location | None = None) -> DataFrame:
     """Replace one table with the rows of its valid export files, each with the ``line_id`` it came from."""
+    if isinstance(source, CsvExports):
+        source.require([table])
     exports = Warehouse(spark, source)
     feed_of = {name: feed for feed, tables in EXPORT_FEEDS.items() for name in tables}
     folder, lines = exports.output_folder(output), data_lines_for(exports.table(feed_of[table]), table)

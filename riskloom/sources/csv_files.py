@@ -1,7 +1,8 @@
 """CSV export files on disk as the numbered lines that the load jobs read."""
 
 import os
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.sources.schemas import EXPORT_FEEDS, WAREHOUSE_TABLES
-from riskloom.sources.storage import Location, scratch
+from riskloom.sources.storage import Location, matching_paths, scratch
+
+# The endings of export files, in any case. Spark unpacks the compressed ones.
+ENDINGS = (".csv", ".csv.gz", ".csv.bz2", ".csv.deflate")
+# Those of archives that Spark cannot unpack on every machine.
+PACKED_ENDINGS = (".7z", ".br", ".lz4", ".rar", ".snappy", ".tar", ".tar.gz", ".tgz", ".xz", ".zip", ".zst")
 
 
 def numbered_lines(raw: DataFrame) -> DataFrame:
@@ -24,7 +30,7 @@ def numbered_lines(raw: DataFrame) -> DataFrame:
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
         .withColumn("last_line_no", F.sum("lines").over(in_file_order))
-        .withColumn("target_table", F.regexp_extract("file_name", f"^({'|'.join(WAREHOUSE_TABLES)})", 1))
+        .withColumn("target_table", F.regexp_extract(F.lower("file_name"), f"^({'|'.join(WAREHOUSE_TABLES)})", 1))
     )
     line_no = F.expr("last_line_no - (last_id - line_id) AS line_no")
     numbered = lines.join(scratch(splits), ["file_name", "split"])
@@ -32,18 +38,34 @@ def numbered_lines(raw: DataFrame) -> DataFrame:
 
 
 class CsvExports(Mapping[str, DataFrame]):
-    """A source for the load jobs: a folder of UTF-8 files named ``<table>*.csv``, with one record per line."""
+    """A source for the load jobs: a folder of UTF-8 files named ``<table>*.csv``, with one record per line.
+
+    Names may be in any case and have any of the ``ENDINGS``. A load replaces tables, so the folder is refused if it
+    has no export at all, or one that is packed in another way.
+    """
 
     def __init__(self, spark: SparkSession, folder: Location):
         self._spark, self._folder = spark, os.fspath(folder)
 
     def raw_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Each ``line_text`` with its ``file_name`` and the start of its ``split``, at once or as a stream."""
-        lines = reader.text(self._folder, pathGlobFilter="*.csv")
+        in_any_case = re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ",".join(ENDINGS))
+        lines = reader.text(self._folder, pathGlobFilter=f"*{{{in_any_case}}}")
         return lines.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split", "value AS line_text")
 
+    def require(self, tables: Iterable[str]) -> None:
+        """Raise unless one of the tables has an export here, and all their exports can be read."""
+        tables = tuple(tables)
+        names = [path.rpartition("/")[2].lower() for path in matching_paths(self._spark, f"{self._folder}/*")]
+        exports = [name for name in names if name.startswith(tables)]
+        if unreadable := [name for name in exports if name.endswith(PACKED_ENDINGS)]:
+            raise ValueError(f"{self._folder} holds {unreadable[0]}, but exports must end in {', '.join(ENDINGS)}.")
+        if not exports or self._lines.where(F.col("target_table").isin(*tables)).isEmpty():
+            raise FileNotFoundError(f"{self._folder} holds no export for {' or '.join(tables)}.")
+
     def __getitem__(self, feed: str) -> DataFrame:
         tables = EXPORT_FEEDS[feed]
+        self.require(WAREHOUSE_TABLES)
         return self._lines.where(F.col("target_table").isin(*tables))
 
     def __iter__(self) -> Iterator[str]:

@@ -1,5 +1,7 @@
 """CSV loading. The corrupted lines in this file are made up for the tests."""
 
+import bz2
+import gzip
 import random
 import re
 from collections import defaultdict
@@ -203,3 +205,37 @@ def test_files_on_disk_keep_their_line_numbers_across_splits(spark, tmp_path):
     assert len(set(values(lines, "line_id"))) == len(texts)
     lookup_lines = values(source["csv_lookup_lines"], "file_name", "line_no")
     assert sorted(lookup_lines) == [("dim_location.csv", 1), ("dim_location.csv", 2)]
+
+
+def test_compressed_and_upper_case_exports_are_loaded(spark, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    packers = {
+        "dim_merchant.csv.gz": gzip.compress,
+        "DIM_MERCHANT.CSV": bytes,
+        "Dim_Merchant_2.CSV.GZ": gzip.compress,
+        "dim_merchant_3.csv.bz2": bz2.compress,
+    }
+    for key, (name, pack) in enumerate(packers.items()):
+        (exports / name).write_bytes(pack(f"header\n{key},Shop,,0,,\n".encode()))
+    report = loading.warehouse_reload(spark, CsvExports(spark, exports), tmp_path)
+    assert dict(values(report, "file_name", "rows_loaded")) == dict.fromkeys(packers, 1)
+    assert sorted(values(read_rows(tmp_path, "dim_merchant"), "merchant_key")) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("job", "files", "error"),
+    [
+        (loading.warehouse_reload, {}, FileNotFoundError),
+        (loading.warehouse_reload, {"merchants.csv": "header\n", "dim_merchant.csv": ""}, FileNotFoundError),
+        (loading.warehouse_reload, {"dim_date.csv": "header\n", "dim_merchant.csv.zip": "PK"}, ValueError),
+        (loading.load_merchants, {"dim_date.csv": "header\n"}, FileNotFoundError),
+    ],
+)
+def test_folder_without_a_usable_export_is_refused_before_any_write(spark, make_source, tmp_path, job, files, error):
+    warehouse = make_source(dim_merchant=[{"merchant_key": 1}])
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    with pytest.raises(error, match="export"):
+        job(spark, CsvExports(spark, tmp_path), warehouse)
+    assert values(read_rows(warehouse, "dim_merchant"), "merchant_key") == [1]
