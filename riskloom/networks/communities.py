@@ -2,8 +2,8 @@
 
 Connected components would not do: a few chain merchants tie nearly everyone together. Here each member joins the
 community that it pays, or is paid by, most beyond what that community's size explains (Barber and Clark, Physical
-Review E 80, 2009). Between sweeps, two communities merge if each is the other's best partner (Liu and Murata,
-Physica A 389, 2010). Customers and merchants move in turns, so no step lowers the network's bipartite modularity.
+Review E 80, 2009). Between sweeps, whole communities join their best partners (after Liu and Murata, Physica A 389,
+2010). Customers and merchants move in turns, so no step lowers the network's bipartite modularity.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,12 @@ from riskloom.networks.links import member, payment_links
 from riskloom.operators.graph import Adjacency
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
-from riskloom.sources.storage import Workspace, materialize
+from riskloom.sources.storage import Workspace
 from riskloom.sources.warehouse import Source, Warehouse
 
+# A smaller change in modularity is rounding noise.
+NO_GAIN = 1e-12
+
 
 def _best(choice: str, surplus: Column) -> list[Column]:
     """Aggregates: the ``choice`` with the largest surplus, the smallest on a tie, and that ``surplus``."""
@@ -47,8 +50,12 @@ def _between_communities(links: DataFrame, customers: DataFrame, merchants: Data
     )
 
 
-def _mergers(flows: DataFrame, all_payments: int) -> DataFrame:
-    """``community, merged_into`` for the pairs of communities that gain more from each other than from any other."""
+def _mergers(flows: DataFrame, all_payments: int, workspace: Workspace) -> DataFrame:
+    """``community, merged_into`` for communities that can all join their best partners at once, and still gain.
+
+    A community stays to host others if an offer that it gets beats its own. A host takes its best guest, and every
+    other guest whose surplus would cover even being a stranger to all the rest.
+    """
     both_ways = stacked(
         [
             flows.selectExpr("payer AS community", "payee AS partner", "payments AS paid", "0 AS received"),
@@ -65,11 +72,23 @@ def _mergers(flows: DataFrame, all_payments: int) -> DataFrame:
         partner=sizes.toDF("partner", "partner_paid", "partner_received"),
     )
     surplus = F.col("ties") - F.expr("paid * partner_received + partner_paid * received") / all_payments
-    proposals = pairs.groupBy("community").agg(*_best("partner", surplus)).where("surplus > 0")
-    couples = proposals.selectExpr(
-        "greatest(community, partner) AS community", "least(community, partner) AS merged_into"
+    # Equal surpluses are ranked by a hash, so that a chain of them merges all along and not only at one end.
+    offer = F.struct(surplus.alias("surplus"), F.xxhash64("community", "partner").alias("lot"), "partner")
+    offers = pairs.groupBy("community", "paid", "received").agg(F.max(offer).alias("offer")).where("offer.surplus > 0")
+    offers = workspace.keep(offers.withColumn("partner", F.col("offer.partner")))
+
+    made_and_got = offers.selectExpr("explode(array(community, partner)) AS community", "offer")
+    hosts = made_and_got.groupBy("community").agg(F.max("offer").alias("offer")).where("offer.partner = community")
+    hosts = hosts.select("community")
+    guests = look_up(offers, "left_semi", partner=hosts.toDF("partner")).join(hosts, "community", "left_anti")
+    parties = guests.groupBy("partner").agg(
+        F.max("offer").alias("best"), F.sum("paid").alias("all_paid"), F.sum("received").alias("all_received")
+    )
+    among_strangers = F.expr("paid * (all_received - received) + received * (all_paid - paid)") / all_payments
+    taken = look_up(guests, like=offers, partner=parties).where(
+        F.expr("offer = best") | (F.col("offer.surplus") > among_strangers)
     )
-    return couples.groupBy("community", "merged_into").count().where("count = 2").drop("count")
+    return taken.selectExpr("community", "partner AS merged_into")
 
 
 def _describe(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -94,12 +113,12 @@ def _describe(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> D
     return described.select("member_type", "member_key", F.col("strength").alias("flagged_payments"), *totals.columns)
 
 
-def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float = 0.02) -> DataFrame:
+def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float = NO_GAIN) -> DataFrame:
     """Split the network of flagged payments into tight groups of customers and merchants that suggest joint attacks.
 
-    Sweeps go on while they add more than ``min_gain`` to the modularity, which is at most 1. There is one row per
-    member. ``community_payments`` and ``community_volume`` cover the flagged payments inside its community, and
-    ``cohesion_pct`` is their share of all flagged payments that touch the community.
+    Sweeps go on until no move and no merger adds anything to the modularity, which is at most 1; a ``min_gain`` above
+    0 trades that for time. There is one row per member. ``community_payments`` and ``community_volume`` cover the
+    flagged payments inside its community, and ``cohesion_pct`` is their share of all that touch the community.
     """
     flagged = Warehouse(spark, source).transactions.where(is_flagged())
     with Workspace(spark) as workspace:
@@ -113,17 +132,19 @@ def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float =
         merchants = strengths["merchant_key"].selectExpr(
             "merchant_key", "merchant_key_strength AS strength", "merchant_key AS community"
         )
-        modularity = 0.0
+        modularity, settled = -1.0, None
         with Adjacency(weighted, "merchant_key") as to_customers, Adjacency(weighted, "customer_key") as to_merchants:
             while True:
                 customers = workspace.keep(_choose_communities(to_customers, merchants, "customer_key", all_payments))
                 merchants = workspace.keep(_choose_communities(to_merchants, customers, "merchant_key", all_payments))
                 earlier, modularity = modularity, (merchants.agg(F.sum("surplus")).first()[0] or 0) / all_payments
-                if modularity - earlier <= min_gain:
-                    return materialize(_describe(links, customers, merchants))
+                if settled and modularity - earlier <= min_gain:
+                    return workspace.hand_over(_describe(links, *settled))
 
+                settled = customers, merchants
                 flows = _between_communities(links.drop("cents"), customers, merchants).groupBy("payer", "payee")
-                mergers = _mergers(workspace.keep(flows.agg(F.sum("payments").alias("payments"))), all_payments)
+                flows = workspace.keep(flows.agg(F.sum("payments").alias("payments")))
+                mergers = _mergers(flows, all_payments, workspace)
                 merchants = workspace.keep(
                     look_up(merchants, community=workspace.keep(mergers)).selectExpr(
                         "merchant_key", "strength", "coalesce(merged_into, community) AS community"

@@ -192,6 +192,32 @@ def test_communities_recover_planted_groups_that_share_a_chain_merchant(spark, m
     assert set(values(members, "community_customers", "community_volume")) == {(5, 150)}
 
 
+def assert_no_move_and_no_merger_gains(flagged: list[dict], community: dict[tuple[str, int], int]) -> None:
+    ends = [(("customer", row["customer_key"]), ("merchant", row["merchant_key"])) for row in flagged]
+    paid, received = (Counter(community[member] for member in side) for side in zip(*ends, strict=True))
+    for links, sizes in ((ends, received), ([end[::-1] for end in ends], paid)):
+        strength, ties = Counter(own for own, _ in links), Counter((own, community[other]) for own, other in links)
+        for (member, other), count in ties.items():
+            own = community[member]
+            assert (count - ties[member, own]) * len(ends) <= strength[member] * (sizes[other] - sizes[own])
+    between = Counter(tuple(sorted(map(community.get, end))) for end in ends)
+    for (one, other), count in between.items():
+        assert one == other or count * len(ends) <= paid[one] * received[other] + paid[other] * received[one]
+
+
+def test_planted_groups_that_need_many_mergers_come_back_whole(spark, make_source):
+    """Each group is 16 tight pairs, loosely linked. No single member gains by leaving its pair."""
+    rows = payments(20_000, customer_key=-1, merchant_key=-1, is_flagged=1)
+    for group in (0, 100, 200):
+        for pair in range(group, group + 16):
+            rows += payments(6, customer_key=pair, merchant_key=pair, is_flagged=1)
+            rows += payments(customer_key=pair, merchant_key=group + (pair - group + 1) % 16, is_flagged=1)
+    found = defaultdict(set)
+    for name, key in values(fraud_communities(spark, make_source(fact_transactions=rows)), "community_id", "member_key"):
+        found[name].add(key)
+    assert sorted(found.values(), key=min) == [{-1}, *(set(range(group, group + 16)) for group in (0, 100, 200))]
+
+
 def test_communities_of_the_sample_are_modular_and_described_correctly(spark, sample):
     flagged = [row for row in linking_rows(sample) if row["is_flagged"] == 1]
     members = records(fraud_communities(spark, sample))
@@ -202,6 +228,7 @@ def test_communities_of_the_sample_are_modular_and_described_correctly(spark, sa
     inner = Counter(payer for payer, payee in ends if payer == payee)
     paid, received = (Counter(side) for side in zip(*ends, strict=True))
     assert sum(inner[c] - paid[c] * received[c] / len(ends) for c in paid) / len(ends) > 0.5
+    assert_no_move_and_no_merger_gains(flagged, community)
     for name, count, cohesion in values(members, "community_id", "community_payments", "cohesion_pct"):
         assert count == inner[name]
         assert float(cohesion) == pytest.approx(100 * count / (paid[name] + received[name] - count), abs=0.0051)
