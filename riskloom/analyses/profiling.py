@@ -6,11 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.exact import average, cents, deviation, dollars, figure, percent, ratio, squared, wide
+from riskloom.functions.exact import (
+    average,
+    cents,
+    deviation,
+    dollars,
+    figure,
+    percent,
+    product_exceeds,
+    ratio,
+    squared,
+    wide,
+)
 from riskloom.functions.measures import at_night, in_business_hours, present, row_count, total_cents
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import fan_out, look_up
-from riskloom.operators.rows import top_rows
+from riskloom.operators.rows import computed_once, top_rows
 from riskloom.sources.warehouse import Source, Warehouse
 
 PERIODS = ("early", "late")
@@ -143,6 +154,17 @@ def _history_splits(transactions: DataFrame) -> DataFrame:
     ).selectExpr("*", "all_txn - early_txn AS late_txn", "all_cents - early_cents AS late_cents")
 
 
+def _first_best_split(splits: Column) -> Column:
+    """The first of the splits with the largest square of its rise over its two counts, compared exactly."""
+
+    def better(best: Column, later: Column) -> Column:
+        own = later["rise"], later["rise"], wide(best["early_txn"]) * best["late_txn"]
+        to_beat = best["rise"], best["rise"], wide(later["early_txn"]) * later["late_txn"]
+        return F.when(product_exceeds(own, to_beat), later).otherwise(best)
+
+    return F.aggregate(F.slice(splits, 2, F.size(splits)), splits[0], better)
+
+
 def takeover_onset(
     spark: SparkSession, source: Source, *, min_transactions: int = 3, min_multiplier: int = 3
 ) -> DataFrame:
@@ -151,16 +173,22 @@ def takeover_onset(
     The onset is the rise that explains most of the variance in the customer's amounts, the earliest on a tie. A
     customer is listed if its mean amount grew there by ``min_multiplier`` or more.
     """
-    # The difference of the means times both counts is a whole number, so that equally good splits tie exactly.
-    rise = F.expr("double(late_cents) * early_txn - double(early_cents) * late_txn")
-    explained = rise * rise / F.expr("double(early_txn) * late_txn")
-    best_first = F.struct(-explained, "onset_date", "early_txn", "late_txn", "early_cents", "late_cents")
+    # The difference of the means times both counts is a whole number.
+    rise = wide("late_cents") * F.col("early_txn") - wide("early_cents") * F.col("late_txn")
+    splits = _history_splits(Warehouse(spark, source).transactions)
+    rises = computed_once(splits.where(F.least("early_txn", "late_txn") >= min_transactions), rise=rise)
+
+    # Doubles only draw up a shortlist, which nearly always has a single day.
+    explained = F.pow("rise", 2) / F.col("early_txn") / F.col("late_txn")
+    near_best = explained >= (1 - 1e-9) * F.max(explained).over(Window.partitionBy("customer_key"))
+    split = F.struct("onset_date", "early_txn", "late_txn", "early_cents", "late_cents", "rise")
     onsets = (
-        _history_splits(Warehouse(spark, source).transactions)
-        .where((F.least("early_txn", "late_txn") >= min_transactions) & (rise > 0))
+        rises.where("rise > 0")
+        .withColumn("near_best", near_best)
+        .where("near_best")
         .groupBy("customer_key")
-        .agg(F.min(best_first).alias("onset"))
-        .select("customer_key", "onset.*")
+        .agg(F.sort_array(F.collect_list(split)).alias("shortlist"))
+        .select("customer_key", F.inline(F.array(_first_best_split(F.col("shortlist")))))
     )
     jumped = wide("late_cents") * F.col("early_txn") >= wide("early_cents") * F.col("late_txn") * min_multiplier
     return onsets.where((F.col("early_cents") > 0) & jumped).select(

@@ -4,6 +4,7 @@ Amounts are added up as whole cents, because Spark sums a ``bigint`` about twice
 shuffles a quarter of the bytes for it. A total beyond 46 quadrillion dollars is an overflow error.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ FIGURE = "decimal(22,2)"
 CENT = Decimal("0.01")
 HALF_CENT = Decimal("0.005")
 
+# Long multiplication works on digits of this many decimal places, whose triple products still add up in a bigint.
+_DIGIT_PLACES = 5
+
 Value = Column | str
 
 
@@ -47,6 +51,33 @@ def squared(number: Value) -> Column:
     return wide(number) * column(number)
 
 
+def _long_product(factors: Sequence[Column]) -> Column:
+    """The digits of a product, lowest first and before any carry."""
+
+    def digits(number: Column) -> Column:
+        groups = F.regexp_extract_all(F.lpad(number.cast("string"), 40, "0"), F.lit(f".{{{_DIGIT_PLACES}}}"), 0)
+        return F.reverse(groups.cast("array<bigint>"))
+
+    def times(product: Column, factor: Column) -> Column:
+        def digit_at(place: Column) -> Column:
+            terms = F.transform(factor, lambda digit, shift: digit * or_zero(F.get(product, place - shift)))
+            return F.aggregate(terms, F.expr("0L"), lambda total, term: total + term)
+
+        return F.transform(F.sequence(F.lit(0), F.size(product) + F.size(factor) - 2), digit_at)
+
+    return F.aggregate(F.array(*map(digits, factors)), F.expr("array(1L)"), times)
+
+
+def product_exceeds(factors: Sequence[Column], others: Sequence[Column]) -> Column:
+    """Whether a product of three whole numbers exceeds another, exactly. Each is from 0 up to 38 digits long."""
+
+    def carried(carry: Column, digit: Column) -> Column:
+        return whole_part(carry + digit - F.pmod(carry + digit, F.lit(10**_DIGIT_PLACES)), 10**_DIGIT_PLACES)
+
+    shortfall = F.zip_with(_long_product(others), _long_product(factors), lambda other, own: other - own)
+    return F.aggregate(shortfall, F.expr("0L"), carried) < 0
+
+
 def or_zero(value: Value) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -1,5 +1,6 @@
 """Exact arithmetic against Python's decimals, and wall-clock time."""
 
+import math
 import random
 import statistics
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR, from_micros, to_micros
-from riskloom.functions.exact import CENT, average, lowest_outlier, percent, ratio
+from riskloom.functions.exact import CENT, average, lowest_outlier, percent, product_exceeds, ratio
 from riskloom.functions.measures import amount_deviation, mean_amount, volume
 from tests.comparison import values
 
@@ -73,3 +74,14 @@ def test_wall_clock_ignores_daylight_saving_time(spark):
     first, second, third, *_ = values(rows, "micros")
     assert second - first == third - second == HOUR
     assert values(rows.select(from_micros("micros").alias("at")), "at") == times
+
+
+def test_products_of_the_largest_numbers_are_compared_exactly(spark):
+    rng, top = random.Random(0), 10**38 - 1
+    cases = [(top,) * 6, (top, top - 2, top, top - 1, top - 1, top), (0, top, top, 1, 1, 1), (6, 10, 15, 4, 9, 25)]
+    cases += [tuple(rng.randrange(10 ** rng.randint(1, 38)) for _ in range(6)) for _ in range(100)]
+    cases += [case[3:] + case[:3] for case in cases]
+    columns = {name: pa.array(map(Decimal, numbers), pa.decimal128(38, 0)) for name, numbers in zip("abcxyz", zip(*cases))}
+    exceeds = product_exceeds(list(map(F.col, "abc")), list(map(F.col, "xyz"))).alias("exceeds")
+    found = values(spark.createDataFrame(pa.table(columns)).select(exceeds), "exceeds")
+    assert found == [math.prod(case[:3]) > math.prod(case[3:]) for case in cases]
