@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+import os
+import tempfile
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -9,7 +11,7 @@ from decimal import Decimal
 from riskloom.plans.catalog import JOBS, TOPICS, jobs_of
 from riskloom.session import build_session
 from riskloom.sources.csv_files import CsvExports
-from riskloom.sources.storage import replace_table
+from riskloom.sources.storage import SCRATCH_VARIABLE, Location, Workspace, replace_table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.runner import Pace
 
@@ -20,13 +22,16 @@ _PARSERS = {
     str: str,
     int | Decimal: Decimal,
     date: date.fromisoformat,
+    Location | None: str,
     Pace: lambda interval: Pace(every=interval),
 }
 
 
 def _argument_parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
-    on_spark.add_argument("--source", required=True, help="folder of <table>.parquet")
+    on_spark.add_argument(
+        "--source", action="append", required=True, help="folder of <table>.parquet; if repeated, the first one wins"
+    )
     on_spark.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows of the result to print")
     on_spark.add_argument("--master", help="Spark master; leave out under spark-submit")
 
@@ -46,8 +51,8 @@ def _argument_parser() -> argparse.ArgumentParser:
 
 
 def _settable(job: Callable) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(job).parameters
-    return {name: parameter for name, parameter in parameters.items() if parameter.annotation in _PARSERS}
+    options = [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
+    return {option.name: option for option in options if option.annotation in _PARSERS}
 
 
 def _options(job: Callable, assignments: Sequence[str]) -> dict:
@@ -77,15 +82,16 @@ def _describe(job: Callable) -> None:
 
 def _run(request: argparse.Namespace, options: dict) -> None:
     job, spark = JOBS[request.job], build_session(request.master)
-    source = CsvExports(spark, request.source) if request.csv else request.source
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, source, request.output, **options)
-    elif request.output:
-        folder = Warehouse(spark, source).output_folder(request.output)
-        result = replace_table(job(spark, source, **options), folder, request.job)
-    else:
-        result = job(spark, source, **options)
-    result.show(request.show, truncate=False)
+    source = CsvExports(spark, *request.source) if request.csv else request.source
+    with Workspace(spark):
+        if "output" in inspect.signature(job).parameters:
+            result = job(spark, source, request.output, **options)
+        elif request.output:
+            folder = Warehouse(spark, source).output_folder(request.output)
+            result = replace_table(job(spark, source, **options), folder, request.job)
+        else:
+            result = job(spark, source, **options)
+        result.show(request.show, truncate=False)
 
 
 def _query(request: argparse.Namespace) -> None:
@@ -98,12 +104,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line, with the process's own arguments unless others are given."""
     parser = _argument_parser()
     request = parser.parse_args(arguments)
+    os.environ.setdefault(SCRATCH_VARIABLE, tempfile.gettempdir())
     if request.command == "list":
         _list_jobs()
     elif request.command == "describe":
         _describe(JOBS[request.job])
     elif request.command == "sql":
         _query(request)
+    elif request.csv and len(request.source) > 1:
+        parser.error("--csv takes a single --source")
     else:
         try:
             options = _options(JOBS[request.job], request.set)

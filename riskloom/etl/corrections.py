@@ -4,14 +4,17 @@ For each transaction key the update with the highest ``update_id`` decides: it d
 replaces them with its own. Updates without a key are ignored.
 """
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.clock import month_label
-from riskloom.functions.exact import figure
+from riskloom.functions.exact import figure, whole_part
 from riskloom.functions.measures import is_flagged, present, volume_where
-from riskloom.operators.joins import look_up
-from riskloom.operators.rows import stacked
+from riskloom.operators.joins import look_up, narrowed
+from riskloom.operators.rows import literal_rows, stacked
 from riskloom.policy import SCORECARD, Scorecard
 from riskloom.scoring.signals import (
     COUNTERS,
@@ -21,14 +24,32 @@ from riskloom.scoring.signals import (
     customer_scores,
     negated,
     with_highest_score,
+    worst_kyc_points,
+)
+from riskloom.sources.batch_tables import AppendTable, UpsertTable
+from riskloom.sources.schemas import TRANSACTION_COLUMNS
+from riskloom.sources.storage import (
+    Location,
+    Workspace,
+    is_complete,
+    replace_table,
+    scratch,
+    table_path,
+    write_complete,
 )
-from riskloom.sources.batch_tables import UpsertTable
-from riskloom.sources.schemas import TRANSACTION_COLUMNS, stored_schema
-from riskloom.sources.storage import Location, Workspace
-from riskloom.sources.warehouse import Source, Warehouse
+from riskloom.sources.warehouse import KEY_RANGE, Source, Warehouse
 
 NOT_DELETED = "is_deleted IS DISTINCT FROM 1"
 
+FACT_TABLE = "fact_transactions"
+# About as many transactions as a correction causes to be rewritten.
+ROWS_PER_RANGE = 8_000_000
+
+SCORED_TABLES = (FACT_TABLE, "dim_customer", "dim_merchant", "dim_location")
+SCORE_COLUMNS = ", ".join(
+    [*(f"{name} bigint" for name in ("customer_key", *COUNTERS)), "total_risk_score int", "risk_tier string"]
+)
+
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
     """The newest update of every transaction key, deletions included."""
@@ -40,39 +61,86 @@ def _corrected_keys(updates: DataFrame) -> DataFrame:
     return updates.select("transaction_key").distinct()
 
 
-class TransactionStore(UpsertTable):
-    """A stored copy of the fact table that takes corrections in batches, in any order and any number of times.
+def _newer_than(applied: DataFrame, updates: DataFrame) -> DataFrame:
+    """The deciding updates that are newer than those ``applied``, each with the ``applied_id`` that it overrides."""
+    versions = applied.groupBy("transaction_key").agg(F.max("update_id").alias("applied_id"))
+    compared = deciding_updates(updates).join(versions, "transaction_key", "left")
+    return compared.where("applied_id IS NULL OR update_id > applied_id")
+
+
+class TransactionStore:
+    """A copy of the fact table that takes corrections in batches, in any order and any number of times.
 
-    Corrected rows keep their ``update_id`` and deleted ones stay behind as tombstones, also through compaction.
-    That is why an older update in a later batch changes nothing.
+    It is plain Parquet with a folder per range of keys, so ``folder`` can be the source of any job. A merge rewrites
+    only the ranges that it touches. It stages them whole before it replaces any, so a merge that was stopped is
+    finished by the next one. A log of the applied versions keeps an older update from undoing a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, stored_schema("transaction_updates"), ["transaction_key"])
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._layout, self._staged = f"{folder}/corrections/layout", f"{folder}/corrections/staged"
+        versions = StructType.fromDDL("transaction_key bigint, update_id bigint")
+        self._versions = AppendTable(spark, f"{folder}/corrections/versions", versions)
+
+    def exists(self) -> bool:
+        """Whether :meth:`create` has finished."""
+        return is_complete(self._spark, self._layout)
+
+    def create(self, transactions: DataFrame) -> None:
+        """Make the copy. The width of its ranges follows from how dense the middle half of the keys is."""
+        keys = F.col("transaction_key")
+        quartiles, count = transactions.agg(F.percentile_approx(keys, [0.25, 0.75], 100), F.count(keys)).first()
+        spacing = max(2 * (quartiles[1] - quartiles[0]) // count, 1) if count else 1
+        width = min(spacing * ROWS_PER_RANGE, 2**62)
+        ranged = transactions.withColumn(KEY_RANGE, whole_part(keys, width)).hint("rebalance", KEY_RANGE)
+        replace_table(ranged, self._folder, FACT_TABLE, partition_by=[KEY_RANGE])
+        write_complete(literal_rows(self._spark, [(width,)], "range_width bigint"), self._layout)
 
     def merge(self, updates: DataFrame) -> None:
-        """Take in a batch of corrections. Only the batch is written."""
-        self.upsert(deciding_updates(updates), self.next_batch())
+        """Take in a batch of corrections. If none of them is new, nothing is written."""
+        self._publish()
+        with Workspace(self._spark) as workspace:
+            (width,) = self._spark.read.parquet(self._layout).first()
+            newer = _newer_than(self._versions.read(), updates).drop("applied_id")
+            fresh = workspace.keep(newer.withColumn(KEY_RANGE, whole_part("transaction_key", width)))
+            if touched := [str(number) for (number,) in fresh.select(KEY_RANGE).distinct().collect()]:
+                stored = self._read(fresh).where(f"{KEY_RANGE} IN ({', '.join(touched)})")
+                untouched = look_up(stored, how="left_anti", transaction_key=fresh.select("transaction_key"))
+                write_complete(stacked([fresh, untouched]).hint("rebalance", KEY_RANGE), self._staged)
+                self._publish()
 
     def transactions(self) -> DataFrame:
         """The fact table with all corrections so far."""
-        return self.read().where(NOT_DELETED).selectExpr(*TRANSACTION_COLUMNS)
+        return Warehouse(self._spark, self._folder).transactions
+
+    def _read(self, like: DataFrame) -> DataFrame:
+        schema = like.select(*TRANSACTION_COLUMNS, KEY_RANGE).schema
+        return self._spark.read.schema(schema).parquet(table_path(self._folder, FACT_TABLE))
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        originals = snapshot.where("update_id IS NULL")
-        untouched = look_up(originals, how="left_anti", transaction_key=_corrected_keys(changes))
-        return untouched.unionByName(deciding_updates(snapshot.where(present("update_id")).unionByName(changes)))
+    def _publish(self) -> None:
+        """Put the staged ranges in place, if there are any. Doing it twice does no harm."""
+        if not is_complete(self._spark, self._staged) or (staged := self._spark.read.parquet(self._staged)).isEmpty():
+            return
+        path, live = table_path(self._folder, FACT_TABLE), staged.where(NOT_DELETED)
+        writer = live.select(*TRANSACTION_COLUMNS, KEY_RANGE).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(KEY_RANGE).parquet(path)
+        for (emptied,) in staged.select(KEY_RANGE).distinct().subtract(live.select(KEY_RANGE).distinct()).collect():
+            live.select(*TRANSACTION_COLUMNS).limit(0).write.mode("overwrite").parquet(f"{path}/{KEY_RANGE}={emptied}")
+        versions = staged.where(present("update_id")).select(self._versions.schema.names)
+        self._versions.append(versions, len(self._versions.batches()))
+        write_complete(literal_rows(self._spark, [], staged.schema.toDDL()), self._staged)
 
 
 def transactions_upsert(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Merge corrections, new transactions and deletions into a stored copy of the fact table.
 
-    The first run on an ``output`` makes the copy. Later runs only add the corrections of their source.
+    The first run on an ``output`` makes the copy, as its table ``fact_transactions``. Later runs only apply those
+    corrections of their source that are new.
     """
     warehouse = Warehouse(spark, source)
-    store = TransactionStore(spark, f"{warehouse.output_folder(output)}/corrected_transactions")
-    if not store.snapshots.batches():
-        store.replace(warehouse.transactions)
+    store = TransactionStore(spark, warehouse.output_folder(output))
+    if not store.exists():
+        store.create(warehouse.transactions)
     store.merge(warehouse.updates)
     return store.transactions()
 
@@ -104,19 +172,78 @@ def exposure_restatement(spark: SparkSession, source: Source) -> DataFrame:
     return months.withColumn("exposure_change", figure(F.expr("exposure_after - exposure_before")))
 
 
-def _counter_changes(warehouse: Warehouse, scorecard: Scorecard) -> DataFrame:
-    """Per affected customer, the counters of the rows that the corrections bring less those of the rows they take."""
-    identified = present("customer_key")
-    taken = look_up(
-        warehouse.transactions.where(identified).select("transaction_key", *SCORED_COLUMNS),
-        how="left_semi",
-        transaction_key=_corrected_keys(warehouse.updates),
-    )
-    updates = warehouse.updates.select("update_id", "is_deleted", "transaction_key", *SCORED_COLUMNS)
-    brought = deciding_updates(updates).where(NOT_DELETED).where(identified)
-    return add_counters(
-        count_activity(warehouse, brought, scorecard), negated(count_activity(warehouse, taken, scorecard))
-    )
+class ScoreStore:
+    """Customer scores with their counters, the scores that they started from, and the corrections applied since.
+
+    A batch of corrections is logged before the scores take it in under the same number, so a stop between the two
+    is made up for by the next run.
+    """
+
+    def __init__(self, warehouse: Warehouse, path: str, scorecard: Scorecard):
+        self._warehouse, self._scorecard, spark = warehouse, scorecard, warehouse.spark
+        self._updates = warehouse.updates.select("update_id", "is_deleted", "transaction_key", *SCORED_COLUMNS)
+        schema = StructType.fromDDL(SCORE_COLUMNS)
+        self.scores = UpsertTable(spark, path, schema, ["customer_key"], live="transactions > 0")
+        self._applied = AppendTable(spark, f"{path}/applied", self._updates.schema)
+        start = StructType.fromDDL("customer_key bigint, total_risk_score int, basis bigint")
+        self._starts = AppendTable(spark, f"{path}/starts", start)
+
+    def initial_scores(self) -> DataFrame:
+        """The scores before any correction. They are counted afresh only if the tables or the scorecard changed."""
+        files = self._warehouse.fingerprint(*SCORED_TABLES)
+        basis = None if files is None else files ^ zlib.crc32(repr(self._scorecard).encode())
+        start = self._starts.batches()[-1:]
+        is_whole = set(self.scores.snapshots.batches()[-1:]) <= {*start, *self.scores.changes.batches()}
+        if not is_whole or self._starts.read_batches(start).where(F.col("basis") == basis).isEmpty():
+            self.scores.replace(self._as_stored(customer_scores(self._warehouse, self._scorecard)))
+            start = self.scores.snapshots.batches()[-1:]
+            marked = self.scores.read().withColumn("basis", F.lit(basis).cast("bigint"))
+            self._starts.append(marked.select(self._starts.schema.names), *start)
+        return self._starts.read_batches(start)
+
+    def take_corrections(self) -> None:
+        """Adjust the counters by the corrections that are new, and rescore the customers that they concern."""
+        self._catch_up()
+        fresh = scratch(_newer_than(self._applied.read_batches(self._logged()), self._updates))
+        if not fresh.isEmpty():
+            self._applied.append(fresh.select(self._updates.columns), self._next_batch())
+            self._catch_up()
+
+    def _next_batch(self) -> int:
+        return max([self.scores.next_batch() - 1, *self._applied.batches()]) + 1
+
+    def _logged(self) -> list[int]:
+        return [batch for batch in self._applied.batches() if batch > self._starts.batches()[-1]]
+
+    def _as_stored(self, scored: DataFrame) -> DataFrame:
+        return scored.select(self.scores.changes.schema.names).sortWithinPartitions("customer_key")
+
+    def _catch_up(self) -> None:
+        logged = self._logged()
+        if logged and logged[-1] >= self.scores.next_batch():
+            changes = scratch(self._counter_changes(*map(self._applied.read_batches, (logged[:-1], logged[-1:]))))
+            customers = changes.select("customer_key")
+            kyc = narrowed(worst_kyc_points(self._warehouse, self._scorecard), customers)
+            adjusted = add_counters(self.scores.read(only=customers), changes)
+            rescored = with_highest_score(self._warehouse, adjusted, self._scorecard, kyc)
+            self.scores.upsert(self._as_stored(rescored), logged[-1])
+
+    def _counter_changes(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Per customer, the counters of the rows that the ``fresh`` corrections bring less those of the rows they take.
+
+        They take the row of an ``earlier`` correction of their key, or else the original rows.
+        """
+        keys = fresh.select("transaction_key")
+        overridden = scratch(deciding_updates(narrowed(earlier, keys)))
+        originals = narrowed(
+            self._warehouse.transactions.select("transaction_key", *SCORED_COLUMNS),
+            scratch(keys.join(overridden, "transaction_key", "left_anti")),
+        )
+        taken, brought = (
+            count_activity(self._warehouse, rows.where(present("customer_key")), self._scorecard)
+            for rows in (scratch(stacked([originals, overridden.where(NOT_DELETED)])), fresh.where(NOT_DELETED))
+        )
+        return add_counters(brought, negated(taken))
 
 
 def watchlist_refresh(
@@ -124,25 +251,19 @@ def watchlist_refresh(
 ) -> DataFrame:
     """Bring the stored customer scores up to date after corrections, and show whose score moved.
 
-    The table ``customer_scores`` keeps each score's counters beside it. The refresh adjusts those by the corrected
-    rows alone, so one correction does not cost a recount of a large customer's history.
+    The table ``customer_scores`` keeps each score's counters beside it, and a refresh adjusts those by the new
+    corrections alone. The history is scored only by the first run on an ``output``, and again if the files of the
+    warehouse have changed. "Before" always means before all corrections.
     """
     warehouse = Warehouse(spark, source)
-    columns = ["customer_key", *COUNTERS, "total_risk_score", "risk_tier"]
-    initial = customer_scores(warehouse, scorecard).selectExpr(*columns)
-    path = f"{warehouse.output_folder(output)}/customer_scores"
-    scores = UpsertTable(spark, path, initial.schema, ["customer_key"], live="transactions > 0")
-    scores.replace(initial)
-    before = scores.read()
-
-    with Workspace(spark) as workspace:
-        changes = workspace.keep(_counter_changes(warehouse, scorecard))
-        adjusted = add_counters(scores.read(only=changes), changes)
-        scores.upsert(with_highest_score(warehouse, adjusted, scorecard).selectExpr(*columns), scores.next_batch())
+    store = ScoreStore(warehouse, f"{warehouse.output_folder(output)}/customer_scores", scorecard)
+    with Workspace(spark):
+        before = store.initial_scores()
+        store.take_corrections()
 
     sides = stacked(
         rows.selectExpr("customer_key", f"total_risk_score AS score_{side}")
-        for side, rows in {"before": before, "after": scores.read()}.items()
+        for side, rows in {"before": before, "after": store.scores.read()}.items()
     )
     earlier, later = F.max("score_before"), F.max("score_after")
     movement = (

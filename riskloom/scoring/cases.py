@@ -1,4 +1,7 @@
-"""Acting on the top tiers: the accounts to freeze and the evidence for the compliance team."""
+"""Acting on the top tiers: the accounts to freeze and the evidence for the compliance team.
+
+Each job scores the customers afresh, unless it is given the folder of a stored ``watchlist``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,20 +20,25 @@ from riskloom.sources.warehouse import Source, Warehouse
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
-def _top_tier_customers(warehouse: Warehouse, scorecard: Scorecard) -> DataFrame:
-    scores = computed_once(customer_scores(warehouse, scorecard), in_top_tier=F.col("risk_tier").isin(*FREEZE_TIERS))
+def _top_tier_customers(warehouse: Warehouse, scorecard: Scorecard, watchlist: Location | None) -> DataFrame:
+    in_top_tier = F.col("risk_tier").isin(*FREEZE_TIERS)
+    scores = computed_once(customer_scores(warehouse, scorecard, watchlist), in_top_tier=in_top_tier)
     return scores.where("in_top_tier").select("customer_key", "total_risk_score", "risk_tier")
 
 
-def freeze_candidates(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
+def freeze_candidates(
+    spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD, watchlist: Location | None = None
+) -> DataFrame:
     """The accounts of all customers in the critical and high tiers; a null account for a customer with none."""
     warehouse = Warehouse(spark, source)
     holdings = warehouse.accounts.where(present("account_key")).select("customer_key", "account_key")
-    listed = fan_out(_top_tier_customers(warehouse, scorecard), holdings.distinct(), "customer_key")
+    listed = fan_out(_top_tier_customers(warehouse, scorecard, watchlist), holdings.distinct(), "customer_key")
     return listed.select("customer_key", "account_key", "total_risk_score", "risk_tier")
 
 
-def freeze_rule_comparison(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
+def freeze_rule_comparison(
+    spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD, watchlist: Location | None = None
+) -> DataFrame:
     """Which of the three freeze rules (dashboard, action list, customer tier) names each account.
 
     The rules give different totals, and this reconciles them. The dashboard judges an account as a whole, the action
@@ -40,7 +48,7 @@ def freeze_rule_comparison(spark: SparkSession, source: Source, *, scorecard: Sc
     rules = {
         "by_dashboard": accounts_to_freeze(transactions),
         "by_action_list": exposure_by_account(transactions).where(due_for_freezing()),
-        "by_tier": freeze_candidates(spark, source, scorecard=scorecard),
+        "by_tier": freeze_candidates(spark, source, scorecard=scorecard, watchlist=watchlist),
     }
     named = stacked(accounts.select("account_key", F.lit(True).alias(rule)) for rule, accounts in rules.items())
     verdicts = [holds(F.max(rule)).alias(rule) for rule in rules]
@@ -68,12 +76,13 @@ def customer_case_files(
     output: Location | None = None,
     *,
     scorecard: Scorecard = SCORECARD,
+    watchlist: Location | None = None,
     examples: int = 10,
 ) -> DataFrame:
     """Export one JSON evidence record per critical or high-tier customer, replacing the earlier export."""
     warehouse = Warehouse(spark, source)
     export = f"{warehouse.output_folder(output)}/customer_case_files.json"
-    suspects = _top_tier_customers(warehouse, scorecard).drop("risk_tier")
+    suspects = _top_tier_customers(warehouse, scorecard, watchlist).drop("risk_tier")
     keys = ["customer_key", "account_key", "merchant_key"]
     transactions = warehouse.transactions.select(
         *keys, "transaction_id", "transaction_datetime", "amount_usd", "is_flagged"

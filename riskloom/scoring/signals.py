@@ -16,6 +16,7 @@ from riskloom.functions.measures import present, row_count
 from riskloom.operators.joins import fan_out, look_up
 from riskloom.operators.rows import stacked
 from riskloom.policy import SCORECARD, Scorecard
+from riskloom.sources.storage import Location, table_path
 from riskloom.sources.warehouse import Warehouse
 
 # A flag's sum is null without values; its "known" count tells when corrections have taken the last one away.
@@ -48,12 +49,9 @@ POINTS = (
     "kyc_status_score",
 )
 
-SCORED_COLUMNS = ("customer_key", "merchant_key", "location_key", "transaction_date", "amount_usd", "is_off_hours")
-
+WATCHLIST_TABLE = "customer_watchlist"
 
-def _flag_per_key(dimension: DataFrame, key: str, flag: str, rows: str) -> DataFrame:
-    """A repeated key weighs as all its rows do, in one row, so that it cannot multiply the other signals."""
-    return dimension.groupBy(key).agg(row_count().alias(rows), F.sum(flag).alias(flag))
+SCORED_COLUMNS = ("customer_key", "merchant_key", "location_key", "transaction_date", "amount_usd", "is_off_hours")
 
 
 def _flag_counters(name: str, flag: str) -> list[Column]:
@@ -74,17 +72,12 @@ def count_activity(
     scorecard: Scorecard = SCORECARD,
     also_by: Iterable[Column] = (),
     extra: Iterable[Column] = (),
-    like: DataFrame | None = None,
 ) -> DataFrame:
-    """The counters of all four behaviour signals per customer, in one pass, with any ``extra`` aggregates.
-
-    A stream of transactions needs static rows that it is ``like``; see :func:`riskloom.operators.joins.look_up`.
-    """
+    """The counters of all four behaviour signals per customer, in one pass, with any ``extra`` aggregates."""
     marked = look_up(
         transactions.select(*SCORED_COLUMNS),
-        like=like,
-        merchant_key=_flag_per_key(warehouse.merchants, "merchant_key", "is_shell_merchant", "merchant_rows"),
-        location_key=_flag_per_key(warehouse.locations, "location_key", "is_high_risk_country", "location_rows"),
+        merchant_key=warehouse.merchant_flags,
+        location_key=warehouse.location_flags,
     )
     day = F.col("transaction_date")
     return marked.groupBy("customer_key", *also_by).agg(
@@ -154,20 +147,43 @@ def with_score(counters: DataFrame, kyc_score: Column, scorecard: Scorecard = SC
     )
 
 
-def with_highest_score(warehouse: Warehouse, counters: DataFrame, scorecard: Scorecard = SCORECARD) -> DataFrame:
-    """Like :func:`with_score`, taking the worst identity check where a customer has several rows."""
-    worst_kyc = warehouse.customers.groupBy("customer_key").agg(F.max(kyc_points(scorecard)).alias("kyc_status_score"))
-    return with_score(counters.join(worst_kyc, "customer_key", "left"), or_zero("kyc_status_score"), scorecard)
+def worst_kyc_points(warehouse: Warehouse, scorecard: Scorecard = SCORECARD) -> DataFrame:
+    """``customer_key, kyc_status_score``, taking the worst identity check where a customer has several rows."""
+    return warehouse.customers.groupBy("customer_key").agg(F.max(kyc_points(scorecard)).alias("kyc_status_score"))
+
+
+def with_highest_score(
+    warehouse: Warehouse, counters: DataFrame, scorecard: Scorecard = SCORECARD, kyc: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`with_score`, with the :func:`worst_kyc_points`. A caller that has them at hand passes ``kyc``."""
+    kyc = worst_kyc_points(warehouse, scorecard) if kyc is None else kyc
+    return with_score(counters.join(kyc, "customer_key", "left"), or_zero("kyc_status_score"), scorecard)
+
 
+def customer_scores(
+    warehouse: Warehouse, scorecard: Scorecard = SCORECARD, stored: Location | None = None
+) -> DataFrame:
+    """One row per non-null customer with transactions, with its highest score on the watchlist.
 
-def customer_scores(warehouse: Warehouse, scorecard: Scorecard = SCORECARD) -> DataFrame:
-    """One row per non-null customer with transactions, with its highest score on the watchlist."""
+    From the watchlist in the folder ``stored``, it has only ``total_risk_score`` and ``risk_tier``.
+    """
+    if stored:
+        rows = scored_customer_rows(warehouse, stored=stored).where(present("customer_key"))
+        highest = F.max(F.struct("total_risk_score", "risk_tier")).alias("highest")
+        return rows.groupBy("customer_key").agg(highest).select("customer_key", "highest.*")
     identified = warehouse.transactions.where(present("customer_key"))
     return with_highest_score(warehouse, count_activity(warehouse, identified, scorecard), scorecard)
 
 
-def scored_customer_rows(warehouse: Warehouse, scorecard: Scorecard = SCORECARD) -> DataFrame:
-    """One scored row per transacting customer key, null included, and row of the customer table with that key."""
+def scored_customer_rows(
+    warehouse: Warehouse, scorecard: Scorecard = SCORECARD, stored: Location | None = None
+) -> DataFrame:
+    """One scored row per transacting customer key, null included, and row of the customer table with that key.
+
+    If a folder holds a ``stored`` watchlist, that is read as it is, and no transaction is.
+    """
+    if stored:
+        return warehouse.spark.read.parquet(table_path(stored, WATCHLIST_TABLE)).drop("risk_percentile")
     counters = count_activity(warehouse, warehouse.transactions, scorecard)
     names = warehouse.customers.select("customer_key", "full_name", "country", "kyc_status", "customer_segment")
     scored = with_score(fan_out(counters, names, "customer_key"), kyc_points(scorecard), scorecard)

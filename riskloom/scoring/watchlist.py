@@ -9,7 +9,14 @@ from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
 from riskloom.operators.series import share_of_total, standings
 from riskloom.policy import SCORECARD, TIER_DISPLAY_ORDER, Scorecard
-from riskloom.scoring.signals import COUNTERS, count_activity, customer_scores, scored_customer_rows, with_highest_score
+from riskloom.scoring.signals import (
+    COUNTERS,
+    WATCHLIST_TABLE,
+    count_activity,
+    customer_scores,
+    scored_customer_rows,
+    with_highest_score,
+)
 from riskloom.sources.storage import Location, Workspace, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -35,11 +42,12 @@ def customer_watchlist(
 
     The signals are off-hours activity, growth in spending, payments to shell merchants, payments in high-risk
     countries and the state of the identity check. The table ``customer_watchlist`` in ``output`` is replaced.
+    Jobs that build on the scores read them from there when that folder is given as their ``watchlist``.
     """
     warehouse = Warehouse(spark, source)
     folder = warehouse.output_folder(output)
     with Workspace(spark) as workspace:
-        stored = replace_table(ranked_watchlist(warehouse, workspace, scorecard), folder, "customer_watchlist")
+        stored = replace_table(ranked_watchlist(warehouse, workspace, scorecard), folder, WATCHLIST_TABLE)
     return highest_first(stored)
 
 
@@ -61,12 +69,14 @@ def summarize_tiers(watchlist: DataFrame) -> DataFrame:
     ).orderBy(F.array_position(F.lit(list(TIER_DISPLAY_ORDER)), F.col("risk_tier")))
 
 
-def tier_summary(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
+def tier_summary(
+    spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD, watchlist: Location | None = None
+) -> DataFrame:
     """The customer watchlist summarised by risk tier.
 
-    It sizes the work that each tier means for the investigators.
+    It sizes the work that each tier means for the investigators. Scores come from the folder ``watchlist``, if given.
     """
-    return summarize_tiers(scored_customer_rows(Warehouse(spark, source), scorecard))
+    return summarize_tiers(scored_customer_rows(Warehouse(spark, source), scorecard, watchlist))
 
 
 def tier_volume_share(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
@@ -131,14 +141,17 @@ def tier_migration(spark: SparkSession, source: Source, *, scorecard: Scorecard
     return moves.withColumn("moved_pct", percent("customers", same_start))
 
 
-def score_backtest(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
+def score_backtest(
+    spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD, watchlist: Location | None = None
+) -> DataFrame:
     """Precision and recall of the score against known fraud targets, at every possible alert threshold.
 
     It is the evidence for where the tiers should begin. Each labelled customer counts once, with its highest score.
+    Scores come from the folder ``watchlist``, if given.
     """
     warehouse = Warehouse(spark, source)
     scores = (
-        customer_scores(warehouse, scorecard)
+        customer_scores(warehouse, scorecard, watchlist)
         .join(warehouse.fraud_targets.where(present("is_fraud_target")), "customer_key")
         .groupBy(F.col("total_risk_score").alias("threshold"))
         .agg(row_count().alias("customers"), F.sum("is_fraud_target").alias("targets"))

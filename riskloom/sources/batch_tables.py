@@ -4,13 +4,15 @@ Each batch is a folder ``batch=<number>`` that counts only once Spark has left i
 in the middle of a write therefore shows nothing, and the retry fills the same folder. One job writes at a time.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riskloom.sources.storage import COMPLETE_MARK, is_complete, matching_paths, write_complete
+from riskloom.operators.joins import narrowed
+from riskloom.sources.storage import COMPLETE_MARK, is_complete, matching_paths, stored_bytes, write_complete
 
 COMPACT_AFTER_BATCHES = 24
 
@@ -26,24 +28,32 @@ class AppendTable:
         marks = matching_paths(self.spark, f"{self.path}/batch=*/{COMPLETE_MARK}")
         return sorted(int(mark.split("/")[-2].removeprefix("batch=")) for mark in marks)
 
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/batch={batch}"
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, unless it is there already.
 
         A replayed batch is still computed, because a stateful stream saves its state only for rows that are read.
         """
-        folder = f"{self.path}/batch={batch}"
+        folder = self.folder(batch)
         if is_complete(self.spark, folder):
             rows.write.format("noop").mode("append").save()
         else:
             write_complete(rows, folder)
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that the given batches take."""
+        return sum(stored_bytes(self.spark, self.folder(batch)) for batch in batches)
+
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in ``batch``."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
         reader = self.spark.read.schema(schema)
         if not batches:
             return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+        return reader.option("basePath", self.path).parquet(*map(self.folder, batches))
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
@@ -54,8 +64,9 @@ class UpsertTable:
     """A keyed table in which a later batch replaces the row of its key.
 
     An upsert writes only the changed rows, and reading applies them to the latest snapshot. A changed row that
-    fails the SQL condition ``live`` deletes its key. After ``COMPACT_AFTER_BATCHES`` upserts a new snapshot is
-    written; older snapshots, and changes numbered up to the latest snapshot, are never read again.
+    fails the SQL condition ``live`` deletes its key. Every ``COMPACT_AFTER_BATCHES`` upserts, the changes are
+    folded into a new snapshot if they have grown as large as the last one. Snapshots thus never take more than twice
+    the room of the changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], live: str = "true"):
@@ -74,7 +85,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch with at most one row per key, unless it was applied already."""
         self.changes.append(rows, batch)
-        if len(self._current()[1]) >= COMPACT_AFTER_BATCHES:
+        latest, pending = self._current()
+        if len(pending) % COMPACT_AFTER_BATCHES == 0 and self.changes.size(pending) >= self.snapshots.size(latest):
             self.compact()
 
     def compact(self) -> None:
@@ -83,12 +95,21 @@ class UpsertTable:
         if pending:
             self.snapshots.append(self.read(), pending[-1])
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key is in ``only``. Later upserts do not change the returned frame."""
-        latest, pending = self._current()
+    def superseded(self) -> list[str]:
+        """The folders that the table will not read again, not even to repeat a batch. Their owner may delete them."""
+        *old, kept = self.snapshots.batches()[:-1] or [-1]
+        folded = [batch for batch in self.changes.batches() if batch <= kept]
+        return [*map(self.snapshots.folder, old), *map(self.changes.folder, folded)]
+
+    def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or those from ``before`` a batch. Later upserts do not change the returned frame.
+
+        ``only`` narrows them to the stored values of a key column.
+        """
+        latest, pending = self._current(before)
         parts = [self.snapshots.read_batches(latest), self.changes.read_batches(pending)]
         if only is not None:
-            parts = [part.join(only, self.key, "left_semi") for part in parts]
+            parts = [narrowed(part, only) if batches else part for part, batches in zip(parts, (latest, pending))]
         current = self._apply(*parts) if pending else parts[0]
         return current.where(self.live).selectExpr(*self.changes.schema.names)
 
@@ -96,7 +117,7 @@ class UpsertTable:
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("batch"))
         return snapshot.unionByName(changes).withColumn("age", F.row_number().over(newest_first)).where("age = 1")
 
-    def _current(self) -> tuple[list[int], list[int]]:
+    def _current(self, before: float = math.inf) -> tuple[list[int], list[int]]:
         """The latest snapshot's number, if there is one, and the numbers of the changes after it."""
-        latest = self.snapshots.batches()[-1:]
-        return latest, [batch for batch in self.changes.batches() if batch > max(latest, default=-1)]
+        latest = [batch for batch in self.snapshots.batches() if batch < before][-1:]
+        return latest, [batch for batch in self.changes.batches() if max(latest, default=-1) < batch < before]

@@ -1,6 +1,6 @@
 """Alerts raised as transactions and corrections arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,33 +8,27 @@ from riskloom import policy
 from riskloom.analyses.velocity import customer_events
 from riskloom.functions.clock import DAY, HOUR, from_micros, longest_rounding_to, to_micros
 from riskloom.functions.exact import ratio
-from riskloom.functions.measures import holds, is_flagged, present, row_count
-from riskloom.operators.joins import look_up
-from riskloom.operators.rows import stacked
+from riskloom.functions.measures import holds, is_flagged, present
+from riskloom.operators.joins import look_up, narrowed
+from riskloom.operators.rows import literal_rows, stacked
 from riskloom.operators.runs import time_cells, with_run_start
-from riskloom.sources.batch_tables import AppendTable, UpsertTable
-from riskloom.sources.storage import Location, Workspace
+from riskloom.sources.batch_tables import UpsertTable
+from riskloom.sources.storage import Location, Workspace, scratch
 from riskloom.sources.warehouse import Source
+from riskloom.streaming.history import AlertLog, History, days_between
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 # Each alert rule, and the mark that a transaction breaks it by.
 ALERT_RULES = {"shell_merchant": "is_shell", "high_risk_country": "is_high_risk", "closed_account": "is_closed"}
 
+RULE_ALERT_COLUMNS = """
+    rule string, transaction_id string, account_key bigint, transaction_datetime timestamp_ntz, amount_usd decimal(12,2)
+"""
 LATE_FLAG_COLUMNS = """
     update_id bigint, transaction_datetime timestamp_ntz, transaction_key bigint,
     fraud_type string, amount_usd decimal(12,2), delay_hours decimal(22,2)
 """
-
-
-def _first_occurrences(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row in the batch that first has it.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines them before the shuffle.
-    A stream's current time is that of its batch, so a row that a batch updates is new if all its times are equal.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS in_one_batch"))
-    return seen.where("in_one_batch").drop("in_one_batch")
+RUN_COLUMNS = "customer_key bigint, first_micros bigint, last_micros bigint, events bigint, sign int"
 
 
 def stream_rule_alerts(
@@ -43,61 +37,92 @@ def stream_rule_alerts(
     """Alert on transactions with shell merchants, in high-risk countries or on closed accounts.
 
     There is one alert per broken rule. Copies and resends of a transaction alert once, however far apart they arrive.
+    Each batch is probed for its own hot keys, so a merchant or account is split as soon as it turns hot.
     """
     job = StreamJob(spark, source, output, "rule_alerts", pace)
-    shown = ["transaction_id", "account_key", "transaction_datetime", "amount_usd"]
-    marked = look_up(
-        job.read("fact_transactions", [*shown, "merchant_key", "location_key"]),
-        like=job.recent("fact_transactions"),
-        merchant_key=job.warehouse.shell_merchants,
-        location_key=job.warehouse.high_risk_locations,
-        account_key=job.warehouse.closed_accounts,
-    )
+    warehouse, schema = job.warehouse, StructType.fromDDL(RULE_ALERT_COLUMNS)
+    alerts, shown = AlertLog(spark, f"{job.folder}/alerts", schema), schema.names[1:]
     broken = F.array([F.when(F.col(mark), rule) for rule, mark in ALERT_RULES.items()])
-    alerts = _first_occurrences(marked.select(F.explode(broken).alias("rule"), *shown).where(present("rule")))
-    table = AppendTable(spark, f"{job.folder}/alerts", alerts.schema)
-    job.run(alerts, table.append, "update")
-    return table.read()
+
+    def check(transactions: DataFrame, number: int) -> None:
+        marked = look_up(
+            transactions,
+            merchant_key=warehouse.shell_merchants,
+            location_key=warehouse.high_risk_locations,
+            account_key=warehouse.closed_accounts,
+        )
+        alerts.append(marked.select(F.explode(broken).alias("rule"), *shown).where(present("rule")), number)
+
+    with Workspace(spark) as workspace:
+        warehouse.store(workspace, "shell_merchants", "high_risk_locations", "closed_accounts")
+        job.run(job.read("fact_transactions", [*shown, "merchant_key", "location_key"]), check)
+    return alerts.read()
 
 
-class CustomerRuns(UpsertTable):
+class CustomerRuns:
     """Every customer's runs of transactions, as their ends and sizes.
 
-    A batch adds only its own time cells, and reading chains them with all earlier ones. A late row thus finds its
-    place, and can join two runs into one.
+    A run is entered with the ``sign`` 1, and struck out with -1 once a later row has made it part of a longer one.
+    Runs of up to a day are filed under their first day. The few longer ones have a table of their own.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap: int):
-        schema = StructType.fromDDL("customer_key bigint, first_micros bigint, last_micros bigint, events bigint")
-        super().__init__(spark, path, schema, ["customer_key"])
-        self.max_gap = max_gap
+        schema = StructType.fromDDL(RUN_COLUMNS)
+        self._max_gap, self._run = max_gap, schema.names[:-1]
+        self._short = History(spark, f"{path}/short", schema, F.col("first_micros"), "customer_key")
+        self._long = UpsertTable(spark, f"{path}/long", schema, self._run, live="sign > 0")
 
     def extend(self, events: DataFrame, batch: int) -> DataFrame:
-        """Take in a batch of events, and return all runs of its customers."""
-        self.upsert(time_cells(events, "customer_key", self.max_gap), batch)
-        return self.read(only=self.changes.read_batches([batch]).select("customer_key").distinct())
+        """Take in a batch of events, and return the entries that it makes. A late row can join two runs into one."""
+        cells = scratch(time_cells(events, "customer_key", self._max_gap))
+        spans = stacked([cells.withColumn("new", F.lit(True)), self._next_to(cells, batch)])
+        same_run = Window.partitionBy("customer_key", "run_start")
+        chained = with_run_start(spans, "customer_key", self._max_gap).withColumn("grown", F.max("new").over(same_run))
+        parts = chained.where("grown")
+        grown = parts.groupBy("customer_key", F.col("run_start").alias("first_micros")).agg(
+            F.max("last_micros").alias("last_micros"), F.sum("events").alias("events"), F.lit(1).alias("sign")
+        )
+        entries = scratch(grown.unionByName(parts.where("new IS NULL").selectExpr(*self._run, "-1 AS sign")))
+        is_long = F.col("last_micros") - F.col("first_micros") > DAY
+        self._short.record(entries.where(~is_long), batch)
+        self._long.upsert(entries.where(is_long), batch)
+        return entries
+
+    def _next_to(self, cells: DataFrame, batch: int) -> DataFrame:
+        days = days_between(cells, F.col("first_micros") - self._max_gap - DAY, F.col("last_micros") + self._max_gap)
+        entries = self._short.recall(days, before=batch).unionByName(self._long.read(before=batch))
+        standing = narrowed(entries, cells.select("customer_key")).groupBy(self._run).agg(F.sum("sign").alias("sign"))
+        return standing.where("sign > 0").drop("sign")
+
+
+class RapidTotals(UpsertTable):
+    """Each customer's figures over its runs of two or more. A batch writes what it adds, and reading adds that up."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        no_entries = literal_rows(spark, [], RUN_COLUMNS)
+        super().__init__(spark, path, self._added_by(no_entries).schema, ["customer_key"])
+
+    def add(self, entries: DataFrame, batch: int) -> None:
+        """Take in the entries that a batch made among the :class:`CustomerRuns`."""
+        self.upsert(self._added_by(entries), batch)
+
+    def _added_by(self, entries: DataFrame) -> DataFrame:
+        shares = entries.where("events >= 2").select(
+            "customer_key",
+            F.expr("sign * (events - 1) AS rapid_pairs"),
+            F.col("sign").alias("rapid_runs"),
+            F.col("events").alias("longest_run"),
+            from_micros("first_micros").alias("first_rapid_at"),
+            from_micros("last_micros").alias("last_rapid_at"),
+        )
+        return self._summed(shares)
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            with_run_start(snapshot.unionByName(changes), "customer_key", self.max_gap)
-            .groupBy("customer_key", F.col("run_start").alias("first_micros"))
-            .agg(F.max("last_micros").alias("last_micros"), F.sum("events").alias("events"))
-        )
+        return self._summed(snapshot.unionByName(changes))
 
-
-def _rapid_alerts(runs: DataFrame, min_pairs: int) -> DataFrame:
-    return (
-        runs.where("events >= 2")
-        .groupBy("customer_key")
-        .agg(
-            F.expr("sum(events - 1) AS rapid_pairs"),
-            row_count().alias("rapid_runs"),
-            F.max("events").alias("longest_run"),
-            from_micros(F.min("first_micros")).alias("first_rapid_at"),
-            from_micros(F.max("last_micros")).alias("last_rapid_at"),
-        )
-        .where(F.col("rapid_pairs") >= min_pairs)
-    )
+    def _summed(self, shares: DataFrame) -> DataFrame:
+        totals = zip(shares.columns[1:6], (F.sum, F.sum, F.max, F.min, F.max), strict=True)
+        return shares.groupBy("customer_key").agg(*[total(name).alias(name) for name, total in totals])
 
 
 def stream_rapid_alerts(
@@ -111,18 +136,18 @@ def stream_rapid_alerts(
 ) -> DataFrame:
     """Monitor rapid repeat transactions per customer, fitting late rows into their place.
 
-    The runs are remembered in a table and not in keyed state, so that a batch can be reduced to hourly cells before
-    it meets a customer's history. No new row lowers a customer's number of pairs, so alerts are never withdrawn.
+    The runs are remembered in tables and not in keyed state, so that a batch can be reduced to hourly cells before
+    it meets a customer's history. It reads only the runs on the days next to those cells.
     """
     job = StreamJob(spark, source, output, "rapid_alerts", pace)
     runs = CustomerRuns(spark, f"{job.folder}/runs", longest_rounding_to(max_gap_minutes))
-    alerts = UpsertTable(spark, f"{job.folder}/alerts", _rapid_alerts(runs.read(), min_pairs).schema, ["customer_key"])
+    totals = RapidTotals(spark, f"{job.folder}/alerts")
 
     def update(events: DataFrame, number: int) -> None:
-        alerts.upsert(_rapid_alerts(runs.extend(events, number), min_pairs), number)
+        totals.add(runs.extend(events, number), number)
 
     job.run(customer_events(job.read("fact_transactions", ["customer_key", "transaction_datetime"])), update)
-    return alerts.read()
+    return totals.read().where(F.col("rapid_pairs") >= min_pairs)
 
 
 def _passes_and_flags(job: StreamJob) -> DataFrame:
@@ -137,13 +162,12 @@ def _passes_and_flags(job: StreamJob) -> DataFrame:
     return both.select(*reported, "micros").where(present("transaction_key", "micros"))
 
 
-def _matches(arrivals: DataFrame, batch: int, max_delay: int) -> DataFrame:
-    """The matches among distinct passes and flags whose later side first arrived in ``batch``."""
-    passes = arrivals.where("update_id IS NULL").selectExpr("transaction_key", "micros AS passed", "batch AS passed_in")
+def _matches(passes: DataFrame, flags: DataFrame, max_delay: int) -> DataFrame:
+    """Each pass with the flags of its key that follow within ``max_delay``. Copies are combined first."""
     delay = F.expr("micros - passed")
     return (
-        look_up(passes, how="inner", transaction_key=arrivals.where(present("update_id")))
-        .where(delay.between(0, max_delay) & (F.greatest("batch", "passed_in") == batch))
+        look_up(passes.toDF("transaction_key", "passed").distinct(), how="inner", transaction_key=flags.distinct())
+        .where(delay.between(0, max_delay))
         .select(
             "update_id",
             from_micros("passed").alias("transaction_datetime"),
@@ -155,15 +179,9 @@ def _matches(arrivals: DataFrame, batch: int, max_delay: int) -> DataFrame:
     )
 
 
-def _concerned_arrivals(log: AppendTable, batch: int, max_delay: int) -> DataFrame:
-    """The distinct logged rows near a batch in time, of its keys that have a flag, each with its first ``batch``."""
-    arrived = log.read_batches([batch])
-    earliest, latest = arrived.agg(F.min("micros") - max_delay, F.max("micros") + max_delay).first()
-    nearby = log.read_batches(log.batches()).where(F.col("micros").between(earliest, latest))
-    flagged_keys = nearby.where(present("update_id")).select("transaction_key").distinct()
-    concerned_keys = look_up(arrived.select("transaction_key"), how="left_semi", transaction_key=flagged_keys)
-    concerned = look_up(nearby, how="left_semi", transaction_key=concerned_keys.distinct())
-    return concerned.groupBy(log.schema.names).agg(F.min("batch").alias("batch"))
+def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    passes = arrivals.where("update_id IS NULL").select("transaction_key", "micros")
+    return passes, arrivals.where(present("update_id"))
 
 
 def stream_late_flags(
@@ -177,19 +195,26 @@ def stream_late_flags(
     """Match corrections with transactions, whichever comes first, to report fraud that first passed unflagged.
 
     A stream-stream join would hold every transaction in keyed state for good, and pair all copies of one with all
-    copies of its correction in a single task. Both streams are logged in narrow Parquet rows instead, and a batch
-    looks up only its own flagged keys there, within the longest delay of its own times.
+    copies of its correction in a single task. Passes and flags are filed apart and by day instead. A new flag looks
+    for its key among the passes of the days before it, and a new pass among the flags of the days after it, so no
+    pair is formed twice.
     """
     job = StreamJob(spark, source, output, "late_flags", pace)
-    arrivals, max_delay = _passes_and_flags(job), max_delay_days * DAY
-    log = AppendTable(spark, f"{job.folder}/arrivals", arrivals.schema)
-    matches = AppendTable(spark, f"{job.folder}/matches", StructType.fromDDL(LATE_FLAG_COLUMNS))
+    arrivals, max_delay, time = _passes_and_flags(job), max_delay_days * DAY, F.col("micros")
+    no_passes, no_flags = _sides(literal_rows(spark, [], arrivals.schema.toDDL()))
+    passes = History(spark, f"{job.folder}/passes", no_passes.schema, time, "transaction_key")
+    flags = History(spark, f"{job.folder}/flags", no_flags.schema, time, "transaction_key")
+    matches = AlertLog(spark, f"{job.folder}/matches", StructType.fromDDL(LATE_FLAG_COLUMNS))
 
     def match(batch: DataFrame, number: int) -> None:
-        log.append(batch, number)
-        with Workspace(spark) as workspace:
-            concerned = workspace.keep(_concerned_arrivals(log, number, max_delay))
-            matches.append(_matches(concerned, number, max_delay), number)
+        new_passes, new_flags = _sides(scratch(batch.distinct()))
+        old_passes = passes.recall(days_between(new_flags, time - max_delay, time), before=number)
+        old_flags = flags.recall(days_between(new_passes, time, time + max_delay), before=number)
+        flagged = narrowed(old_passes.unionByName(new_passes), new_flags.select("transaction_key"))
+        found = [_matches(flagged, new_flags, max_delay), _matches(new_passes, old_flags, max_delay)]
+        matches.append(stacked(found), number)
+        passes.record(new_passes, number)
+        flags.record(new_flags, number)
 
     job.run(arrivals, match)
     return matches.read()

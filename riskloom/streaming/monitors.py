@@ -1,4 +1,4 @@
-"""Running totals kept in Spark's state store, whose changed rows are upserted into a table after every batch."""
+"""Running totals, whose changed rows are upserted into a table after every batch."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,10 +7,20 @@ from riskloom import policy
 from riskloom.analyses.accounts import exposure_by_account, with_recommended_action
 from riskloom.functions.exact import or_zero, percent
 from riskloom.functions.measures import flagged_volume, is_flagged, present, row_count, total_cents, volume
+from riskloom.operators.joins import narrowed
+from riskloom.operators.rows import literal_rows
 from riskloom.operators.series import with_spike_flag, with_trailing_volume
-from riskloom.scoring.signals import SCORED_COLUMNS, SIGNALS, count_activity, with_highest_score
+from riskloom.scoring.signals import (
+    COUNTERS,
+    SCORED_COLUMNS,
+    SIGNALS,
+    add_counters,
+    count_activity,
+    with_highest_score,
+    worst_kyc_points,
+)
 from riskloom.sources.batch_tables import UpsertTable
-from riskloom.sources.storage import Location
+from riskloom.sources.storage import Location, Workspace, scratch
 from riskloom.sources.warehouse import Source
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -114,15 +124,30 @@ def stream_watchlist(
     pace: Pace = CATCH_UP,
     scorecard: policy.Scorecard = policy.SCORECARD,
 ) -> DataFrame:
-    """Keep every customer's 100-point risk score current. Each batch rescores only its own customers."""
+    """Keep every customer's 100-point risk score current. Each batch rescores only its own customers.
+
+    A batch is counted by itself, with its own hot keys split, and added to the counters stored beside the scores.
+    The dimensions are reduced to their points and marks once, when the stream starts.
+    """
     job = StreamJob(spark, source, output, "watchlist", pace)
-    transactions = job.read("fact_transactions", SCORED_COLUMNS).where(present("customer_key"))
-    counters = count_activity(job.warehouse, transactions, scorecard, like=job.recent("fact_transactions"))
+    warehouse, shown = job.warehouse, ["customer_key", *SIGNALS, "total_risk_score", "risk_tier"]
 
-    def scored(changed: DataFrame) -> DataFrame:
-        scores = with_highest_score(job.warehouse, changed, scorecard)
-        return scores.select("customer_key", *SIGNALS, "total_risk_score", "risk_tier")
+    def scored(counters: DataFrame, kyc: DataFrame | None = None) -> DataFrame:
+        return with_highest_score(warehouse, counters, scorecard, kyc).select(*shown, *COUNTERS)
 
-    table = UpsertTable(spark, f"{job.folder}/scores", scored(counters).schema, ["customer_key"])
-    job.run(counters, lambda batch, number: table.upsert(scored(batch), number), "update")
-    return table.read()
+    no_counters = literal_rows(spark, [], ", ".join(f"{name} bigint" for name in ("customer_key", *COUNTERS)))
+    table = UpsertTable(spark, f"{job.folder}/scores", scored(no_counters).schema, ["customer_key"])
+
+    with Workspace(spark) as workspace:
+        warehouse.store(workspace, "merchant_flags", "location_flags")
+        unverified = worst_kyc_points(warehouse, scorecard).where("kyc_status_score != 0")
+        kyc = workspace.keep(unverified.sortWithinPartitions("customer_key"))
+
+        def rescore(transactions: DataFrame, number: int) -> None:
+            counted = scratch(count_activity(warehouse, transactions, scorecard))
+            customers = counted.select("customer_key")
+            counters = add_counters(table.read(only=customers, before=number), counted)
+            table.upsert(scored(counters, narrowed(kyc, customers)).sortWithinPartitions("customer_key"), number)
+
+        job.run(job.read("fact_transactions", SCORED_COLUMNS).where(present("customer_key")), rescore)
+    return table.read().select(shown)

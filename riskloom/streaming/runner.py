@@ -2,14 +2,14 @@
 
 import math
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.session import fixed_partitions, session_settings
-from riskloom.sources.storage import Location, is_complete, is_folder, table_path, write_complete
+from riskloom.sources.storage import Location, Workspace, is_complete, is_folder, write_complete
 from riskloom.sources.warehouse import Source, Warehouse
 
 # Rows arrive months late and none may be dropped, so no job has a watermark and state is never evicted.
@@ -70,14 +70,6 @@ class StreamJob:
         waiting = self.spark.read.schema(rows.schema).parquet(path)
         return self.reader(waiting).schema(rows.schema).parquet(path).select(*columns)
 
-    def recent(self, table: str) -> DataFrame:
-        """At most a batch's worth of a table's last files by name, as static rows that show its hot keys."""
-        rows = self.warehouse.table(table)
-        files = sorted(rows.inputFiles()) if self._watched_folder(table) else []
-        if len(files) <= self.pace.max_files:
-            return rows
-        return self.spark.read.schema(rows.schema).parquet(*files[-self.pace.max_files :])
-
     def run(
         self,
         stream: DataFrame,
@@ -85,9 +77,17 @@ class StreamJob:
         mode: str = "append",
         state_partitions: int | None = None,
     ) -> None:
-        """Hand each batch and its number to ``on_batch``, which may see a number twice after a restart."""
+        """Hand each batch and its number to ``on_batch``, which may see a number twice after a restart.
+
+        Whatever it stores as scratch is removed when the batch ends.
+        """
+
+        def in_own_workspace(batch: DataFrame, number: int) -> None:
+            with Workspace(self.spark):
+                on_batch(batch, number)
+
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(in_own_workspace).trigger(**trigger)
         with _STARTING, session_settings(self.spark, self._state_settings(state_partitions)):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
@@ -100,10 +100,8 @@ class StreamJob:
         return defaults | {"spark.sql.shuffle.partitions": str(partitions or fixed_partitions(self.spark))}
 
     def _watched_folder(self, table: str) -> str | None:
-        if isinstance(self.warehouse.source, Mapping):
-            return None
-        path = table_path(self.warehouse.source, table)
-        return path if is_folder(self.spark, path) else None
+        path = self.warehouse.path_of(table)
+        return path if path and is_folder(self.spark, path) else None
 
     def _split_into_files(self, rows: DataFrame, table: str) -> str:
         """Done once per output: the checkpoint remembers files by name, and new names would be read again."""

@@ -2,15 +2,20 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.operators.skew import HotKeys
 from riskloom.plans.catalog import JOBS, jobs_of
 from riskloom.plans.statements import statement
 from riskloom.sources import batch_tables
 from riskloom.sources.csv_files import CsvExports
+from riskloom.streaming.alerts import stream_rapid_alerts
+from riskloom.streaming.history import History
 from riskloom.streaming.ingest import stream_csv_ingest
 from riskloom.streaming.monitors import stream_account_actions, stream_daily_spikes
 from riskloom.streaming.runner import Pace
@@ -118,18 +123,81 @@ def test_account_action_eases_when_clean_rows_arrive(spark, tmp_path):
     assert stream_account_actions(spark, source, output).isEmpty()
 
 
-def test_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
-    source = tmp_path / "source"
-    deliver(source, fact_transactions=payments(2, transaction_date=EARLY))
+def run_while_delivering(spark, job, source, output, transactions: list[dict]):
+    """Start a stream, deliver a file once it has caught up, and stop it when it has caught up again."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(stream_daily_spikes, spark, source, tmp_path / "output", pace=Pace(every="1 second"))
+        running = pool.submit(job, spark, source, output, pace=Pace(every="1 second"))
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
-            deliver(source, fact_transactions=payments(3, transaction_date=EARLY))
+            deliver(source, fact_transactions=transactions)
             query.processAllAvailable()
         finally:
             query.stop()
-    assert values(running.result(), "total_transactions") == [5]
+    return running.result()
+
+
+def test_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    source, later = tmp_path / "source", payments(3, transaction_date=EARLY)
+    deliver(source, fact_transactions=payments(2, transaction_date=EARLY))
+    days = run_while_delivering(spark, stream_daily_spikes, source, tmp_path / "output", later)
+    assert values(days, "total_transactions") == [5]
+
+
+@pytest.mark.parametrize("name", ["stream_rule_alerts", "stream_watchlist"])
+def test_merchant_that_turns_hot_after_the_start_is_split(spark, tmp_path, monkeypatch, without_broadcast, name):
+    source, shell = tmp_path / "source", {"merchant_key": 1, "is_shell_merchant": 1}
+    deliver(source, fact_transactions=[], dim_merchant=[shell], dim_account=[], dim_customer=[], dim_location=[])
+    split, scatter = [], HotKeys.scatter
+    monkeypatch.setattr(HotKeys, "scatter", lambda hot, rows: split.append(hot) or scatter(hot, rows))
+
+    rush = [{"transaction_id": str(n % 90), "customer_key": n, "merchant_key": n % 3 and n or 1} for n in range(300)]
+    result = run_while_delivering(spark, JOBS[name], source, tmp_path / "output", rush)
+    assert_same_rows(result, run_sql(statement(name), source))
+    assert [values(hot._pieces, "hot_key") for hot in split if hot.key == "merchant_key"] == [[1]]
+
+
+@pytest.mark.parametrize("name", ["stream_rule_alerts", "stream_rapid_alerts", "stream_late_flags"])
+def test_batch_with_a_months_late_row_opens_no_more_of_a_ten_times_longer_history(spark, tmp_path, monkeypatch, name):
+    today, opened, recall = datetime(2024, 9, 1, 12), set(), History.recall
+
+    def recall_noted(*given, **named):
+        recalled = recall(*given, **named)
+        opened.update(recalled.inputFiles())
+        return recalled
+
+    def happenings(*days_ago: int) -> dict[str, list[dict]]:
+        times = {10 * day + n: today - timedelta(days=day, minutes=n) for day in days_ago for n in range(6)}
+        own = {"customer_key": 1, "merchant_key": 1}
+        return {
+            "fact_transactions": [own | {"transaction_key": key, "transaction_datetime": times[key]} for key in times],
+            "transaction_updates": [
+                {"update_id": key, "transaction_key": key + 10, "is_flagged": 1, "received_at": times[key]}
+                for key in times
+            ],
+        }
+
+    def rows_opened(history: list[int]) -> int:
+        source, output = tmp_path / f"source{len(history)}", tmp_path / f"output{len(history)}"
+        deliver(source, dim_merchant=[{"merchant_key": 1, "is_shell_merchant": 1}], dim_account=[], dim_location=[])
+        for days_ago in (history, [0, 100]):
+            opened.clear()
+            deliver(source, **happenings(*days_ago))
+            result = JOBS[name](spark, source, output, pace=ALL_AT_ONCE)
+        assert_same_rows(result, run_sql(statement(name), source))
+        return sum(pq.read_metadata(urlparse(file).path).num_rows for file in opened)
+
+    monkeypatch.setattr(History, "recall", recall_noted)
+    short = [1, 2, 100, 101]
+    assert 0 < rows_opened(short) == rows_opened([*short, *range(42, 60), *range(150, 168)])
+
+
+def test_late_row_joins_two_runs_that_each_last_for_days(spark, tmp_path):
+    source, start = tmp_path / "source", datetime(2024, 1, 1)
+    rows = [{"customer_key": 1, "transaction_datetime": start + timedelta(hours=hour)} for hour in range(400)]
+    for batch, expected in ((rows[:250] + rows[251:], (397, 2, 250)), ([rows[250], rows[125]], (400, 1, 401))):
+        deliver(source, fact_transactions=batch)
+        alerts = stream_rapid_alerts(spark, source, tmp_path / "output")
+        assert values(alerts, "rapid_pairs", "rapid_runs", "longest_run") == [expected]

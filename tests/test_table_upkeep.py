@@ -1,15 +1,19 @@
 """Stored tables: upserts, corrections in any order, and what reruns leave behind."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.types import StructType
 
+from riskloom.etl import corrections
 from riskloom.etl.corrections import TransactionStore, transactions_upsert, watchlist_refresh
 from riskloom.etl.curated import enriched_transactions, transactions_dedup, warehouse_by_customer
 from riskloom.operators.rows import literal_rows
 from riskloom.plans.statements import statement
 from riskloom.session import session_settings
+from riskloom.sources import batch_tables
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
 from riskloom.sources.schemas import WAREHOUSE_TABLES
 from riskloom.sources.warehouse import Warehouse
@@ -43,18 +47,77 @@ def test_upserts_replace_and_delete_by_key_before_and_after_compaction(spark, tm
     assert_same_rows(table.read(), expected)
 
 
-def test_corrections_give_the_same_table_in_any_order_and_across_compaction(spark, awkward, tmp_path):
+def test_small_changes_do_not_copy_a_large_table_and_superseded_folders_are_not_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_AFTER_BATCHES", 1)
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"])
+    for batch, rows in enumerate([5_000, 1, 1, 6_000, 9_000]):
+        changed = spark.range(rows, numPartitions=1).selectExpr("int(id) AS key", f"sha(id || '/{batch}') AS value")
+        table.upsert(changed, batch)
+    assert table.snapshots.batches() == [0, 3, 4]
+    assert table.superseded() == [table.snapshots.folder(0), *map(table.changes.folder, range(4))]
+    in_use = table.read().inputFiles() + table.read(before=4).inputFiles()
+    assert not any(folder in name for folder in table.superseded() for name in in_use)
+
+
+def files_in(folder) -> dict:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def test_corrections_give_the_same_table_in_any_order_and_across_a_stop(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "ROWS_PER_RANGE", 200)
     updates = read_rows(awkward, "transaction_updates")
     random.Random(0).shuffle(updates)
+    schema = Warehouse(spark, awkward).updates.schema
+    parts = [spark.createDataFrame(arrow_table("transaction_updates", updates[part::3]), schema) for part in range(3)]
     store = TransactionStore(spark, str(tmp_path))
-    store.replace(Warehouse(spark, awkward).transactions)
-    for part in (0, 1, 2, 0):
-        store.merge(spark.createDataFrame(arrow_table("transaction_updates", updates[part::3]), store.changes.schema))
-        if part == 1:
-            store.compact()
+    store.create(Warehouse(spark, awkward).transactions)
+    store.merge(parts[0])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(batch_tables, "write_complete", lambda *_: 1 / 0)
+        store.merge(parts[1])
+    for part in (2, 0):
+        store.merge(parts[part])
     assert_same_rows(store.transactions(), run_sql(statement("transactions_upsert"), awkward))
 
 
+def test_merge_rewrites_only_the_touched_range_and_a_rerun_nothing(spark, make_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(corrections, "ROWS_PER_RANGE", 10)
+    rows = [{"transaction_key": key} for key in [*range(30), None]]
+    transactions_upsert(spark, make_source(fact_transactions=rows), tmp_path)
+    copied = files_in(tmp_path / "fact_transactions.parquet")
+
+    source = make_source(transaction_updates=[{"update_id": 1, "transaction_key": 15, "status": "Reversed"}])
+    transactions_upsert(spark, source, tmp_path)
+    merged = files_in(tmp_path)
+    assert {path.parent.name for path in copied.keys() - merged.keys()} == {"key_range=1"}
+    assert Counter(values(transactions_upsert(spark, source, tmp_path), "status")) == {None: 30, "Reversed": 1}
+    assert files_in(tmp_path) == merged
+
+
+def test_later_refreshes_apply_only_new_corrections_until_the_warehouse_changes(spark, awkward, tmp_path, monkeypatch):
+    feed, output, updates = tmp_path / "feed", tmp_path / "output", read_rows(awkward, "transaction_updates")
+    feed.mkdir()
+    rescored, score_history = [], corrections.customer_scores
+    monkeypatch.setattr(corrections, "customer_scores", lambda *given: rescored.append(1) or score_history(*given))
+
+    def refresh(delivered: list[dict]):
+        pq.write_table(arrow_table("transaction_updates", delivered), feed / "transaction_updates.parquet")
+        return watchlist_refresh(spark, [feed, awkward], output)
+
+    refresh(updates[0::3])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(UpsertTable, "upsert", lambda *_: 1 / 0)
+        refresh(updates[1::3])
+    expected = run_sql(statement("watchlist_refresh"), awkward)
+    assert_same_rows(refresh(updates), expected)
+    stored = files_in(output)
+    assert_same_rows(refresh(updates), expected)
+    assert files_in(output) == stored and len(rescored) == 1
+
+    pq.write_table(arrow_table("fact_transactions", [{"customer_key": 808}]), feed / "fact_transactions.parquet")
+    assert values(refresh([]), "customer_key", "movement") == [(808, "same")]
+
+
 def test_older_update_in_a_later_run_does_not_undo_a_deletion(spark, make_source, tmp_path):
     def statuses_after(update_id: int, is_deleted: int, status: str) -> list:
         update = {"update_id": update_id, "is_deleted": is_deleted, "transaction_key": 1, "status": status}
