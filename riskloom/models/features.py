@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.exact import Value, column, or_zero
 from riskloom.functions.measures import at_night, holds, in_business_hours, one_if, present, row_count
 from riskloom.operators.joins import look_up
+from riskloom.operators.skew import HotKeys
 from riskloom.scoring.signals import FLAG_SUMS, count_activity
 from riskloom.sources.warehouse import Warehouse
 
@@ -22,6 +23,8 @@ MERCHANT_FEATURES = ("activity", "typical_amount", "night", "high_risk")
 
 # Shares are banded in steps of one part in this many, and then by doubling.
 SHARE_STEPS = 25
+# Free text is hashed into this many bands, so that no number of spellings can enlarge a model.
+TEXT_BANDS = 1_024
 
 
 def doubling_band(value: Value) -> Column:
@@ -34,30 +37,35 @@ def _share_band(share: Column) -> Column:
     return doubling_band(share * SHARE_STEPS)
 
 
+def _text_band(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(TEXT_BANDS)).alias(name)
+
+
 def _customer_day() -> Column:
     return F.struct("customer_key", "transaction_date").alias("customer_day")
 
 
-def daily_bursts(transactions: DataFrame) -> DataFrame:
-    """Per customer and day, a ``burst_band`` for how many times its usual pace the customer transacted.
+def daily_pace(transactions: DataFrame) -> DataFrame:
+    """Per ``customer_day``, its ``transactions`` and a ``burst_band`` for how many times the usual pace that is.
 
-    Most days hold a single transaction. They are no burst and set no pace, so they never reach the window.
+    Transactions without a customer or a date are counted too, and are never a burst.
     """
-    days = (
-        transactions.where(present("customer_key", "transaction_date"))
-        .groupBy("customer_key", "transaction_date")
-        .agg(row_count().alias("transactions"))
-        .where("transactions > 1")
-    )
+    days = transactions.groupBy("customer_key", "transaction_date").agg(row_count().alias("transactions"))
     preceding = Window.partitionBy("customer_key").orderBy(F.unix_date("transaction_date")).rangeBetween(-PACE_DAYS, -1)
     usual = F.greatest(F.sum("transactions").over(preceding) / PACE_DAYS, F.lit(1))
-    burst = doubling_band(F.floor(F.col("transactions") / usual - 0.5))
-    return days.select(_customer_day(), burst.alias("burst_band")).where("burst_band > 0")
+    burst = F.greatest(doubling_band(F.floor(F.col("transactions") / usual - 0.5)), F.lit(0))
+    band = F.when(present("customer_key", "transaction_date"), burst).otherwise(0)
+    return days.select(_customer_day(), "transactions", band.alias("burst_band"))
+
+
+def daily_bursts(transactions: DataFrame) -> DataFrame:
+    """The few days of :func:`daily_pace` that are bursts."""
+    return daily_pace(transactions).where("burst_band > 0").drop("transactions")
 
 
-def with_burst_band(rows: DataFrame, bursts: DataFrame) -> DataFrame:
+def with_burst_band(rows: DataFrame, bursts: DataFrame, busy_days: HotKeys | None = None) -> DataFrame:
     """Add each transaction's band from :func:`daily_bursts`, which is 0 on an ordinary day."""
-    dated = look_up(rows.select("*", _customer_day()), customer_day=bursts)
+    dated = look_up(rows.select("*", _customer_day()), like=busy_days, customer_day=bursts)
     return dated.withColumn("burst_band", or_zero("burst_band")).drop("customer_day")
 
 
@@ -69,8 +77,8 @@ def transaction_features(warehouse: Warehouse, rows: DataFrame, bursts: DataFram
         "transaction_date",
         "merchant_key",
         "location_key",
-        "transaction_type",
-        "channel",
+        _text_band("transaction_type"),
+        _text_band("channel"),
         doubling_band("amount_usd").alias("amount_band"),
         F.when(at_night(), "night").when(in_business_hours(), "business").otherwise("other").alias("day_part"),
     )

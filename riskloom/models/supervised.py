@@ -17,7 +17,7 @@ from riskloom.models.features import (
     merchant_features,
     transaction_features,
 )
-from riskloom.models.training import Classifier, cross_fitted_scores, fit_classifier, training_set
+from riskloom.models.training import NO_STEP_LIMIT, Classifier, cross_fitted_scores, fit_classifier, training_set
 from riskloom.operators.rows import collapse_copies, literal_rows
 from riskloom.scoring.signals import POINTS, scored_customer_rows
 from riskloom.sources.storage import Location, replace_table, scratch, table_path
@@ -106,21 +106,23 @@ def shell_merchant_model(spark: SparkSession, source: Source, *, folds: int = 3)
     return cross_fitted_scores(described, "merchant_key", "is_shell_merchant", MERCHANT_FEATURES, folds)
 
 
-def learned_score_weights(spark: SparkSession, source: Source, *, penalty: float = 0.005) -> DataFrame:
+def learned_score_weights(
+    spark: SparkSession, source: Source, *, penalty: float = 0.005, watchlist: Location | None = None
+) -> DataFrame:
     """Fit weights for the watchlist's five signals against known fraud targets, to check the hand-set points.
 
     The fit minimises the mean log loss plus ``penalty`` times the squared weights. Equal weights would mean that
-    the scorecard's points are in the right proportions.
+    the scorecard's points are in the right proportions. The points are read from the folder ``watchlist``, if given.
     """
     warehouse = Warehouse(spark, source)
     labels = warehouse.fraud_targets.where(present("is_fraud_target")).toDF("customer_key", "label")
-    examples = scored_customer_rows(warehouse).join(labels, "customer_key").select("label", *POINTS)
+    examples = scored_customer_rows(warehouse, stored=watchlist).join(labels, "customer_key").select("label", *POINTS)
     terms = []
     with training_set(collapse_copies(examples)) as counted:
         size, classes = counted.agg(F.sum("copies"), F.count_distinct("label")).first()
         if classes == 2:
             regression = LogisticRegression(
-                weightCol="copies", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
+                weightCol="copies", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=NO_STEP_LIMIT
             )
             model = regression.fit(VectorAssembler(inputCols=list(POINTS), outputCol="features").transform(counted))
             weights = {"intercept": model.intercept, **dict(zip(POINTS, model.coefficients.toArray(), strict=True))}

@@ -20,10 +20,10 @@ from riskloom.session import run_concurrently
 from riskloom.sources.storage import Workspace, scratch
 
 EXAMPLES_PER_TASK = 250_000
-# The model's size. Feature values beyond the most frequent ones weigh nothing, as do values never seen.
-MAX_WEIGHTS = 1_024
 REGULARIZATION = 0.01
-MAX_ITERATIONS = 20
+# A fit ends when the loss changes by less than this share, however many steps that takes.
+TOLERANCE = 1e-6
+NO_STEP_LIMIT = 2**31 - 1
 
 INTERCEPT = ("intercept", "")
 
@@ -85,16 +85,20 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
     """Learn ``label`` (0, 1, ...) from categorical features. Equal examples are counted, and weigh by their count.
 
-    Without two different labels there is nothing to learn, and the model gives labels 0 and 1 even odds.
+    Every value that occurs gets a weight, so a feature must be a band or a hash, never free text. Values that did
+    not occur weigh nothing. Without two different labels there is nothing to learn, and the model gives labels 0
+    and 1 even odds.
     """
     terms = F.array([F.concat(F.lit(f"{feature}="), _value_of(feature)) for feature in features])
     with training_set(collapse_copies(examples.select("label", *features))) as counted:
         if not counted.agg(F.min("label") < F.max("label")).first()[0]:
             return Classifier({INTERCEPT: [0.0]})
         uses = counted.withColumn("term", F.explode(terms)).groupBy("term").agg(F.sum("copies").alias("uses"))
-        vocabulary = [row.term for row in uses.orderBy(F.desc("uses"), "term").head(MAX_WEIGHTS)]
+        vocabulary = [row.term for row in uses.orderBy(F.desc("uses"), "term").collect()]
         one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        regression = LogisticRegression(weightCol="copies", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
+        regression = LogisticRegression(
+            weightCol="copies", regParam=REGULARIZATION, tol=TOLERANCE, maxIter=NO_STEP_LIMIT
+        )
         model = regression.fit(one_hot.transform(counted.withColumn("terms", terms)))
 
     by_label = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions.exact import or_zero
 from riskloom.functions.measures import holds, present, row_count
-from riskloom.models.features import daily_bursts, doubling_band, with_burst_band
-from riskloom.models.training import training_set
+from riskloom.models.features import daily_pace, doubling_band, with_burst_band
+from riskloom.models.training import NO_STEP_LIMIT, training_set
 from riskloom.operators.joins import look_up
-from riskloom.operators.rows import collapse_copies
+from riskloom.operators.rows import collapse_copies, literal_rows
+from riskloom.operators.skew import HotKeys, is_sizeable
 from riskloom.session import run_concurrently
 from riskloom.sources.storage import scratch
 from riskloom.sources.warehouse import Source, Warehouse
@@ -50,8 +51,8 @@ def _tightest_k_means(cells: DataFrame, clusters: int, starts: int) -> KMeansMod
         points = stored.withColumn("features", array_to_vector(F.col("centre")))
 
         def fit(seed: int) -> KMeansModel:
-            k_means = KMeans(k=clusters, weightCol="customers", predictionCol="cluster", maxIter=100, tol=0.002)
-            return k_means.setSeed(seed).fit(points)
+            k_means = KMeans(k=clusters, weightCol="customers", predictionCol="cluster", seed=seed, tol=0.002)
+            return k_means.setMaxIter(NO_STEP_LIMIT).fit(points)
 
         models = run_concurrently(cells.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost)
@@ -79,40 +80,42 @@ def customer_behaviour_clusters(
     return model.transform(customers.withColumn("features", array_to_vector(F.array(scaled)))).drop("features")
 
 
-def _surprises(described: DataFrame) -> dict[str, DataFrame]:
-    """For each column, its values with their ``<column>_surprise``: minus the logarithm of their frequency."""
-    combinations = collapse_copies(described).unpivot("copies", described.columns, "trait", "value")
-    histograms = scratch(combinations.groupBy("trait", "value").agg(F.sum("copies").alias("copies")))
-    size = histograms.agg(or_zero(F.sum("copies"))).first()[0] / len(described.columns)
-    return {
-        name: histograms.where(F.col("trait") == name).select(
-            F.col("value").alias(name), F.log(size / F.col("copies")).alias(f"{name}_surprise")
-        )
-        for name in described.columns
-    }
+def _notable_days(transactions: DataFrame) -> DataFrame:
+    """The customer days that are bursts or may be hot keys, from :func:`riskloom.models.features.daily_pace`."""
+    return daily_pace(transactions).where((F.col("burst_band") > 0) | is_sizeable(F.col("transactions")))
 
 
 def transaction_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score how unusual every transaction is, without labels, to surface fraud that no rule describes.
 
-    The score adds up how surprising its amount band, hour, location and burst band are. This is the histogram-based
-    outlier score of Goldstein and Dengel (2012).
+    The score adds up how surprising its amount band, hour, location and burst band are: minus the logarithm of
+    their frequencies. This is the histogram-based outlier score of Goldstein and Dengel (2012).
     """
     transactions = Warehouse(spark, source).transactions
+    # Hashing gives null a value of its own, which joins like any other.
+    traits = {"amount": doubling_band("amount_usd"), "hour": "transaction_hour", "location": "location_key"}
+    hashed = [F.xxhash64(trait).alias(name) for name, trait in traits.items()]
+    combinations = collapse_copies(transactions.select(hashed)).unpivot("copies", list(traits), "trait", "value")
+    histograms = scratch(combinations.groupBy("trait", "value").agg(F.sum("copies").alias("copies")))
+    size = histograms.agg(or_zero(F.sum("copies"))).first()[0] // len(traits)
+    frequencies = {name: histograms.where(F.col("trait") == name).select("value", "copies") for name in traits}
+
+    # The daily totals give the histogram of the bursts, and the hot keys of the one join that needs a shuffle.
+    days = scratch(_notable_days(transactions))
+    bursts = days.where("burst_band > 0")
+    by_band = dict(bursts.groupBy("burst_band").agg(F.sum("transactions")).collect())
+    by_band[0] = size - sum(by_band.values())
+    frequencies["burst_band"] = literal_rows(spark, list(by_band.items()), "value int, copies bigint")
+    busy_days = HotKeys.from_counts(days, "customer_day", "transactions", size)
+
     shown = ["transaction_key", "transaction_id", "is_flagged"]
-    used = ["customer_key", "transaction_date", "amount_usd", "transaction_hour", "location_key"]
-    traits = {
-        "amount": doubling_band("amount_usd"),
-        "hour": F.col("transaction_hour"),
-        "location": F.col("location_key"),
-        "burst": F.col("burst_band"),
+    own = transactions.select(*shown, "customer_key", "transaction_date", *hashed)
+    surprises = {
+        name: table.select(F.col("value").alias(name), F.log(F.try_divide(F.lit(size), "copies")).alias(f"{name}_nats"))
+        for name, table in frequencies.items()
     }
-    # Hashing gives null a value of its own, which joins like any other.
-    described = with_burst_band(transactions.select(*shown, *used), scratch(daily_bursts(transactions))).select(
-        *shown, *[F.xxhash64(trait).alias(name) for name, trait in traits.items()]
-    )
-    score = reduce(add, [F.col(f"{name}_surprise") for name in traits])
-    return look_up(described, **_surprises(described.select(*traits))).select(*shown, score.alias("anomaly_score"))
+    scored = look_up(with_burst_band(own, bursts.drop("transactions"), busy_days), **surprises)
+    return scored.select(*shown, reduce(add, [F.col(f"{name}_nats") for name in surprises]).alias("anomaly_score"))
 
 
 def daily_activity_forecast(spark: SparkSession, source: Source, *, since: date = FORECAST_FROM) -> DataFrame:

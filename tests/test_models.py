@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import supervised, unsupervised
+from riskloom.models import supervised, training, unsupervised
+from riskloom.models.features import daily_bursts
 from riskloom.plans.statements import statement
 from riskloom.sources.schemas import WAREHOUSE_TABLES
 from riskloom.sources.warehouse import Warehouse
@@ -60,6 +61,32 @@ def test_flag_model_without_both_labels_scores_all_alike(spark, make_source, his
     assert values(supervised.transaction_flag_model(spark, make_source(fact_transactions=rows)), "score") == [0.5, 0.5]
 
 
+def test_thousands_of_channel_spellings_leave_a_rare_shell_its_weight(spark, make_source, tmp_path, monkeypatch):
+    fits, fit = [], training.LogisticRegression.fit
+    monkeypatch.setattr(training.LogisticRegression, "fit", lambda *given: fits.append(fit(*given)) or fits[-1])
+    rows = [{"channel": f"web {n % 2_000}", "transaction_date": EARLY, "is_flagged": 0} for n in range(12_000)]
+    rows += payments(5, merchant_key=1, channel="web 1", transaction_date=EARLY, is_flagged=1)
+    rows += [{"transaction_key": key, "merchant_key": key, "channel": "web 1"} for key in (1, 2)]
+    source = make_source(fact_transactions=rows, dim_merchant=[{"merchant_key": 1, "is_shell_merchant": 1}])
+
+    scores = dict(values(supervised.transaction_flag_model(spark, source, tmp_path), "transaction_key", "score"))
+    assert scores[1] > 0.5 > 10 * scores[2]
+    (model,) = fits
+    *_, earlier_loss, last_loss = model.summary.objectiveHistory
+    assert model.summary.totalIterations < model.getMaxIter() and earlier_loss - last_loss < training.TOLERANCE
+
+
+def test_pace_counts_days_with_a_single_transaction_over_four_weeks(spark, make_source):
+    """Customer 1 has a pace of (27 + 29) / 28 = 2. Customer 2's busy day is one too early, leaving a pace of 1."""
+    rows = []
+    for customer, busy_day in ((1, 28), (2, 29)):
+        for back, count in {0: 4, busy_day: 29, **dict.fromkeys(range(1, 28), 1)}.items():
+            rows += payments(count, customer_key=customer, transaction_date=AUGUST - timedelta(days=back))
+    bursts = daily_bursts(Warehouse(spark, make_source(fact_transactions=rows)).transactions).select("customer_day.*", "*")
+    on_the_day = bursts.where(F.col("transaction_date") == AUGUST)
+    assert sorted(values(on_the_day, "customer_key", "burst_band")) == [(1, 1), (2, 2)]
+
+
 def test_type_model_names_most_later_cases_without_seeing_their_type(spark, sample):
     named = records(supervised.fraud_type_model(spark, sample))
     flagged = [row for row in read_rows(sample, "fact_transactions") if row["is_flagged"] == 1]
