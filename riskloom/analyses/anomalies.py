@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
+from riskloom.analyses.totals import totals_by
 from riskloom.analyses.velocity import customer_events
 from riskloom.functions.clock import from_micros
-from riskloom.functions.exact import CENT, HALF_CENT, average, cents, deviation, figure, lowest_outlier, ratio, squared
-from riskloom.functions.measures import (
-    amount_deviation,
-    at_night,
-    customer_count,
-    holds,
-    in_business_hours,
-    mean_amount,
-    present,
-    row_count,
-    total_cents,
-    volume,
+from riskloom.functions.exact import (
+    CENT,
+    HALF_CENT,
+    average,
+    cents,
+    deviation,
+    dollars,
+    figure,
+    lowest_outlier,
+    ratio,
+    squared,
 )
+from riskloom.functions.measures import amount_deviation, holds, mean_amount, present, row_count, total_cents, volume
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import computed_once, side_by_side, top_rows
@@ -51,20 +52,12 @@ def time_window_activity(spark: SparkSession, source: Source) -> DataFrame:
     Large amounts at night, when nobody is watching, point to fraud. The windows go by ``transaction_hour``, and a
     missing hour counts among the other hours.
     """
-    time_window = (
-        F.when(at_night(), policy.OFF_HOURS_LABEL)
-        .when(in_business_hours(), policy.BUSINESS_HOURS_LABEL)
-        .otherwise(policy.OTHER_HOURS_LABEL)
-    )
-    windows = (
-        Warehouse(spark, source)
-        .transactions.groupBy(time_window.alias("time_window"))
-        .agg(
-            row_count().alias("total_transactions"),
-            customer_count().alias("distinct_customers"),
-            volume().alias("total_volume"),
-            mean_amount().alias("avg_volume"),
-        )
+    windows = totals_by(Warehouse(spark, source), "time_window").select(
+        "time_window",
+        F.col("transactions").alias("total_transactions"),
+        F.col("customers").alias("distinct_customers"),
+        dollars("cents").alias("total_volume"),
+        average("cents", "amounts").alias("avg_volume"),
     )
     return windows.withColumn("transactions_pct", share_of_total("total_transactions"))
 
@@ -188,11 +181,10 @@ def daily_spikes(
     """
     warehouse = Warehouse(spark, source)
     day = ("transaction_date", "day_of_week", "is_weekend")
-    dated = look_up(
-        warehouse.transactions.select("date_key", "transaction_date", "amount_usd"),
-        date_key=warehouse.dates.select("date_key", "day_of_week", "is_weekend"),
+    dated = warehouse.daily_totals.join(warehouse.dates, "date_key", "left")
+    days = dated.groupBy(*day).agg(
+        F.sum("transactions").alias("total_transactions"), F.sum("cents").alias("daily_cents")
     )
-    days = dated.groupBy(*day).agg(row_count().alias("total_transactions"), total_cents().alias("daily_cents"))
     trailing = with_trailing_volume(days, Window.orderBy(ascending(*day)), window_days)
     return with_spike_flag(trailing, flags).orderBy(descending("spike_ratio"), *ascending(*day))
 

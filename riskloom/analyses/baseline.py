@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.analyses.totals import CALENDAR_MONTH, SEGMENTS, totals_by
 from riskloom.functions.clock import month_label
 from riskloom.functions.exact import average, dollars, or_zero, percent
 from riskloom.functions.measures import (
@@ -20,8 +21,6 @@ from riskloom.operators.rows import side_by_side
 from riskloom.operators.series import share_of_total, with_change
 from riskloom.sources.warehouse import Source, Warehouse
 
-CALENDAR_MONTH = ("year_number", "month_number", "month_name", "quarter_name")
-
 # The ways in which a month's change in volume is broken down.
 FACETS = ("channel", "transaction_type", "country", "fraud_type")
 
@@ -52,22 +51,23 @@ def portfolio_stats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _summarized(warehouse: Warehouse, segment: str) -> DataFrame:
+    return totals_by(warehouse, segment).select(
+        *SEGMENTS[segment],
+        F.col("transactions").alias("total_transactions"),
+        F.col("customers").alias("distinct_customers"),
+        dollars("cents").alias("total_volume"),
+        average("cents", "amounts").alias("avg_transaction_amount"),
+    )
+
+
 def channel_share(spark: SparkSession, source: Source) -> DataFrame:
     """How transactions and value are spread over the channels, largest volume first.
 
     A channel's share of the fraud means little without its share of the business. Spellings are not merged, and the
     missing channel has a row of its own.
     """
-    channels = (
-        Warehouse(spark, source)
-        .transactions.groupBy("channel")
-        .agg(
-            row_count().alias("total_transactions"),
-            customer_count().alias("distinct_customers"),
-            volume().alias("total_volume"),
-            mean_amount().alias("avg_transaction_amount"),
-        )
-    )
+    channels = _summarized(Warehouse(spark, source), "channel")
     shares = {"transaction_pct": share_of_total("total_transactions"), "volume_pct": share_of_total("total_volume")}
     return channels.withColumns(shares).orderBy(descending("total_volume"), *ascending("channel"))
 
@@ -110,17 +110,7 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     A sudden rise dates the start of a wave of fraud. Months come from the calendar table, and transactions that it
     cannot place form a last row of nulls.
     """
-    warehouse = Warehouse(spark, source)
-    dated = look_up(
-        warehouse.transactions.select("date_key", "customer_key", "amount_usd"),
-        date_key=warehouse.dates.select("date_key", *CALENDAR_MONTH),
-    )
-    months = dated.groupBy(*CALENDAR_MONTH).agg(
-        row_count().alias("total_transactions"),
-        customer_count().alias("distinct_customers"),
-        volume().alias("total_volume"),
-        mean_amount().alias("avg_transaction_amount"),
-    )
+    months = _summarized(Warehouse(spark, source), "month")
     by_month = ascending(*CALENDAR_MONTH)
     changes = ("prevs_month_volume", "mom_volume_change", "mom_change_pct")
     return with_change(months, "total_volume", Window.orderBy(by_month), changes).orderBy(by_month)
@@ -129,14 +119,11 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 def country_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly volume and month-over-month change in each country. A month of different years is one group.
 
-    Transactions are first summed by their two keys, so that only those totals meet the calendar and the locations.
+    Transactions are first summed by day and place, so that only those totals meet the calendar and the locations.
     """
     warehouse = Warehouse(spark, source)
-    totals = warehouse.transactions.groupBy("date_key", "location_key").agg(
-        row_count().alias("transactions"), F.count("amount_usd").alias("amounts"), total_cents().alias("cents")
-    )
     months = (
-        totals.join(warehouse.dates, "date_key", "left")
+        warehouse.daily_totals.join(warehouse.dates, "date_key", "left")
         .join(warehouse.locations, "location_key", "left")
         .groupBy("country", "month_number", "month_name")
         .agg(

@@ -7,7 +7,7 @@ from riskloom import policy
 from riskloom.analyses.accounts import accounts_to_freeze
 from riskloom.analyses.segments import fully_flagged_countries
 from riskloom.functions.exact import average, percent
-from riskloom.functions.measures import all_flagged, flagged_cents, flagged_volume, is_flagged, row_count, volume
+from riskloom.functions.measures import all_flagged, flagged_cents, flagged_volume, row_count, volume
 from riskloom.operators.rows import side_by_side, stacked, top_rows
 from riskloom.sources.storage import Location, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
@@ -40,21 +40,20 @@ def _leader(flagged: DataFrame, name: str, measure: Column) -> DataFrame:
     return best.select(F.lit(name).alias("item"), F.col(name).alias("value"))
 
 
-def dashboard_rows(transactions: DataFrame, summary: DataFrame) -> DataFrame:
-    """The dashboard, from the transactions and their :func:`summarize_fraud` row."""
+def dashboard_rows(warehouse: Warehouse, summary: DataFrame) -> DataFrame:
+    """The dashboard, from the warehouse and its :func:`summarize_fraud` row."""
     texts = summary.select(
         F.col("total_transaction").cast("string").alias("transactions"),
         # format_number alone would round halves to even.
         F.concat(F.lit("$"), F.format_number(F.round("flagged_volume"), 0)).alias("exposure"),
         F.concat(F.col("flagged_pct").cast("string"), F.lit("%")).alias("rate"),
     )
-    flagged = transactions.where(is_flagged())
     items = stacked(
         [
             texts.unpivot([], texts.columns, "item", "value"),
-            _leader(flagged, "channel", row_count()),
-            _leader(flagged, "fraud_type", volume()),
-            accounts_to_freeze(transactions).selectExpr("'freezes' AS item", "string(count(*)) AS value"),
+            _leader(warehouse.flagged, "channel", row_count()),
+            _leader(warehouse.flagged, "fraud_type", volume()),
+            accounts_to_freeze(warehouse.transactions).selectExpr("'freezes' AS item", "string(count(*)) AS value"),
         ]
     )
     position = F.array_position(F.lit(list(policy.DASHBOARD_METRICS)), F.col("item")).cast("int")
@@ -64,8 +63,8 @@ def dashboard_rows(transactions: DataFrame, summary: DataFrame) -> DataFrame:
 
 def executive_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     """Six fraud figures as labelled text. The two "highest risk" rows are absent when nothing is flagged."""
-    transactions = Warehouse(spark, source).transactions
-    return dashboard_rows(transactions, summarize_fraud(transactions))
+    warehouse = Warehouse(spark, source)
+    return dashboard_rows(warehouse, summarize_fraud(warehouse.transactions))
 
 
 def headline_kpis(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.analyses.baseline import CALENDAR_MONTH
+from riskloom.analyses.totals import CALENDAR_MONTH
 from riskloom.functions.clock import month_label
 from riskloom.functions.exact import AMOUNT, cents, dollars, figure, or_zero, percent, whole_part
 from riskloom.functions.measures import (
@@ -18,6 +18,7 @@ from riskloom.functions.measures import (
 )
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
+from riskloom.operators.rows import collapse_copies
 from riskloom.operators.series import share_of_total, with_change
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -35,8 +36,7 @@ def fraud_type_impact(spark: SparkSession, source: Source) -> DataFrame:
     """
     fraud_types = (
         Warehouse(spark, source)
-        .transactions.where(is_flagged())
-        .groupBy("fraud_type")
+        .flagged.groupBy("fraud_type")
         .agg(
             row_count().alias("flagged_transactions"),
             customer_count().alias("customers_affected"),
@@ -76,13 +76,14 @@ def monthly_fraud_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse(spark, source)
     dated = look_up(
-        warehouse.transactions.where(is_flagged()).select("date_key", "customer_key", "amount_usd"),
-        date_key=warehouse.dates.select("date_key", *CALENDAR_MONTH),
+        warehouse.flagged.select("date_key", "customer_key", "amount_usd"),
+        date_key=collapse_copies(warehouse.dates.select("date_key", *CALENDAR_MONTH)),
     )
+    copies = F.coalesce("copies", F.lit(1))
     months = dated.groupBy(*CALENDAR_MONTH).agg(
-        row_count().alias("flagged_transactions"),
+        F.sum(copies).alias("flagged_transactions"),
         customer_count().alias("customers_affected"),
-        volume().alias("monthly_exposure"),
+        dollars(F.sum(cents() * copies)).alias("monthly_exposure"),
     )
     by_month = ascending(*CALENDAR_MONTH)
     changes = ("prevs_month_exposure", "mom_exposure_change", "mom_change_pct")

@@ -3,20 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.analyses.totals import totals_by
 from riskloom.functions.exact import average, cents, dollars, figure, percent, whole_part
-from riskloom.functions.measures import (
-    all_flagged,
-    customer_count,
-    flagged_volume_over_all_rows,
-    mean_amount,
-    present,
-    row_count,
-    total_cents,
-    volume,
-)
+from riskloom.functions.measures import all_flagged, customer_count, present, row_count, total_cents, volume
 from riskloom.functions.ordering import ascending, descending
-from riskloom.operators.joins import fan_out, look_up
-from riskloom.operators.rows import collapse_copies
+from riskloom.operators.joins import fan_out, fits_broadcast, look_up, narrowed
+from riskloom.operators.rows import collapse_copies, side_by_side, stacked
 from riskloom.operators.series import share_of_total, standings
 from riskloom.sources.storage import scratch
 from riskloom.sources.warehouse import Source, Warehouse
@@ -26,26 +18,40 @@ def _yes_or_no(flag: str) -> Column:
     return F.when(F.col(flag) == 1, "Yes").otherwise("No")
 
 
+def _merchant_activity(warehouse: Warehouse) -> DataFrame:
+    """Totals per listed merchant, and under a null key those of all other transactions together.
+
+    If the listed keys are too many to broadcast, only totals meet them. A customer may have paid several unknown
+    merchants, so those customers are then counted apart.
+    """
+    payments = warehouse.transactions
+    listed = warehouse.merchants.selectExpr("merchant_key", "merchant_key AS listed_key").distinct()
+    sums = {
+        "transactions": row_count(),
+        "flagged": F.sum("is_flagged"),
+        "off_hours": F.sum("is_off_hours"),
+        "cents": total_cents(),
+        "amounts": F.count("amount_usd"),
+    }
+    measures = [customer_count().alias("unique_customer"), *[total.alias(name) for name, total in sums.items()]]
+    merchant = F.col("listed_key").alias("merchant_key")
+    if fits_broadcast(listed):
+        return look_up(payments, merchant_key=listed).groupBy(merchant).agg(*measures)
+
+    by_key = scratch(payments.groupBy("merchant_key").agg(*measures).join(listed, "merchant_key", "left"))
+    unknown, payers = by_key.where("listed_key IS NULL"), payments.select("merchant_key", "customer_key")
+    strangers = narrowed(payers, unknown.select("merchant_key"), or_null=True).agg(measures[0])
+    others = side_by_side(strangers, unknown.agg(*[F.sum(name).alias(name) for name in sums]))
+    return stacked([by_key.where(present("listed_key")).drop("listed_key"), others.where(present("transactions"))])
+
+
 def merchant_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Every merchant with transactions, ranked by flagged activity. Unknown merchants share one row.
 
     Both rates drop their fraction, so ``flagged_rate_pct`` is 100 where every transaction is flagged and else 0.
     """
     warehouse = Warehouse(spark, source)
-    listed_keys = warehouse.merchants.selectExpr("merchant_key", "merchant_key AS listed_key").distinct()
-    payments = warehouse.transactions.select("merchant_key", "customer_key", "is_flagged", "is_off_hours", "amount_usd")
-    activity = (
-        look_up(payments, merchant_key=listed_keys)
-        .groupBy(F.col("listed_key").alias("merchant_key"))
-        .agg(
-            row_count().alias("transactions"),
-            customer_count().alias("unique_customer"),
-            F.sum("is_flagged").alias("flagged"),
-            F.sum("is_off_hours").alias("off_hours"),
-            total_cents().alias("cents"),
-            mean_amount().alias("avg_volume"),
-        )
-    )
+    activity = _merchant_activity(warehouse).withColumn("avg_volume", average("cents", "amounts"))
     copies = F.coalesce("copies", F.lit(1))
     merchants = scratch(
         fan_out(activity, collapse_copies(warehouse.merchants), "merchant_key").withColumns(
@@ -111,20 +117,17 @@ def channel_risk(spark: SparkSession, source: Source) -> DataFrame:
 
     The two rates tell a channel with many small frauds from one with a few large ones.
     """
-    channels = (
-        Warehouse(spark, source)
-        .transactions.groupBy("channel")
-        .agg(
-            customer_count().alias("unique_customer"),
-            row_count().alias("total_transactions"),
-            F.sum("is_flagged").alias("total_flagged"),
-            percent(F.sum("is_flagged"), row_count()).alias("flagged_pct"),
-            volume().alias("total_volume"),
-            flagged_volume_over_all_rows().alias("flagged_volume"),
-            percent(flagged_volume_over_all_rows(), volume()).alias("flagged_volume_pct"),
-            mean_amount().alias("avg_volume"),
-            F.sum("is_off_hours").alias("off_hour_count"),
-        )
+    channels = totals_by(Warehouse(spark, source), "channel").select(
+        "channel",
+        F.col("customers").alias("unique_customer"),
+        F.col("transactions").alias("total_transactions"),
+        F.col("flagged").alias("total_flagged"),
+        percent("flagged", "transactions").alias("flagged_pct"),
+        dollars("cents").alias("total_volume"),
+        dollars("flagged_cents").alias("flagged_volume"),
+        percent(dollars("flagged_cents"), dollars("cents")).alias("flagged_volume_pct"),
+        average("cents", "amounts").alias("avg_volume"),
+        F.col("off_hours").alias("off_hour_count"),
     )
     return channels.orderBy(descending("flagged_volume"), *ascending("channel"))
 
@@ -134,17 +137,14 @@ def country_risk(spark: SparkSession, source: Source) -> DataFrame:
 
     A country whose locations differ in their high-risk mark has a row for each value of the mark.
     """
-    warehouse = Warehouse(spark, source)
-    placed = look_up(
-        warehouse.transactions.select("location_key", "customer_key", "is_flagged", "amount_usd"),
-        location_key=warehouse.locations.select("location_key", "country", "is_high_risk_country"),
-    )
-    countries = placed.groupBy("country", "is_high_risk_country").agg(
-        row_count().alias("total_transactions"),
-        customer_count().alias("unique_customer"),
-        F.sum("is_flagged").alias("flagged_count"),
-        percent(F.sum("is_flagged"), row_count()).alias("flagged_pct"),
-        volume().alias("total_volume"),
+    countries = totals_by(Warehouse(spark, source), "country").select(
+        "country",
+        "is_high_risk_country",
+        F.col("transactions").alias("total_transactions"),
+        F.col("customers").alias("unique_customer"),
+        F.col("flagged").alias("flagged_count"),
+        percent("flagged", "transactions").alias("flagged_pct"),
+        dollars("cents").alias("total_volume"),
     )
     shown = countries.withColumns(
         {"is_high_risk_country": _yes_or_no("is_high_risk_country"), "total_volume_pct": share_of_total("total_volume")}

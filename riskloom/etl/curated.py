@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import month_label
 from riskloom.functions.measures import present, row_count
 from riskloom.functions.ordering import ascending
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import fits_broadcast, look_up
 from riskloom.operators.rows import first_per_key
 from riskloom.operators.skew import HotKeys
 from riskloom.session import run_concurrently
 from riskloom.sources.schemas import TRANSACTION_COLUMNS, WAREHOUSE_TABLES
-from riskloom.sources.storage import Location, replace_table
+from riskloom.sources.storage import Location, Workspace, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
 
 OWN_COLUMNS = (
@@ -69,9 +69,23 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
 
 
 def transactions_dedup(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
-    """Write a fact table with one row per transaction id, so that copies and resends stop inflating exposure."""
+    """Write a fact table with one row per transaction id, so that copies and resends stop inflating exposure.
+
+    It is the table ``fact_transactions`` of ``output``, which can thus be laid over the source of any other job.
+    """
     warehouse = Warehouse(spark, source)
-    return replace_table(deduplicate(warehouse.transactions), warehouse.output_folder(output), "transactions_dedup")
+    return replace_table(deduplicate(warehouse.transactions), warehouse.output_folder(output), "fact_transactions")
+
+
+def _with_holders(transactions: DataFrame, dimensions: dict[str, DataFrame], workspace: Workspace) -> DataFrame:
+    """Join the growing dimensions. Customers and accounts first meet each other, which spares the rows one shuffle."""
+    holders = {key: dimensions[key] for key in ("customer_key", "account_key")}
+    if any(map(fits_broadcast, holders.values())):
+        return look_up(transactions, **holders, merchant_key=dimensions["merchant_key"])
+    holder = F.struct(*holders).alias("holder")
+    pairs = look_up(workspace.keep(transactions.select(*holders).distinct()), **holders)
+    described = workspace.keep(pairs.withColumn("holder", holder).drop(*holders))
+    return look_up(transactions.select("*", holder), merchant_key=dimensions["merchant_key"], holder=described)
 
 
 def enriched_transactions(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -80,16 +94,22 @@ def enriched_transactions(spark: SparkSession, source: Source, output: Location
     Each dimension is first cut to one row per key, so counts and sums match those of the fact table.
     """
     warehouse = Warehouse(spark, source)
-    dimensions = {
-        key: first_per_key(warehouse.table(table).selectExpr(key, *attributes), key).drop("copies")
-        for table, (key, *attributes) in ENRICHMENTS.items()
-    }
-    month = month_label("transaction_date").alias("transaction_month")
+    folder, month = warehouse.output_folder(output), month_label("transaction_date").alias("transaction_month")
     transactions = warehouse.transactions.select(*OWN_COLUMNS, month, "location_key", "date_key")
-    added = [name for dimension in dimensions.values() for name in dimension.columns[1:]]
-    wide = look_up(transactions, **dimensions).selectExpr(*OWN_COLUMNS, "transaction_month", *added)
-    folder = warehouse.output_folder(output)
-    return replace_table(wide, folder, "enriched_transactions", partition_by=["transaction_month"])
+    with Workspace(spark) as workspace:
+
+        def one_row_per_key(table: str) -> tuple[str, DataFrame]:
+            key, *attributes = ENRICHMENTS[table]
+            rows = first_per_key(warehouse.table(table).selectExpr(key, *attributes), key)
+            return key, workspace.keep(rows.drop("copies"))
+
+        dimensions = dict(run_concurrently(spark, one_row_per_key, ENRICHMENTS))
+        added = [name for dimension in dimensions.values() for name in dimension.columns[1:]]
+        # Each task then writes to one month. Places and days do not grow, so they are added after that shuffle.
+        by_month = _with_holders(transactions, dimensions, workspace).hint("rebalance", "transaction_month")
+        wide = look_up(by_month, like=transactions, **{key: dimensions[key] for key in ("location_key", "date_key")})
+        shown = wide.selectExpr(*OWN_COLUMNS, "transaction_month", *added)
+        return replace_table(shown, folder, "enriched_transactions", partition_by=["transaction_month"])
 
 
 def warehouse_by_customer(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.analyses import accounts, anomalies, baseline, executive, exposure, profiling, segments, velocity
+from riskloom.analyses.totals import SEGMENTS, segment_totals
 from riskloom.etl.loading import warehouse_reload
 from riskloom.operators.rows import literal_rows
 from riskloom.scoring import watchlist
@@ -38,6 +39,8 @@ DELIVERABLES = {
 }
 
 FROM_WORKING_TABLES = (*DELIVERABLES[5], executive.fraud_summary, executive.executive_dashboard)
+# What several analyses start from, and is therefore computed once.
+SHARED_VIEWS = ("segment_totals", "daily_totals", "flagged")
 WATCHLIST_VIEW = "working_customer_watchlist"
 SUMMARY_VIEW = "working_fraud_summary"
 
@@ -51,7 +54,7 @@ def _score_results(warehouse: Warehouse, workspace: Workspace) -> dict[str, Data
 def _summary_results(warehouse: Warehouse, workspace: Workspace) -> dict[str, DataFrame]:
     """The two results that share one working copy of the fraud summary."""
     summary = workspace.keep_as(SUMMARY_VIEW, executive.summarize_fraud(warehouse.transactions))
-    return {"fraud_summary": summary, "executive_dashboard": executive.dashboard_rows(warehouse.transactions, summary)}
+    return {"fraud_summary": summary, "executive_dashboard": executive.dashboard_rows(warehouse, summary)}
 
 
 def fraud_report_run(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -65,12 +68,14 @@ def fraud_report_run(spark: SparkSession, source: Source, output: Location | Non
     numbered = [(analysis, number) for number, analyses in DELIVERABLES.items() for analysis in analyses]
 
     def alone(analysis: Callable[..., DataFrame]) -> dict[str, DataFrame]:
-        return {analysis.__name__: analysis(spark, source)}
+        return {analysis.__name__: analysis(spark, warehouse)}
 
     def write(step: Callable[[], dict[str, DataFrame]]) -> dict[str, int]:
         return {name: replace_table(rows, folder, name).count() for name, rows in step().items()}
 
     with Workspace(spark) as workspace:
+        warehouse.segment_totals = segment_totals(warehouse, *SEGMENTS)
+        run_concurrently(spark, lambda view: warehouse.store(workspace, view), SHARED_VIEWS)
         steps = [partial(shared, warehouse, workspace) for shared in (_score_results, _summary_results)]
         steps += [partial(alone, analysis) for analysis, _ in numbered if analysis not in FROM_WORKING_TABLES]
         sizes = ChainMap(*run_concurrently(spark, write, steps))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli
@@ -9,7 +10,7 @@ from riskloom.plans import report
 from riskloom.plans.catalog import JOBS
 from riskloom.plans.statements import statement
 from riskloom.sources.storage import shared_folder
-from tests.builders import read_rows
+from tests.builders import arrow_table, read_rows
 from tests.comparison import assert_same_rows, records, run_sql, values
 
 
@@ -82,6 +83,31 @@ def test_command_line_loads_csv_files_and_analyses_them(spark, tmp_path, capsys)
     assert "3.75" in capsys.readouterr().out
 
 
+def test_command_line_goes_from_exports_through_corrections_and_deduplication_to_the_report(spark, tmp_path):
+    exports, feed = tmp_path / "exports", tmp_path / "feed"
+    exports.mkdir()
+    feed.mkdir()
+    lines = [f"{key},T{key},7,,,,,,,,,,{amount},,0,,," for key, amount in [(1, 10), (1, 10), (2, 20), (3, 40)]]
+    (exports / "fact_transactions.csv").write_text("\n".join(["header", *lines]))
+    flagged = {"update_id": 1, "transaction_key": 2, "transaction_id": "T2", "amount_usd": "25", "is_flagged": 1}
+    updates = [flagged, {"update_id": 2, "transaction_key": 3, "is_deleted": 1}]
+    pq.write_table(arrow_table("transaction_updates", updates), feed / "transaction_updates.parquet")
+    left_by_others = set(Path(shared_folder(spark)).iterdir())
+
+    def run(job: str, output: str, *sources: str, options: tuple[str, ...] = ()) -> None:
+        cli.main(["run", job, f"--output={tmp_path / output}", *(f"--source={tmp_path / s}" for s in sources), *options])
+
+    run("warehouse_reload", "warehouse", "exports", options=("--csv",))
+    run("transactions_upsert", "corrected", "feed", "warehouse")
+    run("transactions_dedup", "clean", "corrected")
+    run("fraud_report_run", "report", "clean", "warehouse")
+    run("tier_summary", "tiers", "feed", options=(f"--set=watchlist={tmp_path / 'report'}",))
+    summary = read_rows(tmp_path / "report", "fraud_summary")
+    assert values(summary, "total_transaction", "total_volume", "flagged_volume") == [(2, 35, 25)]
+    assert values(read_rows(tmp_path / "tiers", "tier_summary"), "risk_tier", "customer_count") == [("LOW", 2)]
+    assert set(Path(shared_folder(spark)).iterdir()) == left_by_others
+
+
 @pytest.mark.parametrize(
     ("option", "message"), [("top=5", "options are: z_limit, limit"), ("z_limit=x", "not a valid")]
 )
