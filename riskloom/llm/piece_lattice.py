@@ -8,6 +8,7 @@ in compressed blocks instead, and a block asks for each of its distinct words on
 """
 
 from collections.abc import Iterable, Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from riskloom.llm.batches import offsets_of, opened, parcels, run_bounds, slices, text_slices
 from riskloom.llm.corpus import unpacked, whole_row, working_tables
-from riskloom.llm.piece_model import MAX_WORD_CHARS, SPINE, PieceModel
+from riskloom.llm.piece_model import SYMBOL_FIELDS, PieceModel
 from riskloom.operators.joins import look_up
-from riskloom.operators.rows import computed_once
 from riskloom.sources.storage import Location, scratch
 
 TEXT_BYTES_PER_BLOCK = 16 << 20
@@ -30,25 +30,34 @@ ROWS_PER_RUN = 32
 # The edges of a word take about a kilobyte per character while they are grouped.
 WORD_CHARS_PER_TASK = 150_000
 
-_SPAN = MAX_WORD_CHARS + 1
 
-# paths[i] is the best path over the first i characters. Edges come by their end, the longest first.
+def _fields(symbol: str) -> SimpleNamespace:
+    fields = SYMBOL_FIELDS.items()
+    return SimpleNamespace(**{name: f"(shiftright({symbol}, {low}) & {2**bits - 1}L)" for name, (low, bits) in fields})
+
+
+_LEFT, _RIGHT = _fields("left"), _fields("right")
+_PATH = "struct<score: double, ids: array<int>, tail: array<bigint>>"
+
+# paths[i] is the best path over the first i characters. An edge is barred if BPE would merge across its start.
 _VITERBI = f"""aggregate(
-    edges,
-    array(named_struct('score', 0D, 'ids', cast(array() AS array<int>), 'tail', cast(array() AS {SPINE}))),
-    (paths, edge) -> CASE
-        WHEN get(paths, edge.end).score >= paths[edge.start].score + edge.piece.score THEN paths
-        WHEN exists(edge.piece.head, right -> exists(paths[edge.start].tail, left ->
-            left.born < right.dies AND right.born < left.dies
-            AND ranks[(edge.start + right.length) * {_SPAN} + edge.start - left.length]
-                < if(left.dies < right.dies, left.peak, right.peak)
-        )) THEN paths
-        ELSE concat(slice(paths, 1, edge.end), array(named_struct(
-            'score', paths[edge.start].score + edge.piece.score,
-            'ids', concat(paths[edge.start].ids, array(edge.piece.id)),
-            'tail', edge.piece.tail
-        )))
-    END,
+    places,
+    array(cast(struct(0, array(), array()) AS {_PATH})),
+    (paths, place) -> concat(paths, array(aggregate(place.edges, cast(NULL AS {_PATH}), (best, edge) -> CASE
+        WHEN best.score >= element_at(paths, -edge.length).score + edge.score THEN best
+        WHEN exists(edge.head, right -> exists(element_at(paths, -edge.length).tail, left ->
+            {_LEFT.born} < {_RIGHT.dies} AND {_RIGHT.born} < {_LEFT.dies}
+            AND get(
+                element_at(places, size(paths) - edge.length + int({_RIGHT.length})).ranks,
+                int({_LEFT.length} + {_RIGHT.length})
+            ) < if({_LEFT.dies} < {_RIGHT.dies}, {_LEFT.peak}, {_RIGHT.peak})
+        )) THEN best
+        ELSE named_struct(
+            'score', element_at(paths, -edge.length).score + edge.score,
+            'ids', concat(element_at(paths, -edge.length).ids, array(edge.id)),
+            'tail', edge.tail
+        )
+    END))),
     paths -> element_at(paths, -1).ids
 )"""
 
@@ -64,18 +73,21 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``word, ids`` for distinct words, as :meth:`PieceModel.words` cuts them. The piece table is broadcast."""
     table = model.piece_table()
     pieces, longest = words.sparkSession.createDataFrame(table), pc.max(pc.utf8_length(table["text"])).as_py()
+    text = F.expr("substring(word, start + 1, end - start)")
     substrings = (
         words.selectExpr("word", "explode(sequence(1, length(word))) AS end")
         .selectExpr("*", f"explode(sequence(greatest(end - {longest}, 0), end - 1)) AS start")
-        .selectExpr("*", f"end * {_SPAN} + start AS span", "substring(word, start + 1, end - start) AS text")
+        .withColumn("text", text)
     )
-    # A word of unknown characters has no edge, and keeps its place through its first substring.
-    edges = substrings.join(F.broadcast(pieces), "text", "left").where("piece IS NOT NULL OR end = 1")
-    edge = F.when(F.col("piece").isNotNull(), F.struct("span", "start", "end", "piece"))
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    ids = F.when(F.size("edges") > 0, F.expr(_VITERBI)).otherwise(_unknown_word_ids(model))
-    ranked = computed_once(lattices, ranks=F.map_from_arrays("edges.span", "edges.piece.rank"))
-    return ranked.select("word", ids.alias("ids"))
+    # A word of unknown characters matches nothing, and keeps its place through its first substring.
+    known = F.broadcast(pieces.selectExpr("text", "true AS is_piece"))
+    matches = substrings.join(known, "text", "left").where("is_piece OR end = 1")
+    # All edges that end at one place are endings of the longest, so they travel as one row.
+    longest_matches = matches.groupBy("word", "end").agg(F.min("start").alias("start")).withColumn("text", text)
+    places = longest_matches.join(F.broadcast(pieces), "text", "left")
+    lattices = places.groupBy("word").agg(F.expr("sort_array(collect_list(struct(end, edges, ranks))) AS places"))
+    ids = F.when(F.expr("places[0].edges IS NULL"), _unknown_word_ids(model)).otherwise(F.expr(_VITERBI))
+    return lattices.select("word", ids.alias("ids"))
 
 
 def _in_blocks(docs: DataFrame) -> DataFrame:

@@ -17,14 +17,15 @@ from sentencepiece import SentencePieceProcessor
 from riskloom.llm.batches import cut_bytes, decoded, flat_bytes, offsets_of
 from riskloom.sources.storage import Location
 
-SPINE = "array<struct<length: int, born: int, dies: int, peak: int>>"
+# A symbol at the end of a piece is one 64-bit number. These are the first bit and the width of each of its fields.
+SYMBOL_FIELDS = {"length": (0, 5), "peak": (5, 19), "born": (24, 20), "dies": (44, 20)}
 
 # Bounds a lattice. Only a run this long with no place between pieces to cut at, such as of one letter, is affected.
 MAX_WORD_CHARS = 1_024
 
-_SPINE = pa.list_(pa.struct(dict.fromkeys(("length", "born", "dies", "peak"), pa.int32())))
-_PIECE = pa.struct({"id": pa.int32(), "score": pa.float64(), "rank": pa.int32(), "head": _SPINE, "tail": _SPINE})
-_NEVER = 1 << 29
+_SPINE = pa.list_(pa.int64())
+_EDGE = pa.struct({"length": pa.int32(), "id": pa.int32(), "score": pa.float64(), "head": _SPINE, "tail": _SPINE})
+_NEVER = (1 << 19) - 2
 _PAIR_SLOTS = 1 << 20
 
 
@@ -47,19 +48,27 @@ def _merge_steps(text: str, ranks: dict[str, int]) -> Iterator[tuple[int, list[s
         yield rank, symbols
 
 
-def _spine(steps: list[tuple[int, list[str]]], at_head: bool) -> list[dict]:
+def _symbol(**fields: int) -> int:
+    if any(value >> SYMBOL_FIELDS[name][1] for name, value in fields.items()):
+        raise ValueError("A BPE model may have half a million pieces of up to 31 characters.")
+    packed = sum(value << SYMBOL_FIELDS[name][0] for name, value in fields.items())
+    return packed - (packed >> 63 << 64)
+
+
+def _spine(steps: list[tuple[int, list[str]]], at_head: bool) -> list[int]:
     """The successive symbols at one end of a piece.
 
     Two neighbours' merges interleave by the highest rank that each has reached, and on a tie the left one goes
     first. ``born`` and ``dies`` are such times, doubled to leave room for the tie. A merge across the border comes
     in time if its rank is below ``peak``, the highest that the piece itself needs while the symbol stands.
     """
-    spine, length, born, reached, peak = [], 1, -1, -1, -1
+    spine, length, born, reached, peak = [], 1, 0, 0, 0
     for rank, symbols in [*steps, (_NEVER, [""])]:
         reached, peak, end = max(reached, rank), max(peak, rank), symbols[0 if at_head else -1]
         if len(end) != length:
-            spine.append({"length": length, "born": born, "dies": 2 * reached + at_head, "peak": peak + at_head})
-            length, born, peak = len(end), spine[-1]["dies"], -1
+            dies = 2 * reached + at_head
+            spine.append(_symbol(length=length, born=born, dies=dies, peak=peak + at_head))
+            length, born, peak = len(end), dies, 0
     return spine
 
 
@@ -98,24 +107,35 @@ class PieceModel:
             return False
 
     def piece_table(self) -> pa.Table:
-        """``text, piece``. A BPE piece that its own text does not merge into can never be used, and is left out."""
-        texts, pieces = zip(*self._pieces())
-        return pa.table({"text": pa.array(texts), "piece": pa.array(pieces, _PIECE)})
+        """``text, edges, ranks``: each piece with the pieces that it ends in, which fit wherever it does.
 
-    def _pieces(self) -> Iterator[tuple[str, dict]]:
+        ``edges`` come longest first, and the merge ``ranks`` are listed by length from 0.
+        """
         scores = dict(zip(self._ids, self._processor.get_score(list(self._ids.values()))))
         if self._is_unigram():
-            for text, piece in self._ids.items():
-                yield text, {"id": piece, "score": scores[text], "rank": 0, "head": [], "tail": []}
-            return
-        rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        ranks = {text: rank_of[score] for text, score in scores.items()}
-        for text, piece in self._ids.items():
+            ranks, edges = {}, {text: self._edge(text, score, [], []) for text, score in scores.items()}
+        else:
+            rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True), start=1)}
+            ranks = {text: rank_of[score] for text, score in scores.items()}
+            edges = dict(self._merge_edges(ranks))
+        endings = [[text[start:] for start in range(len(text) + 1)] for text in edges]
+        columns = {
+            "edges": pa.array([[edges[end] for end in ends if end in edges] for ends in endings], pa.list_(_EDGE)),
+            "ranks": pa.array([list(map(ranks.get, reversed(ends))) for ends in endings], pa.list_(pa.int32())),
+        }
+        return pa.table({"text": list(edges), **columns})
+
+    def _edge(self, text: str, score: float, head: list[int], tail: list[int]) -> tuple:
+        return len(text), self._ids[text], score, head, tail
+
+    def _merge_edges(self, ranks: dict[str, int]) -> Iterator[tuple[str, tuple]]:
+        """A piece that its own text does not merge into can never be used, and is left out."""
+        for text in self._ids:
             steps = list(_merge_steps(text, ranks))
             if len(steps) == len(text) - 1:
                 # A single character is tried last, when no longer piece fits, and needs no test.
-                head, tail = _spine(steps, at_head=True) if steps else [], _spine(steps, at_head=False)
-                yield text, {"id": piece, "score": 0.0, "rank": ranks[text], "head": head, "tail": tail}
+                head = _spine(steps, at_head=True) if steps else []
+                yield text, self._edge(text, 0.0, head, _spine(steps, at_head=False))
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """Each normalised text, cut wherever no piece can span the cut. Unknown characters form words of their own."""
