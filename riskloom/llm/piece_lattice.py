@@ -135,7 +135,7 @@ def _vocabulary(block: pa.Table, model: PieceModel) -> pa.Table:
     return pa.table({"bucket": pa.repeat(block["bucket"][0], len(words)), "code": codes, "word": words})
 
 
-def _spell_out(block: pa.Table, model: PieceModel) -> Iterator[pa.RecordBatch]:
+def _spell_out(block: pa.Table, model: PieceModel, round_trip: bool) -> Iterator[pa.RecordBatch]:
     """The rows of a block with their ids, put together from the answers to its vocabulary."""
     codes, counts, ids = opened(block.drop_columns("rows").drop_null(), codes="i4", counts="i2", ids="i4")
     rows, words = _read_block(block["rows"].drop_null(), model)
@@ -149,16 +149,20 @@ def _spell_out(block: pa.Table, model: PieceModel) -> Iterator[pa.RecordBatch]:
         spelled = answers.take(answer_of[coded.indices[done : done + first_words[-1]].to_numpy()])
         done += first_words[-1]
         joined = pa.ListArray.from_arrays(spelled.offsets.take(first_words), spelled.values)
-        yield pa.record_batch({"row": part, "ids": joined})
+        same = pc.equal(model.decode(joined), part.field("text")) if round_trip else pa.nulls(len(part), pa.bool_())
+        yield pa.record_batch({"row": part, "ids": joined, "round_trip": same})
 
 
-def encode(docs: DataFrame, model_file: Location) -> DataFrame:
+def encode(docs: DataFrame, model_file: Location, round_trip: bool = False) -> DataFrame:
     """Every row of ``docs`` with the ``ids`` that SentencePiece gives its whole ``text``, in place of any before.
 
     Unknown characters fall back to their bytes if the model has such pieces. A null text has null ids and an empty
     one has none. A run of more than ``MAX_WORD_CHARS`` characters with no place to cut is encoded in parts: it
     decodes exactly, but may have other pieces at the seams. Only ``text`` is read; repeated rows agree, and no rows
     give none.
+
+    ``round_trip`` adds a column of that name: whether the ids decode to the very text. They are decoded while they
+    are still at hand, which is much cheaper than calling :func:`decode` afterwards.
     """
     spark, model = docs.sparkSession, PieceModel.from_file(model_file)
     definition = spark.sparkContext.broadcast(model.definition)
@@ -167,7 +171,7 @@ def encode(docs: DataFrame, model_file: Location) -> DataFrame:
         return _vocabulary(block, PieceModel(definition.value))
 
     def spell_out(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _spell_out(pa.Table.from_batches(block), PieceModel(definition.value))
+        return _spell_out(pa.Table.from_batches(block), PieceModel(definition.value), round_trip)
 
     placed = _in_blocks(docs)
     blocks = placed.mapInArrow(_compress, "bucket int, rows binary")
@@ -180,9 +184,10 @@ def encode(docs: DataFrame, model_file: Location) -> DataFrame:
         answers = answered.mapInArrow(_bundle, "bucket int, codes binary, counts binary, ids binary")
         answers = workspace.hand_over(answers)
 
-    schema = StructType([placed.schema["row"]]).add("ids", ArrayType(IntegerType()))
+    schema = StructType([placed.schema["row"]]).add("ids", ArrayType(IntegerType())).add("round_trip", "boolean")
     encoded = blocks.unionByName(answers, True).groupBy("bucket").applyInArrow(spell_out, schema)
-    return unpacked(encoded, ids=F.when(F.col("row.text").isNotNull(), F.col("ids")))
+    checked = {"round_trip": F.coalesce("round_trip", F.lit(True))} if round_trip else {}
+    return unpacked(encoded, ids=F.when(F.col("row.text").isNotNull(), F.col("ids")), **checked)
 
 
 def decode(rows: DataFrame, model_file: Location, into: str = "text") -> DataFrame:
@@ -196,6 +201,6 @@ def decode(rows: DataFrame, model_file: Location, into: str = "text") -> DataFra
         model = None
         for ids in batches:
             model = model or PieceModel(definition.value)
-            yield pa.concat_arrays([pa.array(model.decode(part), pa.string()) for part in text_slices(ids)])
+            yield pa.concat_arrays([model.decode(part) for part in text_slices(ids)])
 
     return rows.withColumn(into, F.arrow_udf(texts, "string")("ids"))

@@ -153,7 +153,7 @@ class PieceModel:
         byte_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))[starts]
         return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), cut_bytes(data, byte_starts, pa.string()))
 
-    def decode(self, ids: pa.Array) -> list[str | None]:
+    def decode(self, ids: pa.Array) -> pa.StringArray:
         """The text of each list of ids. An id that is null or out of range reads as the unknown piece."""
         flat = ids.flatten().fill_null(self.unknown_id).to_numpy()
         valid = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self.unknown_id)
@@ -161,4 +161,4 @@ class PieceModel:
         counts = pc.list_value_length(ids)
         texts = decoded(cut_bytes(data, offsets[offsets_of(counts.fill_null(0).to_numpy())], pa.binary()))
         prefix = " " if self._processor.normalize("a").startswith("▁") else ""
-        return [text.removeprefix(prefix) if count.is_valid else None for text, count in zip(texts, counts)]
+        return pa.array([text.removeprefix(prefix) for text in texts], pa.string(), mask=counts.is_null())

@@ -12,7 +12,7 @@ from riskloom.llm.exact_dedup import exact_copies
 from riskloom.llm.extraction import extract_text
 from riskloom.llm.language_id import fit_languages, identify_languages
 from riskloom.llm.packing import bucket_by_length, decompose
-from riskloom.llm.piece_lattice import decode, encode
+from riskloom.llm.piece_lattice import encode
 from riskloom.llm.quality import fit_log_ratios, judge_quality
 from riskloom.llm.sharding import write_shards
 from riskloom.llm.simhash import near_copies
@@ -64,11 +64,9 @@ def near_duplicates(spark: SparkSession, source: Location) -> DataFrame:
 
 def piece_ids(spark: SparkSession, source: Location, tokenizers: Location | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
-    model = tokenizer_file(PIECE_MODEL, tokenizers)
-    encoded = encode(read_table(spark, source, "documents").select("doc_id", "text"), model)
-    return decode(encoded, model, into="decoded").selectExpr(
-        "doc_id", "ids", "bigint(array_size(ids)) AS n_pieces", "decoded <=> text AS round_trip"
-    )
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    encoded = encode(docs, tokenizer_file(PIECE_MODEL, tokenizers), round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(array_size(ids)) AS n_pieces", "round_trip")
 
 
 def document_languages(spark: SparkSession, source: Location) -> DataFrame:
