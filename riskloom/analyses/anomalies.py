@@ -62,6 +62,12 @@ def time_window_activity(spark: SparkSession, source: Source) -> DataFrame:
     return windows.withColumn("transactions_pct", share_of_total("total_transactions"))
 
 
+def _first_rows(dimension: DataFrame, key: str, columns: list[str], limit: int) -> DataFrame:
+    """The rows of each key that can reach a list of ``limit`` rows in the order of ``columns``, numbered."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy(ascending(*columns)))
+    return dimension.select(key, *columns, number.alias(f"{key}_row")).where(F.col(f"{key}_row") <= limit)
+
+
 def zscore_outliers(
     spark: SparkSession, source: Source, *, z_limit: int | Decimal = policy.OUTLIER_Z, limit: int = 100
 ) -> DataFrame:
@@ -87,10 +93,12 @@ def zscore_outliers(
     contenders = warehouse.transactions.where(F.col("amount_usd") >= baseline.least_contender)
     described = look_up(
         contenders.select("transaction_id", "customer_key", "merchant_key", "location_key", *own_columns),
-        customer_key=warehouse.customers.select("customer_key", "full_name"),
-        merchant_key=warehouse.merchants.select("merchant_key", *merchant_columns),
-        location_key=warehouse.locations.select("location_key", *place_columns),
+        customer_key=_first_rows(warehouse.customers, "customer_key", ["full_name"], limit),
+        merchant_key=_first_rows(warehouse.merchants, "merchant_key", merchant_columns, limit),
+        location_key=_first_rows(warehouse.locations, "location_key", place_columns, limit),
     )
+    # A row that takes its customer's i-th row and its merchant's j-th has i * j - 1 rows ahead of it, or level.
+    described = described.where(f"coalesce(customer_key_row * merchant_key_row, 1) <= {limit}")
     scored = _with_z_score(described, baseline).select(
         "transaction_id",
         "customer_key",

@@ -15,6 +15,7 @@ from riskloom.functions.measures import (
     total_cents,
     volume,
     volume_where,
+    weighted,
 )
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import look_up
@@ -79,11 +80,10 @@ def monthly_fraud_exposure(spark: SparkSession, source: Source) -> DataFrame:
         warehouse.flagged.select("date_key", "customer_key", "amount_usd"),
         date_key=collapse_copies(warehouse.dates.select("date_key", *CALENDAR_MONTH)),
     )
-    copies = F.coalesce("copies", F.lit(1))
     months = dated.groupBy(*CALENDAR_MONTH).agg(
-        F.sum(copies).alias("flagged_transactions"),
+        weighted().alias("flagged_transactions"),
         customer_count().alias("customers_affected"),
-        dollars(F.sum(cents() * copies)).alias("monthly_exposure"),
+        dollars(weighted(cents())).alias("monthly_exposure"),
     )
     by_month = ascending(*CALENDAR_MONTH)
     changes = ("prevs_month_exposure", "mom_exposure_change", "mom_change_pct")

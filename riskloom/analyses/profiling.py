@@ -18,29 +18,35 @@ from riskloom.functions.exact import (
     squared,
     wide,
 )
-from riskloom.functions.measures import at_night, in_business_hours, present, row_count, total_cents
+from riskloom.functions.measures import at_night, in_business_hours, one_if, present, row_count, total_cents, weighted
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import fan_out, look_up
-from riskloom.operators.rows import computed_once, top_rows
+from riskloom.operators.rows import collapse_copies, computed_once, top_rows
 from riskloom.sources.warehouse import Source, Warehouse
 
 PERIODS = ("early", "late")
 
 
+def _activity_totals() -> list[Column]:
+    return [
+        weighted().alias("transactions"),
+        weighted(one_if(at_night())).alias("at_night"),
+        weighted(one_if(present("amount_usd"))).alias("amounts"),
+        weighted(cents()).alias("cents"),
+    ]
+
+
 def _period_activity(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Totals per customer, period and country. An undated transaction counts as late."""
     period = F.when(F.col("transaction_date") < cutoff, "early").otherwise("late")
     events = warehouse.transactions.where(present("customer_key")).select(
         "customer_key", "location_key", "transaction_hour", "amount_usd", period.alias("period")
     )
-    placed = look_up(events, location_key=warehouse.locations.select("location_key", "country"))
+    placed = look_up(events, location_key=collapse_copies(warehouse.locations.select("location_key", "country")))
     return placed.groupBy("customer_key", "period", "country").agg(
-        row_count().alias("transactions"),
-        F.count_if(at_night()).alias("at_night"),
-        F.count_if(in_business_hours()).alias("in_business_hours"),
-        F.count("amount_usd").alias("amounts"),
-        total_cents().alias("cents"),
-        F.sum(squared(cents())).alias("squares"),
+        *_activity_totals(),
+        weighted(one_if(in_business_hours())).alias("in_business_hours"),
+        weighted(squared(cents())).alias("squares"),
     )
 
 
@@ -209,13 +215,10 @@ def _foreign_activity(warehouse: Warehouse, min_transactions: int) -> DataFrame:
         "customer_key", "location_key", "transaction_date", "transaction_hour", "amount_usd"
     )
     visits = (
-        look_up(events, how="inner", location_key=risky_places)
+        look_up(events, how="inner", location_key=collapse_copies(risky_places))
         .groupBy("customer_key", "transaction_country", "is_high_risk_country")
         .agg(
-            row_count().alias("transactions"),
-            F.count_if(at_night()).alias("at_night"),
-            F.count("amount_usd").alias("amounts"),
-            total_cents().alias("cents"),
+            *_activity_totals(),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )

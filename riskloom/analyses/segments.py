@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from riskloom.analyses.totals import totals_by
 from riskloom.functions.exact import average, cents, dollars, figure, percent, whole_part
-from riskloom.functions.measures import all_flagged, customer_count, present, row_count, total_cents, volume
+from riskloom.functions.measures import (
+    all_flagged,
+    customer_count,
+    one_if,
+    present,
+    row_count,
+    total_cents,
+    volume,
+    weighted,
+)
 from riskloom.functions.ordering import ascending, descending
 from riskloom.operators.joins import fan_out, fits_broadcast, look_up, narrowed
 from riskloom.operators.rows import collapse_copies, side_by_side, stacked
 from riskloom.operators.series import share_of_total, standings
-from riskloom.sources.storage import scratch
+from riskloom.sources.storage import Workspace, scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
 
@@ -51,18 +60,17 @@ def merchant_risk(spark: SparkSession, source: Source) -> DataFrame:
     Both rates drop their fraction, so ``flagged_rate_pct`` is 100 where every transaction is flagged and else 0.
     """
     warehouse = Warehouse(spark, source)
-    activity = _merchant_activity(warehouse).withColumn("avg_volume", average("cents", "amounts"))
     copies = F.coalesce("copies", F.lit(1))
-    merchants = scratch(
-        fan_out(activity, collapse_copies(warehouse.merchants), "merchant_key").withColumns(
-            {
-                "total_transactions": copies * F.col("transactions"),
-                "flagged_count": copies * F.col("flagged"),
-                "off_hour_count": copies * F.col("off_hours"),
-                "total_volume": dollars(copies * F.col("cents")),
-            }
-        )
-    )
+    counted_again = {
+        "total_transactions": copies * F.col("transactions"),
+        "flagged_count": copies * F.col("flagged"),
+        "off_hour_count": copies * F.col("off_hours"),
+        "total_volume": dollars(copies * F.col("cents")),
+    }
+    with Workspace(spark) as workspace:
+        activity = _merchant_activity(warehouse).withColumn("avg_volume", average("cents", "amounts"))
+        described = fan_out(activity, collapse_copies(warehouse.merchants), "merchant_key")
+        merchants = workspace.hand_over(described.withColumns(counted_again))
     ranked = look_up(merchants, flagged_count=standings(merchants, "flagged_count", descending("flagged_count")))
     return ranked.select(
         "merchant_key",
@@ -98,15 +106,18 @@ def shell_merchant_flows(spark: SparkSession, source: Source) -> DataFrame:
     payments = look_up(
         warehouse.transactions.select("merchant_key", "location_key", "customer_key", "channel", "amount_usd"),
         merchant_key=collapse_copies(shells),
-        location_key=places,
+        location_key=collapse_copies(places).withColumnRenamed("copies", "place_copies"),
     ).where(present("copies"))
     flow = [*shells.columns[1:], *places.columns[1:], "channel"]
-    paid = F.sum(cents() * F.col("copies"))
-    flows = payments.groupBy(flow).agg(
-        F.sum("copies").alias("total_transactions"),
-        customer_count().alias("unique_customer"),
-        dollars(paid).alias("total_volume"),
-        average(paid, F.sum(F.when(present("amount_usd"), F.col("copies")))).alias("avg_volume"),
+    flows = (
+        payments.withColumn("copies", F.expr("copies * coalesce(place_copies, 1)"))
+        .groupBy(flow)
+        .agg(
+            weighted().alias("total_transactions"),
+            customer_count().alias("unique_customer"),
+            dollars(weighted(cents())).alias("total_volume"),
+            average(weighted(cents()), weighted(one_if(present("amount_usd")))).alias("avg_volume"),
+        )
     )
     shown = flows.withColumn("is_high_risk_country", _yes_or_no("is_high_risk_country"))
     return shown.orderBy(descending("total_volume"), *ascending(*flow))

@@ -47,6 +47,11 @@ def row_count() -> Column:
     return F.expr("count(*)")
 
 
+def weighted(value: Column | int = 1) -> Column:
+    """Aggregate: the sum of a value, with each row counting for the ``copies`` of its match, or once without one."""
+    return F.sum(F.expr("coalesce(copies, 1)") * value)
+
+
 def customer_count() -> Column:
     """Aggregate: distinct non-null customers, counted exactly."""
     return F.count_distinct("customer_key")

@@ -32,7 +32,8 @@ def risk_propagation(spark: SparkSession, source: Source, *, rounds: int = 20, d
         raise ValueError("rounds must be at least 1")
     warehouse = Warehouse(spark, source)
     with Workspace(spark) as workspace:
-        links = workspace.keep(look_up(payment_links(warehouse.transactions), merchant_key=warehouse.shell_merchants))
+        links = workspace.keep(payment_links(warehouse.transactions))
+        links = workspace.keep(look_up(links, merchant_key=warehouse.shell_merchants))
         shells = links.where("is_shell").select("merchant_key").distinct().count()
         seeds = {"merchant": F.when(F.max("is_shell"), 1 / max(shells, 1)).otherwise(0.0), "customer": F.lit(0.0)}
         strength = F.sum("payments").alias("strength")

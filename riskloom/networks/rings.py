@@ -70,7 +70,7 @@ def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
         clusters = linked_groups(sharing, "customer_key", "contact", workspace)
         unverified = holds(F.col("kyc_status").isin(*policy.UNVERIFIED_KYC))
         statuses = customers.groupBy("customer_key").agg(F.bool_or(unverified).alias("unverified"))
-        members = workspace.hand_over(clusters.withColumnRenamed("component", "cluster_id").join(statuses, "customer_key"))
+        members = workspace.hand_over(clusters.toDF("customer_key", "cluster_id").join(statuses, "customer_key"))
     totals = members.groupBy("cluster_id").agg(
         row_count().alias("cluster_size"), F.count_if("unverified").alias("unverified_customers")
     )

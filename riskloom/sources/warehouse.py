@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.measures import row_count, total_cents
 from riskloom.functions.text import folded
+from riskloom.operators.joins import fits_broadcast
 from riskloom.sources.schemas import WAREHOUSE_TABLES, stored_schema
 from riskloom.sources.storage import Location, Workspace, exists, new_folder, qualified, table_path
 
@@ -78,29 +79,34 @@ class Warehouse:
             raise ValueError(f"The output folder must differ from the source folder: {output}")
         return os.fspath(output).rstrip("/")
 
+    def _dimension(self, name: str) -> DataFrame:
+        """One that is small enough to broadcast is read by a single task, which can group it without a shuffle."""
+        table = self.table(name)
+        return table.coalesce(1) if fits_broadcast(table) else table
+
     @cached_property
     def transactions(self) -> DataFrame:
         return self.table("fact_transactions")
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self.table("dim_customer")
+        return self._dimension("dim_customer")
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return self.table("dim_account")
+        return self._dimension("dim_account")
 
     @cached_property
     def merchants(self) -> DataFrame:
-        return self.table("dim_merchant")
+        return self._dimension("dim_merchant")
 
     @cached_property
     def locations(self) -> DataFrame:
-        return self.table("dim_location")
+        return self._dimension("dim_location")
 
     @cached_property
     def dates(self) -> DataFrame:
-        return self.table("dim_date")
+        return self._dimension("dim_date")
 
     @cached_property
     def updates(self) -> DataFrame:

@@ -81,7 +81,7 @@ def test_products_of_the_largest_numbers_are_compared_exactly(spark):
     cases = [(top,) * 6, (top, top - 2, top, top - 1, top - 1, top), (0, top, top, 1, 1, 1), (6, 10, 15, 4, 9, 25)]
     cases += [tuple(rng.randrange(10 ** rng.randint(1, 38)) for _ in range(6)) for _ in range(100)]
     cases += [case[3:] + case[:3] for case in cases]
-    columns = {name: pa.array(map(Decimal, numbers), pa.decimal128(38, 0)) for name, numbers in zip("abcxyz", zip(*cases))}
+    columns = [pa.array(map(Decimal, numbers), pa.decimal128(38, 0)) for numbers in zip(*cases)]
     exceeds = product_exceeds(list(map(F.col, "abc")), list(map(F.col, "xyz"))).alias("exceeds")
-    found = values(spark.createDataFrame(pa.table(columns)).select(exceeds), "exceeds")
+    found = values(spark.createDataFrame(pa.table(columns, list("abcxyz"))).select(exceeds), "exceeds")
     assert found == [math.prod(case[:3]) > math.prod(case[3:]) for case in cases]

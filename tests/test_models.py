@@ -82,8 +82,8 @@ def test_pace_counts_days_with_a_single_transaction_over_four_weeks(spark, make_
     for customer, busy_day in ((1, 28), (2, 29)):
         for back, count in {0: 4, busy_day: 29, **dict.fromkeys(range(1, 28), 1)}.items():
             rows += payments(count, customer_key=customer, transaction_date=AUGUST - timedelta(days=back))
-    bursts = daily_bursts(Warehouse(spark, make_source(fact_transactions=rows)).transactions).select("customer_day.*", "*")
-    on_the_day = bursts.where(F.col("transaction_date") == AUGUST)
+    bursts = daily_bursts(Warehouse(spark, make_source(fact_transactions=rows)).transactions)
+    on_the_day = bursts.select("customer_day.*", "burst_band").where(F.col("transaction_date") == AUGUST)
     assert sorted(values(on_the_day, "customer_key", "burst_band")) == [(1, 1), (2, 2)]
 
 

@@ -212,8 +212,8 @@ def test_planted_groups_that_need_many_mergers_come_back_whole(spark, make_sourc
         for pair in range(group, group + 16):
             rows += payments(6, customer_key=pair, merchant_key=pair, is_flagged=1)
             rows += payments(customer_key=pair, merchant_key=group + (pair - group + 1) % 16, is_flagged=1)
-    found = defaultdict(set)
-    for name, key in values(fraud_communities(spark, make_source(fact_transactions=rows)), "community_id", "member_key"):
+    members, found = fraud_communities(spark, make_source(fact_transactions=rows)), defaultdict(set)
+    for name, key in values(members, "community_id", "member_key"):
         found[name].add(key)
     assert sorted(found.values(), key=min) == [{-1}, *(set(range(group, group + 16)) for group in (0, 100, 200))]
 

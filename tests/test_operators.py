@@ -39,7 +39,8 @@ def test_one_probe_serves_all_joins_of_a_lookup_whatever_their_key_types(spark,
     probes, probe = [], skew._crowded_groups
     monkeypatch.setattr(skew, "_crowded_groups", lambda *given: probes.append(probe(*given)) or probes[-1])
     rows = skewed.withColumn("pair", F.expr("named_struct('value', value, 'sign', 1)"))
-    tables = {name: rows.where("value < 9").select(name, F.lit(1).alias(f"{name}_known")).distinct() for name in rows.columns}
+    few = rows.where("value < 9")
+    tables = {name: few.select(name, F.lit(1).alias(f"{name}_known")).distinct() for name in rows.columns}
     joined = look_up(rows, **tables).agg(*[F.count(f"{name}_known") for name in tables]).first()
     assert tuple(joined) == (10_004, 10_006, 10_006)
     assert [[len(hot) for hot in found] for found in probes] == [[2, 1, 1]]

@@ -95,7 +95,8 @@ def test_command_line_goes_from_exports_through_corrections_and_deduplication_to
     left_by_others = set(Path(shared_folder(spark)).iterdir())
 
     def run(job: str, output: str, *sources: str, options: tuple[str, ...] = ()) -> None:
-        cli.main(["run", job, f"--output={tmp_path / output}", *(f"--source={tmp_path / s}" for s in sources), *options])
+        folders = [f"--source={tmp_path / source}" for source in sources]
+        cli.main(["run", job, f"--output={tmp_path / output}", *folders, *options])
 
     run("warehouse_reload", "warehouse", "exports", options=("--csv",))
     run("transactions_upsert", "corrected", "feed", "warehouse")

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from riskloom.plans.catalog import JOBS
+from riskloom.streaming.runner import Pace
 from tests.builders import EARLY, LATE, payments, write_tables
 from tests.comparison import records
 
@@ -220,11 +221,12 @@ def test_each_derived_column_is_checked_only_where_its_values_are_present(spark,
     )
     source = make_source(
         fact_transactions=[shared | row for row in rows] + [{"is_flagged": 1, "account_key": 2, "customer_key": 1}, {}],
-        dim_account=table("account_key customer_key open_date", (1, 1, LATE), (1, 2, date(2025, 1, 1)), (2, None, None)),
+        dim_account=table("account_key customer_key open_date", (1, 1, LATE), (1, 2, date.max), (2, None, None)),
         dim_date=[{"date_key": 1, "full_date": LATE}],
     )
     rules = ("account_open", "account_owner", "date", "date_key", "hour", "off_hours")
-    assert lines(spark, "derived_column_audit", source) == sorted(["fraud_type 3 2", *(f"{rule} 2 1" for rule in rules)])
+    expected = ["fraud_type 3 2", *(f"{rule} 2 1" for rule in rules)]
+    assert lines(spark, "derived_column_audit", source) == sorted(expected)
 
 
 def test_rapid_check_reaches_exactly_an_hour_and_equal_times_mark_each_other(spark, make_source):
@@ -291,7 +293,8 @@ def test_equally_good_onsets_go_to_the_earlier_day_and_a_cent_more_to_the_later(
         rows += days(customer, (5, 567_022 * 700_001), (4, 3_117_071 * 700_001), (16, 21_346_462 * 700_001 + extra))
     rows += days(4, (3, 300), (3, 900)) + days(5, (3, 300), (3, 899)) + days(6, (2, 2), (3, 900))
     rows += days(7, (3, 0), (3, 900))
-    found = lines(spark, "takeover_onset", make_source(fact_transactions=rows), "customer_key", "onset_date", "late_txn")
+    source = make_source(fact_transactions=rows)
+    found = lines(spark, "takeover_onset", source, "customer_key", "onset_date", "late_txn")
     assert found == ["1 2024-01-02 20", "2 2024-01-02 20", "3 2024-01-03 16", "4 2024-01-02 3"]
 
 
@@ -315,10 +318,53 @@ def test_freeze_begins_after_the_day_on_which_the_rule_is_first_met(spark, make_
 
 def test_correction_moves_exposure_between_months(spark, make_source):
     columns = "transaction_key transaction_date amount_usd is_flagged"
+    updates = (2, 0, 1, LATE, "7", 1), (1, 0, 1, LATE, "99", 1), (3, 1, 3, LATE, "4", 1)
     source = make_source(
         fact_transactions=table(columns, *[(1, EARLY, "10", 1)] * 2, (2, EARLY, "1", 1), (3, LATE, "4", 1)),
-        transaction_updates=table(
-            f"update_id is_deleted {columns}", (2, 0, 1, LATE, "7", 1), (1, 0, 1, LATE, "99", 1), (3, 1, 3, LATE, "4", 1)
-        ),
+        transaction_updates=table(f"update_id is_deleted {columns}", *updates),
+    )
+    months = lines(spark, "exposure_restatement", source)
+    assert months == ["2024-04 3 1 21.00 1.00 -20.00", "2024-05 1 1 4.00 7.00 3.00"]
+
+
+def test_concentration_rounds_its_counts_up_and_cuts_through_equal_amounts(spark, ledger):
+    assert lines(spark, "exposure_concentration", ledger, where="top_pct >= 20") == [
+        "100 3 230.00 30.00 100.00",
+        "20 1 100.00 100.00 43.48",
+        "50 2 200.00 100.00 86.96",
+    ]
+
+
+def test_victims_visited_strictly_before_their_onset_and_within_thirty_days(spark, make_source):
+    leads = [0 * TICK, TICK, timedelta(days=30), timedelta(days=30) + TICK]
+    visits = [(customer, 1, NOON - lead, 0, None) for customer, lead in enumerate(leads)]
+    onsets = [(customer, 2, NOON, 1, "Skimming") for customer in range(4)]
+    rows = table("customer_key merchant_key transaction_datetime is_flagged fraud_type", *visits, *onsets)
+    assert lines(spark, "compromise_points", make_source(fact_transactions=rows)) == ["Skimming 1 2 4 50.00"]
+
+
+def test_outlier_with_many_rows_in_two_dimensions_takes_their_first_combinations(spark, make_source):
+    source = make_source(
+        fact_transactions=payments(20, amount_usd="0") + payments(customer_key=1, merchant_key=1, amount_usd="99"),
+        dim_customer=table("customer_key full_name", *[(1, name) for name in "dcba"]),
+        dim_merchant=table("merchant_key merchant_name", (1, None), (1, "x")),
+    )
+    assert lines(spark, "zscore_outliers", source, "full_name", "merchant_name", limit=3) == ["a -", "a x", "b x"]
+
+
+def test_late_flag_comes_from_no_time_to_thirty_days_after_its_transaction(spark, make_source):
+    delays = [-TICK, 0 * TICK, timedelta(seconds=18), timedelta(days=30), timedelta(days=30) + TICK]
+    flags = [(update, 1, 1, NOON + delay) for update, delay in enumerate(delays)]
+    source = make_source(
+        fact_transactions=payments(2, transaction_key=1, transaction_datetime=NOON),
+        transaction_updates=table("update_id transaction_key is_flagged received_at", *flags),
     )
-    assert lines(spark, "exposure_restatement", source) == ["2024-04 3 1 21.00 1.00 -20.00", "2024-05 1 1 4.00 7.00 3.00"]
+    found = lines(spark, "stream_late_flags", source, "update_id", "delay_hours", pace=Pace(batches=1))
+    assert found == ["1 0.00", "2 0.01", "3 720.00"]
+
+
+def test_sliding_window_includes_its_start_and_not_its_end(spark, make_source):
+    source = make_source(fact_transactions=table("transaction_datetime", (NOON,), (NOON - TICK,)))
+    found = lines(spark, "stream_channel_windows", source, "window_start", "total_transactions", pace=Pace(batches=1))
+    counts = {"11:00": 1, "11:15": 2, "11:30": 2, "11:45": 2, "12:00": 1}
+    assert found == [f"2024-05-01 {start}:00 {count}" for start, count in counts.items()]
