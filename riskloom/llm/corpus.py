@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import look_up
+from riskloom.operators.rows import stacked
 from riskloom.session import session_settings
-from riskloom.sources.storage import Location, Workspace, table_path
+from riskloom.sources.storage import Location, Workspace, scratch, table_path
 
 SIEVE_BITS_PER_KEY = 16
 MAX_SIEVE_BITS = 1 << 26
@@ -79,10 +80,9 @@ def sifted(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, Data
 
     The sieve is a broadcast bitmap of the keys' hashes. It has a bounded size, and is left out if it would be full.
     """
-    bits = min(SIEVE_BITS_PER_KEY * table.count() + 1, MAX_SIEVE_BITS)
-    if bits == MAX_SIEVE_BITS and table.count() > MAX_SIEVE_BITS:
+    if (keys := table.count()) > MAX_SIEVE_BITS:
         return rows, rows.limit(0)
-    bit = f"int(pmod(xxhash64({key}), {bits}))"
+    bit = f"int(pmod(xxhash64({key}), {min(SIEVE_BITS_PER_KEY * keys + 1, MAX_SIEVE_BITS)}))"
     sieve = table.groupBy(F.expr(f"{bit} div 64 AS word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit} % 64)) AS marks"))
     tested = rows.join(F.broadcast(sieve), F.expr(f"word = {bit} div 64"), "left")
     possible = f"bit_get(coalesce(marks, 0L), {bit} % 64) = 1"
@@ -95,9 +95,9 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Of several rows with the same id and text, at most one stays: the first by its other columns.
     """
     fates = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    keyed = docs.select(row_key(), whole_row())
-    touched, repeated = (fates.where(test).select("row_key") for test in ("NOT kept OR rows > 1", "kept AND rows > 1"))
-    alone = look_up(keyed, "left_anti", like=verdicts, row_key=touched)
-    tied = look_up(keyed, "left_semi", like=verdicts, row_key=repeated)
+    touched = scratch(fates.where("NOT kept OR rows > 1"))
+    suspects, clear = sifted(docs.select(row_key(), whole_row()), touched, "row_key")
+    alone = look_up(suspects, "left_anti", like=verdicts, row_key=touched.select("row_key"))
+    tied = look_up(suspects, "left_semi", like=verdicts, row_key=touched.where("kept").select("row_key"))
     chosen = tied.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return unpacked(alone.unionByName(chosen))
+    return unpacked(stacked([clear, alone, chosen]))

@@ -12,8 +12,9 @@ smaller id takes the other's place. The texts of the final groups are then compa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import row_key, seniority, single_spaced, survivors, working_tables
+from riskloom.llm.corpus import row_key, seniority, sifted, single_spaced, survivors, working_tables
 from riskloom.operators.joins import look_up
+from riskloom.sources.storage import scratch
 
 # Several ranges for each member of a team, so that hashing them to tasks comes out even.
 RANGES_PER_MEMBER = 64
@@ -54,8 +55,9 @@ def _merge_tree(digests: DataFrame, fan_in: int) -> DataFrame:
 
 def _compare_texts(docs: DataFrame, verdicts: DataFrame) -> None:
     """The texts of a group are all equal exactly if its smallest is its largest, which a partial aggregate can tell."""
-    members = verdicts.where("group_size > 1").select("row_key").distinct()
-    texts = look_up(docs.select(row_key(), "text"), "left_semi", like=verdicts, row_key=members)
+    members = scratch(verdicts.where("group_size > 1").select("row_key").distinct())
+    suspects, _ = sifted(docs.select(row_key(), "text"), members, "row_key")
+    texts = look_up(suspects, "left_semi", like=verdicts, row_key=members)
     groups = texts.select(single_spaced("text").alias("text")).groupBy(_digest("text"))
     if collisions := groups.agg((F.min("text") != F.max("text")).alias("mixed")).where("mixed").count():
         raise DigestCollision(f"{collisions} digests stand for more than one text each.")
@@ -92,7 +94,7 @@ def exact_copies(docs: DataFrame, fan_in: int = 16, compare_texts: bool = True)
     as empty. Of equal texts exactly one row is ``kept``: that with the smallest id, one without an id only if all
     lack one, and one of them if that row is repeated. Other columns are not read, and no rows give none.
 
-    ``compare_texts`` costs the only shuffle of texts, and raises :class:`DigestCollision` rather than lose one.
+    ``compare_texts`` shuffles the texts that have copies, and raises :class:`DigestCollision` rather than lose one.
     """
     return _verdicts(docs, fan_in, compare_texts).drop("row_key")
 
