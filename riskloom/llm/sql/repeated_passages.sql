@@ -20,4 +20,5 @@ SELECT doc_id,
        len(words) - coalesce(n_kept, 0) AS n_removed,
        sha256(coalesce(remainder, '')) AS kept_sha256
 FROM numbered
-LEFT JOIN (SELECT n, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS remainder FROM kept GROUP BY n) USING (n)
+LEFT JOIN (SELECT n, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS remainder FROM kept GROUP BY n)
+    USING (n)

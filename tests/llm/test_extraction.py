@@ -41,7 +41,8 @@ LAYOUTS = {
     "replies and teasers in articles": """{menu}<article><h1>{title}</h1>{body}<section><h3>Replies</h3>{comments}
         </section></article><div><article><h3><a href="/">{advert}</a></h3><p>{aside}</p></article></div>""",
     "grid": """<div class="row"><div class="col">{menu}</div></div><div class="row"><div class="col"><h1>{title}</h1>
-        {body}</div><div class="col"><p>{aside}</p></div></div><div class="row"><div class="col">{comments}</div></div>""",
+        {body}</div><div class="col"><p>{aside}</p></div></div>
+        <div class="row"><div class="col">{comments}</div></div>""",
 }
 
 

@@ -27,7 +27,7 @@ def expected_pieces(docs: list[brute_force.Document]) -> Counter:
     return Counter(piece for pieces in cut for piece in pieces)
 
 
-@pytest.mark.parametrize(("tokens", "lengths"), [(1, [1]), (7, [4, 2, 1]), (8, [8]), (9, [8, 1]), (30, [8, 8, 8, 4, 2])])
+@pytest.mark.parametrize(("tokens", "lengths"), [(1, [1]), (7, [4, 2, 1]), (8, [8]), (9, [8, 1]), (22, [8, 8, 4, 2])])
 def test_lengths_are_the_binary_digits_below_the_longest_sequence(tokens, lengths):
     assert binary_lengths(tokens, 8) == lengths
 

@@ -51,7 +51,8 @@ def test_ratio_is_that_of_the_two_smoothed_multinomials(spark):
 
 def test_labels_that_the_target_never_saw_are_predicted(spark, data_dir):
     source = data_dir / "sf0.1"
-    docs, labels = read_table(spark, source, "documents"), dict(values(read_rows(source, "labels"), "doc_id", "quality"))
+    docs = read_table(spark, source, "documents")
+    labels = dict(values(read_rows(source, "labels"), "doc_id", "quality"))
     ratios = fit_log_ratios(docs, read_table(spark, source, "labels").where("quality = 1 AND doc_id % 2 = 0"))
     unseen = judge_quality(docs, ratios).where("doc_id % 2 = 1 AND NOT base_failed").select("doc_id", "kept")
     outcomes = Counter((labels.get(doc_id), kept) for doc_id, kept in values(unseen, "doc_id", "kept"))

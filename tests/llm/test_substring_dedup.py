@@ -18,9 +18,9 @@ ONE_ROW_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
 def assert_matches_brute_force(spark, docs: list[brute_force.Document], window: int) -> list[dict]:
     result = records(remove_repeats(samples.with_clashing_columns(samples.documents(spark, docs)), window))
     found = Counter((row["doc_id"], row["n_removed"], tuple(brute_force.words_of(row["text"]))) for row in result)
-    kept = brute_force.unrepeated_words(docs, window)
+    kept = zip(docs, brute_force.unrepeated_words(docs, window))
     assert found == Counter(
-        (doc_id, len(brute_force.words_of(text)) - len(words), tuple(words)) for (doc_id, text), words in zip(docs, kept)
+        (doc_id, len(brute_force.words_of(text)) - len(words), tuple(words)) for (doc_id, text), words in kept
     )
     return result
 

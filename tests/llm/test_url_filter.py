@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-from riskloom.llm.url_filter import judge_captures, validity_intervals
+from riskloom.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from riskloom.operators.rows import literal_rows
 from tests.comparison import records, values
 from tests.llm import samples
@@ -67,7 +67,8 @@ def test_borders_of_times_hosts_and_paths(spark):
         (None, None): False,
     }
     result = judged(spark, [*expected] * 2, entries)
-    assert Counter(values(result, "url", "fetched_at", "blocked")) == {(*key, is_so): 2 for key, is_so in expected.items()}
+    found = samples.tally(result, "url", "fetched_at", "blocked")
+    assert found == {(*capture, blocked): 2 for capture, blocked in expected.items()}
     samples.assert_clashing_columns_survive(result)
 
 
@@ -88,7 +89,7 @@ def test_verdicts_equal_a_replay_of_the_lists_when_one_host_is_hot(spark, withou
     hosts, paths = ["a.test"] * 3 + ["x.a.test", "y.x.a.test", "b.test", "test"], ["", "/p", "/p/q", "/r"]
     times = [day(9) + timedelta(minutes=7 * step) for step in range(600)]
     entries = [
-        (rng.choice("kl"), rng.choice(hosts) + rng.choice(paths), rng.choice(["block", "allow", "remove"]), time, expiry)
+        (rng.choice("kl"), rng.choice(hosts) + rng.choice(paths), rng.choice(ACTIONS), time, expiry)
         for time in rng.sample(times, 300)
         for expiry in [rng.choice([None, time + timedelta(minutes=70)])]
     ]
