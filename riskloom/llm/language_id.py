@@ -22,7 +22,8 @@ from riskloom.sources.storage import Workspace
 
 UNDETERMINED = "und"
 
-# Every so-manyth sampled text is held back for calibration, and a language with too few of them rejects nothing.
+BANDS_PER_SAMPLE = 256
+# One sampled text in so many is held back for calibration. A language with too few of those rejects nothing.
 HELD_BACK_EVERY = 5
 MIN_HELD_BACK = 4
 # Short texts vary more. The limit for one of n characters is higher by this many bits over the root of n.
@@ -46,22 +47,24 @@ class LanguageModels:
 
 
 def _sample(labelled: DataFrame, max_chars: int, workspace: Workspace) -> DataFrame:
-    """``lang, text, held_back``: each language's distinct texts in hash order, until they reach ``max_chars``."""
+    """``lang, text, held_back``: each language's distinct texts in hash order, as many as fit ``max_chars``."""
     texts = labelled.select(F.xxhash64("lang", "text").alias("draw"), "lang", "text")
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = workspace.keep(usable.select("draw", "lang", F.length("text").alias("chars")).distinct())
 
-    # Only the front of the order can be reached, so only that is sorted in a language's task.
-    front = F.greatest(4 * max_chars / F.sum("chars"), 100 / F.count("*"))
-    fronts = sizes.groupBy("lang").agg(front.alias("front"))
-    near = look_up(sizes, lang=fronts).where(F.col("draw") / 2.0**64 + 0.5 <= F.col("front"))
-    in_order = Window.partitionBy("lang").orderBy("draw")
-    ranked = near.select(
-        "draw",
-        (F.row_number().over(in_order) % HELD_BACK_EVERY == 0).alias("held_back"),
-        (F.sum("chars").over(in_order) - F.col("chars")).alias("chars_before"),
+    # Hashes are cut into bands that hold a small part of a sample each. Only the first bands can be reached.
+    band_counts = sizes.groupBy("lang").agg(F.greatest(F.sum("chars") / max_chars, F.lit(1)).alias("samples"))
+    band = F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("samples") * BANDS_PER_SAMPLE).alias("band")
+    banded = look_up(sizes, lang=band_counts).select("*", band).where(F.col("band") < 16 * BANDS_PER_SAMPLE)
+    in_order = Window.partitionBy("lang").orderBy("band")
+    bands = (
+        banded.groupBy("lang", "band")
+        .agg(F.sum("chars").alias("size"))
+        .withColumns({"is_first": F.row_number().over(in_order) == 1, "filled": F.sum("size").over(in_order)})
+        .where(F.col("is_first") | (F.col("filled") <= max_chars))
     )
-    chosen = ranked.where(F.col("chars_before") < max_chars).drop("chars_before")
+    held_back = ~F.col("is_first") & (F.col("draw") % HELD_BACK_EVERY == 0)
+    chosen = banded.join(F.broadcast(bands), ["lang", "band"]).select("draw", held_back.alias("held_back"))
     return workspace.keep(texts.join(F.broadcast(chosen), "draw").drop("draw").distinct())
 
 
@@ -141,9 +144,9 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn the values of ``lang`` from the whole ``text`` of rows that have both, and a letter.
 
-    The fit uses a sample, chosen by hash, of at most ``max_chars_per_language`` characters and one more text. That
-    also bounds the models, which are broadcast. Copies count once. At most the share ``false_rejections`` of a
-    language's held-back texts lies beyond its limit.
+    The fit uses a sample, chosen by hash, of at most ``max_chars_per_language`` characters, unless its first texts
+    alone are longer. That also bounds the models, which are broadcast. Copies count once. At most the share
+    ``false_rejections`` of a language's held-back texts lies beyond its limit.
     """
     if order < 1:
         raise ValueError("A model needs an order of at least 1.")

@@ -57,7 +57,8 @@ def test_hash_arrays_give_the_textbook_probabilities_which_add_up_to_one():
 
 
 def test_held_out_texts_are_identified_without_their_labels(spark, sample, tmp_path):
-    result, truth = records(document_languages(spark, sample)), dict(values(read_rows(sample, "documents"), "doc_id", "lang"))
+    result = records(document_languages(spark, sample))
+    truth = dict(values(read_rows(sample, "documents"), "doc_id", "lang"))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in result)
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in result if row["held_out"]]) >= 0.99
     assert np.mean(values(result, "rejected")) <= 0.005 and all(0 <= score <= 1 for score in values(result, "score"))
@@ -88,7 +89,7 @@ def test_sample_stays_within_its_bound_and_counts_copies_once(spark):
     docs = samples.documents(spark, [(n, samples.prose(20, seed=n * (n % 3))) for n in range(900)])
     with Workspace(spark) as workspace:
         texts = values(language_id._sample(docs.withColumn("lang", F.lit("xx")), 5_000, workspace), "text")
-    assert len(texts) == len(set(texts)) and 5_000 <= sum(map(len, texts)) < 5_000 + max(map(len, texts))
+    assert len(texts) == len(set(texts)) and 4_500 <= sum(map(len, texts)) <= 5_000
 
 
 @pytest.mark.parametrize("label", ["if(doc_id = 9, 'ww', NULL)", "string(NULL)"])
