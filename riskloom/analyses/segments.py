@@ -16,7 +16,7 @@ from riskloom.functions.measures import (
     weighted,
 )
 from riskloom.functions.ordering import ascending, descending
-from riskloom.operators.joins import fan_out, fits_broadcast, look_up, narrowed
+from riskloom.operators.joins import fan_out, look_up, measured, narrowed
 from riskloom.operators.rows import collapse_copies, side_by_side, stacked
 from riskloom.operators.series import share_of_total, standings
 from riskloom.sources.storage import Workspace, scratch
@@ -30,11 +30,10 @@ def _yes_or_no(flag: str) -> Column:
 def _merchant_activity(warehouse: Warehouse) -> DataFrame:
     """Totals per listed merchant, and under a null key those of all other transactions together.
 
-    If the listed keys are too many to broadcast, only totals meet them. A customer may have paid several unknown
-    merchants, so those customers are then counted apart.
+    The listed keys are broadcast as a bitmap, which is small where keys are dense. If even that is too large, only
+    totals meet them. A customer may have paid several unknown merchants, so those customers are then counted apart.
     """
     payments = warehouse.transactions
-    listed = warehouse.merchants.selectExpr("merchant_key", "merchant_key AS listed_key").distinct()
     sums = {
         "transactions": row_count(),
         "flagged": F.sum("is_flagged"),
@@ -43,10 +42,13 @@ def _merchant_activity(warehouse: Warehouse) -> DataFrame:
         "amounts": F.count("amount_usd"),
     }
     measures = [customer_count().alias("unique_customer"), *[total.alias(name) for name, total in sums.items()]]
-    merchant = F.col("listed_key").alias("merchant_key")
-    if fits_broadcast(listed):
-        return look_up(payments, merchant_key=listed).groupBy(merchant).agg(*measures)
+    word, bit = F.shiftright("merchant_key", 6).alias("word"), "int(merchant_key & 63)"
+    bitmap, small = measured(warehouse.merchants.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS listed")))
+    if small:
+        merchant = F.expr(f"if(bit_get(listed, {bit}) = 1, merchant_key, NULL) AS merchant_key")
+        return look_up(payments.select("*", word), word=bitmap).groupBy(merchant).agg(*measures)
 
+    listed = warehouse.merchants.selectExpr("merchant_key", "merchant_key AS listed_key").distinct()
     by_key = scratch(payments.groupBy("merchant_key").agg(*measures).join(listed, "merchant_key", "left"))
     unknown, payers = by_key.where("listed_key IS NULL"), payments.select("merchant_key", "customer_key")
     strangers = narrowed(payers, unknown.select("merchant_key"), or_null=True).agg(measures[0])

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.clock import month_label
 from riskloom.functions.exact import figure, whole_part
 from riskloom.functions.measures import is_flagged, present, volume_where
-from riskloom.operators.joins import look_up, narrowed
+from riskloom.operators.joins import fits_broadcast, look_up, narrowed
 from riskloom.operators.rows import literal_rows, stacked
 from riskloom.policy import SCORECARD, Scorecard
 from riskloom.scoring.signals import (
@@ -86,14 +86,19 @@ class TransactionStore:
         """Whether :meth:`create` has finished."""
         return is_complete(self._spark, self._layout)
 
-    def create(self, transactions: DataFrame) -> None:
-        """Make the copy. The width of its ranges follows from how dense the middle half of the keys is."""
+    def create(self, transactions: DataFrame, updates: DataFrame) -> None:
+        """Make the copy, with the first corrections already in it. Ranges are as wide as the keys are sparse."""
         keys = F.col("transaction_key")
         quartiles, count = transactions.agg(F.percentile_approx(keys, [0.25, 0.75], 100), F.count(keys)).first()
         spacing = max(2 * (quartiles[1] - quartiles[0]) // count, 1) if count else 1
         width = min(spacing * ROWS_PER_RANGE, 2**62)
-        ranged = transactions.withColumn(KEY_RANGE, whole_part(keys, width)).hint("rebalance", KEY_RANGE)
-        replace_table(ranged, self._folder, FACT_TABLE, partition_by=[KEY_RANGE])
+        with Workspace(self._spark) as workspace:
+            fresh = workspace.keep(deciding_updates(updates))
+            untouched = look_up(transactions, how="left_anti", transaction_key=fresh.select(keys))
+            corrected = stacked([untouched, fresh.where(NOT_DELETED)]).select(*TRANSACTION_COLUMNS)
+            ranged = corrected.withColumn(KEY_RANGE, whole_part(keys, width)).hint("rebalance", KEY_RANGE)
+            replace_table(ranged, self._folder, FACT_TABLE, partition_by=[KEY_RANGE])
+            write_complete(fresh.select(self._versions.schema.names), self._versions.folder(0))
         write_complete(literal_rows(self._spark, [(width,)], "range_width bigint"), self._layout)
 
     def merge(self, updates: DataFrame) -> None:
@@ -105,8 +110,10 @@ class TransactionStore:
             fresh = workspace.keep(newer.withColumn(KEY_RANGE, whole_part("transaction_key", width)))
             if touched := [str(number) for (number,) in fresh.select(KEY_RANGE).distinct().collect()]:
                 stored = self._read(fresh).where(f"{KEY_RANGE} IN ({', '.join(touched)})")
-                untouched = look_up(stored, how="left_anti", transaction_key=fresh.select("transaction_key"))
-                write_complete(stacked([fresh, untouched]).hint("rebalance", KEY_RANGE), self._staged)
+                keys = fresh.select("transaction_key")
+                untouched = look_up(stored, how="left_anti", transaction_key=keys)
+                in_ranges = untouched if fits_broadcast(keys) else untouched.hint("rebalance", KEY_RANGE)
+                write_complete(stacked([fresh.hint("rebalance", KEY_RANGE), in_ranges]), self._staged)
                 self._publish()
 
     def transactions(self) -> DataFrame:
@@ -124,9 +131,13 @@ class TransactionStore:
         path, live = table_path(self._folder, FACT_TABLE), staged.where(NOT_DELETED)
         writer = live.select(*TRANSACTION_COLUMNS, KEY_RANGE).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(KEY_RANGE).parquet(path)
-        for (emptied,) in staged.select(KEY_RANGE).distinct().subtract(live.select(KEY_RANGE).distinct()).collect():
-            live.select(*TRANSACTION_COLUMNS).limit(0).write.mode("overwrite").parquet(f"{path}/{KEY_RANGE}={emptied}")
-        versions = staged.where(present("update_id")).select(self._versions.schema.names)
+        # That replaces only the ranges that have a row left.
+        fresh = staged.where(present("update_id"))
+        thinned = fresh.groupBy(KEY_RANGE).agg(F.expr(f"any({NOT_DELETED}) AS has_new_row")).where("NOT has_new_row")
+        for (number,) in thinned.select(KEY_RANGE).collect():
+            if (left := live.where(F.col(KEY_RANGE) == number)).isEmpty():
+                left.select(*TRANSACTION_COLUMNS).write.mode("overwrite").parquet(f"{path}/{KEY_RANGE}={number}")
+        versions = fresh.select(self._versions.schema.names)
         self._versions.append(versions, len(self._versions.batches()))
         write_complete(literal_rows(self._spark, [], staged.schema.toDDL()), self._staged)
 
@@ -139,9 +150,10 @@ def transactions_upsert(spark: SparkSession, source: Source, output: Location |
     """
     warehouse = Warehouse(spark, source)
     store = TransactionStore(spark, warehouse.output_folder(output))
-    if not store.exists():
-        store.create(warehouse.transactions)
-    store.merge(warehouse.updates)
+    if store.exists():
+        store.merge(warehouse.updates)
+    else:
+        store.create(warehouse.transactions, warehouse.updates)
     return store.transactions()
 
 

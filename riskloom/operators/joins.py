@@ -22,7 +22,7 @@ def is_plain_scan(table: DataFrame) -> bool:
     return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, and whether it may be broadcast.
 
     Spark's estimate ignores what filters and aggregates take away. Before it costs a shuffle of the other side,
@@ -47,12 +47,12 @@ def look_up(
     One probe finds the hot keys of all the joins. A caller can spare it by naming cheaper rows that these are
     ``like``, or the hot keys themselves.
     """
-    measured = {key: _measured(table) for key, table in tables.items()}
+    sized = {key: measured(table) for key, table in tables.items()}
     hot = {like.key: like} if isinstance(like, HotKeys) else {}
-    unprobed = [key for key, (_, small) in measured.items() if not small and key not in hot]
+    unprobed = [key for key, (_, small) in sized.items() if not small and key not in hot]
     hot |= HotKeys.of_each(like if isinstance(like, DataFrame) else rows, unprobed)
     joined = rows
-    for key, (table, small) in measured.items():
+    for key, (table, small) in sized.items():
         if small:
             joined = joined.join(F.broadcast(table), key, how)
         elif hot[key]:

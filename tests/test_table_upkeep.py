@@ -70,8 +70,7 @@ def test_corrections_give_the_same_table_in_any_order_and_across_a_stop(spark, a
     schema = Warehouse(spark, awkward).updates.schema
     parts = [spark.createDataFrame(arrow_table("transaction_updates", updates[part::3]), schema) for part in range(3)]
     store = TransactionStore(spark, str(tmp_path))
-    store.create(Warehouse(spark, awkward).transactions)
-    store.merge(parts[0])
+    store.create(Warehouse(spark, awkward).transactions, parts[0])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(batch_tables, "write_complete", lambda *_: 1 / 0)
         store.merge(parts[1])
@@ -93,6 +92,10 @@ def test_merge_rewrites_only_the_touched_range_and_a_rerun_nothing(spark, make_s
     assert Counter(values(transactions_upsert(spark, source, tmp_path), "status")) == {None: 30, "Reversed": 1}
     assert files_in(tmp_path) == merged
 
+    deletions = [{"update_id": 2 + key, "transaction_key": key, "is_deleted": 1} for key in range(19, 30)]
+    left = transactions_upsert(spark, make_source(transaction_updates=deletions), tmp_path)
+    assert Counter(values(left, "transaction_key")) == Counter([*range(19), None])
+
 
 def test_later_refreshes_apply_only_new_corrections_until_the_warehouse_changes(spark, awkward, tmp_path, monkeypatch):
     feed, output, updates = tmp_path / "feed", tmp_path / "output", read_rows(awkward, "transaction_updates")
