@@ -101,9 +101,14 @@ class _Costs:
         self.entropies = np.transpose([sums_between(bits, self._first) / self.chars for bits in self._bits])
 
     def exceed(self, limits: np.ndarray) -> np.ndarray:
-        """Whether each text costs more than the limits allow, with every stretch in the language that suits it."""
-        excess = (self._bits - np.outer(limits, np.diff(self._stretches))).min(axis=0)
-        return sums_between(excess, self._first) > SHORT_TEXT_ALLOWANCE * np.sqrt(self.chars)
+        """Whether each text costs more than the limits allow, with every stretch in the language that suits it.
+
+        A language without a limit accepts the texts that are mainly its own, and vouches for no others.
+        """
+        is_limited = np.isfinite(limits)
+        excess = (self._bits - np.outer(np.where(is_limited, limits, 0), np.diff(self._stretches))).min(axis=0)
+        too_costly = sums_between(excess, self._first) > SHORT_TEXT_ALLOWANCE * np.sqrt(self.chars)
+        return too_costly & is_limited[self.entropies.argmin(axis=1)]
 
 
 def _log_chances(entropies: np.ndarray, chars: np.ndarray, temperature: float) -> np.ndarray:

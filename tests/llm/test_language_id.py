@@ -77,6 +77,12 @@ def test_language_that_was_never_taught_is_rejected(spark, sample):
     assert kept["es"] <= 0.05 * given["es"] and all(kept[lang] >= 0.99 * given[lang] for lang in ("en", "de", "fr"))
 
 
+def test_stray_label_does_not_switch_rejection_off(spark, sample):
+    docs = read_table(spark, sample, "documents").withColumn("lang", F.expr("if(doc_id = 0, 'stray', lang)"))
+    gibberish = samples.documents(spark, [(1, "".join(random.Random(0).choices("qxzjkvw ", k=500)))])
+    assert drop_rejected(gibberish, fit_languages(docs)).isEmpty()
+
+
 def test_text_that_quotes_another_language_keeps_its_own_and_is_not_rejected(spark, sample):
     docs = read_table(spark, sample, "documents")
     prose = docs.where("n_chars > 3000 AND NOT text RLIKE '[|!#$]'").groupBy("lang").agg(F.min_by("text", "doc_id"))
