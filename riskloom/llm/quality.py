@@ -54,7 +54,10 @@ def fit_log_ratios(
     chosen by hash, which bounds their broadcast. Both multinomials are mixed with the uniform one to the same
     degree, that of ``smoothing`` sightings per bucket in the target. Without trusted text all ratios are 0.
     """
-    chosen = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    ids, draw = trusted.select("doc_id").dropna(), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only the front of the hash order can be chosen, so only that is sorted.
+    front = 2 * max_trusted / max(ids.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    chosen = ids.where(draw <= front).distinct().orderBy(draw, "doc_id").limit(max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
