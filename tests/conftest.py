@@ -7,6 +7,14 @@ from riskloom.operators import skew
 from riskloom.session import build_session, session_settings
 from tests.builders import awkward_tables, flooded_tables, write_tables
 
+# On a few rows, the time goes into compiling code and creating files.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | QUICK_ON_SMALL_DATA)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
