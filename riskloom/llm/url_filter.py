@@ -9,15 +9,21 @@ The history of a pattern is cut into periods, so that a hot host is never sorted
 only the one entry per list that precedes it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import DAY, HOUR, to_micros
+from riskloom.functions.exact import whole_part
 from riskloom.llm.corpus import unpacked, whole_row, working_tables
 from riskloom.operators.joins import look_up
+from riskloom.sources.storage import scratch
 
 # Of a list's entries for the same pattern and time, the one whose action comes last here counts.
 ACTIONS = ("remove", "allow", "block")
-PERIOD_SECONDS = 3_600
+# Histories are cut into hours, and their hours into weeks.
+PERIODS = (HOUR, 7 * DAY)
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 _HISTORY = ("list_name", "pattern")
@@ -52,26 +58,25 @@ def _covering_patterns(captures: DataFrame, labels: int, segments: int) -> DataF
     return cuts.select("capture", _pattern(domain, F.slice("segments", 1, "n_segments")).alias("pattern"))
 
 
-def _with_nearest(rows: DataFrame, value: str, period_seconds: int, look_back: bool) -> DataFrame:
+def _with_nearest(rows: DataFrame, value: str, look_back: bool, periods: Sequence[int] = PERIODS) -> DataFrame:
     """Add ``nearest``: the closest non-null ``value`` before, or after, each row's time ``at`` in its history.
 
-    A row without a value of its own also sees one at the very same time.
+    A row without a value of its own also sees one at the very same time. What a period inherits from the others
+    is found in the same way, on one row per period.
     """
     direction, closing = (F.asc, F.max) if look_back else (F.desc, F.min)
-    period = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'0001-01-01 00:00:00', at) div {period_seconds}")
-    timed, cell = rows.withColumn("period", period), [*_HISTORY, "period"]
-
-    def nearest(keys, *order: Column) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(value, ignorenulls=True).over(earlier)
-
-    periods = timed.groupBy(cell).agg(closing(value).alias(value))
-    carried = periods.select(*cell, nearest(_HISTORY, direction("period")).alias("carried"))
-    within = nearest(cell, direction("at"), F.col(value).isNull())
-    return timed.join(carried, cell).select(*rows.columns, F.coalesce(within, "carried").alias("nearest"))
-
-
-def validity_intervals(entries: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    cell = [*_HISTORY, f"period_{len(periods)}"] if periods else _HISTORY
+    in_order = Window.partitionBy(*cell).orderBy(direction("at"), F.col(value).isNull())
+    nearest = F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    if not periods:
+        return rows.withColumn("nearest", nearest)
+    timed = rows.withColumn(cell[-1], whole_part(to_micros("at"), periods[0]))
+    summaries = timed.groupBy(cell).agg(*[closing(name).alias(name) for name in sorted({"at", value})])
+    inherited = _with_nearest(summaries, value, look_back, periods[1:]).selectExpr(*cell, "nearest AS inherited")
+    return timed.join(inherited, cell).select(*rows.columns, F.coalesce(nearest, "inherited").alias("nearest"))
+
+
+def validity_intervals(entries: DataFrame) -> DataFrame:
     """``list_name, pattern, action, valid_from, valid_to``: when each entry held. A null ``valid_to`` is no end.
 
     Entries without a host, a time or a known action are ignored, and a null list name counts as empty. Of entries
@@ -89,20 +94,20 @@ def validity_intervals(entries: DataFrame, period_seconds: int = PERIOD_SECONDS)
             "action",
         ).alias("entry"),
     ).where("pattern IS NOT NULL AND at IS NOT NULL AND entry.strictness > 0")
-    changes = cleaned.groupBy(*_HISTORY, "at").agg(F.max("entry").alias("entry"))
+    changes = scratch(cleaned.groupBy(*_HISTORY, "at").agg(F.max("entry").alias("entry")))
     return (
-        _with_nearest(changes, "at", period_seconds, look_back=False)
+        _with_nearest(changes, "at", look_back=False)
         .selectExpr(*_HISTORY, "entry.action", "at AS valid_from", "least(nearest, entry.expires_at) AS valid_to")
         .where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
     )
 
 
-def _rulings(questions: DataFrame, intervals: DataFrame, period_seconds: int) -> DataFrame:
+def _rulings(questions: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: for each ``question``, a pattern and a time, the deciding and the number of active entries."""
     lists = intervals.select("pattern", "list_name").distinct()
     asked = look_up(questions.select("question.*").distinct(), "inner", pattern=lists)
     stated = intervals.selectExpr(*_HISTORY, "valid_from AS at", "struct(valid_from, valid_to, action) AS entry")
-    timeline = _with_nearest(stated.unionByName(asked, True), "entry", period_seconds, look_back=True)
+    timeline = _with_nearest(scratch(stated.unionByName(asked, True)), "entry", look_back=True)
     active = timeline.where("entry IS NULL AND nearest IS NOT NULL AND coalesce(at < nearest.valid_to, true)")
     ruling = F.struct(*_depths("pattern"), F.expr("nearest.action = 'block' AS blocked"), *_HISTORY, "nearest.*")
     return active.groupBy(F.struct("pattern", "at").alias("question")).agg(
@@ -110,7 +115,7 @@ def _rulings(questions: DataFrame, intervals: DataFrame, period_seconds: int) ->
     )
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Every row of ``captures`` with the verdict of the lists on its ``url`` at the time ``fetched_at``.
 
     ``active_entries`` counts the entries that cover it then. The one with the longest domain decides, then that with
@@ -122,12 +127,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period_seconds: int
     """
     capture = F.struct("url", F.col("fetched_at").cast("timestamp_ntz").alias("at")).alias("capture")
     with working_tables(captures.sparkSession) as workspace:
-        intervals = workspace.keep(validity_intervals(entries, period_seconds))
+        intervals = workspace.keep(validity_intervals(entries))
         labels, segments = intervals.agg(*map(F.max, _depths("pattern"))).first()
         possible = _covering_patterns(captures.select(capture).distinct(), labels or 1, segments or 0)
         listed = look_up(possible, "left_semi", pattern=intervals.select("pattern").distinct())
         questions = workspace.keep(listed.selectExpr("capture", "struct(pattern, capture.at) AS question"))
-        answered = look_up(questions, "inner", question=_rulings(questions, intervals, period_seconds))
+        answered = look_up(questions, "inner", question=_rulings(questions, intervals))
         summary = F.max("ruling").alias("ruling"), F.sum("active_entries").alias("active_entries")
         verdicts = workspace.hand_over(answered.groupBy("capture").agg(*summary))
     return unpacked(
