@@ -22,7 +22,7 @@ from riskloom.sources.storage import Workspace
 
 UNDETERMINED = "und"
 
-BANDS_PER_SAMPLE = 256
+BANDS_PER_SAMPLE = 100
 # One sampled text in so many is held back for calibration. A language with too few of those rejects nothing.
 HELD_BACK_EVERY = 5
 MIN_HELD_BACK = 4
@@ -53,17 +53,13 @@ def _sample(labelled: DataFrame, max_chars: int, workspace: Workspace) -> DataFr
     sizes = workspace.keep(usable.select("draw", "lang", F.length("text").alias("chars")).distinct())
 
     # Hashes are cut into bands that hold a small part of a sample each. Only the first bands can be reached.
-    band_counts = sizes.groupBy("lang").agg(F.greatest(F.sum("chars") / max_chars, F.lit(1)).alias("samples"))
-    band = F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("samples") * BANDS_PER_SAMPLE).alias("band")
-    banded = look_up(sizes, lang=band_counts).select("*", band).where(F.col("band") < 16 * BANDS_PER_SAMPLE)
-    in_order = Window.partitionBy("lang").orderBy("band")
-    bands = (
-        banded.groupBy("lang", "band")
-        .agg(F.sum("chars").alias("size"))
-        .withColumns({"is_first": F.row_number().over(in_order) == 1, "filled": F.sum("size").over(in_order)})
-        .where(F.col("is_first") | (F.col("filled") <= max_chars))
-    )
-    held_back = ~F.col("is_first") & (F.col("draw") % HELD_BACK_EVERY == 0)
+    width = F.least(max_chars / F.sum("chars"), F.lit(1)) * 2.0**64 / BANDS_PER_SAMPLE
+    scales = sizes.groupBy("lang").agg(F.min("draw").cast("double").alias("origin"), width.alias("width"))
+    band = F.expr("floor((draw - origin) / width) AS band")
+    banded = look_up(sizes, lang=scales).select("*", band).where(F.col("band") < 2 * BANDS_PER_SAMPLE)
+    filled = F.sum(F.sum("chars")).over(Window.partitionBy("lang").orderBy("band")).alias("filled")
+    bands = banded.groupBy("lang", "band").agg(filled).where(f"band = 0 OR filled <= {max_chars}")
+    held_back = F.expr(f"band > 0 AND draw % {HELD_BACK_EVERY} = 0")
     chosen = banded.join(F.broadcast(bands), ["lang", "band"]).select("draw", held_back.alias("held_back"))
     return workspace.keep(texts.join(F.broadcast(chosen), "draw").drop("draw").distinct())
 
