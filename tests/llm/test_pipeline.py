@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from riskloom.llm.corpus import read_table
 from riskloom.llm.queries import SEQUENCE_COLUMNS
 from riskloom.sources.storage import materialize
 from tests.comparison import records, values
@@ -35,14 +36,19 @@ def test_stages_on_odd_rows_keep_their_columns_and_follow_brute_force(spark):
     assert samples.tally(corpus_pipeline.pack_sequences(spark, docs, ""), *SEQUENCE_COLUMNS[:5]) == expected_pieces(cut)
 
 
-def test_run_packs_what_plain_deduplication_leaves(spark, sample):
-    docs = samples.sample_documents(sample)
+def test_run_packs_what_plain_deduplication_leaves(spark, data_dir, tmp_path):
+    given = read_table(spark, data_dir / "sf0.001", "documents").select("doc_id", "text", "lang")
+    # The near copies, and the texts without a letter, are made up for the test.
+    near_copies = given.where("n_chars > 5000").selectExpr("doc_id + 1000", "text || ' again'", "lang")
+    letterless = given.where("doc_id < 3").selectExpr("-1 - doc_id", "repeat(doc_id || ' ', 9)", "lang")
+    given.union(near_copies).union(letterless).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = [doc for doc in samples.sample_documents(tmp_path) if doc[0] >= 0]
     for groups in (brute_force.exact_groups, brute_force.near_groups):
         kept = {row[0] for row in groups(docs) if row[3]}
         assert len(kept) < len(docs)
         docs = [doc for doc in docs if doc[0] in kept]
     docs = [(doc_id, " ".join(words)) for (doc_id, _), words in zip(docs, brute_force.unrepeated_words(docs, 50))]
-    assert samples.tally(corpus_pipeline.run(spark, str(sample)), *SEQUENCE_COLUMNS[:5]) == expected_pieces(docs)
+    assert samples.tally(corpus_pipeline.run(spark, str(tmp_path)), *SEQUENCE_COLUMNS[:5]) == expected_pieces(docs)
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
