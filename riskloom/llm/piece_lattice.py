@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -22,9 +22,11 @@ from riskloom.llm.batches import offsets_of, opened, parcels, run_bounds, slices
 from riskloom.llm.corpus import unpacked, whole_row, working_tables
 from riskloom.llm.piece_model import SYMBOL_FIELDS, PieceModel
 from riskloom.operators.joins import look_up
+from riskloom.session import shuffle_partitions
 from riskloom.sources.storage import Location, scratch
 
-TEXT_BYTES_PER_BLOCK = 16 << 20
+# The text in a block. Larger blocks repeat fewer words, so they are made smaller only to keep all tasks busy.
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 1 << 20, 16 << 20
 # Rows go to blocks in runs of this many, which compress well together.
 ROWS_PER_RUN = 32
 # The edges of a word take about a kilobyte per character while they are grouped.
@@ -98,10 +100,15 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
         placed = docs.select(whole_row(), run.alias("run"))
     except AnalysisException:
         return _in_blocks(scratch(docs))
-    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BLOCK + 1
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(size // MAX_BLOCK_BYTES, min(size // MIN_BLOCK_BYTES + 1, shuffle_partitions(docs.sparkSession)))
     return placed.select(F.pmod("run", F.lit(blocks)).cast("int").alias("bucket"), "row")
 
 
+def _by_block(parts: DataFrame) -> GroupedData:
+    return parts.repartitionById(shuffle_partitions(parts.sparkSession), "bucket").groupBy("bucket")
+
+
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
@@ -176,7 +183,7 @@ def encode(docs: DataFrame, model_file: Location, round_trip: bool = False) -> D
     placed = _in_blocks(docs)
     blocks = placed.mapInArrow(_compress, "bucket int, rows binary")
     with working_tables(spark) as workspace:
-        asked = workspace.keep(blocks.groupBy("bucket").applyInArrow(vocabulary, "bucket int, code int, word string"))
+        asked = workspace.keep(_by_block(blocks).applyInArrow(vocabulary, "bucket int, code int, word string"))
         words = workspace.keep(asked.select("word").distinct())
         tasks = (words.agg(F.sum(F.length("word"))).first()[0] or 0) // WORD_CHARS_PER_TASK + 1
         lexicon = workspace.keep(encode_words(words.repartition(tasks, "word"), model))
@@ -185,7 +192,7 @@ def encode(docs: DataFrame, model_file: Location, round_trip: bool = False) -> D
         answers = workspace.hand_over(answers)
 
     schema = StructType([placed.schema["row"]]).add("ids", ArrayType(IntegerType())).add("round_trip", "boolean")
-    encoded = blocks.unionByName(answers, True).groupBy("bucket").applyInArrow(spell_out, schema)
+    encoded = _by_block(blocks.unionByName(answers, True)).applyInArrow(spell_out, schema)
     checked = {"round_trip": F.coalesce("round_trip", F.lit(True))} if round_trip else {}
     return unpacked(encoded, ids=F.when(F.col("row.text").isNotNull(), F.col("ids")), **checked)
 
