@@ -87,18 +87,26 @@ class Timeline:
 
     def with_earlier_totals(self, events: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
         """Add the total of each measure over the key's strictly earlier events, 0 without any."""
-        names, instant = list(measures), [self._key, "micros"]
-        sums = dict.fromkeys(names, F.sum)
+        return self.with_earlier(events, {name: (F.sum, value) for name, value in measures.items()})
+
+    def with_earlier(self, events: DataFrame, measures: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
+        """Add, for each ``(aggregate, value)``, that aggregate over the key's strictly earlier events.
+
+        It is ``F.sum``, which gives 0 without any, or ``F.min`` or ``F.max``, which give null.
+        """
+        instant, kept = [self._key, "micros"], [name for name in events.columns if name not in measures]
+        aggregates = {name: aggregate for name, (aggregate, _) in measures.items()}
+        values = {name: value for name, (_, value) in measures.items()}
 
         def by_time(rows: DataFrame) -> DataFrame:
-            sliced = self._hot.with_pieces(rows).withColumns({**measures, "slice": _time_slice(F.col("micros"))})
-            return self._accumulated(sliced, sums, cut=sliced.where(present("pieces"))).select(*rows.columns, *names)
+            sliced = self._hot.with_pieces(rows).withColumns({**values, "slice": _time_slice(F.col("micros"))})
+            return self._accumulated(sliced, aggregates, cut=sliced.where(present("pieces"))).select(*kept, *measures)
 
         def by_range(rows: DataFrame) -> DataFrame:
-            instants = collapse_copies(rows.withColumns(dict(measures)).select(*instant, *names), names)
+            instants = rows.groupBy(instant).agg(*[aggregates[name](values[name]).alias(name) for name in measures])
             ranges, at = _in_ranges(instants, instant), F.struct(instant).alias("instant")
-            totals = self._accumulated(ranges, sums, cut=ranges).select(at, *names)
-            return look_up(rows.select("*", at), instant=totals).drop("instant")
+            totals = self._accumulated(ranges, aggregates, cut=ranges).select(at, *measures)
+            return look_up(rows.select(*kept, at), instant=totals).drop("instant")
 
         return self._cut(events, by_time, by_range)
 
@@ -149,11 +157,13 @@ class Timeline:
         carries the aggregates of the slices before it.
         """
         earlier_slices = Window.partitionBy(self._key).orderBy("slice").rowsBetween(*STRICTLY_EARLIER)
+        just_before = (F.min("micros") - 1).cast(cut.schema["micros"].dataType).alias("micros")
         openings = (
             cut.groupBy(self._key, "slice")
-            .agg(F.expr("min(micros) - 1 AS micros"), *[total(name).alias(name) for name, total in aggregates.items()])
+            .agg(just_before, *[total(name).alias(name) for name, total in aggregates.items()])
             .withColumns({name: total(name).over(earlier_slices) for name, total in aggregates.items()})
         )
         earlier_rows = self._window().rangeBetween(*STRICTLY_EARLIER)
-        totals = {name: or_zero(total(name).over(earlier_rows)) for name, total in aggregates.items()}
+        totals = {name: total(name).over(earlier_rows) for name, total in aggregates.items()}
+        totals |= {name: or_zero(totals[name]) for name, total in aggregates.items() if total is F.sum}
         return _with_lent(sliced, openings).withColumns(totals).where("at_home")
