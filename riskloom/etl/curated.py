@@ -77,7 +77,7 @@ def transactions_dedup(spark: SparkSession, source: Source, output: Location | N
     return replace_table(deduplicate(warehouse.transactions), warehouse.output_folder(output), "fact_transactions")
 
 
-def _with_holders(transactions: DataFrame, dimensions: dict[str, DataFrame], workspace: Workspace) -> DataFrame:
+def with_holders(transactions: DataFrame, dimensions: dict[str, DataFrame], workspace: Workspace) -> DataFrame:
     """Join the growing dimensions. Customers and accounts first meet each other, which spares the rows one shuffle."""
     holders = {key: dimensions[key] for key in ("customer_key", "account_key")}
     if any(map(fits_broadcast, holders.values())):
@@ -106,7 +106,7 @@ def enriched_transactions(spark: SparkSession, source: Source, output: Location
         dimensions = dict(run_concurrently(spark, one_row_per_key, ENRICHMENTS))
         added = [name for dimension in dimensions.values() for name in dimension.columns[1:]]
         # Each task then writes to one month. Places and days do not grow, so they are added after that shuffle.
-        by_month = _with_holders(transactions, dimensions, workspace).hint("rebalance", "transaction_month")
+        by_month = with_holders(transactions, dimensions, workspace).hint("rebalance", "transaction_month")
         wide = look_up(by_month, like=transactions, **{key: dimensions[key] for key in ("location_key", "date_key")})
         shown = wide.selectExpr(*OWN_COLUMNS, "transaction_month", *added)
         return replace_table(shown, folder, "enriched_transactions", partition_by=["transaction_month"])
