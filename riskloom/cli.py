@@ -11,6 +11,7 @@ from decimal import Decimal
 from riskloom.plans.catalog import JOBS, TOPICS, jobs_of
 from riskloom.session import build_session
 from riskloom.sources.csv_files import CsvExports
+from riskloom.sources.csv_records import MultilineCsvExports
 from riskloom.sources.storage import SCRATCH_VARIABLE, Location, Workspace, replace_table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.runner import Pace
@@ -26,6 +27,8 @@ _PARSERS = {
     Pace: lambda interval: Pace(every=interval),
 }
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
+
 
 def _argument_parser() -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
@@ -43,6 +46,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[on_spark], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--csv", action="store_true", help="the source holds export files named <table>*.csv")
+    run.add_argument("--multiline", choices=_LINE_ENDS, help="with --csv: quoted fields span lines, which end this way")
     run.add_argument("--output", help="folder for the tables that the job writes")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a keyword option of the job")
     sql = commands.add_parser("sql", parents=[on_spark], help="run Spark SQL on the six warehouse tables")
@@ -82,7 +86,10 @@ def _describe(job: Callable) -> None:
 
 def _run(request: argparse.Namespace, options: dict) -> None:
     job, spark = JOBS[request.job], build_session(request.master)
-    source = CsvExports(spark, *request.source) if request.csv else request.source
+    if request.multiline:
+        source = MultilineCsvExports(spark, *request.source, _LINE_ENDS[request.multiline])
+    else:
+        source = CsvExports(spark, *request.source) if request.csv else request.source
     with Workspace(spark):
         if "output" in inspect.signature(job).parameters:
             result = job(spark, source, request.output, **options)
@@ -111,6 +118,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _describe(JOBS[request.job])
     elif request.command == "sql":
         _query(request)
+    elif request.multiline and not request.csv:
+        parser.error("--multiline needs --csv")
     elif request.csv and len(request.source) > 1:
         parser.error("--csv takes a single --source")
     else:

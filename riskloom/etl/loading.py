@@ -4,15 +4,17 @@ The jobs read exports as tables of lines; :class:`riskloom.sources.csv_files.Csv
 A first pass finds the bad files and a second converts the others, so the lines of a file are never brought together.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.measures import present
+from riskloom.functions.text import occurrences
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import stacked
 from riskloom.session import run_concurrently
 from riskloom.sources.csv_files import CsvExports
 from riskloom.sources.csv_format import is_data_line, typed_rows, with_fault
+from riskloom.sources.csv_records import MultilineCsvExports
 from riskloom.sources.schemas import EXPORT_FEEDS, WAREHOUSE_TABLES
 from riskloom.sources.storage import Location, Workspace, replace_table
 from riskloom.sources.warehouse import Source, Warehouse
@@ -34,7 +36,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(present("fault")).select("*", "fault.*").select(*REJECT_COLUMNS)
 
 
-def _file_outcomes(lines: DataFrame) -> DataFrame:
+def _file_outcomes(lines: DataFrame, *extra: Column) -> DataFrame:
     files = (
         with_fault(lines)
         .groupBy("target_table", "file_name")
@@ -42,6 +44,7 @@ def _file_outcomes(lines: DataFrame) -> DataFrame:
             F.count_if(is_data_line()).alias("data_lines"),
             F.count("fault").alias("bad_lines"),
             F.min(F.when(present("fault"), F.col("line_no"))).alias("first_bad_line"),
+            *extra,
         )
     )
     return files.selectExpr(
@@ -55,6 +58,13 @@ def _loadable_rows(lines: DataFrame, table: str, outcomes: DataFrame, *kept: str
     return typed_rows(look_up(data, how="left_anti", file_name=rejected_files), table, *kept)
 
 
+def _replace_tables(lines: DataFrame, outcomes: DataFrame, folder: str) -> None:
+    def reload(table: str) -> None:
+        replace_table(_loadable_rows(lines, table, outcomes), folder, table)
+
+    run_concurrently(lines.sparkSession, reload, WAREHOUSE_TABLES)
+
+
 def warehouse_reload(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Rebuild the six warehouse tables in ``output`` from their exports, and report each file's outcome.
 
@@ -66,12 +76,34 @@ def warehouse_reload(spark: SparkSession, source: Source, output: Location | Non
     folder, lines = exports.output_folder(output), _all_lines(exports)
     with Workspace(spark) as workspace:
         outcomes = workspace.keep(_file_outcomes(lines))
+        _replace_tables(lines, outcomes, folder)
+        return replace_table(outcomes, folder, "load_report")
 
-        def reload(table: str) -> None:
-            replace_table(_loadable_rows(lines, table, outcomes), folder, table)
 
-        run_concurrently(spark, reload, WAREHOUSE_TABLES)
-        return replace_table(outcomes, folder, "load_report")
+def reload_multiline_files(
+    spark: SparkSession, files: Location, output: Location | None = None, *, line_end: str = "\n"
+) -> DataFrame:
+    """Like :func:`warehouse_reload`, from a folder of CSV ``files`` whose quoted fields span lines.
+
+    The line breaks stay in the loaded text. The report counts each file's records and the line feeds that it gave
+    to its table, and names the line of the file on which its first bad record starts.
+    """
+    folder = Warehouse(spark, files).output_folder(output)
+    with Workspace(spark) as workspace:
+        records = _all_lines(Warehouse(spark, MultilineCsvExports(spark, files, line_end)))
+        line_breaks = F.sum(F.when(is_data_line(), occurrences("line_text", "\n")).otherwise(0))
+        outcomes = workspace.keep(_file_outcomes(records, line_breaks.alias("line_breaks")))
+        _replace_tables(records, outcomes, folder)
+        report = outcomes.selectExpr(
+            "target_table",
+            "file_name",
+            "data_lines AS data_records",
+            "bad_lines AS bad_records",
+            "first_bad_line",
+            "rows_loaded",
+            "if(bad_lines = 0, line_breaks, 0) AS line_breaks_loaded",
+        )
+        return replace_table(report, folder, "load_report")
 
 
 def load_rejects(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:

@@ -14,3 +14,8 @@ def folded(text: Column | str) -> Column:
 def digits(text: Column | str) -> Column:
     """Only the ASCII digits of a text."""
     return F.regexp_replace(text, "[^0-9]", "")
+
+
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often an ASCII character occurs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

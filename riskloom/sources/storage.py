@@ -143,6 +143,12 @@ def qualified(spark: SparkSession, location: Location) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def path_depth(spark: SparkSession, location: Location) -> int:
+    """The number of names in a location's absolute path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).depth()
+
+
 def _resolve(spark: SparkSession, location: Location):
     path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
