@@ -9,9 +9,11 @@ from riskloom.analyses.segments import fully_flagged_countries
 from riskloom.functions.exact import average, percent
 from riskloom.functions.measures import all_flagged, flagged_cents, flagged_volume, row_count, volume
 from riskloom.operators.rows import side_by_side, stacked, top_rows
-from riskloom.sources.storage import Location, replace_table
+from riskloom.sources.storage import Location, replace_table, table_path
 from riskloom.sources.warehouse import Source, Warehouse
 
+SUMMARY_TABLE = "fraud_summary"
+
 
 def summarize_fraud(transactions: DataFrame) -> DataFrame:
     """One row with the count, rate and volume of flagged transactions."""
@@ -32,7 +34,7 @@ def fraud_summary(spark: SparkSession, source: Source, output: Location | None =
     Every transaction counts, whatever its status. The flagged amounts are null, not 0, when there are none.
     """
     warehouse = Warehouse(spark, source)
-    return replace_table(summarize_fraud(warehouse.transactions), warehouse.output_folder(output), "fraud_summary")
+    return replace_table(summarize_fraud(warehouse.transactions), warehouse.output_folder(output), SUMMARY_TABLE)
 
 
 def _leader(flagged: DataFrame, name: str, measure: Column) -> DataFrame:
@@ -61,9 +63,14 @@ def dashboard_rows(warehouse: Warehouse, summary: DataFrame) -> DataFrame:
     return items.repartition(1).sortWithinPartitions(position).select(metric.alias("metric"), "value")
 
 
-def executive_dashboard(spark: SparkSession, source: Source) -> DataFrame:
-    """Six fraud figures as labelled text. The two "highest risk" rows are absent when nothing is flagged."""
+def executive_dashboard(spark: SparkSession, source: Source, *, summary: Location | None = None) -> DataFrame:
+    """Six fraud figures as labelled text. The two "highest risk" rows are absent when nothing is flagged.
+
+    The count, exposure and rate come from the fraud summary in the folder ``summary``, if given.
+    """
     warehouse = Warehouse(spark, source)
+    if summary:
+        return dashboard_rows(warehouse, spark.read.parquet(table_path(summary, SUMMARY_TABLE)))
     return dashboard_rows(warehouse, summarize_fraud(warehouse.transactions))
 
 

@@ -14,24 +14,26 @@ from riskloom.analyses import (
     controls,
     executive,
     exposure,
+    lookback,
     profiling,
+    rule_mining,
     rules,
     segments,
     sketches,
     velocity,
 )
-from riskloom.etl import corrections, curated, loading
+from riskloom.etl import corrections, curated, loading, versions
 from riskloom.models import supervised, unsupervised
 from riskloom.networks import communities, proximity, rings
-from riskloom.plans import report
+from riskloom.plans import compliance, report
 from riskloom.scoring import cases, watchlist
 from riskloom.streaming import alerts, ingest, monitors
 
 TOPICS = {
-    "Whole runs": (report,),
-    "Loading and table upkeep": (loading, curated, corrections),
+    "Whole runs": (report, compliance),
+    "Loading and table upkeep": (loading, curated, corrections, versions),
     "Baseline and audits": (baseline, audits, sketches),
-    "Anomalies and velocity": (anomalies, clipping, velocity, rules),
+    "Anomalies and velocity": (anomalies, clipping, velocity, lookback, rules, rule_mining),
     "Customers, merchants, channels and countries": (profiling, segments),
     "Risk score": (watchlist, cases),
     "Exposure and actions": (executive, exposure, accounts, controls),

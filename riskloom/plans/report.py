@@ -1,4 +1,4 @@
-"""Whole runs: the full investigation over a warehouse, and the way from raw exports to the executive figures."""
+"""Whole runs: the full investigation, before or after corrections, and the way from raw exports to the figures."""
 
 from collections import ChainMap
 from collections.abc import Callable
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from riskloom.analyses import accounts, anomalies, baseline, executive, exposure, profiling, segments, velocity
 from riskloom.analyses.totals import SEGMENTS, segment_totals
+from riskloom.etl.corrections import FACT_TABLE, transactions_upsert
+from riskloom.etl.curated import transactions_dedup
 from riskloom.etl.loading import warehouse_reload
-from riskloom.operators.rows import literal_rows
+from riskloom.operators.rows import literal_rows, stacked
 from riskloom.scoring import watchlist
 from riskloom.session import run_concurrently
-from riskloom.sources.storage import Location, Workspace, replace_table
+from riskloom.sources.schemas import WAREHOUSE_TABLES
+from riskloom.sources.storage import Location, Workspace, replace_table, table_path
 from riskloom.sources.warehouse import Source, Warehouse
 
 # The analyses of the investigation, by deliverable.
@@ -85,6 +88,45 @@ def fraud_report_run(spark: SparkSession, source: Source, output: Location | Non
     return replace_table(listed.coalesce(1), folder, "report_contents")
 
 
+def _section(rows: DataFrame, section: str, item: str, value: str) -> DataFrame:
+    return rows.selectExpr(f"'{section}' AS section", f"{item} AS item", f"string({value}) AS value")
+
+
+def maintained_report_run(
+    spark: SparkSession, source: Source, output: Location | None = None, *, corrections: Location | None = None
+) -> DataFrame:
+    """Apply the corrections, then remove copies and resends, and run the whole investigation on what is left.
+
+    The order matters: a correction that withdraws a transaction leaves its resend under another key in force. The
+    feed is read from the folder ``corrections``, or else from the source.
+
+    ``output`` receives three folders. ``corrected`` and ``clean`` each hold a fact table that can be laid over the
+    source of any job, and ``report`` holds the 22 results. ``corrected`` is copied from the source by the first run,
+    and later runs merge only new corrections into it. The returned ``run_summary`` has the fact rows after each
+    stage, the size of each result, the dashboard and the customers per tier.
+    """
+    warehouse = Warehouse(spark, source)
+    folder, feed = warehouse.output_folder(output), Warehouse(spark, corrections or source)
+    parts = (f"{folder}/corrected", f"{folder}/clean", f"{folder}/report")
+    corrected, clean, report = map(warehouse.output_folder, parts)
+    tables = {name: warehouse.table(name) for name in WAREHOUSE_TABLES}
+    with Workspace(spark):
+        stages = {
+            "loaded": warehouse.transactions,
+            "corrected": transactions_upsert(spark, tables | {"transaction_updates": feed.updates}, corrected),
+            "deduplicated": transactions_dedup(spark, corrected, clean),
+        }
+        contents = fraud_report_run(spark, tables | {FACT_TABLE: stages["deduplicated"]}, report)
+
+    sections = [
+        *(_section(rows, "rows", f"'{stage}'", "count(*)") for stage, rows in stages.items()),
+        _section(contents, "report", "analysis", "row_count"),
+        _section(spark.read.parquet(table_path(report, "executive_dashboard")), "dashboard", "metric", "value"),
+        _section(spark.read.parquet(table_path(report, "tier_summary")), "tiers", "risk_tier", "customer_count"),
+    ]
+    return replace_table(stacked(sections).coalesce(1), folder, "run_summary")
+
+
 def csv_to_report(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
     """Go from raw CSV exports to the executive figures and the number of customers in each risk tier.
 

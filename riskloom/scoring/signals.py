@@ -160,6 +160,12 @@ def with_highest_score(
     return with_score(counters.join(kyc, "customer_key", "left"), or_zero("kyc_status_score"), scorecard)
 
 
+def highest_scores(watchlist: DataFrame) -> DataFrame:
+    """``customer_key, total_risk_score, risk_tier`` of each key's highest-scoring row in a watchlist, null included."""
+    highest = F.max(F.struct("total_risk_score", "risk_tier")).alias("highest")
+    return watchlist.groupBy("customer_key").agg(highest).select("customer_key", "highest.*")
+
+
 def customer_scores(
     warehouse: Warehouse, scorecard: Scorecard = SCORECARD, stored: Location | None = None
 ) -> DataFrame:
@@ -168,9 +174,7 @@ def customer_scores(
     From the watchlist in the folder ``stored``, it has only ``total_risk_score`` and ``risk_tier``.
     """
     if stored:
-        rows = scored_customer_rows(warehouse, stored=stored).where(present("customer_key"))
-        highest = F.max(F.struct("total_risk_score", "risk_tier")).alias("highest")
-        return rows.groupBy("customer_key").agg(highest).select("customer_key", "highest.*")
+        return highest_scores(scored_customer_rows(warehouse, stored=stored).where(present("customer_key")))
     identified = warehouse.transactions.where(present("customer_key"))
     return with_highest_score(warehouse, count_activity(warehouse, identified, scorecard), scorecard)
 

@@ -14,6 +14,7 @@ from riskloom.scoring.signals import (
     WATCHLIST_TABLE,
     count_activity,
     customer_scores,
+    highest_scores,
     scored_customer_rows,
     with_highest_score,
 )
@@ -79,19 +80,26 @@ def tier_summary(
     return summarize_tiers(scored_customer_rows(Warehouse(spark, source), scorecard, watchlist))
 
 
-def tier_volume_share(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:
+def tier_volume_share(
+    spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD, watchlist: Location | None = None
+) -> DataFrame:
     """How much of the portfolio's volume lies with each risk tier.
 
-    A tier of few customers can hold much of the money. Each customer counts once, in its highest tier.
+    A tier of few customers can hold much of the money. Each customer counts once, in its highest tier. Tiers come
+    from the folder ``watchlist``, if given; the volume of customers that it lacks counts only towards the portfolio.
     """
-    warehouse = Warehouse(spark, source)
-    counters = count_activity(warehouse, warehouse.transactions, scorecard, extra=[total_cents().alias("cents")])
-    tiers = (
-        with_highest_score(warehouse, counters, scorecard)
-        .groupBy("risk_tier")
-        .agg(row_count().alias("customer_count"), dollars(F.sum("cents")).alias("total_volume"))
+    warehouse, spent = Warehouse(spark, source), total_cents().alias("cents")
+    if watchlist:
+        volumes = warehouse.transactions.groupBy(F.col("customer_key").alias("spender")).agg(spent)
+        listed = highest_scores(scored_customer_rows(warehouse, stored=watchlist))
+        customers = listed.join(volumes, F.expr("customer_key <=> spender"), "full")
+    else:
+        counters = count_activity(warehouse, warehouse.transactions, scorecard, extra=[spent])
+        customers = with_highest_score(warehouse, counters, scorecard)
+    tiers = customers.groupBy("risk_tier").agg(
+        row_count().alias("customer_count"), dollars(F.sum("cents")).alias("total_volume")
     )
-    return tiers.withColumn("portfolio_pct", share_of_total("total_volume"))
+    return tiers.withColumn("portfolio_pct", share_of_total("total_volume")).where(present("risk_tier"))
 
 
 def watchlist_history(spark: SparkSession, source: Source, *, scorecard: Scorecard = SCORECARD) -> DataFrame:

@@ -42,6 +42,32 @@ def test_rerun_after_a_stop_writes_all_22_results_once(spark, awkward, tmp_path,
     assert_no_working_tables(spark)
 
 
+def test_maintained_report_corrects_before_it_deduplicates_and_resumes(spark, make_source, tmp_path, monkeypatch):
+    def payment(key: int, transaction_id: str, amount: str) -> dict:
+        return {"transaction_key": key, "transaction_id": transaction_id, "amount_usd": amount, "is_flagged": 1}
+
+    def stop(*_arguments):
+        raise RuntimeError("stopped on purpose")
+
+    loaded = [payment(1, "A", "1"), payment(2, "A", "2"), payment(3, "B", "4"), *[payment(4, "C", "8")] * 2]
+    source = make_source(fact_transactions=loaded, transaction_updates=[payment(3, "B", "16") | {"update_id": 1}])
+    newer = [payment(3, "B", "32") | {"update_id": 2}, {"update_id": 3, "transaction_key": 2, "is_deleted": 1}]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(report, "fraud_report_run", stop)
+        report.maintained_report_run(spark, source, tmp_path, corrections=make_source(transaction_updates=newer))
+
+    rows = values(report.maintained_report_run(spark, source, tmp_path), "section", "item", "value")
+    summary = {(section, item): value for section, item, value in rows}
+    assert len(rows) == len(summary) == 3 + 22 + 6 + 1
+    assert [summary["rows", stage] for stage in ("loaded", "corrected", "deduplicated")] == ["5", "4", "3"]
+    assert (summary["dashboard", "TOTAL FRAUD EXPOSURE (USD)"], summary["tiers", "LOW"]) == ("$41", "1")
+    sizes = {item: int(value) for section, item, value in rows if section == "report"}
+    assert sizes == {analysis: len(read_rows(tmp_path / "report", analysis)) for analysis in sizes}
+    with_copies = JOBS["fraud_summary"](spark, [tmp_path / "corrected", source])
+    assert values(with_copies, "flagged_volume") == [49]
+    assert_no_working_tables(spark)
+
+
 def test_exports_become_the_figures_of_the_loaded_tables(spark, sample, tmp_path):
     figures = report.csv_to_report(spark, sample, tmp_path)
     tiers = f"SELECT 'CUSTOMERS IN TIER ' || risk_tier, customer_count::VARCHAR FROM ({statement('tier_summary')})"

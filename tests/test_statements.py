@@ -17,6 +17,7 @@ SPLITTING_JOBS = [
     "customer_amount_outliers",
     "customer_watchlist",
     "enriched_transactions",
+    "fraud_rule_mining",
     "freeze_candidates",
     "merchant_risk",
     "rapid_bursts",
@@ -26,6 +27,8 @@ SPLITTING_JOBS = [
     "stream_late_flags",
     "stream_rule_alerts",
     "stream_watchlist",
+    "transaction_lookback",
+    "transaction_versions",
     "transactions_dedup",
     "transactions_upsert",
     "velocity_windows",
