@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.clock import month_label
 from riskloom.functions.exact import figure, whole_part
 from riskloom.functions.measures import is_flagged, present, volume_where
-from riskloom.operators.joins import fits_broadcast, look_up, narrowed
+from riskloom.operators.joins import fits_broadcast, look_up, narrowed, sift
 from riskloom.operators.rows import literal_rows, stacked
 from riskloom.policy import SCORECARD, Scorecard
 from riskloom.scoring.signals import (
@@ -26,6 +26,7 @@ from riskloom.scoring.signals import (
     with_highest_score,
     worst_kyc_points,
 )
+from riskloom.session import session_settings
 from riskloom.sources.batch_tables import AppendTable, UpsertTable
 from riskloom.sources.schemas import TRANSACTION_COLUMNS
 from riskloom.sources.storage import (
@@ -44,6 +45,10 @@ NOT_DELETED = "is_deleted IS DISTINCT FROM 1"
 FACT_TABLE = "fact_transactions"
 # About as many transactions as a correction causes to be rewritten.
 ROWS_PER_RANGE = 8_000_000
+# The table is shuffled into its ranges only if copying it as it lies would give smaller files than this on average.
+MIN_ROWS_PER_FILE = 50_000
+# A task that meets no more ranges than this writes them side by side, without sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 SCORED_TABLES = (FACT_TABLE, "dim_customer", "dim_merchant", "dim_location")
 SCORE_COLUMNS = ", ".join(
@@ -68,6 +73,15 @@ def _newer_than(applied: DataFrame, updates: DataFrame) -> DataFrame:
     return compared.where("applied_id IS NULL OR update_id > applied_id")
 
 
+def _untouched(transactions: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The transactions that no ``fresh`` update concerns: those still in place, and the few that were shuffled."""
+    keys = fresh.select("transaction_key")
+    if fits_broadcast(keys):
+        return look_up(transactions, how="left_anti", transaction_key=keys), transactions.limit(0)
+    in_place, doubtful = sift(transactions, F.col("transaction_key"), keys)
+    return in_place, look_up(doubtful, how="left_anti", transaction_key=keys)
+
+
 class TransactionStore:
     """A copy of the fact table that takes corrections in batches, in any order and any number of times.
 
@@ -92,12 +106,18 @@ class TransactionStore:
         quartiles, count = transactions.agg(F.percentile_approx(keys, [0.25, 0.75], 100), F.count(keys)).first()
         spacing = max(2 * (quartiles[1] - quartiles[0]) // count, 1) if count else 1
         width = min(spacing * ROWS_PER_RANGE, 2**62)
+        key_range = whole_part(keys, width).alias(KEY_RANGE)
+        files = transactions.select(F.spark_partition_id().alias("task"), key_range).dropna().distinct().count()
         with Workspace(self._spark) as workspace:
             fresh = workspace.keep(deciding_updates(updates))
-            untouched = look_up(transactions, how="left_anti", transaction_key=fresh.select(keys))
-            corrected = stacked([untouched, fresh.where(NOT_DELETED)]).select(*TRANSACTION_COLUMNS)
-            ranged = corrected.withColumn(KEY_RANGE, whole_part(keys, width)).hint("rebalance", KEY_RANGE)
-            replace_table(ranged, self._folder, FACT_TABLE, partition_by=[KEY_RANGE])
+            parts = [*_untouched(transactions, fresh), fresh.where(NOT_DELETED)]
+            in_place, *others = [part.select(*TRANSACTION_COLUMNS, key_range) for part in parts]
+            if count >= files * MIN_ROWS_PER_FILE:
+                ranged = stacked([in_place, stacked(others).hint("rebalance", KEY_RANGE)])
+            else:
+                ranged = stacked([in_place, *others]).hint("rebalance", KEY_RANGE)
+            with session_settings(self._spark, UNSORTED_WRITES):
+                replace_table(ranged, self._folder, FACT_TABLE, partition_by=[KEY_RANGE])
             write_complete(fresh.select(self._versions.schema.names), self._versions.folder(0))
         write_complete(literal_rows(self._spark, [(width,)], "range_width bigint"), self._layout)
 
@@ -110,10 +130,9 @@ class TransactionStore:
             fresh = workspace.keep(newer.withColumn(KEY_RANGE, whole_part("transaction_key", width)))
             if touched := [str(number) for (number,) in fresh.select(KEY_RANGE).distinct().collect()]:
                 stored = self._read(fresh).where(f"{KEY_RANGE} IN ({', '.join(touched)})")
-                keys = fresh.select("transaction_key")
-                untouched = look_up(stored, how="left_anti", transaction_key=keys)
-                in_ranges = untouched if fits_broadcast(keys) else untouched.hint("rebalance", KEY_RANGE)
-                write_complete(stacked([fresh.hint("rebalance", KEY_RANGE), in_ranges]), self._staged)
+                in_place, shuffled = _untouched(stored, fresh)
+                in_ranges = stacked([fresh, shuffled]).hint("rebalance", KEY_RANGE)
+                write_complete(stacked([in_ranges, in_place]), self._staged)
                 self._publish()
 
     def transactions(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import month_label
 from riskloom.functions.measures import present, row_count
 from riskloom.functions.ordering import ascending
-from riskloom.operators.joins import fits_broadcast, look_up
+from riskloom.operators.joins import fits_broadcast, look_up, sift
 from riskloom.operators.rows import first_per_key
 from riskloom.operators.skew import HotKeys
 from riskloom.session import run_concurrently
@@ -57,15 +57,19 @@ def _first_per_id(transactions: DataFrame) -> DataFrame:
 def deduplicate(transactions: DataFrame) -> DataFrame:
     """The last loaded row of each transaction id, with its number of ``copies``. Rows without an id all stay.
 
-    Nearly every id comes once, so combining rows before the shuffle pays only for the ids that flood the table.
+    Nearly every id comes once. Hashes of the ids are therefore counted first, and only the rows whose hash may repeat
+    are shuffled whole. Combining those before the shuffle pays only for the ids that flood the table.
     """
+    id_hash = F.xxhash64("transaction_id")
+    counts = transactions.where(present("transaction_id")).groupBy(id_hash.alias("id_hash")).count()
+    single, doubtful = sift(transactions, id_hash, counts.where("count > 1").select("id_hash"))
     # Flipping its bits turns the highest key into the first, and unlike negation cannot overflow.
     flipped_key = {"transaction_key": F.bitwise_not("transaction_key")}
-    floods = HotKeys(transactions.where(present("transaction_id")), "transaction_id")
+    floods = HotKeys(doubtful.where(present("transaction_id")), "transaction_id")
     kept = floods.route(
-        transactions.withColumns(flipped_key), ordinary=_first_per_id, hot=partial(first_per_key, key="transaction_id")
+        doubtful.withColumns(flipped_key), ordinary=_first_per_id, hot=partial(first_per_key, key="transaction_id")
     )
-    return kept.withColumns(flipped_key)
+    return kept.withColumns(flipped_key).unionByName(single.selectExpr(*TRANSACTION_COLUMNS, "1L AS copies"))
 
 
 def transactions_dedup(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -74,7 +78,9 @@ def transactions_dedup(spark: SparkSession, source: Source, output: Location | N
     It is the table ``fact_transactions`` of ``output``, which can thus be laid over the source of any other job.
     """
     warehouse = Warehouse(spark, source)
-    return replace_table(deduplicate(warehouse.transactions), warehouse.output_folder(output), "fact_transactions")
+    folder = warehouse.output_folder(output)
+    with Workspace(spark):
+        return replace_table(deduplicate(warehouse.transactions), folder, "fact_transactions")
 
 
 def with_holders(transactions: DataFrame, dimensions: dict[str, DataFrame], workspace: Workspace) -> DataFrame:

@@ -6,15 +6,16 @@ Review E 80, 2009). Between sweeps, whole communities join their best partners (
 2010). Customers and merchants move in turns, so no step lowers the network's bipartite modularity.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.exact import dollars, or_zero, percent
-from riskloom.functions.measures import is_flagged, total_cents
+from riskloom.functions.measures import is_flagged, present, total_cents
 from riskloom.networks.links import member, payment_links
 from riskloom.operators.graph import Adjacency
-from riskloom.operators.joins import look_up
+from riskloom.operators.joins import look_up, look_up_in_loop
 from riskloom.operators.rows import stacked
+from riskloom.operators.skew import HotKeys
 from riskloom.sources.storage import Workspace
 from riskloom.sources.warehouse import Source, Warehouse
 
@@ -22,23 +23,38 @@ from riskloom.sources.warehouse import Source, Warehouse
 NO_GAIN = 1e-12
 
 
-def _best(choice: str, surplus: Column) -> list[Column]:
-    """Aggregates: the ``choice`` with the largest surplus, the smallest on a tie, and that ``surplus``."""
-    best = F.min(F.struct((-surplus).alias("shortfall"), choice))
-    return [best[choice].alias(choice), (-best["shortfall"]).alias("surplus")]
+def _choose_communities(links: Adjacency, others: DataFrame, hubs: HotKeys, all_payments: int) -> DataFrame:
+    """Give every member of one side its best ``community`` among those of the ``others`` that it is linked to.
 
+    There is a row for each such ``candidate``, with the ``payments`` between the two. The best has the largest
+    ``surplus``, or the smallest name on a tie, and only its row keeps that surplus. A member's links meet in one
+    shuffle, unless it is one of the side's ``hubs``.
+    """
+    sizes = others.groupBy("community").agg(F.sum("strength").alias("size"))
+    offers = look_up_in_loop(others.drop("strength", "surplus"), community=sizes)
+    key, best = hubs.key, F.min(F.struct((-F.col("surplus")).alias("shortfall"), "candidate"))
+
+    def ties(sent: DataFrame) -> DataFrame:
+        return (
+            sent.groupBy(key, F.col(f"{key}_strength").alias("strength"), F.col("community").alias("candidate"), "size")
+            .agg(F.sum("payments").alias("payments"))
+            .withColumn("surplus", F.col("payments") - F.col("strength") * (F.col("size") / all_payments))
+        )
 
-def _choose_communities(links: Adjacency, others: DataFrame, key: str, all_payments: int) -> DataFrame:
-    """Give every member of one side its best ``community`` among those of the ``others`` that it is linked to."""
-    sizes = others.groupBy("community").agg((F.sum("strength") / all_payments).alias("community_share"))
-    offers = look_up(others.drop("strength", "surplus"), community=sizes)
-    return (
-        links.send(offers)
-        .groupBy(key, F.col(f"{key}_strength").alias("strength"), "community", "community_share")
-        .agg(F.sum("payments").alias("payments"))
-        .groupBy(key, "strength")
-        .agg(*_best("community", F.expr("payments - strength * community_share")))
-    )
+    def in_one_task(sent: DataFrame) -> DataFrame:
+        return ties(sent.repartition(key)).withColumn("best", best.over(Window.partitionBy(key)))
+
+    def in_many_tasks(sent: DataFrame) -> DataFrame:
+        return ties(sent).join(F.broadcast(ties(sent).groupBy(key).agg(best.alias("best"))), key)
+
+    judged = hubs.route(links.send(offers).where(present(key)), ordinary=in_one_task, hot=in_many_tasks)
+    choice = ["best.candidate AS community", "if(candidate = best.candidate, surplus, NULL) AS surplus"]
+    return judged.selectExpr(key, "strength", "candidate", "payments", *choice)
+
+
+def _chosen(choices: DataFrame) -> DataFrame:
+    """One row per member, from the result of :func:`_choose_communities`."""
+    return choices.where("candidate = community").drop("candidate", "payments")
 
 
 def _between_communities(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -65,8 +81,9 @@ def _mergers(flows: DataFrame, all_payments: int, workspace: Workspace) -> DataF
     sizes = both_ways.groupBy("community").agg(
         F.expr("double(sum(paid)) AS paid"), F.expr("double(sum(received)) AS received")
     )
+    sizes = workspace.keep(sizes)
     between = both_ways.where("community != partner")
-    pairs = look_up(
+    pairs = look_up_in_loop(
         between.groupBy("community", "partner").agg(F.expr("sum(paid + received) AS ties")),
         community=sizes,
         partner=sizes.toDF("partner", "partner_paid", "partner_received"),
@@ -79,13 +96,14 @@ def _mergers(flows: DataFrame, all_payments: int, workspace: Workspace) -> DataF
 
     made_and_got = offers.selectExpr("explode(array(community, partner)) AS community", "offer")
     hosts = made_and_got.groupBy("community").agg(F.max("offer").alias("offer")).where("offer.partner = community")
-    hosts = hosts.select("community")
-    guests = look_up(offers, "left_semi", partner=hosts.toDF("partner")).join(hosts, "community", "left_anti")
+    hosts = workspace.keep(hosts.select("community"))
+    invited = look_up_in_loop(offers, "left_semi", partner=hosts.toDF("partner"))
+    guests = workspace.keep(look_up_in_loop(invited, "left_anti", community=hosts))
     parties = guests.groupBy("partner").agg(
         F.max("offer").alias("best"), F.sum("paid").alias("all_paid"), F.sum("received").alias("all_received")
     )
     among_strangers = F.expr("paid * (all_received - received) + received * (all_paid - paid)") / all_payments
-    taken = look_up(guests, like=offers, partner=parties).where(
+    taken = look_up_in_loop(guests, partner=parties).where(
         F.expr("offer = best") | (F.col("offer.surplus") > among_strangers)
     )
     return taken.selectExpr("community", "partner AS merged_into")
@@ -135,18 +153,20 @@ def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float =
         modularity, settled = -1.0, None
         with Adjacency(weighted, "merchant_key") as to_customers, Adjacency(weighted, "customer_key") as to_merchants:
             while True:
-                customers = workspace.keep(_choose_communities(to_customers, merchants, "customer_key", all_payments))
-                merchants = workspace.keep(_choose_communities(to_merchants, customers, "merchant_key", all_payments))
+                choices = _choose_communities(to_customers, merchants, to_merchants.hubs, all_payments)
+                customers = workspace.keep(_chosen(choices))
+                choices = workspace.keep(_choose_communities(to_merchants, customers, to_customers.hubs, all_payments))
+                merchants = _chosen(choices)
                 earlier, modularity = modularity, (merchants.agg(F.sum("surplus")).first()[0] or 0) / all_payments
                 if settled and modularity - earlier <= min_gain:
                     return workspace.hand_over(_describe(links, *settled))
 
                 settled = customers, merchants
-                flows = _between_communities(links.drop("cents"), customers, merchants).groupBy("payer", "payee")
+                flows = choices.groupBy(F.col("candidate").alias("payer"), F.col("community").alias("payee"))
                 flows = workspace.keep(flows.agg(F.sum("payments").alias("payments")))
                 mergers = _mergers(flows, all_payments, workspace)
                 merchants = workspace.keep(
-                    look_up(merchants, community=workspace.keep(mergers)).selectExpr(
+                    look_up_in_loop(merchants, community=workspace.keep(mergers)).selectExpr(
                         "merchant_key", "strength", "coalesce(merged_into, community) AS community"
                     )
                 )

@@ -16,8 +16,6 @@ from riskloom.operators.rows import stacked
 from riskloom.sources.storage import Workspace, scratch
 from riskloom.sources.warehouse import Source, Warehouse
 
-ROUNDS_PER_CHECKPOINT = 5
-
 
 def risk_propagation(spark: SparkSession, source: Source, *, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """Spread risk from the shell merchants across the whole payment network (personalised PageRank).
@@ -25,59 +23,50 @@ def risk_propagation(spark: SparkSession, source: Source, *, rounds: int = 20, d
     It ranks customers and merchants by association. In each round every member shares out its risk in proportion to
     its payments, and the part beyond ``damping`` returns to the shells. The risks add up to 1.
 
-    Risk only crosses between customers and merchants, so a side's values of two successive rounds give the other
-    side's values of the next two. Carrying both, each round has to walk the links in one direction only.
+    The rounds add up to a single wave that leaves the shells, crosses to the other side at each step, and leaves
+    behind there the part beyond ``damping``. A round thus sends one number along the links, in one direction only.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     warehouse = Warehouse(spark, source)
     with Workspace(spark) as workspace:
         links = workspace.keep(payment_links(warehouse.transactions))
-        links = workspace.keep(look_up(links, merchant_key=warehouse.shell_merchants))
-        shells = links.where("is_shell").select("merchant_key").distinct().count()
-        seeds = {"merchant": F.when(F.max("is_shell"), 1 / max(shells, 1)).otherwise(0.0), "customer": F.lit(0.0)}
         strength = F.sum("payments").alias("strength")
+        merchants = links.groupBy("merchant_key").agg(strength)
+        merchants = workspace.keep(merchants.join(warehouse.shell_merchants, "merchant_key", "left"))
+        seed = F.when(F.col("is_shell"), 1 / max(merchants.where("is_shell").count(), 1)).otherwise(0.0)
+        received = (damping * F.expr("sum(risk_per_payment * payments)")).alias("risk")
 
-        side = "merchant"
-        risks = links.groupBy("merchant_key").agg(
-            strength, seeds[side].alias("risk"), ((1 - damping) * seeds[side]).alias("next_risk")
-        )
-        with (
-            Adjacency(links, "merchant_key", "customer_key") as from_merchants,
-            Adjacency(links, "customer_key", "merchant_key") as from_customers,
-        ):
+        side, wave, left_behind = "merchant", merchants.withColumn("risk", seed), []
+        with Adjacency(links, "merchant_key") as from_merchants, Adjacency(links, "customer_key") as from_customers:
             senders = {"merchant": from_merchants, "customer": from_customers}
-            for remaining in reversed(range(rounds)):
-                if remaining % ROUNDS_PER_CHECKPOINT == 0:
-                    risks = workspace.keep(risks)
-                sending, earlier_risks, side = side, risks, SIDES[side]
-                received = [
-                    ((1 - damping) * seeds[side] + damping * F.expr(f"sum({name} * payments / strength)")).alias(name)
-                    for name in ("risk", "next_risk")
-                ]
-                risks = senders[sending].send(earlier_risks).groupBy(f"{side}_key").agg(strength, *received)
-            last_senders = earlier_risks.select(*member(sending), F.col("next_risk").alias("risk"))
-            return workspace.hand_over(risks.select(*member(side), "risk").unionByName(last_senders))
+            for _ in range(rounds):
+                left_behind.append(wave.select(*member(side), ((1 - damping) * F.col("risk")).alias("risk")))
+                shares = wave.selectExpr(f"{side}_key", "risk / strength AS risk_per_payment")
+                sent, side = senders[side].send(shares), SIDES[side]
+                wave = workspace.keep(sent.groupBy(f"{side}_key").agg(strength, received))
+        parts = stacked([*left_behind, wave.select(*member(side), "risk")])
+        return workspace.hand_over(parts.groupBy("member_type", "member_key").agg(F.sum("risk").alias("risk")))
 
 
 def shell_distance(spark: SparkSession, source: Source) -> DataFrame:
     """How many steps of flagged payments separate each customer from a shell merchant, and from which one.
 
     This is a breadth-first search from all shells at once. The neighbours of one level are either new or in the
-    level before it, so no set of visited members has to be kept.
+    level before it, so no set of visited members has to be kept. No task holds all links or a whole level.
     """
     warehouse = Warehouse(spark, source)
     with Workspace(spark) as workspace:
         links = workspace.keep(payment_links(warehouse.transactions.where(is_flagged())).drop("payments"))
-        shells = warehouse.shell_merchants.join(links, "merchant_key", "left_semi")
-        level = shells.selectExpr("merchant_key", "merchant_key AS nearest_shell_key")
+        level = warehouse.shell_merchants.selectExpr("merchant_key", "merchant_key AS nearest_shell_key")
         side, level_before, found = "merchant", links.limit(0), []
         with Adjacency(links, "merchant_key") as from_merchants, Adjacency(links, "customer_key") as from_customers:
             senders = {"merchant": from_merchants, "customer": from_customers}
             for hops in count(1):
                 reached, side = senders[side].send(level), SIDES[side]
                 nearest = reached.groupBy(f"{side}_key").agg(F.min("nearest_shell_key").alias("nearest_shell_key"))
-                level_before, level = level, workspace.keep(nearest.join(level_before, f"{side}_key", "left_anti"))
+                unvisited = nearest.join(level_before.hint("merge"), f"{side}_key", "left_anti")
+                level_before, level = level, workspace.keep(unvisited)
                 if side == "customer":
                     found.append(level.select("customer_key", F.lit(hops).alias("hops"), "nearest_shell_key"))
                     if level.isEmpty():

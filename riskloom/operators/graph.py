@@ -5,13 +5,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import fits_broadcast, look_up
+from riskloom.operators.joins import look_up
 from riskloom.operators.skew import SALT, HotKeys
-from riskloom.session import broadcast_limit, fixed_partitions, shuffle_partitions
+from riskloom.session import partitions_for
 from riskloom.sources.storage import Workspace
 
-# What a node's key and a few numbers take up in a broadcast.
-BYTES_PER_NODE = 32
+# This bounds both the values that a task looks up and the targets that it sums for.
+LINKS_PER_TASK = 4_000_000
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,30 +59,21 @@ def linked_groups(memberships: DataFrame, member: str, link: str, workspace: Wor
     return connected_components(edges, workspace).withColumnRenamed("node", member)
 
 
-def _has_few_nodes(links: DataFrame, end: str) -> bool:
-    if fits_broadcast(links):
-        return True
-    nodes = links.agg(F.approx_count_distinct(end)).first()[0]
-    return nodes * BYTES_PER_NODE <= broadcast_limit(links.sparkSession)
-
-
 class Adjacency:
     """Stored links, laid out once so that values can be sent from their ``source`` end again and again.
 
-    If the sources are few enough, their values are broadcast. Naming the ``target`` end then caches the links in
-    partitions by it, so that what arrives is summed without a shuffle; no target has more links than there are
-    sources. Otherwise the links are cached in partitions by source, with hubs cut into pieces, and only the values
-    are shuffled to them. Use it in a ``with`` block, which releases the cache.
+    The links are cached in partitions by source, with hubs cut into pieces, and only the values are shuffled to them.
+    Broadcasting those would gather them on one machine at every step. The partitions are as few as the links allow,
+    so that a task combines much of what it sends to a target. Use it in a ``with`` block, which releases the cache.
     """
 
-    def __init__(self, links: DataFrame, source: str, target: str | None = None):
-        self._source, self._links, self._hubs = source, links, None
-        spark = links.sparkSession
-        if not _has_few_nodes(links, source):
-            self._hubs = HotKeys(links, source)
-            self._cache(self._hubs.scatter(links).repartition(shuffle_partitions(spark), source, SALT))
-        elif target:
-            self._cache(links.repartition(fixed_partitions(spark), target).sortWithinPartitions(target))
+    def __init__(self, links: DataFrame, source: str):
+        self.hubs = HotKeys(links, source)
+        self._keys = [source, SALT] if self.hubs else [source]
+        partitions = partitions_for(links.sparkSession, links.count(), LINKS_PER_TASK)
+        pieces = self.hubs.scatter(links) if self.hubs else links
+        self._links = pieces.repartition(partitions, *self._keys).persist()
+        self._links.count()
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -91,12 +82,6 @@ class Adjacency:
         self._links.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
-        """The links joined with ``values``, which hold at most one row per source of a link."""
-        if self._hubs is None:
-            return self._links.join(F.broadcast(values), self._source)
-        pieces = self._hubs.replicate(values).hint("shuffle_hash")
-        return self._links.join(pieces, [self._source, SALT]).drop(SALT, "pieces")
-
-    def _cache(self, links: DataFrame) -> None:
-        self._links = links.persist()
-        self._links.count()
+        """The links joined with ``values``, which hold at most one row per source."""
+        pieces = self.hubs.replicate(values) if self.hubs else values
+        return self._links.join(pieces.hint("shuffle_hash"), self._keys).drop(SALT, "pieces")

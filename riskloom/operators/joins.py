@@ -1,6 +1,6 @@
 """Joins between tables of unknown size that stay parallel when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import SALT, HotKeys
@@ -8,12 +8,16 @@ from riskloom.session import broadcast_limit
 from riskloom.sources.storage import scratch
 
 MAX_LISTED_KEYS = 1_000
+# So many broadcasts inside a loop may together be as large as a single one elsewhere.
+BROADCASTS_PER_LOOP = 100
+# What 64 bits of a Bloom filter and their number take up in a broadcast.
+BYTES_PER_WORD = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether the table's estimated size, so many ``times``, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= broadcast_limit(table.sparkSession)
+    return size * times <= broadcast_limit(table.sparkSession)
 
 
 def is_plain_scan(table: DataFrame) -> bool:
@@ -62,6 +66,42 @@ def look_up(
     return joined
 
 
+def look_up_in_loop(rows: DataFrame, how: str = "left", **tables: DataFrame) -> DataFrame:
+    """Like :func:`look_up`, for a step that is repeated with new tables an unknown number of times.
+
+    Every broadcast is gathered on one machine, so only tiny tables are broadcast here. The others are joined as
+    stored tables, which lets adaptive execution split the partitions of hot keys without a probe at every step.
+    """
+    for key, table in tables.items():
+        ready = is_plain_scan(table) or fits_broadcast(table, BROADCASTS_PER_LOOP)
+        stored = table if ready else scratch(table)
+        rows = rows.join(stored.hint("broadcast" if fits_broadcast(stored, BROADCASTS_PER_LOOP) else "merge"), key, how)
+    return rows
+
+
+def sift(rows: DataFrame, value: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose whole-number ``value`` is surely not in the one column of ``keys``, and all the other rows.
+
+    Neither part is shuffled. The keys travel as a Bloom filter within the broadcast limit, so more keys only put more
+    rows into the second part, which the caller has to check exactly.
+    """
+    most_words = broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
+    if most_words < 1:
+        return rows.limit(0), rows
+    stored = keys if is_plain_scan(keys) else scratch(keys)
+    words = min(stored.count() + 1, most_words)
+
+    def marked(table: DataFrame, number: Column) -> DataFrame:
+        mask = " | ".join(f"shiftleft(1L, int(shiftright(sieve_hash, {shift}) & 63))" for shift in (0, 6, 12))
+        place = {"sieve_word": F.expr(f"pmod(shiftright(sieve_hash, 18), {words})"), "sieve_mask": F.expr(mask)}
+        return table.withColumn("sieve_hash", F.xxhash64(number.cast("long"))).withColumns(place)
+
+    sieve = marked(stored, stored[0]).groupBy("sieve_word").agg(F.bit_or("sieve_mask").alias("sieve_bits"))
+    tested = marked(rows, value).join(F.broadcast(sieve), "sieve_word", "left")
+    caught = F.expr("(sieve_bits & sieve_mask) <=> sieve_mask")
+    return tested.where(~caught).select(rows.columns), tested.where(caught).select(rows.columns)
+
+
 def narrowed(rows: DataFrame, keys: DataFrame, or_null: bool = False) -> DataFrame:
     """The rows whose whole-number key is in the one column of ``keys``, which should be stored, ``or_null``.
 

@@ -1,5 +1,6 @@
 """Spark session helpers. Every job also runs on a session that was built elsewhere."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -44,6 +45,12 @@ def fixed_partitions(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else partitions
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions to keep all cores busy, and to give a task no more than about ``rows_per_task`` rows."""
+    cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(cores, math.ceil(rows / rows_per_task))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if the session forbids broadcasts."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -12,6 +12,7 @@ from riskloom.functions.measures import holds, is_flagged, present
 from riskloom.operators.joins import look_up, narrowed
 from riskloom.operators.rows import literal_rows, stacked
 from riskloom.operators.runs import time_cells, with_run_start
+from riskloom.session import partitions_for
 from riskloom.sources.batch_tables import UpsertTable
 from riskloom.sources.storage import Location, Workspace, scratch
 from riskloom.sources.warehouse import Source
@@ -30,6 +31,9 @@ LATE_FLAG_COLUMNS = """
 """
 RUN_COLUMNS = "customer_key bigint, first_micros bigint, last_micros bigint, events bigint, sign int"
 
+# Adaptive execution sizes tasks by shuffled bytes, and spans take many times that room while they are sorted.
+SPANS_PER_TASK = 500_000
+
 
 def stream_rule_alerts(
     spark: SparkSession, source: Source, output: Location | None = None, *, pace: Pace = CATCH_UP
@@ -75,19 +79,36 @@ class CustomerRuns:
     def extend(self, events: DataFrame, batch: int) -> DataFrame:
         """Take in a batch of events, and return the entries that it makes. A late row can join two runs into one."""
         cells = scratch(time_cells(events, "customer_key", self._max_gap))
-        spans = stacked([cells.withColumn("new", F.lit(True)), self._next_to(cells, batch)])
-        same_run = Window.partitionBy("customer_key", "run_start")
-        chained = with_run_start(spans, "customer_key", self._max_gap).withColumn("grown", F.max("new").over(same_run))
-        parts = chained.where("grown")
-        grown = parts.groupBy("customer_key", F.col("run_start").alias("first_micros")).agg(
-            F.max("last_micros").alias("last_micros"), F.sum("events").alias("events"), F.lit(1).alias("sign")
-        )
-        entries = scratch(grown.unionByName(parts.where("new IS NULL").selectExpr(*self._run, "-1 AS sign")))
+        spans = stacked([cells.withColumn("new", F.lit(True)), scratch(self._next_to(cells, batch))])
+        partitions = partitions_for(events.sparkSession, spans.count(), SPANS_PER_TASK)
+        entries = scratch(self._entries(spans.repartition(partitions, "customer_key")))
         is_long = F.col("last_micros") - F.col("first_micros") > DAY
         self._short.record(entries.where(~is_long), batch)
         self._long.upsert(entries.where(is_long), batch)
         return entries
 
+    def _entries(self, spans: DataFrame) -> DataFrame:
+        """In one pass, enter each run that has a ``new`` span and strike out the earlier runs that it takes in."""
+        in_order = Window.partitionBy("customer_key", "run_start").orderBy("first_micros")
+        same_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        chained = with_run_start(spans, "customer_key", self._max_gap).withColumns(
+            {
+                "place": F.row_number().over(in_order),
+                "grown": F.max("new").over(same_run),
+                "run_end": F.max("last_micros").over(same_run),
+                "run_events": F.sum("events").over(same_run),
+            }
+        )
+        signs = F.expr("array(if(place = 1, 1, NULL), if(new IS NULL, -1, NULL))")
+        signed = chained.where("grown").withColumn("sign", F.explode(signs)).where(present("sign"))
+        return signed.selectExpr(
+            "customer_key",
+            "first_micros",
+            "if(sign > 0, run_end, last_micros) AS last_micros",
+            "if(sign > 0, run_events, events) AS events",
+            "sign",
+        )
+
     def _next_to(self, cells: DataFrame, batch: int) -> DataFrame:
         days = days_between(cells, F.col("first_micros") - self._max_gap - DAY, F.col("last_micros") + self._max_gap)
         entries = self._short.recall(days, before=batch).unionByName(self._long.read(before=batch))

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -77,3 +78,28 @@ def without_broadcast(spark, full_probe):
     """Makes every table count as large, so that small rows take the paths meant for a cluster."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def tasks_of(spark, tmp_path_factory):
+    """Runs an action, and gives the metrics and the ``Stage`` of each of its tasks from Spark's event log."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def run(action) -> list[dict]:
+        folder = tmp_path_factory.mktemp("events")
+        place = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_bytes().splitlines())
+        return [event["Task Metrics"] | {"Stage": event["Stage ID"]} for event in events if "Task Metrics" in event]
+
+    return run

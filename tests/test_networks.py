@@ -10,6 +10,7 @@ from riskloom.networks import rings
 from riskloom.networks.communities import fraud_communities
 from riskloom.networks.proximity import risk_propagation, shell_distance
 from riskloom.plans.statements import statement
+from riskloom.session import session_settings
 from tests.builders import payments, read_rows, write_tables
 from tests.comparison import assert_same_rows, records, run_sql, values
 
@@ -26,6 +27,22 @@ def chain(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def couples(tmp_path_factory):
+    """Many customers who each pay a merchant of their own, one of them a shell. The keys do not compress."""
+    keys = random.Random(0).sample(range(2**62), 30_000)
+    return write_tables(
+        tmp_path_factory.mktemp("couples"),
+        fact_transactions=[{"customer_key": key, "merchant_key": key, "is_flagged": 1} for key in keys],
+        dim_merchant=[{"merchant_key": keys[0], "is_shell_merchant": 1}],
+    )
+
+
+def gathered_tables(tasks: list[dict]) -> int:
+    """The number of stages whose tasks return more than their metrics, as they do for a broadcast."""
+    return len({task["Stage"] for task in tasks if task["Result Size"] > 50_000})
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def source(request):
     if request.param == "awkward":
@@ -147,6 +164,21 @@ def test_risk_travels_one_link_per_round(spark, chain, rounds):
     assert 0.0 in found.values()
 
 
+def test_round_of_risk_shuffles_a_row_per_member_and_core_and_not_per_link(spark, make_source, tasks_of):
+    keys = range(200)
+    source = make_source(
+        fact_transactions=[{"customer_key": c, "merchant_key": m} for c in keys for m in keys],
+        dim_merchant=[{"merchant_key": 0, "is_shell_merchant": 1}],
+    )
+
+    def shuffled(rounds: int) -> int:
+        tasks = tasks_of(lambda: risk_propagation(spark, source, rounds=rounds))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "200"}):
+        assert shuffled(2) - shuffled(1) <= (spark.sparkContext.defaultParallelism + 2) * len(keys)
+
+
 def nearest_shells(folder) -> list[dict]:
     neighbours = network([row for row in linking_rows(folder) if row["is_flagged"] == 1])
     paths = defaultdict(list)
@@ -168,6 +200,12 @@ def test_shell_distance_follows_a_long_path_and_breaks_the_tie_in_its_middle(spa
     assert_same_rows(shell_distance(spark, chain), expected)
 
 
+def test_shell_distance_gives_no_task_all_the_links(spark, couples, tasks_of):
+    found = []
+    assert gathered_tables(tasks_of(lambda: found.extend(records(shell_distance(spark, couples))))) == 0
+    assert_same_rows(found, nearest_shells(couples))
+
+
 def test_overlap_is_unchanged_when_customers_are_cut_into_tiles(spark, awkward, monkeypatch):
     monkeypatch.setattr(rings, "TILE_SIZE", 2)
     expected = run_sql(statement("shell_merchant_overlap"), awkward)
@@ -236,3 +274,17 @@ def test_communities_of_the_sample_are_modular_and_described_correctly(spark, sa
 
 def test_no_flagged_payments_give_no_communities(spark, empty):
     assert fraud_communities(spark, empty).isEmpty()
+
+
+def test_sweeps_gather_no_table_of_members_on_one_machine(spark, couples, tasks_of):
+    """Two tables are broadcast before the first sweep, and three after the last."""
+    assert gathered_tables(tasks_of(lambda: fraud_communities(spark, couples))) <= 5
+
+
+def test_communities_are_unchanged_when_hubs_are_cut_into_pieces(spark, make_source, request):
+    links = [(key, key // 3 + 1) for key in range(1, 60)] + [(key, 0) for key in range(40)]
+    links += [(0, key) for key in range(30)]
+    source = make_source(fact_transactions=[{"customer_key": c, "merchant_key": m, "is_flagged": 1} for c, m in links])
+    whole = records(fraud_communities(spark, source))
+    request.getfixturevalue("without_broadcast")
+    assert_same_rows(fraud_communities(spark, source), whole)

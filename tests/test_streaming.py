@@ -8,7 +8,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from riskloom.operators.runs import with_run_start
 from riskloom.operators.skew import HotKeys
 from riskloom.plans.catalog import JOBS, jobs_of
 from riskloom.plans.statements import statement
@@ -201,3 +203,21 @@ def test_late_row_joins_two_runs_that_each_last_for_days(spark, tmp_path):
         deliver(source, fact_transactions=batch)
         alerts = stream_rapid_alerts(spark, source, tmp_path / "output")
         assert values(alerts, "rapid_pairs", "rapid_runs", "longest_run") == [expected]
+
+
+def test_larger_batch_is_chained_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch):
+    source, sizes = tmp_path / "source", []
+
+    def chain_noted(spans, *given):
+        sizes.extend(values(spans.groupBy(F.spark_partition_id()).count(), "count"))
+        return with_run_start(spans, *given)
+
+    monkeypatch.setattr("riskloom.streaming.alerts.with_run_start", chain_noted)
+    monkeypatch.setattr("riskloom.streaming.alerts.SPANS_PER_TASK", 100, raising=False)
+    for customers, minute in ((1_000, 0), (3_000, 30)):
+        at = datetime(2024, 1, 1, 12, minute)
+        rows = [row for key in range(customers) for row in payments(3, customer_key=key, transaction_datetime=at)]
+        deliver(source, fact_transactions=rows)
+        alerts = stream_rapid_alerts(spark, source, tmp_path / "output", pace=ALL_AT_ONCE)
+    assert values(alerts, "rapid_pairs", "rapid_runs", "longest_run") == [(5, 1, 6)] * 1_000
+    assert sum(sizes) == 5_000 and max(sizes) <= 200

@@ -167,3 +167,32 @@ def test_reordered_warehouse_has_the_same_rows_in_customer_order(spark, flooded,
     files = sorted((tmp_path / "fact_transactions.parquet").glob("part-*"))
     keys = [key for file in files for key in values(pq.read_table(file), "customer_key") if key is not None]
     assert len(files) > 1 and keys == sorted(keys)
+
+
+@pytest.mark.parametrize("job", [transactions_upsert, transactions_dedup])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "2k"])
+def test_rows_that_stay_as_they_are_are_not_shuffled(spark, make_source, tasks_of, monkeypatch, job, broadcast_limit):
+    monkeypatch.setattr(corrections, "MIN_ROWS_PER_FILE", 1_000, raising=False)
+    # The statuses are noise, made up for the test so that a shuffle cannot compress them.
+    noise, width = random.Random(0), 200
+    rows = [
+        {"transaction_key": key, "transaction_id": f"T{key % 9_900}", "status": noise.randbytes(width // 2).hex()}
+        for key in range(10_000)
+    ]
+    updates = [row | {"update_id": place, "is_deleted": place % 2} for place, row in enumerate(rows[::25])]
+    source = make_source(fact_transactions=[*rows, {}, {}], transaction_updates=updates)
+    results = []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        tasks = tasks_of(lambda: results.append(job(spark, source)))
+    assert_same_rows(*results, run_sql(statement(job.__name__), source))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < len(rows) * width / 2
+
+
+def test_merge_is_exact_when_the_corrected_keys_are_too_many_to_broadcast(spark, make_source, tmp_path):
+    rows = [{"transaction_key": key} for key in [*range(300), 7, 8, None]]
+    updates = [{"update_id": key, "transaction_key": key, "is_deleted": key % 2} for key in range(0, 400, 7)]
+    source = make_source(fact_transactions=rows, transaction_updates=updates)
+    transactions_upsert(spark, make_source(fact_transactions=rows), tmp_path)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64"}):
+        merged = transactions_upsert(spark, source, tmp_path)
+    assert_same_rows(merged, run_sql(statement("transactions_upsert"), source))
