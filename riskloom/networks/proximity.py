@@ -54,19 +54,23 @@ def shell_distance(spark: SparkSession, source: Source) -> DataFrame:
 
     This is a breadth-first search from all shells at once. The neighbours of one level are either new or in the
     level before it, so no set of visited members has to be kept. No task holds all links or a whole level.
+
+    The level before is struck out in the aggregate that finds the next one. Spark would push an anti-join down to
+    the links, and so shuffle and sort all of them at every step.
     """
     warehouse = Warehouse(spark, source)
     with Workspace(spark) as workspace:
         links = workspace.keep(payment_links(warehouse.transactions.where(is_flagged())).drop("payments"))
         level = warehouse.shell_merchants.selectExpr("merchant_key", "merchant_key AS nearest_shell_key")
         side, level_before, found = "merchant", links.limit(0), []
+        nearest = F.min("nearest_shell_key").alias("nearest_shell_key")
         with Adjacency(links, "merchant_key") as from_merchants, Adjacency(links, "customer_key") as from_customers:
             senders = {"merchant": from_merchants, "customer": from_customers}
             for hops in count(1):
                 reached, side = senders[side].send(level), SIDES[side]
-                nearest = reached.groupBy(f"{side}_key").agg(F.min("nearest_shell_key").alias("nearest_shell_key"))
-                unvisited = nearest.join(level_before.hint("merge"), f"{side}_key", "left_anti")
-                level_before, level = level, workspace.keep(unvisited)
+                visited = level_before.selectExpr(f"{side}_key", "true AS visited")
+                met = stacked([reached, visited]).groupBy(f"{side}_key").agg(nearest, F.expr("any(visited) AS visited"))
+                level_before, level = level, workspace.keep(met.where("visited IS NULL").drop("visited"))
                 if side == "customer":
                     found.append(level.select("customer_key", F.lit(hops).alias("hops"), "nearest_shell_key"))
                     if level.isEmpty():

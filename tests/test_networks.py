@@ -206,6 +206,21 @@ def test_shell_distance_gives_no_task_all_the_links(spark, couples, tasks_of):
     assert_same_rows(found, nearest_shells(couples))
 
 
+def test_further_steps_from_the_shells_do_not_shuffle_the_links_again(spark, make_source, tasks_of):
+    strangers = [(key, key) for key in range(100, 5_100)]
+
+    def shuffled(customers: int) -> int:
+        links = strangers + [(key, merchant) for key in range(customers) for merchant in (key, key + 1)]
+        source = make_source(
+            fact_transactions=[{"customer_key": c, "merchant_key": m, "is_flagged": 1} for c, m in links],
+            dim_merchant=[{"merchant_key": 0, "is_shell_merchant": 1}],
+        )
+        tasks = tasks_of(lambda: shell_distance(spark, source))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    assert shuffled(2) - shuffled(1) < len(strangers) / 100
+
+
 def test_overlap_is_unchanged_when_customers_are_cut_into_tiles(spark, awkward, monkeypatch):
     monkeypatch.setattr(rings, "TILE_SIZE", 2)
     expected = run_sql(statement("shell_merchant_overlap"), awkward)
