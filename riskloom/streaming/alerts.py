@@ -112,8 +112,9 @@ class CustomerRuns:
     def _next_to(self, cells: DataFrame, batch: int) -> DataFrame:
         days = days_between(cells, F.col("first_micros") - self._max_gap - DAY, F.col("last_micros") + self._max_gap)
         entries = self._short.recall(days, before=batch).unionByName(self._long.read(before=batch))
-        standing = narrowed(entries, cells.select("customer_key")).groupBy(self._run).agg(F.sum("sign").alias("sign"))
-        return standing.where("sign > 0").drop("sign")
+        partitions = partitions_for(cells.sparkSession, entries.count(), SPANS_PER_TASK)
+        near = narrowed(entries, cells.select("customer_key")).repartition(partitions, *self._run)
+        return near.groupBy(self._run).agg(F.sum("sign").alias("sign")).where("sign > 0").drop("sign")
 
 
 class RapidTotals(UpsertTable):

@@ -12,10 +12,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.functions.clock import DAY, to_micros
 from riskloom.functions.exact import or_zero, whole_part
+from riskloom.session import partitions_for
 from riskloom.sources.batch_tables import AppendTable
 from riskloom.sources.storage import exists, scratch
 
 DAYS_PER_FOLDER = 7
+# Adaptive execution sizes tasks by shuffled bytes, and narrow rows take many times that room while they are sorted.
+ROWS_PER_TASK = 500_000
 
 _FILING = [StructField(name, LongType()) for name in ("day", "week", "batch")]
 
@@ -36,10 +39,10 @@ class History:
         self._spark, self._path, self._schema, self._time, self._key = spark, path, schema, time, key
 
     def record(self, rows: DataFrame, batch: int) -> None:
-        """File the rows of a batch."""
+        """File the rows of a batch. They are read more than once, so they should be stored."""
         day = whole_part(self._time, DAY)
         filed = rows.withColumns({"day": day, "week": whole_part(day, DAYS_PER_FOLDER), "batch": F.lit(batch)})
-        arranged = filed.hint("rebalance", "week").sortWithinPartitions("week", "batch", "day", self._key)
+        arranged = self._dealt_out(filed).sortWithinPartitions("week", "batch", "day", self._key)
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("week", "batch").parquet(self._path)
 
@@ -53,6 +56,14 @@ class History:
         filed = reader.option("basePath", self._path).parquet(*folders)
         return filed.where(f"batch < {before} AND day IN ({', '.join(map(str, days))})").select(self._schema.names)
 
+    def _dealt_out(self, filed: DataFrame) -> DataFrame:
+        """A small batch goes to tasks by week, and a large one in equal ranges, which can cut even one key's day."""
+        size = filed.count()
+        if size <= ROWS_PER_TASK:
+            return filed.hint("rebalance", "week")
+        partitions = partitions_for(filed.sparkSession, size, ROWS_PER_TASK)
+        return filed.repartitionByRange(partitions, "day", self._key, F.xxhash64(*self._schema.names))
+
 
 class AlertLog:
     """A table that takes each distinct row once, in the first batch that offers it. Nulls are equal."""

@@ -221,3 +221,14 @@ def test_larger_batch_is_chained_by_more_tasks_and_not_by_larger_ones(spark, tmp
         alerts = stream_rapid_alerts(spark, source, tmp_path / "output", pace=ALL_AT_ONCE)
     assert values(alerts, "rapid_pairs", "rapid_runs", "longest_run") == [(5, 1, 6)] * 1_000
     assert sum(sizes) == 5_000 and max(sizes) <= 200
+
+
+@pytest.mark.parametrize("key", ["id", "7L"])
+def test_large_batch_of_one_day_is_filed_by_many_tasks(spark, tmp_path, monkeypatch, tasks_of, key):
+    monkeypatch.setattr("riskloom.streaming.history.ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(2_000).selectExpr(f"{key} AS key", "id AS micros")
+    history = History(spark, str(tmp_path), rows.schema, F.col("micros"), "key")
+    for _ in range(2):
+        tasks = tasks_of(lambda: history.record(rows, 0))
+        assert max(task["Output Metrics"]["Records Written"] for task in tasks) <= 200
+        assert_same_rows(history.recall([0], before=1), rows)
