@@ -1,4 +1,4 @@
-"""Totals of the transactions by channel, time window, country, month or day: one of these, or all in one pass."""
+"""Totals of the transactions by channel, time window, country, month or day: one of these, or all in one shuffle."""
 
 from functools import reduce
 from operator import mul
@@ -11,6 +11,7 @@ from riskloom.functions.exact import cents
 from riskloom.functions.measures import at_night, customer_count, flagged_cents, in_business_hours, one_if, present
 from riskloom.operators.joins import look_up
 from riskloom.operators.rows import collapse_copies
+from riskloom.operators.skew import HotKeys
 from riskloom.sources.warehouse import Warehouse
 
 CALENDAR_MONTH = ("year_number", "month_number", "month_name", "quarter_name")
@@ -40,9 +41,13 @@ def _weighted(dimension: DataFrame, key: str, attributes: list[str]) -> DataFram
 
 
 def segment_totals(warehouse: Warehouse, *segments: str) -> DataFrame:
-    """The totals of each part of each ``segment``, from one scan. The columns of other segments are null.
+    """The totals of each part of each ``segment``. The columns of other segments are null.
 
     As in a join, a transaction counts once for each row of its key in a dimension that the segment is named by.
+
+    Counting customers shuffles a row for each customer and part that a task meets, and in a large table a task meets
+    most customers only once. For several segments the transactions therefore go to their customer first, unless it
+    is a hot one, which costs one narrow row each instead of a wide one per segment.
     """
     names = [name for segment in segments for name in SEGMENTS[segment]]
     dimensions = {}
@@ -51,7 +56,7 @@ def segment_totals(warehouse: Warehouse, *segments: str) -> DataFrame:
     if "month" in segments:
         dimensions["date_key"] = _weighted(warehouse.dates, "date_key", list(CALENDAR_MONTH))
     own = ["channel", "customer_key", "amount_usd", "is_flagged", "is_off_hours", _time_window().alias("time_window")]
-    described = look_up(warehouse.transactions.select(*dimensions, *own), **dimensions)
+    events = warehouse.transactions.select(*dimensions, *own)
 
     def part_in(segment: str) -> list[Column]:
         factors = [
@@ -72,8 +77,17 @@ def segment_totals(warehouse: Warehouse, *segments: str) -> DataFrame:
         "off_hours": F.col("is_off_hours"),
     }
     sums = [F.sum(measure * F.col("weight")).alias(name) for name, measure in measures.items()]
-    rows = described.select("customer_key", "amount_usd", "is_flagged", "is_off_hours", *placed)
-    return rows.groupBy("segment", *names).agg(customer_count().alias("customers"), *sums)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        described = look_up(rows, like=events, **dimensions)
+        in_parts = described.select("customer_key", "amount_usd", "is_flagged", "is_off_hours", *placed)
+        return in_parts.groupBy("segment", *names).agg(customer_count().alias("customers"), *sums)
+
+    if len(segments) == 1:
+        return totals(events)
+    hot = HotKeys(events, "customer_key")
+    shares = hot.route(events, ordinary=lambda rows: totals(rows.repartition("customer_key")), hot=totals)
+    return shares.groupBy("segment", *names).agg(*[F.sum(name).alias(name) for name in ("customers", *measures)])
 
 
 def totals_by(warehouse: Warehouse, segment: str) -> DataFrame:

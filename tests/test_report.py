@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli
+from riskloom.analyses.totals import SEGMENTS, segment_totals
+from riskloom.operators.rows import stacked
 from riskloom.plans import report
 from riskloom.plans.catalog import JOBS
 from riskloom.plans.statements import statement
 from riskloom.sources.storage import shared_folder
+from riskloom.sources.warehouse import Warehouse
 from tests.builders import arrow_table, read_rows
 from tests.comparison import assert_same_rows, records, run_sql, values
 
@@ -68,6 +71,17 @@ def test_maintained_report_corrects_before_it_deduplicates_and_resumes(spark, ma
     assert_no_working_tables(spark)
 
 
+def test_totals_of_all_segments_shuffle_a_transaction_once(spark, make_source, tasks_of, full_probe):
+    calm = [{"customer_key": key % 2_900, "channel": "AB"[key % 3 % 2], "amount_usd": "1"} for key in range(3_000)]
+    busy = [{"customer_key": key, "channel": "A", "is_flagged": 1} for key in (-1, None)] * 2_000
+    warehouse, found = Warehouse(spark, make_source(fact_transactions=calm + busy)), []
+    totals = segment_totals(warehouse, *SEGMENTS)
+    tasks = tasks_of(lambda: found.extend(records(totals)))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 1.1 * len(calm)
+    one_by_one = stacked(segment_totals(warehouse, segment) for segment in SEGMENTS)
+    assert_same_rows(found, one_by_one.select(totals.columns))
+
+
 def test_exports_become_the_figures_of_the_loaded_tables(spark, sample, tmp_path):
     figures = report.csv_to_report(spark, sample, tmp_path)
     tiers = f"SELECT 'CUSTOMERS IN TIER ' || risk_tier, customer_count::VARCHAR FROM ({statement('tier_summary')})"
