@@ -8,18 +8,20 @@ in ``riskloom.llm`` describes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import read_table, working_tables
+from riskloom.llm.corpus import SMALL_BATCHES, read_table, working_tables
 from riskloom.llm.exact_dedup import drop_exact_copies
 from riskloom.llm.language_id import drop_rejected, fit_languages
 from riskloom.llm.packing import bucket_by_length
 from riskloom.llm.queries import SEQUENCE_COLUMNS, document_pieces, is_held_out
 from riskloom.llm.simhash import drop_near_copies
 from riskloom.llm.substring_dedup import remove_repeats
+from riskloom.operators.joins import is_plain_scan
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without a letter, and texts in none of the languages that the documents' labels teach."""
-    return drop_rejected(docs, fit_languages(docs.where(~is_held_out())))
+    with working_tables(spark, SMALL_BATCHES) as workspace:
+        return workspace.hand_over(drop_rejected(docs, fit_languages(docs.where(~is_held_out()))))
 
 
 def keep_first_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +57,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder. Each result is written to shared storage and read again."""
-    with working_tables(spark) as workspace:
+    with working_tables(spark, SMALL_BATCHES) as workspace:
         docs = read_table(spark, sf_dir, "documents")
         *cleaning, (_, last) = STAGES
         for _, stage in cleaning:
-            docs = workspace.keep(stage(spark, docs, sf_dir))
+            result = stage(spark, docs, sf_dir)
+            docs = result if is_plain_scan(result) else workspace.keep(result)
         return workspace.hand_over(last(spark, docs, sf_dir))

@@ -1,6 +1,8 @@
 """Array helpers for the work inside a task: cutting Arrow batches to size, finding words, hashing runs of them."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -69,6 +71,27 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[pa.Array]
     return [texts[start:end] for start, end in _slice_bounds(texts, max_bytes)]
 
 
+def released(result: pa.Array | pa.Table | None = None) -> pa.Array | pa.Table | None:
+    """A step's ``result``, once the memory that the step freed is back with the system.
+
+    Spark reuses its Python workers, whose allocators would otherwise each hold on to the most they ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(0)
+    return result
+
+
+def releasing(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """A ``step`` over all batches of a task, whose memory is :func:`released` after the last one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        released()
+
+    return run
+
+
 def decoded(values: pa.Array) -> list[str]:
     """The strings in Python. Null counts as empty, and bytes that are no UTF-8 as U+FFFD."""
     return [value.decode(errors="replace") for value in values.cast(pa.binary()).fill_null(b"").to_pylist()]

@@ -5,7 +5,7 @@ that no column of the caller's can clash with a working column.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -26,6 +26,9 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# For steps that hand whole texts to Python. A batch is copied several times outside the heap that Spark manages.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def read_table(spark: SparkSession, source: Location, table: str) -> DataFrame:
     """The table ``<table>.parquet`` of a corpus folder."""
@@ -41,9 +44,9 @@ def tokenizer_file(name: str, folder: Location | None = None) -> Path:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Workspace]:
-    """A workspace whose steps give their shuffle files back as soon as they are stored."""
-    with session_settings(spark, _STEP_SETTINGS), Workspace(spark) as workspace:
+def working_tables(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[Workspace]:
+    """A workspace whose steps run under ``settings``, and give their shuffle files back as soon as they are stored."""
+    with session_settings(spark, {**_STEP_SETTINGS, **(settings or {})}), Workspace(spark) as workspace:
         yield workspace
 
 

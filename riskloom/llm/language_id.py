@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import offsets_of, slices, sums_between, text_slices
+from riskloom.llm.batches import offsets_of, released, slices, sums_between, text_slices
 from riskloom.llm.corpus import unpacked, whole_row, working_tables
 from riskloom.llm.kneser_ney import Model, NGrams, estimate, surprisals
 from riskloom.operators.joins import look_up
@@ -184,7 +184,8 @@ def _identified(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vars(fitted))
 
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_identify(part, LanguageModels(**shared.value)) for part in text_slices(texts)])
+        found = [_identify(part, LanguageModels(**shared.value)) for part in text_slices(texts)]
+        return released(pa.concat_arrays(found))
 
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return docs.select(whole_row(), F.arrow_udf(identify, schema)("text").alias("found"))

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import working_tables
+from riskloom.llm.batches import releasing
+from riskloom.llm.corpus import SMALL_BATCHES, working_tables
 from riskloom.llm.token_ids import TokenIds
 from riskloom.operators.joins import look_up
 from riskloom.sources.storage import Location
@@ -52,15 +53,14 @@ def decompose(docs: DataFrame, tokenizer: Location, end_id: int, max_length: int
             start += length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_ids = None
-        for batch in batches:
-            token_ids = token_ids or TokenIds(definition.value)
-            for part, documents in token_ids.of(batch):
-                pieces = chain.from_iterable(map(pieces_of, part["doc_id"].to_pylist(), documents))
-                yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+        if (first := next(batches, None)) is None:
+            return
+        for doc_ids, documents in TokenIds(definition.value).of(chain([first], batches)):
+            pieces = chain.from_iterable(map(pieces_of, doc_ids, documents))
+            yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(cut), schema)
 
 
 def _first_ids(sizes: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def bucket_by_length(pieces: DataFrame) -> DataFrame:
     Ids run from 0 without gaps, bucket after bucket from the shortest. Within a bucket they follow a hash, which
     mixes the documents for training and does not depend on how the input is partitioned. No pieces give none.
     """
-    with working_tables(pieces.sparkSession) as workspace:
+    with working_tables(pieces.sparkSession, SMALL_BATCHES) as workspace:
         stored = workspace.hand_over(pieces.withColumn("draw", F.xxhash64(*pieces.columns)))
         lot, first_lot = F.lit(None).cast("long"), 0
         for length, count in sorted(stored.groupBy("length").count().collect()):

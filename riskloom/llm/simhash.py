@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.batches import Words, text_slices
-from riskloom.llm.corpus import row_key, seniority, survivors, working_tables
+from riskloom.llm.batches import Words, released, text_slices
+from riskloom.llm.corpus import SMALL_BATCHES, row_key, seniority, survivors, working_tables
 from riskloom.llm.gray_index import hamming_links
 from riskloom.operators.graph import connected_components
 from riskloom.operators.joins import look_up
@@ -51,13 +51,13 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
         raise ValueError("A shingle needs at least one word.")
 
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_fingerprints(part, shingle_words) for part in text_slices(texts)]))
+        return released(pa.array(np.concatenate([_fingerprints(part, shingle_words) for part in text_slices(texts)])))
 
     return F.arrow_udf(simhash, "long")(text)
 
 
 def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    with working_tables(docs.sparkSession) as workspace:
+    with working_tables(docs.sparkSession, SMALL_BATCHES) as workspace:
         hashed = docs.select("doc_id", row_key(), fingerprint("text", shingle_words).alias("fingerprint"))
         rows = workspace.keep(hashed.select("row_key", seniority(), "fingerprint"))
         nodes = workspace.keep(rows.groupBy("fingerprint").agg(F.min("seniority").alias("keeper")))

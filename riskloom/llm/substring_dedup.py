@@ -29,12 +29,14 @@ from riskloom.llm.batches import (
     numbered,
     opened,
     parcels,
+    released,
+    releasing,
     rolling_hashes,
     run_bounds,
     slices,
     text_slices,
 )
-from riskloom.llm.corpus import row_key, sifted, unpacked, whole_row, working_tables
+from riskloom.llm.corpus import SMALL_BATCHES, row_key, sifted, unpacked, whole_row, working_tables
 from riskloom.operators.joins import look_up
 from riskloom.session import shuffle_partitions
 
@@ -183,7 +185,7 @@ def _parcel_columns(*names: str) -> str:
 
 def _per_bucket(dealt: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     spread = dealt.repartitionById(shuffle_partitions(dealt.sparkSession), "bucket")
-    return spread.groupBy("bucket").applyInArrow(lambda bucket: step(bucket), schema)
+    return spread.groupBy("bucket").applyInArrow(lambda bucket: released(step(bucket)), schema)
 
 
 def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -198,16 +200,17 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     search = _Search(window, max(text_bytes // TEXT_BYTES_PER_BUCKET, shuffle_partitions(spark)))
 
-    with working_tables(spark) as workspace:
+    with working_tables(spark, SMALL_BATCHES) as workspace:
         anchors = workspace.keep(
-            texts.mapInArrow(search.blocks_and_probes, _parcel_columns("role", "key", "doc_id"))
+            texts.mapInArrow(releasing(search.blocks_and_probes), _parcel_columns("role", "key", "doc_id"))
             .transform(_per_bucket, search.hits, _parcel_columns("doc_id", "key"))
             .transform(_per_bucket, _anchor_lists, "doc_id long, anchors array<int>")
         )
         suspects, _ = sifted(texts, anchors, "doc_id")
+        offered = _parcel_columns("settled", "digest", "doc_id", "text_key", "start")
         return workspace.hand_over(
             look_up(suspects, "inner", doc_id=anchors)
-            .mapInArrow(search.extensions, _parcel_columns("settled", "digest", "doc_id", "text_key", "start"))
+            .mapInArrow(releasing(search.extensions), offered)
             .transform(_per_bucket, search.confirmed, _parcel_columns("doc_id", "text_key", "start"))
             .transform(_per_bucket, search.chained, _SPAN_COLUMNS)
         )
@@ -229,7 +232,7 @@ def _remainders(texts: pa.Array, spans: pa.Array) -> Iterator[bytes | None]:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array(_remainders(texts, spans), pa.binary()).view(pa.string())
+    return released(pa.array(_remainders(texts, spans), pa.binary()).view(pa.string()))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, count_as: str | None = "n_removed") -> DataFrame:

@@ -1,14 +1,18 @@
-"""Token ids of texts under a ``tokenizers`` definition, with each distinct word of a batch tokenized only once."""
+"""Token ids of texts under a ``tokenizers`` definition, with a word that many texts share tokenized only once."""
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from riskloom.llm.batches import Words, decoded, offsets_of, slices
+from riskloom.llm.batches import Words, decoded, offsets_of, released, slices
 
 WORDS_PER_CALL = 1_000
+# So many slices share the ids of their words. They wait for those as word numbers, without their texts.
+SLICES_PER_LEXICON = 32
 
 # A tokenizer that gives this text the same ids whole and word by word drops white space and splits at punctuation.
 _TRIAL = " Two  words,\tit's 12.5%...\r\n\n(Déjà vu.) etc., e.g. a,b \x0b\x0c end. "
@@ -19,6 +23,11 @@ def _before_stops(data: np.ndarray) -> np.ndarray:
     return (lowered >= ord("a")) & (lowered <= ord("z")) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
 
 
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    words = Words(texts, _before_stops)
+    return words.strings().dictionary_encode(), words.first
+
+
 class TokenIds:
     """A tokenizer inside a task. One whose ids depend on the space between words is given whole texts."""
 
@@ -29,11 +38,17 @@ class TokenIds:
         trial = pa.array([_TRIAL])
         self._works_by_word = np.array_equal(self._whole(trial)[0], next(self._by_word([trial]))[0])
 
-    def of(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-        """The batch in slices, each with the ids of every ``text`` in it. No special token is added."""
-        parts = list(slices([batch]))
-        texts = [part["text"] for part in parts]
-        return zip(parts, self._by_word(texts) if self._works_by_word else map(self._whole, texts))
+    def of(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+        """Slice by slice, the ``doc_id`` of every row and the ids of its ``text``. No special token is added."""
+        waiting = deque()
+
+        def texts() -> Iterator[pa.Array]:
+            for part in slices(batches):
+                waiting.append(part["doc_id"].to_pylist())
+                yield part["text"]
+
+        for ids in self._by_word(texts()) if self._works_by_word else map(self._whole, texts()):
+            yield waiting.popleft(), ids
 
     def _whole(self, texts: pa.Array) -> list[np.ndarray]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded(texts))
@@ -48,12 +63,13 @@ class TokenIds:
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
 
-    def _by_word(self, parts: list[pa.Array]) -> Iterator[list[np.ndarray]]:
-        found = [(words.strings(), words.first) for words in (Words(part, _before_stops) for part in parts)]
-        coded = pa.chunked_array([strings for strings, _ in found], pa.binary()).dictionary_encode().combine_chunks()
-        firsts, lexicon, done = [first for _, first in found], self._lexicon(coded.dictionary), 0
-        del found
-        for first in firsts:
-            spelled = lexicon.take(coded.indices[done : done + first[-1]])
-            done += first[-1]
-            yield np.split(spelled.values.to_numpy(), spelled.offsets.to_numpy()[first[1:-1]])
+    def _by_word(self, parts: Iterable[pa.Array]) -> Iterator[list[np.ndarray]]:
+        coded_parts = map(_coded_words, parts)
+        while group := deque(islice(coded_parts, SLICES_PER_LEXICON)):
+            distinct = released(pa.concat_arrays([coded.dictionary for coded, _ in group]).dictionary_encode())
+            lexicon, done = self._lexicon(distinct.dictionary), 0
+            while group:
+                coded, first = group.popleft()
+                spelled = lexicon.take(distinct.indices[done:].take(coded.indices))
+                done += len(coded.dictionary)
+                yield np.split(spelled.values.to_numpy(), spelled.offsets.to_numpy()[first[1:-1]])

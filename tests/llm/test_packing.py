@@ -3,11 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from riskloom.llm import packing
+from riskloom.llm import packing, token_ids
 from riskloom.llm.corpus import tokenizer_file
 from riskloom.llm.packing import binary_lengths, bucket_by_length, decompose, write_buckets
 from riskloom.llm.queries import PACKING_TOKENIZER, SEQUENCE_COLUMNS, document_pieces, packed_sequences
@@ -56,6 +57,16 @@ def test_bucket_files_give_the_documents_back_under_a_tokenizer_that_keeps_space
         assert list(ids) == [*Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids, 50_256]
 
 
+def test_ids_stay_with_their_documents_across_batches_and_lexicons(monkeypatch):
+    monkeypatch.setattr(token_ids, "SLICES_PER_LEXICON", 2)
+    definition = tokenizer_file(PACKING_TOKENIZER).read_text(encoding="utf-8")
+    texts = [None, " ", *TRICKY_TEXTS, samples.prose(50, seed=0), "", samples.prose(60, seed=0)]
+    batches = (pa.record_batch({"doc_id": [n], "text": pa.array([text], pa.string())}) for n, text in enumerate(texts))
+    found = [(n, list(ids)) for part in token_ids.TokenIds(definition).of(batches) for n, ids in zip(*part)]
+    encodings = Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert found == [(n, encoding.ids) for n, encoding in enumerate(encodings)]
+
+
 def test_numbering_does_not_depend_on_the_partitions(spark, monkeypatch):
     monkeypatch.setattr(packing, "LOTS_PER_SHELF", 100)
     docs = samples.documents(spark, [(n, samples.prose(n, seed=n)) for n in range(100)])

@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from riskloom.llm import batches
 from riskloom.llm.corpus import read_table
 from riskloom.llm.queries import SEQUENCE_COLUMNS
 from riskloom.sources.storage import materialize
@@ -51,6 +53,22 @@ def test_run_packs_what_plain_deduplication_leaves(spark, data_dir, tmp_path):
     assert samples.tally(corpus_pipeline.run(spark, str(tmp_path)), *SEQUENCE_COLUMNS[:5]) == expected_pieces(docs)
 
 
+@pytest.mark.parametrize("stage", ["language_id", "simhash_near_dedup", "substring_dedup", "packing"])
+def test_texts_of_a_large_partition_reach_python_in_small_batches(spark, monkeypatch, stage):
+    slice_bounds = batches._slice_bounds
+
+    def checked(texts, max_bytes):
+        if texts.nbytes > 3 << 20:
+            raise ValueError(f"A batch holds {texts.nbytes} bytes of text.")
+        return slice_bounds(texts, max_bytes)
+
+    monkeypatch.setattr(batches, "_slice_bounds", checked)
+    # These texts, 6 MB in all, are made up for the test.
+    columns = "id AS doc_id", "repeat(sha2(string(id), 256) || ' ', 1000) AS text", "if(id = 0, 'xx', NULL) AS lang"
+    result = dict(corpus_pipeline.STAGES)[stage](spark, spark.range(96, numPartitions=1).selectExpr(*columns), "")
+    assert set(values(result.select("doc_id"), "doc_id")) == set(range(96))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     samples.documents(spark, []).withColumn("lang", F.lit("en")).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
