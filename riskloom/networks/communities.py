@@ -4,6 +4,8 @@ Connected components would not do: a few chain merchants tie nearly everyone tog
 community that it pays, or is paid by, most beyond what that community's size explains (Barber and Clark, Physical
 Review E 80, 2009). Between sweeps, whole communities join their best partners (after Liu and Murata, Physica A 389,
 2010). Customers and merchants move in turns, so no step lowers the network's bipartite modularity.
+
+Tables of members grow with the network. Unless tiny, they are joined on the executors, around the sweeps as in them.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +15,7 @@ from riskloom.functions.exact import dollars, or_zero, percent
 from riskloom.functions.measures import is_flagged, present, total_cents
 from riskloom.networks.links import member, payment_links
 from riskloom.operators.graph import Adjacency
-from riskloom.operators.joins import look_up, look_up_in_loop
+from riskloom.operators.joins import look_up_in_loop
 from riskloom.operators.rows import stacked
 from riskloom.operators.skew import HotKeys
 from riskloom.sources.storage import Workspace
@@ -59,7 +61,7 @@ def _chosen(choices: DataFrame) -> DataFrame:
 
 def _between_communities(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """The links with the communities of their ``payer`` and ``payee``."""
-    return look_up(
+    return look_up_in_loop(
         links,
         customer_key=customers.selectExpr("customer_key", "community AS payer"),
         merchant_key=merchants.selectExpr("merchant_key", "community AS payee"),
@@ -127,7 +129,7 @@ def _describe(links: DataFrame, customers: DataFrame, merchants: DataFrame) -> D
             percent(inner_payments, F.sum("strength") - inner_payments).alias("cohesion_pct"),
         )
     )
-    described = look_up(members, community_id=totals)
+    described = look_up_in_loop(members, community_id=totals)
     return described.select("member_type", "member_key", F.col("strength").alias("flagged_payments"), *totals.columns)
 
 
@@ -146,7 +148,7 @@ def fraud_communities(spark: SparkSession, source: Source, *, min_gain: float =
             key: links.groupBy(key).agg(F.sum("payments").alias(f"{key}_strength"))
             for key in ("customer_key", "merchant_key")
         }
-        weighted = workspace.keep(look_up(links.drop("cents"), **strengths))
+        weighted = workspace.keep(look_up_in_loop(links.drop("cents"), **strengths))
         merchants = strengths["merchant_key"].selectExpr(
             "merchant_key", "merchant_key_strength AS strength", "merchant_key AS community"
         )

@@ -292,8 +292,8 @@ def test_no_flagged_payments_give_no_communities(spark, empty):
 
 
 def test_sweeps_gather_no_table_of_members_on_one_machine(spark, couples, tasks_of):
-    """Two tables are broadcast before the first sweep, and three after the last."""
-    assert gathered_tables(tasks_of(lambda: fraud_communities(spark, couples))) <= 5
+    """Nor is one broadcast before the first sweep or after the last."""
+    assert gathered_tables(tasks_of(lambda: fraud_communities(spark, couples))) == 0
 
 
 def test_communities_are_unchanged_when_hubs_are_cut_into_pieces(spark, make_source, request):
