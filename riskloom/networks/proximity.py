@@ -25,28 +25,28 @@ def risk_propagation(spark: SparkSession, source: Source, *, rounds: int = 20, d
 
     The rounds add up to a single wave that leaves the shells, crosses to the other side at each step, and leaves
     behind there the part beyond ``damping``. A round thus sends one number along the links, in one direction only.
+    It shuffles nothing but keys and risks, and only for the members that the wave has reached.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     warehouse = Warehouse(spark, source)
     with Workspace(spark) as workspace:
         links = workspace.keep(payment_links(warehouse.transactions))
-        strength = F.sum("payments").alias("strength")
-        merchants = links.groupBy("merchant_key").agg(strength)
-        merchants = workspace.keep(merchants.join(warehouse.shell_merchants, "merchant_key", "left"))
-        seed = F.when(F.col("is_shell"), 1 / max(merchants.where("is_shell").count(), 1)).otherwise(0.0)
-        received = (damping * F.expr("sum(risk_per_payment * payments)")).alias("risk")
-
-        side, wave, left_behind = "merchant", merchants.withColumn("risk", seed), []
+        received = (damping * F.expr("sum(risk / strength * payments)")).alias("risk")
         with Adjacency(links, "merchant_key") as from_merchants, Adjacency(links, "customer_key") as from_customers:
             senders = {"merchant": from_merchants, "customer": from_customers}
+            for sender in senders.values():
+                sender.attach(F.sum("payments").alias("strength"))
+            shells = workspace.keep(from_merchants.sources().join(warehouse.shell_merchants, "merchant_key", "semi"))
+            left_behind = [senders[side].sources().select(*member(side), F.lit(0.0).alias("risk")) for side in SIDES]
+
+            side, wave = "merchant", shells.withColumn("risk", F.lit(1 / max(shells.count(), 1)))
             for _ in range(rounds):
                 left_behind.append(wave.select(*member(side), ((1 - damping) * F.col("risk")).alias("risk")))
-                shares = wave.selectExpr(f"{side}_key", "risk / strength AS risk_per_payment")
-                sent, side = senders[side].send(shares), SIDES[side]
-                wave = workspace.keep(sent.groupBy(f"{side}_key").agg(strength, received))
-        parts = stacked([*left_behind, wave.select(*member(side), "risk")])
-        return workspace.hand_over(parts.groupBy("member_type", "member_key").agg(F.sum("risk").alias("risk")))
+                sent, side = senders[side].send(wave), SIDES[side]
+                wave = workspace.keep(sent.groupBy(f"{side}_key").agg(received))
+            parts = stacked([*left_behind, wave.select(*member(side), "risk")])
+            return workspace.hand_over(parts.groupBy("member_type", "member_key").agg(F.sum("risk").alias("risk")))
 
 
 def shell_distance(spark: SparkSession, source: Source) -> DataFrame:

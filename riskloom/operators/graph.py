@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import look_up
@@ -81,7 +81,23 @@ class Adjacency:
     def __exit__(self, *_error) -> None:
         self._links.unpersist()
 
+    def sources(self) -> DataFrame:
+        """One row per source, without a shuffle of the links."""
+        return self._links.select(self.hubs.key).distinct()
+
+    def attach(self, total: Column) -> None:
+        """Give every link a ``total`` over all links of its source, so that it need not travel with the values."""
+        bare = self._links
+        try:
+            self._links = self._joined(bare.groupBy(self.hubs.key).agg(total)).persist()
+            self._links.count()
+        finally:
+            bare.unpersist()
+
     def send(self, values: DataFrame) -> DataFrame:
         """The links joined with ``values``, which hold at most one row per source."""
+        return self._joined(values).drop(SALT)
+
+    def _joined(self, values: DataFrame) -> DataFrame:
         pieces = self.hubs.replicate(values) if self.hubs else values
-        return self._links.join(pieces.hint("shuffle_hash"), self._keys).drop(SALT, "pieces")
+        return self._links.join(pieces.hint("shuffle_hash"), self._keys).drop("pieces")

@@ -179,6 +179,14 @@ def test_round_of_risk_shuffles_a_row_per_member_and_core_and_not_per_link(spark
         assert shuffled(2) - shuffled(1) <= (spark.sparkContext.defaultParallelism + 2) * len(keys)
 
 
+def test_round_of_risk_shuffles_nothing_for_members_out_of_reach(spark, couples, tasks_of):
+    def shuffled(rounds: int) -> int:
+        tasks = tasks_of(lambda: risk_propagation(spark, couples, rounds=rounds))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    assert shuffled(2) - shuffled(1) < 100
+
+
 def nearest_shells(folder) -> list[dict]:
     neighbours = network([row for row in linking_rows(folder) if row["is_flagged"] == 1])
     paths = defaultdict(list)
